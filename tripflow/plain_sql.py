@@ -1,0 +1,45 @@
+"""What the queries return, stated a second time as plain DuckDB SQL over a bronze export.
+
+The statements lie in ``sql/`` folders beside the code that they describe, and the tests hold the two
+against each other. A statement that builds on others names them in a line ``-- uses: first, second``.
+One that differs only in details between feeds or cutoffs has ``$placeholders``, and a line
+``-- variant name: placeholder = text; ...`` for each statement that it stands for.
+"""
+
+from __future__ import annotations
+
+import re
+from graphlib import TopologicalSorter
+from pathlib import Path
+from string import Template
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_VARIANT = re.compile(r"^-- variant (\w+): (.+)\n", re.MULTILINE)
+
+
+def load_statements(*further_folders: Path) -> dict[str, str]:
+    """Every statement by name, each preceded by the ones it builds on so that it runs on its own."""
+    bodies: dict[str, str] = {}
+    for folder in (Path(__file__).parent, *further_folders):
+        for path in sorted(folder.rglob("*.sql")):
+            bodies |= _variants(path)
+    uses = {name: [used for line in _USES.findall(body) for used in line.split(", ")] for name, body in bodies.items()}
+    in_order = list(TopologicalSorter(uses).static_order())
+
+    def needs(name: str) -> set[str]:
+        return set(uses[name]).union(*map(needs, uses[name]))
+
+    def standalone(name: str) -> str:
+        steps = [f"{step} AS (\n{bodies[step]})" for step in sorted(needs(name) | {name}, key=in_order.index)]
+        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+
+    return {name: standalone(name) for name in bodies}
+
+
+def _variants(path: Path) -> dict[str, str]:
+    text = path.read_text(encoding="utf-8")
+    settings: dict[str, dict[str, str]] = {}
+    for name, line in _VARIANT.findall(text):
+        settings.setdefault(name, {}).update(setting.split(" = ", 1) for setting in line.split("; "))
+    template = Template(_VARIANT.sub("", text))
+    return {name: template.substitute(values) for name, values in settings.items()} or {path.stem: text}
