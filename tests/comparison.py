@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | duckdb.DuckDBPyRelation | pa.Table
+
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with one view per Parquet table in the folder."""
@@ -20,13 +22,15 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def as_arrow(rows: DataFrame | duckdb.DuckDBPyRelation) -> pa.Table:
+def as_arrow(rows: Rows) -> pa.Table:
+    if isinstance(rows, pa.Table):
+        return rows
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows.to_arrow_table()
     in_utc = [pa.timestamp("us", "UTC") if getattr(field.type, "tz", None) else field.type for field in table.schema]
     return table.cast(pa.schema(zip(table.column_names, in_utc)))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Same column names, types and rows, in any order. Doubles may differ by the noise of summing in another order."""
     found, wanted = as_arrow(actual), as_arrow(expected)
     assert list(zip(found.column_names, found.schema.types)) == list(zip(wanted.column_names, wanted.schema.types))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 Constant = str | int | date | datetime
 
+# The dollar sign is among these because Spark would replace ${name} with a setting or an environment variable.
+_TEXT_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for example ``rows.agg(*named(trips="count(*)"))``."""
@@ -29,7 +32,7 @@ def literal(value: Constant) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_TEXT_ESCAPES)}'"
     return str(value)
 
 

@@ -41,18 +41,19 @@ def earlier_near_copies(
     each at most ``tolerance_seconds`` apart. ``row_id`` is a unique hash in hex. The result has the row's
     ``id`` and ``start``, the number of its ``earlier_copies``, and the first one's ``first_id`` and ``first_start``.
 
-    A slice with more than ``block_size`` distinct times is cut into blocks, and each block is counted
-    against each in a task of its own. That bounds memory and changes no result.
+    Rows with identical times are counted as one weighted point. A slice of more than ``block_size`` rows
+    is cut into blocks, and each block is counted against each in a task of its own. That bounds memory
+    and changes no result.
     """
     times = rows.selectExpr(*group, f"{start} AS start", f"{end} AS end", f"{row_id} AS id")
     crowd = cut_lineage(_in_shared_slices(times, group, tolerance_seconds))
     point = (*group, "start", "end")
 
-    points = crowd.groupBy(*point, "slice", "at_home").agg(*named(weight="count(*)", id="min(id)"))
+    points = crowd.groupBy(*point, "slice", "slice_size", "at_home").agg(*named(weight="count(*)", id="min(id)"))
     found = "earlier bigint, first_start timestamp_ntz, first_end timestamp_ntz, first_id string"
     count = partial(_count_in_tile, point=point, tolerance=tolerance_seconds * 1_000_000)
     before_point = (
-        _tiles(points, group, block_size)
+        _tiles(points, block_size)
         .groupBy(*group, "slice", "asking_block", "answering_block")
         .applyInArrow(lambda tile: count(tile), f"{points.select(*point).schema.toDDL()}, {found}")
         .groupBy(*named(point=packed(*point)))
@@ -76,16 +77,14 @@ def _in_shared_slices(times: DataFrame, group: Sequence[str], tolerance_seconds:
         .selectExpr(*times.columns, f"posexplode(sequence({home}, {farthest})) AS (step, slice)")
         .selectExpr(*times.columns, "slice", "step = 0 AS at_home", f"xxhash64({', '.join(group)}, slice) AS cell")
     )
-    shared = placed.groupBy("cell").count().where("count > 1")
-    return placed.join(shared, "cell", "left_semi").drop("cell")
+    shared = placed.groupBy("cell").agg(*named(slice_size="count(*)")).where("slice_size > 1")
+    return placed.join(shared, "cell").drop("cell")
 
 
-def _tiles(points: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
+def _tiles(points: DataFrame, block_size: int) -> DataFrame:
     """Send each point to the tiles in which it asks for its earlier copies, and to those in which it answers."""
-    placed = points.selectExpr("*", f"{packed(*group, 'slice')} AS cell")
-    blocks = placed.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {block_size})"))
     return (
-        placed.join(blocks, "cell")
+        points.selectExpr("*", f"ceil(slice_size / {block_size}) AS blocks")
         .selectExpr("*", "pmod(xxhash64(start, end), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
         .selectExpr(
             *points.columns, "stack(2, true, own, other, false, other, own) AS (asks, asking_block, answering_block)"

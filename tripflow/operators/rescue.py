@@ -30,20 +30,22 @@ def rescue_columns(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     column. ``rescued_fields`` lists the row's rescued columns; ``_rescued_data`` is a JSON object of
     their original values. Both are null when everything fits.
     """
-    undeclared = {field.name.lower(): field for field in rows.schema}
+    # The files' own column names are data, so they never become part of an expression.
+    found = {field.name.lower(): (f"_{number}", field) for number, field in enumerate(rows.schema)}
     fitted, misfits = {}, {}
     for name, declared in schema.items():
-        field = undeclared.pop(name.lower(), None)
+        column, field = found.pop(name.lower(), (None, None))
         if field is None:
             fitted[name] = f"CAST(NULL AS {declared})"
         elif field.dataType.simpleString() == declared:
-            fitted[name] = quoted(field.name)
+            fitted[name] = column
         else:
-            fitted[name] = _convert(quoted(field.name), field.dataType, declared)
-            misfits[name] = f"CASE WHEN {fitted[name]} IS NULL THEN {quoted(field.name)} END"
-    misfits |= {field.name: quoted(field.name) for field in undeclared.values()}
+            fitted[name] = _convert(column, field.dataType, declared)
+            misfits[name] = f"CASE WHEN {fitted[name]} IS NULL THEN {column} END"
+    misfits |= {field.name: column for column, field in found.values()}
     fitted |= _describe(dict(sorted(misfits.items())))
-    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in fitted.items()))
+    numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    return numbered.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in fitted.items()))
 
 
 def _convert(value: str, found: T.DataType, declared: str) -> str:

@@ -45,7 +45,7 @@ class LateTrips(Enum):
 
 def update_fact(silver: MonthlyTable, fact: MonthlyTable) -> None:
     """Bring a trip fact table level with its silver table."""
-    fact.upsert(backlog(silver.read(), silver.event_time, fact))
+    fact.upsert(backlog(silver.read(), silver.event_time, fact), cache=False)
 
 
 def summarise_days(trips: DataFrame) -> DataFrame:

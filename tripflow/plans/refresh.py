@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from tripflow.feeds import ARRIVAL, FEEDS, YELLOW, Feed
 from tripflow.feeds.lookups import LOOKUPS, Lookup
 from tripflow.functions.expressions import literal, named
+from tripflow.functions.times import utc_day
 from tripflow.plans.dimensions import Snapshot, update_dimension
 from tripflow.plans.gold import LateTrips, summarise_days, update_fact, update_summary
 from tripflow.plans.quality import CheckOutcome, run_checks
-from tripflow.plans.silver import clean, update_silver
+from tripflow.plans.silver import backlog, clean, update_silver
 from tripflow.plans.warehouse import Warehouse
 from tripflow.session import map_concurrently
 from tripflow.sources.landing import land
+from tripflow.sources.tables import months_of
 from tripflow.streaming.ingest import ingest_feeds
 
 
@@ -85,26 +87,31 @@ def rebuild_feed(warehouse: Warehouse, feed: Feed, bronze: DataFrame) -> None:
 
 
 def backfill(warehouse: Warehouse, feed: Feed, bronze: DataFrame, month: date) -> None:
-    """Rebuild one pickup month of silver from all of bronze, and of the gold tables that are published.
+    """Rebuild one pickup month of silver from all of bronze, leaving the rows of all other months as they are.
 
-    No other month is read or written. Gold is included because its marks can't see rows that vanish.
+    Gold tables that are published follow, because their marks can't see rows that vanish. The month may
+    take in rows that no refresh has seen yet, which lifts the marks above other months' pending rows;
+    those months are marked unfinished first, so the next refresh still reads them.
     """
-    silver = warehouse.silver(feed)
+    silver, fact, summary = warehouse.silver(feed), warehouse.fact(feed), warehouse.daily_summary()
     if not silver.is_built():
         raise ValueError(f"{silver.path} has no complete load to backfill; refresh it first.")
     start = datetime(month.year, month.month, 1)
     end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
     number = month.year * 100 + month.month
+
+    pending = months_of(backlog(bronze, utc_day(feed.pickup), silver), utc_day(feed.pickup))
+    gold = [(fact, ARRIVAL), *([(summary, "max_ingestion_at")] if feed is YELLOW else [])]
+    published = [(table, stamp) for table, stamp in gold if table.is_built()]
+    silver.mark_unfinished(pending)
+    for table, stamp in published:
+        table.mark_unfinished(pending + months_of(backlog(silver.read(), feed.pickup, table, stamp), feed.pickup))
+
     in_month = bronze.where(f"{feed.pickup} >= {literal(start)} AND {feed.pickup} < {literal(end)}")
     silver.replace_month(clean(in_month, feed), number)
-
-    fact, summary = warehouse.fact(feed), warehouse.daily_summary()
-    if fact.is_built():
-        update_fact(silver, fact)
-        fact.replace_month(silver.read([number]), number)
-    if feed is YELLOW and summary.is_built():
-        update_summary(silver, summary)
-        summary.replace_month(summarise_days(silver.read([number])), number)
+    for table, _ in published:
+        trips = silver.read([number])
+        table.replace_month(summarise_days(trips) if table is summary else trips, number)
 
 
 def describe_tables(warehouse: Warehouse, report: DataFrame) -> DataFrame:

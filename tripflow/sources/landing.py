@@ -7,6 +7,7 @@ The inbox itself is never changed.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -16,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.feeds import FEEDS, Feed
 from tripflow.functions.expressions import literal, named
 from tripflow.operators.dedup import keep_latest
-from tripflow.session import cut_lineage, map_concurrently
+from tripflow.session import map_concurrently
 from tripflow.sources import files
 from tripflow.sources.layouts import read_by_layout
 from tripflow.sources.tables import Table, no_rows, replacing_partitions, writer
 
+logger = logging.getLogger(__name__)
+
 SUFFIX = ".parquet"
 MISC_FOLDER = "raw_data/misc/"
 SOURCE_FILE = "source_file"
@@ -70,17 +73,19 @@ def land(spark: SparkSession, inbox: str, root: str) -> list[str]:
     """
     ledger = Table(spark, f"{root}/raw_data/landed_files", _LISTING_SCHEMA | {"landed_at": "timestamp"})
     landed = keep_latest(ledger.read(), ["file_name"], "landed_at")
-    due = cut_lineage(list_inbox(spark, inbox).join(landed, list(_LISTING_SCHEMA), "left_anti"))
+    changed = list_inbox(spark, inbox).join(landed, list(_LISTING_SCHEMA), "left_anti")
+    due = changed.selectExpr("*", f"{target_folder('file_name')} AS target_dir").toArrow()
 
     by_folder = defaultdict(list)
-    for name, folder in due.selectExpr("file_name", target_folder("file_name")).collect():
+    for name, folder in zip(due["file_name"].to_pylist(), due["target_dir"].to_pylist()):
         by_folder[folder].append(name)
     # Stray files have nothing in common, so each is copied on its own and keeps its own columns.
     copies = [(MISC_FOLDER, [name]) for name in by_folder.pop(MISC_FOLDER, [])] + list(by_folder.items())
     if copies:
         map_concurrently(spark, lambda copy: _copy(spark, inbox, copy[1], f"{root}/{copy[0]}"), copies)
-        ledger.append(due.selectExpr("*", "current_timestamp() AS landed_at"))
-    return sorted(name for _, names in copies for name in names)
+        ledger.append(spark.createDataFrame(due).selectExpr("*", "current_timestamp() AS landed_at"))
+    logger.info("Landed %d files from %s", len(due), inbox)
+    return sorted(due["file_name"].to_pylist())
 
 
 def describe_raw_files(spark: SparkSession, root: str, pickup: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -63,7 +63,7 @@ def clustered_by_month(rows: DataFrame, day: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Table:
+class DeclaredTable:
     """A table with a declared schema. Until something is written it reads as empty."""
 
     spark: SparkSession
@@ -76,13 +76,6 @@ class Table:
     def read(self) -> DataFrame:
         return self._scan([self.path] if self.exists() else [])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace any earlier content. ``rows`` must not be read from this table."""
-        writer(self._declared(rows), "overwrite").save(self.path)
-
-    def append(self, rows: DataFrame) -> None:
-        writer(self._declared(rows), "append").save(self.path)
-
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema))
 
@@ -92,6 +85,17 @@ class Table:
         return self._declared(self.spark.read.schema(ddl(self.schema)).parquet(*map(files.escape_glob, folders)))
 
 
+class Table(DeclaredTable):
+    """A table in a single folder."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace any earlier content. ``rows`` must not be read from this table."""
+        writer(self._declared(rows), "overwrite").save(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        writer(self._declared(rows), "append").save(self.path)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the table at ``path``, replacing any earlier content, and return the stored rows."""
     table = Table(rows.sparkSession, path, dict(rows.dtypes))
@@ -100,7 +104,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class MonthlyTable(Table):
+class MonthlyTable(DeclaredTable):
     """A table with one row per ``key`` and one folder per month of ``event_time``.
 
     A key must determine its month. A merge then reads and rewrites only the months in its batch.
@@ -124,6 +128,15 @@ class MonthlyTable(Table):
         """Whether a first, complete load is on record."""
         return self.unfinished_months() is not None
 
+    def is_complete(self) -> bool:
+        """Whether the table is built and has no unfinished month."""
+        return self.unfinished_months() == []
+
+    def mark_unfinished(self, months: Collection[int]) -> None:
+        """Have these months sent again with the next batch."""
+        if (noted := self.unfinished_months()) is not None:
+            self._note_unfinished({*noted, *months})
+
     def unfinished_months(self) -> list[int] | None:
         """The months whose last write broke off; ``None`` if that could be any of them."""
         try:
@@ -140,31 +153,29 @@ class MonthlyTable(Table):
         writer(self._clustered(rows), "overwrite").partitionBy(MONTH).save(self.path)
         self._note_unfinished([])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
-        writer(self._clustered(rows), "append").partitionBy(MONTH).save(self.path)
+    def upsert(self, batch: DataFrame, cache: bool = True) -> None:
+        """Replace the rows of known keys and insert the others. ``batch`` has one row per key.
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Replace the rows of known keys and insert the others. ``batch`` has one row per key."""
+        The batch is read for its months, its keys and its rows; ``cache`` it unless it is a plain scan.
+        """
         if not self.exists():
             self.replace(batch)
             return
-        with cached(batch):
+        with cached(batch) if cache else nullcontext():
             self.merge(batch, lambda stored, new: upsert(stored, new, self.key))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the batch's months with ``combine(their stored rows, batch)``."""
+        """Replace the batch's months with ``combine(their stored rows, batch)``. No month is unfinished afterwards."""
         if not self.exists():
             self.replace(combine(self.read(), batch))
             return
-        was_built = self.is_built()
         months = months_of(batch, self.event_time)
         self.replace_months(combine(self.read(months), batch), months)
-        if not was_built:
+        if not self.is_complete():
             self._note_unfinished([])
 
     def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
-        """Replace whole months. ``rows`` may be read from this table and must cover exactly these months."""
+        """Replace whole months. ``rows`` must cover exactly these months, and may be read from this table."""
         if months:
             with self._noted_as_unfinished(months):
                 self._write_months(rows, months)
@@ -184,12 +195,10 @@ class MonthlyTable(Table):
     @contextmanager
     def _noted_as_unfinished(self, months: Collection[int]) -> Iterator[None]:
         """Note the months for the length of a write. If the write fails, the note stays."""
-        earlier = self.unfinished_months()
-        if earlier is not None:
-            self._note_unfinished({*earlier, *months})
+        self.mark_unfinished(months)
         yield
-        if earlier is not None:
-            self._note_unfinished(set(earlier).difference(months))
+        if (noted := self.unfinished_months()) is not None:
+            self._note_unfinished(set(noted).difference(months))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return clustered_by_month(self._declared(rows), self.event_time)
@@ -206,20 +215,17 @@ class MonthlyTable(Table):
 
 
 @dataclass(frozen=True)
-class BatchTable:
+class BatchTable(DeclaredTable):
     """The append-only output of a stream, with one folder per batch and, below it, per month of ``event_time``.
 
     A replayed batch overwrites its own folder, so every row is stored exactly once.
     """
 
-    spark: SparkSession
-    path: str
-    schema: Schema
     event_time: str | None = None
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         folder = files.partition_folder(self.path, BATCH, batch_id)
-        declared = rows.selectExpr(*map(quoted, self.schema))
+        declared = self._declared(rows)
         if self.event_time is None:
             writer(declared, "overwrite").save(folder)
         else:

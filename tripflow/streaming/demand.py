@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
@@ -28,12 +29,19 @@ def track_zone_demand(
     the full totals of the windows it changed, so upserting them a second time changes nothing.
     """
     demand = MonthlyTable(source.spark, path, DEMAND_SCHEMA, ("window_start", "pulocationid"), utc_day("window_start"))
-    windows = (
-        source.stream()
-        .where("pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL")
-        .select(F.window("pickup_datetime", length, step), "pulocationid", "base_passenger_fare")
-        .groupBy(*named(window_start="window.start", window_end="window.end"), "pulocationid")
-        .agg(*named(pickups="count(*)", total_fare=money_sum("base_passenger_fare")))
-    )
-    drain(windows, checkpoint, lambda changed, _: demand.upsert(changed), output_mode="update")
+
+    def count_windows(records: DataFrame) -> DataFrame:
+        return (
+            records.where("pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL")
+            .select(F.window("pickup_datetime", length, step), "pulocationid", "base_passenger_fare")
+            .groupBy(*named(window_start="window.start", window_end="window.end"), "pulocationid")
+            .agg(*named(pickups="count(*)", total_fare=money_sum("base_passenger_fare")))
+        )
+
+    def apply_batch(changed: DataFrame, _: int) -> None:
+        if demand.exists() and not demand.is_complete():
+            demand.upsert(count_windows(source.read()).where(demand.in_unfinished_month(demand.event_time)))
+        demand.upsert(changed)
+
+    drain(count_windows(source.stream()), checkpoint, apply_batch, output_mode="update")
     return demand

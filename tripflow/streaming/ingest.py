@@ -50,7 +50,7 @@ def ingest(pattern: str, bronze: BronzeTable, at: datetime | None = None, files_
         paths = [row.path for row in listing.collect()]
         if paths:
             rows = read_raw_files(bronze.spark, paths, bronze.feed)
-            bronze.write_batch(rows, batch_id, at or _next_arrival(bronze, batch_id))
+            bronze.write_batch(rows, batch_id, _arrival(at, bronze.arrival_of(batch_id - 1)))
 
     new_files = file_stream(bronze.spark, pattern, "binaryFile", _FILE_LISTING, files_per_batch)
     drain(new_files.selectExpr("path"), bronze.checkpoint, append)
@@ -80,8 +80,9 @@ def _landed_in(path: str) -> str:
     return path.rpartition("/")[0].rpartition(f"/{SOURCE_FILE}=")[0]
 
 
-def _next_arrival(bronze: BronzeTable, batch_id: int) -> datetime:
-    """The clock time, unless the clock was set back: silver would never see a stamp below its mark."""
-    now = datetime.now(timezone.utc)
-    previous = bronze.arrival_of(batch_id - 1)
-    return now if previous is None else max(now, previous + timedelta(microseconds=1))
+def _arrival(at: datetime | None, previous: datetime | None) -> datetime:
+    """``at`` or the clock time, unless the clock was set back: silver would never see a stamp below its mark."""
+    wanted = at or datetime.now(timezone.utc)
+    if previous is None or previous == at:
+        return wanted
+    return max(wanted, previous + timedelta(microseconds=1))

@@ -44,7 +44,7 @@ class LiveTrips:
     def absorb(self, bronze: DataFrame) -> DataFrame:
         """Merge a batch of bronze rows into the table, and return its valid rows in silver's shape."""
         feed, table = self.source.feed, self.table
-        if table.exists() and table.unfinished_months() != []:
+        if table.exists() and not table.is_complete():
             bronze = bronze.unionByName(self.source.read().where(table.in_unfinished_month(utc_day(feed.pickup))))
         reported = [f"{column} AS reported_{column}" for column in self._reported]
         valid = conform(keep_valid(label(bronze, feed.labellings), feed), feed, *reported)
@@ -71,7 +71,7 @@ def maintain_daily_summary(trips: LiveTrips, summary: MonthlyTable, checkpoint:
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         changed = trips.absorb(batch)
-        if summary.exists() and summary.unfinished_months() != []:
+        if summary.exists() and not summary.is_complete():
             changed = changed.unionByName(trips.table.read().where(summary.in_unfinished_month(trips.table.event_time)))
         recompute_groups(changed, trips.table, summary)
 
