@@ -47,6 +47,8 @@ def test_two_months_from_inbox_to_report(spark, tmp_path, warehouse, capsys):
 
     assert main(["query", "star_yellow", "--data", warehouse.root, "--out", str(tmp_path / "result")]) == 0
     assert pq.read_table(tmp_path / "result")["pickup_zone"].to_pylist() == ["New Market"] * 2
+    assert main(["sql", "SELECT max(_rescued_data) FROM bronze_yellow", *on_warehouse]) == 0
+    assert '{"payment_type":"card"}' in capsys.readouterr().out
 
 
 def test_every_query_is_listed_with_a_description(capsys):

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.rows import frame, utc, values
+from tripflow.operators import graphs
 from tripflow.operators.graphs import connected_components, page_rank, shortest_paths
 from tripflow.operators.intervals import daily_peaks
 from tripflow.operators.near_copies import earlier_near_copies
@@ -31,6 +32,12 @@ def grouped(rows):
     return {group: sorted(members) for group, members in groups.items()}
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def graph_size(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr(graphs, "BROADCAST_MOVES", 0)
+
+
 def test_number_rows(spark, generator):
     rows = [(generator.choice([None, 1, 1, 1, 2]), value) for value in generator.sample(range(-500, 500), 400)]
     table = frame(spark, {"group": "int", "value": "int"}, rows)
@@ -128,14 +135,14 @@ def solve_page_rank(edges):
     return dict(zip(nodes, scores))
 
 
-def test_page_rank_with_dead_ends(spark, generator):
+def test_page_rank_with_dead_ends(spark, generator, graph_size):
     pairs = {(generator.randrange(25), generator.randrange(3, 30)) for _ in range(300)}
     edges = [(source, target, generator.randrange(1, 50)) for source, target in sorted(pairs)]
     found = page_rank(frame(spark, {"source": "bigint", "target": "bigint", "weight": "bigint"}, edges))
     assert dict(values(found, "node", "score")) == pytest.approx(solve_page_rank(edges), rel=1e-8)
 
 
-def test_shortest_paths(spark, generator):
+def test_shortest_paths(spark, generator, graph_size):
     pairs = {(generator.randrange(60), generator.randrange(60)) for _ in range(130)} | {(n, n + 1) for n in range(59, 66)}
     edges = [(source, target, generator.randrange(1, 4)) for source, target in sorted(pairs | {(0, 1), (1, 59)})]
 

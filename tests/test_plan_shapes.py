@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide how the jobs scale."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.rows import FIRST, SECOND, bronze, data_files, frame, trip
 from tripflow.feeds import FEEDS, FHV, YELLOW
 from tripflow.functions.times import utc_day
+from tripflow.operators.groups import with_group_aggregates
 from tripflow.plans.catalog import BronzeExport
 from tripflow.plans.silver import backlog, update_silver
 from tripflow.registry import all_queries
@@ -48,6 +50,17 @@ def test_a_refresh_skips_old_bronze_folders_and_old_silver_row_groups(spark, war
     assert "GreaterThan(ingestion_at" in plan_of(backlog(silver.read(), FHV.pickup, silver))
 
 
+def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 100 = 0, id, NULL) AS key")
+    sized = with_group_aggregates(rows, ["key"], size="count(*)")
+    assert Counter(row.size for row in sized.collect()) == {1: 300, 29_700: 29_700}
+    assert "SortMergeJoin(skew=true)" in plan_of(sized)
+
+
 def test_reports_compute_no_ids_that_they_dont_show(spark, sample_dir):
     assert "md5" not in plan_of(all_queries()["weekly_demand_profile"](spark, sample_dir))
 

@@ -72,7 +72,8 @@ def match_refunds(trips: DataFrame, feed: Feed) -> DataFrame:
         f"{pairing} AS pairing", f"{feed.id_column} AS id", "total_amount", "payment_type_id", "row_quality_flag", ARRIVAL
     )
     reversals = cut_lineage(records.where("total_amount < 0"))
-    charges = records.where("total_amount > 0").join(reversals.select("pairing").distinct(), "pairing", "left_semi")
+    reversed_pairings = cut_lineage(reversals.select("pairing").distinct())
+    charges = records.where("total_amount > 0").join(reversed_pairings, "pairing", "left_semi")
 
     def in_turn(rows: DataFrame) -> DataFrame:
         return number_rows(rows, ["pairing"], order=[ARRIVAL, "id"], piece=[ARRIVAL, "substr(id, 1, 3)"])

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, DELIVERY_COLUMNS, FHVHV, Feed
-from tripflow.functions.expressions import literal, named
+from tripflow.functions.expressions import literal, named, packed
 from tripflow.functions.times import month_of, utc_day, year_month
 from tripflow.operators.incremental import is_new
-from tripflow.plans.silver import judge
+from tripflow.plans.silver import judge, keep_valid
+from tripflow.session import cut_lineage
 
 
 def screen_platform_deliveries(bronze: DataFrame) -> DataFrame:
@@ -97,6 +98,36 @@ def reconcile_layers(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def withdrawn_but_kept(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """The silver trips that no raw file holds any more, because every file with a copy came again without it.
+
+    Bronze and silver never delete, so a sender's withdrawal goes unnoticed there. ``source_file`` and
+    the arrival time are those of the trip's latest copy; ``replaced_at`` is that file's latest arrival.
+    """
+    trip = f"{packed(*feed.sort_key)} AS trip"
+    latest = cut_lineage(bronze.groupBy("source_file").agg(*named(replaced_at=f"max({ARRIVAL})")))
+    dated = bronze.join(latest, "source_file")
+    replaced = keep_valid(judge(dated.where(f"{ARRIVAL} < replaced_at"), feed, "source_file", "replaced_at"), feed)
+    still_held = dated.where(f"{ARRIVAL} = replaced_at").selectExpr(trip).distinct()
+    return (
+        replaced.selectExpr(trip, f"{feed.trip_id} AS trip_id", f"{feed.pickup} AS pickup_datetime", *DELIVERY_COLUMNS, "replaced_at")
+        .join(still_held, "trip", "left_anti")
+        .drop("trip")
+    )
+
+
+def rescued_columns(bronze: DataFrame) -> DataFrame:
+    """Per file and column with rescued values: the rows affected, and their share of the file's rows."""
+    return (
+        bronze.groupBy("source_file", "rescued_fields")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY source_file) AS file_rows")
+        .selectExpr("*", "explode(split(rescued_fields, ',')) AS column_name")
+        .groupBy("source_file", "column_name")
+        .agg(*named(rescued_rows="sum(count)", share="sum(count) / max(file_rows)"))
+    )
+
+
 def arrival_curves(bronze: DataFrame, feed: Feed) -> DataFrame:
     """How each pickup month filled up: its trips, valid or not, by the time their first copy arrived."""
     so_far = "sum(new_trips) OVER (PARTITION BY pickup_month ORDER BY arrived_at)"

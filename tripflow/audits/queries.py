@@ -39,6 +39,16 @@ def fhvhv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audit_table(rejects.rejected_platform_rides(open_catalog(spark, data_dir).bronze(FHVHV)), "fhvhv_rejects")
 
 
+def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each cleaning rule labels and drops, to see what changing a rule would affect."""
+    return across_feeds(open_catalog(spark, data_dir).bronze_by_feed(), rejects.count_labels)
+
+
+def withdrawn_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that stay in silver although their sender has since delivered their file again without them."""
+    return across_feeds(open_catalog(spark, data_dir).bronze_by_feed(), deliveries.withdrawn_but_kept)
+
+
 def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, nulls, unknown licences and values out of range in each raw app-platform delivery."""
     return deliveries.screen_platform_deliveries(open_catalog(spark, data_dir).bronze(FHVHV))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, DELIVERY_COLUMNS, FHV, FHVHV, Feed
+from tripflow.functions.expressions import named, share_within
 from tripflow.plans.silver import judge
 
 _JUDGED_VALUES = ("passenger_count", "trip_distance", "fare_amount", "mta_tax", "improvement_surcharge", "total_amount")
@@ -15,6 +16,20 @@ def rejected(bronze: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     return judge(bronze, feed, *carried).where(feed.is_rejected)
 
 
+def count_labels(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """For every label in use: the trips that carry it, their share of all trips, and how many of them reach silver."""
+    columns = [labelling.column for labelling in feed.labellings]
+    return (
+        judge(bronze, feed)
+        .groupBy(*columns)
+        .agg(*named(trips="count(*)", kept_trips=f"count_if(NOT {feed.is_rejected})"))
+        .unpivot(["trips", "kept_trips"], columns, "label_column", "label")
+        .groupBy("label_column", "label")
+        .agg(*named(trips="sum(trips)", kept_trips="sum(kept_trips)"))
+        .selectExpr("*", f"{share_within('trips', 'label_column')} AS share")
+    )
+
+
 def rejected_metered_trips(bronze: DataFrame, feed: Feed) -> DataFrame:
     """A metered feed's rejects with the first rule they break, in columns that both metered feeds share."""
     return rejected(bronze, feed, "source_file").selectExpr(

@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, FHVHV, Feed
-from tripflow.functions.expressions import literal, named, packed
+from tripflow.functions.expressions import literal
 from tripflow.operators.dedup import keep_latest
+from tripflow.operators.groups import with_group_aggregates
 from tripflow.operators.history import drop_repeats
 from tripflow.operators.labels import label
 from tripflow.operators.near_copies import earlier_near_copies
 from tripflow.plans.silver import clean, conform, judge
+from tripflow.session import cut_lineage
 
 _RIDE_ID = FHVHV.id_column
 _RIDE_MONEY = ("base_passenger_fare", "driver_pay", "tips")
@@ -22,9 +24,10 @@ def changes_since_rebuild(bronze: DataFrame, built_at: datetime) -> DataFrame:
     """The app-platform rides that a rebuild of silver today adds to, changes in or removes from one at ``built_at``.
 
     A ride can only differ if a copy of it has arrived since, and then the latest such copy decides.
-    So every bronze row is cleaned once, on one side or the other.
+    So every bronze row is cleaned once, on one side or the other. Columns that follow from the key
+    can't differ under one id, and aren't carried through the join.
     """
-    compared = sorted(set(FHVHV.silver_columns) - {ARRIVAL})
+    compared = sorted([*FHVHV.details, "platform_fee"])
     values = f"struct({', '.join(compared)})"
     old = clean(bronze.where(f"{ARRIVAL} < {literal(built_at)}"), FHVHV).selectExpr(_RIDE_ID, f"{values} AS old")
     arrived = judge(bronze.where(f"{ARRIVAL} >= {literal(built_at)}"), FHVHV)
@@ -72,14 +75,13 @@ def superseded_fares(trips: DataFrame, feed: Feed) -> DataFrame:
     The fare is part of a metered trip's key, so a resend with a corrected fare gets an id of its own.
     Reversals are no corrections and are left out.
     """
-    ride = packed(*(column for column in feed.sort_key if column not in ("fare_amount", "total_amount")))
-    charges = trips.where(f"{feed.pickup} IS NOT NULL AND {feed.dropoff} IS NOT NULL AND total_amount >= 0").selectExpr(
-        f"{ride} AS ride", f"{feed.id_column} AS id", "total_amount", ARRIVAL
-    )
+    ride = [column for column in feed.sort_key if column not in ("fare_amount", "total_amount")]
+    is_charge = f"{feed.pickup} IS NOT NULL AND {feed.dropoff} IS NOT NULL AND total_amount >= 0"
+    charges = trips.where(is_charge).selectExpr(*ride, f"{feed.id_column} AS id", "total_amount", ARRIVAL)
+    resent = cut_lineage(with_group_aggregates(charges, ride, having="versions > 1", versions="count(*)"))
     latest = f"min(struct(-unix_micros({ARRIVAL}) AS age, id, total_amount, {ARRIVAL}))"
-    resent = charges.groupBy("ride").agg(*named(versions="count(*)", latest=latest)).where("versions > 1")
     return (
-        charges.join(resent, "ride")
+        with_group_aggregates(resent, ride, latest=latest)
         .where("id != latest.id")
         .selectExpr(
             "id AS superseded_id",

@@ -39,6 +39,34 @@ FHV_REJECTS = f"SELECT {trip_id('fhv')} AS fhv_trip_id, * EXCLUDE (source_file)
 
 FHVHV_REJECTS = f"SELECT * FROM {_rejects('fhvhv')}"
 
+_LABEL_COLUMNS = dict.fromkeys(METERED, ("data_completeness_flag", "row_quality_flag")) | {
+    "fhv": ("row_quality", "location_flag", "dispatch_type_flag"),
+    "fhvhv": ("dispatch_routing_flag", "row_quality_flag"),
+}
+
+LABEL_COUNTS = stacked(
+    [
+        f"""SELECT '{feed}' AS feed, '{column}' AS label_column, {column} AS label, count(*) AS trips,
+            count(*) FILTER ({KEPT[feed]}) AS kept_trips, count(*) / sum(count(*)) OVER () AS share
+        FROM {labelled(feed, latest(feed))}
+        GROUP BY {column}"""
+        for feed, columns in _LABEL_COLUMNS.items()
+        for column in columns
+    ]
+)
+
+WITHDRAWN_TRIPS = stacked(
+    [
+        f"""WITH files AS (SELECT source_file, max(ingestion_at) AS replaced_at FROM {feed}_trips GROUP BY ALL)
+        SELECT '{feed}' AS feed, {trip_id(feed)} AS trip_id, {PICKUP[feed]} AS pickup_datetime, source_file,
+            ingestion_at, replaced_at
+        FROM {labelled(feed, latest(feed))} JOIN files USING (source_file)
+        WHERE {KEPT[feed]} AND trip_id NOT IN (
+            SELECT {trip_id(feed)} FROM {feed}_trips JOIN files USING (source_file) WHERE ingestion_at = replaced_at)"""
+        for feed in FEED_NAMES
+    ]
+)
+
 CHECK_DELIVERIES = f"""
 SELECT *, CASE
     WHEN repeated_keys + null_rows + out_of_range_rows > 0 THEN 'fail' WHEN unknown_licences > 0 THEN 'warn' ELSE 'pass'

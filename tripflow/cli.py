@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.audits.deliveries import measure_backlog
 from tripflow.feeds import ARRIVAL, FEEDS, Feed
@@ -96,11 +96,13 @@ def _status(arguments: Arguments) -> None:
 
 def _query(arguments: Arguments) -> None:
     """Run a ready-made query, and show its first rows or store all of them."""
-    result = all_queries()[arguments.name](_session(), arguments.data)
-    if arguments.out:
-        writer(result, "errorifexists").save(arguments.out)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[arguments.name](_session(), arguments.data), arguments.out)
+
+
+def _sql(arguments: Arguments) -> None:
+    """Run Spark SQL on the warehouse's tables, and show its first rows or store all of them."""
+    _warehouse(arguments).register_views()
+    _deliver(_session().sql(arguments.statement), arguments.out)
 
 
 def _queries(_: Arguments) -> None:
@@ -109,6 +111,13 @@ def _queries(_: Arguments) -> None:
         print(f"{name:28}{query.__doc__}")
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        writer(result, "errorifexists").save(folder)
+    else:
+        result.show(truncate=False)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -146,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "recompute (the default) or replace the daily summary's groups that new trips fall into",
         },
         "name": {"choices": list(all_queries()), "metavar": "NAME"},
+        "statement": {"help": "for example 'SELECT count(*) FROM fact_yellow'"},
         "--data": {"required": True, "help": "a warehouse's root folder, or a bronze export"},
         "--out": {"help": "a new folder to write the result to, as Parquet"},
     }
@@ -159,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         "backfill": (_backfill, ["--warehouse", "--feed", "--month"]),
         "status": (_status, ["--warehouse"]),
         "query": (_query, ["name", "--data", "--out"]),
+        "sql": (_sql, ["statement", "--warehouse", "--out"]),
         "queries": (_queries, []),
     }
     parser = argparse.ArgumentParser(prog="tripflow", description=__doc__)

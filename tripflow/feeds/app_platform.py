@@ -117,7 +117,7 @@ FHVHV = Feed(
     ),
     derived={
         "trip_duration": Derived("string", format_duration("trip_time")),
-        "platform_fee": Derived("double", round_money("(base_passenger_fare - driver_pay - coalesce(tips, 0D))")),
+        "platform_fee": Derived("double", round_money("base_passenger_fare - driver_pay - coalesce(tips, 0D)")),
     },
     defaults=dict.fromkeys(_OPTIONAL_AMOUNTS, "0D") | dict.fromkeys(_FLAGS, "'N'"),
     column_checks=(

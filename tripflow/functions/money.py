@@ -13,14 +13,12 @@ _PARTS_PER_CENT = 1_000_000_000
 
 def round_money(amount: str) -> str:
     """An amount rounded to two places, half away from zero."""
-    return f"({whole_cents(amount)} / 100)"
+    return f"round({amount}, 2)"
 
 
 def whole_cents(amount: str) -> str:
-    """An amount in cents, rounded half away from zero. Only near-ties take the slow decimal way."""
-    nearest = f"rint({amount} * 100)"
-    clear_cut = f"abs({amount} * 100 - {nearest}) < 0.25D"
-    return f"(CASE WHEN {clear_cut} THEN {nearest} ELSE rint(round({amount}, 2) * 100) END + 0D)"
+    """An amount in whole cents, which add up without floating-point noise."""
+    return f"rint({round_money(amount)} * 100)"
 
 
 def sum_cents(amount: str) -> str:

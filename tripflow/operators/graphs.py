@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
+from tripflow.operators.groups import with_group_aggregates
 from tripflow.session import cut_lineage
 
+# Up to this many moves, a few megabytes, are broadcast. Larger graphs are joined by shuffling.
+BROADCAST_MOVES = 250_000
+_STEPS_PER_PASS = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` other than its component's smallest, with that smallest node as ``component``.
@@ -23,11 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def contract(links: DataFrame) -> DataFrame:
-        below = links.groupBy(*named(low="high")).agg(*named(lowest="min(low)"))
-        large_star = links.join(below, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
-        lowest = large_star.groupBy("high").agg(*named(lowest="min(low)"))
-        small_star = large_star.join(lowest, "high").selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
-        return small_star.distinct()
+        both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+        large_star = (
+            with_group_aggregates(both_ways, ["node"], lowest="min(neighbour)")
+            .where("neighbour > node")
+            .selectExpr("neighbour AS high", "least(node, lowest) AS low")
+        )
+        small_star = with_group_aggregates(large_star, ["high"], lowest="min(low)")
+        return small_star.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
     def only_stars(links: DataFrame) -> bool:
         ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
@@ -48,7 +56,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     a single join and sum, and shrinks the error by at least ``damping``. Steps go on until the scores
     move by less than ``tolerance`` in all.
     """
-    nodes = (
+    nodes = cut_lineage(
         edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, outflow)")
         .groupBy("node")
         .agg(*named(outflow="sum(outflow)"))
@@ -67,12 +75,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         )
     )
 
-    def step(scores: DataFrame) -> DataFrame:
+    def step(scores: DataFrame, moves: DataFrame) -> DataFrame:
         passed_on = scores.join(moves, F.expr("node <=> source")).groupBy(*named(node="target"))
         return passed_on.agg(*named(score="sum(score * share)", previous="sum(IF(remembers, score, 0D))"))
 
     start = moves.where("source IS NULL").selectExpr("target AS node", "share AS score")
-    scores = _repeat(step, start, until=f"sum(abs(score - previous)) < {tolerance}D").where("node IS NOT NULL")
+    scores = _repeat(step, start, moves, until=f"sum(abs(score - previous)) < {tolerance}D").where("node IS NOT NULL")
     return scores.select("node", (F.col("score") / scores.selectExpr("sum(score)").scalar()).alias("score"))
 
 
@@ -89,7 +97,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         )
     )
 
-    def step(paths: DataFrame) -> DataFrame:
+    def step(paths: DataFrame, moves: DataFrame) -> DataFrame:
         path = "struct(cost + added_cost AS cost, legs + added_legs AS legs)"
         return (
             paths.join(moves, F.expr("node = source AND (improved OR added_legs = 0)"))
@@ -99,14 +107,21 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         )
 
     start = origins.selectExpr("node", "0L AS cost", "0 AS legs", "true AS improved")
-    return _repeat(step, start, until="count_if(improved) = 0").drop("improved")
+    return _repeat(step, start, moves, until="count_if(improved) = 0").drop("improved")
 
 
-def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, until: str, steps_per_pass: int = 6) -> DataFrame:
-    """Apply ``step`` until the aggregate condition holds. Several steps share one job, to spread its fixed cost."""
+def _repeat(step: Callable[[DataFrame, DataFrame], DataFrame], state: DataFrame, moves: DataFrame, until: str) -> DataFrame:
+    """Apply ``step(state, moves)`` until the aggregate condition holds. The state has at most one row per move.
+
+    Several steps share one job, to spread its fixed cost. On a small graph that cost is all there is,
+    so its steps are arranged to need no shuffle.
+    """
+    is_small = moves.count() <= BROADCAST_MOVES
     while True:
-        for _ in range(steps_per_pass):
-            state = step(state)
+        if is_small:
+            state = state.coalesce(1)
+        for _ in range(_STEPS_PER_PASS):
+            state = step(state, F.broadcast(moves) if is_small else moves)
         state = cut_lineage(state)
         if state.selectExpr(until).first()[0]:
             return state

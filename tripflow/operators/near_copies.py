@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tripflow.functions.expressions import named, packed
 from tripflow.functions.times import epoch_seconds
+from tripflow.operators.groups import with_group_aggregates
 from tripflow.operators.ranking import number_rows
 from tripflow.session import cut_lineage
 
@@ -51,11 +51,11 @@ def earlier_near_copies(
 
     points = crowd.groupBy(*point, "slice", "slice_size", "at_home").agg(*named(weight="count(*)", id="min(id)"))
     found = "earlier bigint, first_start timestamp_ntz, first_end timestamp_ntz, first_id string"
-    count = partial(_count_in_tile, point=point, tolerance=tolerance_seconds * 1_000_000)
+    schema = f"{points.select(*point).schema.toDDL()}, {found}"
     before_point = (
         _tiles(points, block_size)
         .groupBy(*group, "slice", "asking_block", "answering_block")
-        .applyInArrow(lambda tile: count(tile), f"{points.select(*point).schema.toDDL()}, {found}")
+        .applyInArrow(lambda tile: _count_in_tile(tile, point, tolerance_seconds * 1_000_000), schema)
         .groupBy(*named(point=packed(*point)))
         .agg(*named(earlier="sum(earlier)", first="min(struct(first_start, first_end, first_id))"))
     )
@@ -77,8 +77,7 @@ def _in_shared_slices(times: DataFrame, group: Sequence[str], tolerance_seconds:
         .selectExpr(*times.columns, f"posexplode(sequence({home}, {farthest})) AS (step, slice)")
         .selectExpr(*times.columns, "slice", "step = 0 AS at_home", f"xxhash64({', '.join(group)}, slice) AS cell")
     )
-    shared = placed.groupBy("cell").agg(*named(slice_size="count(*)")).where("slice_size > 1")
-    return placed.join(shared, "cell").drop("cell")
+    return with_group_aggregates(placed, ["cell"], having="slice_size > 1", slice_size="count(*)").drop("cell")
 
 
 def _tiles(points: DataFrame, block_size: int) -> DataFrame:

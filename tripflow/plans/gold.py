@@ -15,6 +15,7 @@ from tripflow.plans.silver import backlog
 from tripflow.sources.tables import MonthlyTable, months_of
 
 DAILY_KEY = "daily_zone_vendor_key"
+DAILY_STAMP = "max_ingestion_at"
 DAILY_GROUP = {"pickup_date": day_of(YELLOW.pickup), "pickup_location_id": "pulocationid", "vendor_id": "vendorid"}
 DAILY_SCHEMA = {
     DAILY_KEY: "string",
@@ -29,7 +30,7 @@ DAILY_SCHEMA = {
     "total_revenue": "double",
     "avg_fare_per_trip": "double",
     "avg_trip_distance": "double",
-    "max_ingestion_at": "timestamp",
+    DAILY_STAMP: "timestamp",
 }
 
 
@@ -82,7 +83,7 @@ def recompute_groups(changed: DataFrame, silver: MonthlyTable, summary: MonthlyT
 
 def update_summary(silver: MonthlyTable, summary: MonthlyTable, late_trips: LateTrips = LateTrips.RECOMPUTE) -> None:
     """Refresh the groups of the daily summary that newly arrived yellow trips touch."""
-    new_trips = backlog(silver.read(), silver.event_time, summary, stamp="max_ingestion_at")
+    new_trips = backlog(silver.read(), silver.event_time, summary, DAILY_STAMP)
     if late_trips is LateTrips.RECOMPUTE and summary.is_built():
         recompute_groups(new_trips, silver, summary)
     else:

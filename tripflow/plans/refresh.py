@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, FEEDS, YELLOW, Feed
-from tripflow.feeds.lookups import LOOKUPS, Lookup
+from tripflow.feeds.lookups import Lookup
 from tripflow.functions.expressions import literal, named
 from tripflow.functions.times import utc_day
 from tripflow.plans.dimensions import Snapshot, update_dimension
-from tripflow.plans.gold import LateTrips, summarise_days, update_fact, update_summary
+from tripflow.plans.gold import DAILY_STAMP, LateTrips, summarise_days, update_fact, update_summary
 from tripflow.plans.quality import CheckOutcome, run_checks
 from tripflow.plans.silver import backlog, clean, update_silver
 from tripflow.plans.warehouse import Warehouse
@@ -101,7 +101,7 @@ def backfill(warehouse: Warehouse, feed: Feed, bronze: DataFrame, month: date) -
     number = month.year * 100 + month.month
 
     pending = months_of(backlog(bronze, utc_day(feed.pickup), silver), utc_day(feed.pickup))
-    gold = [(fact, ARRIVAL), *([(summary, "max_ingestion_at")] if feed is YELLOW else [])]
+    gold = [(fact, ARRIVAL), *([(summary, DAILY_STAMP)] if feed is YELLOW else [])]
     published = [(table, stamp) for table, stamp in gold if table.is_built()]
     silver.mark_unfinished(pending)
     for table, stamp in published:
@@ -116,17 +116,14 @@ def backfill(warehouse: Warehouse, feed: Feed, bronze: DataFrame, month: date) -
 
 def describe_tables(warehouse: Warehouse, report: DataFrame) -> DataFrame:
     """One row per silver and gold table: its size, its latest change and, for silver, the checks it missed."""
-    stamped = [(table(feed), ARRIVAL) for table in (warehouse.silver, warehouse.fact) for feed in FEEDS]
-    stamped.append((warehouse.daily_summary(), "max_ingestion_at"))
-    stamped += [(warehouse.dimension(lookup), "valid_from" if lookup.versioned else "NULL") for lookup in LOOKUPS]
-    sizes = [
-        table.read().selectExpr(
-            f"{literal(table.path.rpartition('/')[2])} AS table_name",
-            "count(*) AS row_count",
-            f"max(CAST({stamp} AS TIMESTAMP)) AS latest_change",
-        )
-        for table, stamp in stamped
-    ]
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        stamp = next((column for column in (ARRIVAL, DAILY_STAMP, "valid_from") if column in rows.columns), "NULL")
+        latest = f"max(CAST({stamp} AS TIMESTAMP))"
+        return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{latest} AS latest_change")
+
+    tables = {name: table for name, table in warehouse.tables().items() if not name.startswith("bronze")}
+    sizes = [describe(name, table.read()) for name, table in tables.items()]
     missed = report.groupBy(*named(table_name="concat('silver_', feed)")).agg(
         *named(failed_checks="count_if(status = 'fail')", warned_checks="count_if(status = 'warn')")
     )

@@ -6,14 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tripflow.feeds import Feed
-from tripflow.feeds.lookups import Lookup
+from tripflow.feeds import FEEDS, Feed
+from tripflow.feeds.lookups import LOOKUPS, Lookup
 from tripflow.operators.history import LOG_COLUMNS, VERSION_COLUMNS
 from tripflow.plans.gold import DAILY_KEY, DAILY_SCHEMA
 from tripflow.session import work_folder
 from tripflow.sources.bronze import BronzeTable
 from tripflow.sources.landing import raw_folder
-from tripflow.sources.tables import MonthlyTable, Table
+from tripflow.sources.tables import DeclaredTable, MonthlyTable, Table
 
 
 @dataclass(frozen=True)
@@ -56,5 +56,16 @@ class Warehouse:
         schema = lookup.schema | (VERSION_COLUMNS if lookup.versioned else {})
         return Table(self.spark, f"{self.root}/gold/{lookup.dimension}", schema)
 
+    def tables(self) -> dict[str, BronzeTable | DeclaredTable]:
+        """The bronze, silver and gold tables by name."""
+        of_feeds = [layer(feed) for layer in (self.bronze, self.silver, self.fact) for feed in FEEDS]
+        tables = [*of_feeds, self.daily_summary(), *map(self.dimension, LOOKUPS)]
+        return {table.path.rpartition("/")[2]: table for table in tables}
+
+    def register_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name, as it stands now."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def _trips(self, folder: str, feed: Feed) -> MonthlyTable:
         return MonthlyTable(self.spark, f"{self.root}/{folder}", feed.silver_schema, (feed.id_column,), feed.pickup)

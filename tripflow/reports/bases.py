@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tripflow.functions.expressions import literal, named
 from tripflow.functions.times import day_of, month_of
 from tripflow.operators.graphs import connected_components
+from tripflow.operators.groups import with_group_aggregates
 from tripflow.session import cut_lineage
 
 _BASE_NUMBER = r"\A *[Bb][0-9]+ *\z"
@@ -51,7 +52,7 @@ def networks(trips: DataFrame) -> DataFrame:
         .join(connected_components(links), "node", "left")
         .selectExpr("node AS base_number", "coalesce(component, node) AS network_id", "dispatched_trips")
     )
-    totals = members.groupBy("network_id").agg(*named(network_size="count(*)", network_trips="sum(dispatched_trips)"))
-    return members.join(totals, "network_id").selectExpr(
+    totals = {"network_size": "count(*)", "network_trips": "sum(dispatched_trips)"}
+    return with_group_aggregates(members, ["network_id"], **totals).selectExpr(
         "base_number", "network_id", "network_size", "dispatched_trips", "network_trips"
     )

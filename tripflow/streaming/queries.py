@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.audits.deliveries import rescued_columns
 from tripflow.feeds import ARRIVAL, FHV, FHVHV, GREEN, YELLOW, Feed
 from tripflow.feeds.lookups import ZONES
 from tripflow.operators.lookups import look_up
@@ -60,6 +61,11 @@ def ingest_rescue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read().drop(ARRIVAL)
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of which yellow files didn't fit the schema, and in how many rows."""
+    return rescued_columns(ingest_rescue_drift(spark, data_dir))
+
+
 def stream_silver_fhvhv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean app-platform table, kept from a stream: the latest valid copy of each ride."""
     folder = work_folder(spark, "live-trips")

@@ -13,6 +13,24 @@ def _latest_valid_copies(feed: str) -> str:
     return silver(feed, f"({valid})")
 
 
+SCHEMA_DRIFT_REPORT = """
+WITH misfits AS (
+    SELECT source_file,
+        COLUMNS('vendorid|locationid') NOT BETWEEN -2147483648 AND 2147483647,
+        COLUMNS('passenger_count|ratecodeid') % 1 != 0,
+        NOT regexp_full_match(payment_type, ' *[+-]?[0-9]+ *') AS payment_type,
+        COLUMNS('surge_factor|meter_note') IS NOT NULL
+    FROM yellow_drifted),
+sizes AS (
+    SELECT source_file, count(*) AS file_rows
+    FROM (SELECT source_file FROM yellow_trips UNION ALL SELECT source_file FROM yellow_drifted)
+    GROUP BY ALL)
+SELECT source_file, column_name, count(*) AS rescued_rows, count(*) / max(file_rows) AS share
+FROM misfits UNPIVOT (is_rescued FOR column_name IN (COLUMNS(* EXCLUDE source_file))) JOIN sizes USING (source_file)
+WHERE is_rescued
+GROUP BY ALL
+"""
+
 STREAM_SILVER_FHVHV = _latest_valid_copies("fhvhv")
 
 STREAM_YELLOW_DAILY = daily(_latest_valid_copies("yellow"))
