@@ -76,7 +76,8 @@ def _app_platform() -> list[dict]:
         *(trip(FHVHV, f"2025-01-08 {time}", seconds) for time, seconds in clocks),
         *(trip(FHVHV, "2025-01-09 00:00:30", 570, trip_time=reported) for reported in (570, 571, 572)),
         # A tip that changes and changes back, and copies that differ only in what was left out.
-        *(trip(FHVHV, "2025-01-10", tips=tip, ingestion_at=at) for tip, at in ((None, FIRST), (0.0, SECOND), (None, THIRD))),
+        *(trip(FHVHV, "2025-01-10", tips=None, ingestion_at=at) for at in (FIRST, THIRD)),
+        trip(FHVHV, "2025-01-10", tips=0.0, ingestion_at=SECOND),
         trip(FHVHV, "2025-01-11", tolls=None, tips=1.0),
         trip(FHVHV, "2025-01-11", tolls=0.0, tips=2.0),
         trip(FHVHV, "2025-01-12"),

@@ -43,7 +43,8 @@ def test_two_months_from_inbox_to_report(spark, tmp_path, warehouse, capsys):
     assert main(run) == CHECKS_FAILED
     assert data_files(warehouse.fact(YELLOW).path) == published
     assert warehouse.bronze(YELLOW).read().count() == 4
-    assert values(warehouse.dimension(ZONES).read(), "valid_to IS NULL", "zone") == [(False, "Old Market"), (True, "New Market")]
+    zones = warehouse.dimension(ZONES).read()
+    assert values(zones, "valid_to IS NULL", "zone") == [(False, "Old Market"), (True, "New Market")]
 
     assert main(["query", "star_yellow", "--data", warehouse.root, "--out", str(tmp_path / "result")]) == 0
     assert pq.read_table(tmp_path / "result")["pickup_zone"].to_pylist() == ["New Market"] * 2

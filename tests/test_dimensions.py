@@ -62,7 +62,8 @@ def test_a_lookup_without_distinct_codes_is_refused(spark, warehouse, rows):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_lookup_text_survives_loading(spark, tmp_path, line_end):
-    lines = ["Payment_Type_Id,payment_type_name,description", '1," a, ""b""\nc ",N/A', "2,,#back\\slash ", '"3","",café …']
+    header = "Payment_Type_Id,payment_type_name,description"
+    lines = [header, '1," a, ""b""\nc ",N/A', "2,,#back\\slash ", '"3","",café …']
     (tmp_path / "payment_types.csv").write_bytes(line_end.join(lines).encode())
     assert values(read_lookup(spark, str(tmp_path), PAYMENT_TYPES), *PAYMENT_TYPES.schema) == [
         (1, ' a, "b"\nc ', "N/A"),
@@ -73,7 +74,8 @@ def test_lookup_text_survives_loading(spark, tmp_path, line_end):
 
 # Both files are deliberately broken for this test.
 @pytest.mark.parametrize(
-    "text", ["payment_type_id,description,payment_type_name\n1,a,b", "payment_type_id,payment_type_name,description\nx,a,b"]
+    "text",
+    ["payment_type_id,description,payment_type_name\n1,a,b", "payment_type_id,payment_type_name,description\nx,a,b"],
 )
 def test_a_broken_lookup_file_fails(spark, tmp_path, text):
     (tmp_path / "payment_types.csv").write_text(text)

@@ -13,8 +13,11 @@ from tripflow.functions.expressions import is_in, literal, named
 from tripflow.functions.keys import NULL_TOKEN, surrogate_key
 
 INSTANTS = [
-    utc(text)
-    for text in ("1969-12-31 23:59:59.5", "2024-11-03 05:30", "2024-11-03 06:30", "2025-02-01", "2025-03-09 02:30:00.25")
+    utc("1969-12-31 23:59:59.5"),
+    utc("2024-11-03 05:30"),
+    utc("2024-11-03 06:30"),
+    utc("2025-02-01"),
+    utc("2025-03-09 02:30:00.25"),
 ]
 
 
@@ -52,7 +55,8 @@ def test_unknown_month_has_a_number(spark):
 
 def test_surrogate_key_hashes_the_joined_text(spark):
     key = surrogate_key("7", "TIMESTAMP_NTZ '2025-01-31 08:05:00.120'", "string(NULL)", "5D", "1e7D", "'é'")
-    assert evaluate(spark, key) == hashlib.md5(f"7-2025-01-31 08:05:00.12-{NULL_TOKEN}-5.0-1.0E7-é".encode()).hexdigest()
+    joined = f"7-2025-01-31 08:05:00.12-{NULL_TOKEN}-5.0-1.0E7-é"
+    assert evaluate(spark, key) == hashlib.md5(joined.encode()).hexdigest()
 
 
 def test_literals_survive_as_they_are(spark):
@@ -63,8 +67,10 @@ def test_literals_survive_as_they_are(spark):
 
 def test_money_equals_decimal_arithmetic(spark):
     generator = random.Random(1)
-    rows = [(generator.randrange(1500), round(generator.uniform(-50, 50), generator.choice([2, 2, 3]))) for _ in range(4000)]
-    rows += [(-1, 10.01), (-1, 10.02), (-2, 1.005), (-3, -1.005), (-4, 0.1 + 0.2), (-5, 0.004999999999), (-6, 1e11 + 0.125)]
+    places = generator.choices([2, 2, 3], k=4000)
+    rows = [(generator.randrange(1500), round(generator.uniform(-50, 50), digits)) for digits in places]
+    rows += [(-1, 10.01), (-1, 10.02), (-2, 1.005), (-3, -1.005)]
+    rows += [(-4, 0.1 + 0.2), (-5, 0.004999999999), (-6, 1e11 + 0.125)]
     groups = defaultdict(list)
     for group, amount in rows:
         groups[group].append(Decimal(repr(amount)))

@@ -22,7 +22,11 @@ from tripflow.streaming.ingest import ingest, ingest_feeds, read_raw_files
 from tripflow.streaming.queries import ingest_rescue_drift
 
 CONVERSIONS = {
-    ("string", "bigint"): [(" +07 ", 7), ("-3", -3), *((text, None) for text in ("", "card", "1.0", "1\n", "\t1", "٣", "9" * 20))],
+    ("string", "bigint"): [
+        (" +07 ", 7),
+        ("-3", -3),
+        *((text, None) for text in ("", "card", "1.0", "1\n", "\t1", "٣", "9" * 20)),
+    ],
     ("string", "int"): [("2147483647", 2147483647), ("2147483648", None)],
     ("bigint", "int"): [(-(2**31), -(2**31)), (2**31, None)],
     ("double", "bigint"): [(2.0, 2), (-0.0, 0), (-(2.0**63), -(2**63)), *((x, None) for x in (1.5, nan, inf, 2.0**63))],
@@ -122,9 +126,11 @@ def fit_by_hand(row: dict) -> tuple[dict, dict]:
 
 
 def test_drifted_files_match_fitting_by_hand(spark, sample_dir):
-    delivered = [row for name in ("trips", "drifted") for row in pq.read_table(f"{sample_dir}/yellow_{name}.parquet").to_pylist()]
+    tables = [pq.read_table(f"{sample_dir}/yellow_{name}.parquet") for name in ("trips", "drifted")]
+    delivered = [row for table in tables for row in table.to_pylist()]
     expected = Counter(
-        (*fitted.values(), ",".join(rescued) or None, tuple(rescued.items())) for fitted, rescued in map(fit_by_hand, delivered)
+        (*fitted.values(), ",".join(rescued) or None, tuple(rescued.items()))
+        for fitted, rescued in map(fit_by_hand, delivered)
     )
     found = Counter()
     for row in ingest_rescue_drift(spark, sample_dir).toArrow().to_pylist():

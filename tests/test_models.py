@@ -44,7 +44,8 @@ def silver(spark, feed, rows):
 
 def test_distinct_trip_estimates_are_within_two_percent(spark, large_dir):
     found = approx_distinct_trips(spark, large_dir)
-    estimates = {row[:4]: row[4] for row in values(found, "feed", "source_file", "unix_micros(ingestion_at)", "bronze_rows", "distinct_trips")}
+    rows = values(found, "feed", "source_file", "unix_micros(ingestion_at)", "bronze_rows", "distinct_trips")
+    estimates = {row[:4]: row[4] for row in rows}
     exact = {
         row[:4]: row[4]
         for feed, key in sql.KEY.items()
@@ -75,7 +76,8 @@ def test_fare_quantiles_hold_their_rank(spark, large_dir):
 
 def test_zone_rank_solves_its_equations(spark, awkward_dir, awkward_db):
     flows = awkward_db.sql(
-        f"SELECT pulocationid, dolocationid, count(*) AS trips FROM ({ALL_TRIPS}) WHERE pulocationid != dolocationid GROUP BY ALL"
+        f"""SELECT pulocationid, dolocationid, count(*) AS trips
+        FROM ({ALL_TRIPS}) WHERE pulocationid != dolocationid GROUP BY ALL"""
     ).df()
     found = zone_rank(spark, awkward_dir).toPandas().set_index("locationid")
     assert found.score.to_dict() == pytest.approx(solve_page_rank(flows.to_numpy()), rel=1e-8)
@@ -88,7 +90,9 @@ def test_tariffs_equal_least_squares(spark, awkward_dir, awkward_db):
     for feed in sql.METERED:
         for vendor, fares, miles, minutes in awkward_db.sql(
             f"""SELECT vendorid, list(fare_amount), list(trip_distance), list(duration)
-            FROM (SELECT *, floor(epoch({sql.DROPOFF[feed]} - {sql.PICKUP[feed]})) / 60 AS duration FROM ({sql.SILVER[feed]}))
+            FROM (
+                SELECT *, floor(epoch({sql.DROPOFF[feed]} - {sql.PICKUP[feed]})) / 60 AS duration
+                FROM ({sql.SILVER[feed]}))
             WHERE ratecodeid = 1 AND row_quality_flag = 'valid' AND fare_amount > 0
                 AND trip_distance > 0 AND trip_distance < 50 AND duration < 180
             GROUP BY ALL HAVING count(*) >= 30"""
@@ -105,8 +109,9 @@ def test_a_tariff_is_null_unless_it_is_unique(spark):
         for vendor, shape in shapes.items()
         for miles, seconds in map(shape, range(1, 31))
     ]
-    found = values(fit_tariffs(silver(spark, YELLOW, rows), YELLOW), "vendorid", "flag_drop", "per_mile", "per_minute", "rmse")
-    assert found == [pytest.approx((1, 3, 2, 0.5, 0), abs=1e-6), (2, None, None, None, None), (3, None, None, None, None)]
+    fits = fit_tariffs(silver(spark, YELLOW, rows), YELLOW)
+    found = values(fits, "vendorid", "flag_drop", "per_mile", "per_minute", "rmse")
+    assert found == [pytest.approx((1, 3, 2, 0.5, 0), abs=1e-6), (2, *[None] * 4), (3, *[None] * 4)]
 
 
 def test_durations_halve_the_error_of_the_median(spark, awkward_dir, rides):
@@ -158,7 +163,8 @@ def test_zone_clusters_are_a_fixed_point_of_k_means(spark, awkward_dir, rides):
 def test_there_are_no_more_clusters_than_profiles(spark, hours, clusters):
     rows = [trip(FHVHV, f"2025-01-15 {hour:02}:00", pulocationid=zone) for zone, hour in enumerate(hours)]
     found = cluster_zones(silver(spark, FHVHV, rows), min_trips=1)
-    assert values(found, "pulocationid", "cluster_id", "centre_distance") == [(*pair, 0) for pair in enumerate(clusters)]
+    expected = [(zone, cluster, 0) for zone, cluster in enumerate(clusters)]
+    assert values(found, "pulocationid", "cluster_id", "centre_distance") == expected
 
 
 def test_forecasts_stay_within_their_allowance(spark, awkward_dir, rides):

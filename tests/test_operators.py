@@ -54,14 +54,15 @@ def test_exact_quantiles(spark, generator):
     table = frame(spark, {"group": "int", "value": "int"}, rows)
     found = exact_quantiles(table, ["group"], "value", {"p50": MEDIAN, "p90": P90}, total="sum(value)")
     assert set(values(found, "group", "p50", "p90", "total")) == {
-        (group, *(members[math.ceil(q * len(members)) - 1][0] for q in (MEDIAN, P90)), sum(value for (value,) in members))
+        (group, *(members[math.ceil(q * len(members)) - 1][0] for q in (MEDIAN, P90)), sum(map(sum, members)))
         for group, members in grouped(rows).items()
     }
 
 
 def test_daily_peaks(spark, generator):
     starts = [EPOCH + timedelta(minutes=20 * generator.randrange(-200, 200)) for _ in range(500)]
-    rows = [(generator.choice("ab"), start, start + timedelta(minutes=generator.choice([20, 60, 3000]))) for start in starts]
+    lengths = [timedelta(minutes=minutes) for minutes in (20, 60, 3000)]
+    rows = [(generator.choice("ab"), start, start + generator.choice(lengths)) for start in starts]
     table = frame(spark, {"fleet": "string", "pickup": "timestamp_ntz", "dropoff": "timestamp_ntz"}, rows)
 
     levels = grouped(
@@ -75,8 +76,12 @@ def test_daily_peaks(spark, generator):
 
 def test_merge_spells(spark, generator):
     midnight, gap = utc("1970-01-01"), timedelta(seconds=60)
-    starts = [midnight + timedelta(seconds=30 * generator.randrange(-600, 600), microseconds=generator.randrange(2)) for _ in range(400)]
-    rows = [(generator.choice("ab"), start, start + timedelta(seconds=generator.choice([0, 0, 0, 300])), 1) for start in starts]
+    starts = [
+        midnight + timedelta(seconds=30 * generator.randrange(-600, 600), microseconds=generator.randrange(2))
+        for _ in range(400)
+    ]
+    lengths = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 300)]
+    rows = [(generator.choice("ab"), start, start + generator.choice(lengths), 1) for start in starts]
     table = frame(spark, {"base": "string", "since": "timestamp", "till": "timestamp", "events": "bigint"}, rows)
 
     expected = []
@@ -120,7 +125,8 @@ def test_connected_components(spark, generator):
             joined = members[one] | members[other]
             members |= dict.fromkeys(joined, joined)
     found = connected_components(frame(spark, {"source": "int", "target": "int"}, edges))
-    assert dict(values(found, "node", "component")) == {node: min(group) for node, group in members.items() if node != min(group)}
+    expected = {node: min(group) for node, group in members.items() if node != min(group)}
+    assert dict(values(found, "node", "component")) == expected
 
 
 def solve_page_rank(edges):
@@ -131,7 +137,8 @@ def solve_page_rank(edges):
     for source, target, weight in edges:
         flow[place[target], place[source]] = weight
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    equations = np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0)
+    scores = np.linalg.solve(equations, np.full(len(nodes), 0.15 / len(nodes)))
     return dict(zip(nodes, scores))
 
 
@@ -143,7 +150,8 @@ def test_page_rank_with_dead_ends(spark, generator, graph_size):
 
 
 def test_shortest_paths(spark, generator, graph_size):
-    pairs = {(generator.randrange(60), generator.randrange(60)) for _ in range(130)} | {(n, n + 1) for n in range(59, 66)}
+    pairs = {(generator.randrange(60), generator.randrange(60)) for _ in range(130)}
+    pairs |= {(node, node + 1) for node in range(59, 70)}
     edges = [(source, target, generator.randrange(1, 4)) for source, target in sorted(pairs | {(0, 1), (1, 59)})]
 
     expected, frontier = {}, [(0, 0, 0)]

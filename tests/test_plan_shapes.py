@@ -46,7 +46,8 @@ def test_a_refresh_skips_old_bronze_folders_and_old_silver_row_groups(spark, war
     update_silver(table.read(), FHV, silver)
     table.write_batch(arriving, 1, SECOND)
 
-    assert re.search(r"PartitionFilters: .*arrival_micros.* > ", plan_of(backlog(table.read(), utc_day(FHV.pickup), silver)))
+    new_in_bronze = backlog(table.read(), utc_day(FHV.pickup), silver)
+    assert re.search(r"PartitionFilters: .*arrival_micros.* > ", plan_of(new_in_bronze))
     assert "GreaterThan(ingestion_at" in plan_of(backlog(silver.read(), FHV.pickup, silver))
 
 

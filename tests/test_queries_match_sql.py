@@ -23,9 +23,13 @@ STATEMENTS = {
 @pytest.fixture(scope="module")
 def results(request, spark, awkward_dir):
     """The selected queries, started side by side: on so little data, one alone leaves most cores idle."""
+
+    def run(query):
+        return as_arrow(query(spark, awkward_dir))
+
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda query: as_arrow(query(spark, awkward_dir)), all_queries()[name]) for name in selected}
+        yield {name: pool.submit(run, all_queries()[name]) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 

@@ -43,7 +43,8 @@ def test_a_refresh_rewrites_only_touched_months_and_a_repeat_nothing(spark, ware
 def test_replacing_groups_loses_their_earlier_trips(spark, warehouse):
     silver, summary = warehouse.silver(YELLOW), warehouse.daily_summary()
     for arrival, fares in ((FIRST, (1.0, 2.0)), (SECOND, (3.0,))):
-        update_silver(bronze(spark, YELLOW, *(trip(YELLOW, fare_amount=fare, ingestion_at=arrival) for fare in fares)), YELLOW, silver)
+        arrived = [trip(YELLOW, fare_amount=fare, ingestion_at=arrival) for fare in fares]
+        update_silver(bronze(spark, YELLOW, *arrived), YELLOW, silver)
         update_summary(silver, summary, LateTrips.REPLACE)
     assert values(summary.read(), "total_trips", "total_fare_amount") == [(1, 3.0)]
 

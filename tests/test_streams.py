@@ -88,7 +88,8 @@ def test_base_sessions(feeder, awkward_db):
 
 def test_live_trips_recover_a_month_that_a_crash_destroyed(spark, feeder, monkeypatch):
     trips = LiveTrips(feeder.source(FHVHV), feeder.output)
-    write_file(feeder.folder / "bronze/1.parquet", FHVHV.bronze_schema, trip(FHVHV, tolls=0.0, tips=2.0), trip(FHVHV, trip_miles=9.0))
+    early = [trip(FHVHV, tolls=0.0, tips=2.0), trip(FHVHV, trip_miles=9.0)]
+    write_file(feeder.folder / "bronze/1.parquet", FHVHV.bronze_schema, *early)
     maintain_trips(trips, feeder.checkpoint)
     write_file(feeder.folder / "bronze/2.parquet", FHVHV.bronze_schema, trip(FHVHV, tolls=None, tips=0.5))
 

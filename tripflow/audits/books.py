@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, YELLOW, Feed
 from tripflow.feeds.metered import FARE_COMPONENTS
-from tripflow.functions.expressions import is_finite, named, packed
+from tripflow.functions.expressions import named
 from tripflow.functions.money import money_sum, whole_cents
 from tripflow.functions.times import month_of
+from tripflow.operators.groups import join_by_group
 from tripflow.operators.ranking import number_rows
 from tripflow.plans.gold import DAILY_GROUP, summarise_days
 from tripflow.session import cut_lineage
@@ -67,32 +68,21 @@ def match_refunds(trips: DataFrame, feed: Feed) -> DataFrame:
     Where several could pair, the k-th reversal to arrive takes the k-th charge, so no charge is used
     twice, and the join is on that position rather than between all of them.
     """
-    pairing = packed(feed.pickup, feed.dropoff, "vendorid", "pulocationid", "dolocationid", "abs(total_amount)")
-    records = trips.selectExpr(
-        f"{pairing} AS pairing", f"{feed.id_column} AS id", "total_amount", "payment_type_id", "row_quality_flag", ARRIVAL
+    pairing = (feed.pickup, feed.dropoff, "vendorid", "pulocationid", "dolocationid", "magnitude")
+    shown = ("total_amount", "payment_type_id", "row_quality_flag")
+    records = trips.selectExpr("*", "abs(total_amount) AS magnitude").selectExpr(
+        *pairing, f"{feed.id_column} AS id", *shown, ARRIVAL
     )
     reversals = cut_lineage(records.where("total_amount < 0"))
-    reversed_pairings = cut_lineage(reversals.select("pairing").distinct())
-    charges = records.where("total_amount > 0").join(reversed_pairings, "pairing", "left_semi")
+    reversed_pairings = reversals.selectExpr(*pairing).distinct()
+    charges = cut_lineage(join_by_group(records.where("total_amount > 0"), reversed_pairings, pairing, "left_semi"))
 
     def in_turn(rows: DataFrame) -> DataFrame:
-        return number_rows(rows, ["pairing"], order=[ARRIVAL, "id"], piece=[ARRIVAL, "substr(id, 1, 3)"])
+        return number_rows(rows, pairing, order=[ARRIVAL, "id"], piece=[ARRIVAL, "substr(id, 1, 3)"])
 
-    taken = in_turn(cut_lineage(charges)).selectExpr(
-        "pairing", "position", "id AS charge_id", f"{ARRIVAL} AS charge_ingestion_at"
-    )
-    return (
-        in_turn(reversals)
-        .join(taken, ["pairing", "position"], "left")
-        .selectExpr(
-            "id AS reversal_id",
-            "total_amount",
-            "payment_type_id",
-            "row_quality_flag",
-            f"{ARRIVAL} AS reversal_ingestion_at",
-            "charge_id",
-            "charge_ingestion_at",
-        )
+    taken = in_turn(charges).selectExpr(*pairing, "position", "id AS charge_id", f"{ARRIVAL} AS charge_ingestion_at")
+    return join_by_group(in_turn(reversals), taken, [*pairing, "position"], "left").selectExpr(
+        "id AS reversal_id", *shown, f"{ARRIVAL} AS reversal_ingestion_at", "charge_id", "charge_ingestion_at"
     )
 
 
@@ -103,7 +93,7 @@ def mismatched_totals(trips: DataFrame, feed: Feed) -> DataFrame:
     return (
         trips.selectExpr("*", f"{summed} AS part_cents")
         .selectExpr("*", f"{whole_cents('total_amount')} - part_cents AS excess_cents")
-        .where(f"excess_cents != 0 AND {is_finite('excess_cents')}")
+        .where("abs(excess_cents) NOT IN (0, double('Infinity'), double('NaN'))")
         .selectExpr(
             f"{feed.id_column} AS trip_id",
             "vendorid",

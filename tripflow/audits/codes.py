@@ -21,13 +21,14 @@ def orphan_codes(trips: Mapping[Feed, DataFrame], dimensions: Mapping[Lookup, Da
 
     def codes_in_use(rows: DataFrame, feed: Feed) -> DataFrame:
         codes = ", ".join(f"bigint({column})" for column in feed.foreign_keys)
-        places = ", ".join(f"struct('{column}' AS name, '{lookup.name}' AS lookup)" for column, lookup in feed.foreign_keys.items())
+        columns = ", ".join(f"'{column}'" for column in feed.foreign_keys)
+        lookups = ", ".join(f"'{lookup.name}'" for lookup in feed.foreign_keys.values())
         return (
             rows.selectExpr(f"{feed.pickup} AS pickup", f"posexplode(array({codes})) AS (number, code)")
             .where("code IS NOT NULL")
             .groupBy("number", "code")
             .agg(*named(trips="count(*)", first_pickup="min(pickup)", last_pickup="max(pickup)"))
-            .selectExpr(f"array({places})[number].name AS column_name", f"array({places})[number].lookup AS lookup", "*")
+            .selectExpr(f"array({columns})[number] AS column_name", f"array({lookups})[number] AS lookup", "*")
         )
 
     listed = [
@@ -43,7 +44,6 @@ def orphan_codes(trips: Mapping[Feed, DataFrame], dimensions: Mapping[Lookup, Da
         across_feeds(trips, codes_in_use)
         .join(known, ["lookup", "code"], "left")
         .where("is_current IS NOT TRUE")
-        .selectExpr(
-            "feed", "column_name", "code", "trips", "is_current IS NOT NULL AS once_known", "first_pickup", "last_pickup"
-        )
+        .selectExpr("*", "is_current IS NOT NULL AS once_known")
+        .selectExpr("feed", "column_name", "code", "trips", "once_known", "first_pickup", "last_pickup")
     )

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, DELIVERY_COLUMNS, FHVHV, Feed
-from tripflow.functions.expressions import literal, named, packed
+from tripflow.functions.expressions import literal, named
 from tripflow.functions.times import month_of, utc_day, year_month
-from tripflow.operators.incremental import is_new
+from tripflow.operators.groups import join_by_group
+from tripflow.operators.incremental import high_water_mark, is_new
+from tripflow.plans.across_feeds import across_feeds
 from tripflow.plans.silver import judge, keep_valid
-from tripflow.session import cut_lineage
+from tripflow.session import cut_lineage, map_concurrently
 
 
 def screen_platform_deliveries(bronze: DataFrame) -> DataFrame:
@@ -27,6 +30,7 @@ def screen_platform_deliveries(bronze: DataFrame) -> DataFrame:
         "out_of_range_rows": f"count_if({breaks('expression')})",
     }
     summed = {name: f"sum({name})" for name in row_counts}
+    is_unknown = breaks("accepted_values")
     failed = "greatest(repeated_keys, null_rows, out_of_range_rows) > 0"
     return (
         bronze.groupBy(*FHVHV.sort_key, *DELIVERY_COLUMNS)
@@ -34,7 +38,7 @@ def screen_platform_deliveries(bronze: DataFrame) -> DataFrame:
         .groupBy(*DELIVERY_COLUMNS, "hvfhs_license_num")
         .agg(*named(repeated_keys="count_if(row_count > 1)", **summed))
         .groupBy(*DELIVERY_COLUMNS)
-        .agg(*named(repeated_keys="sum(repeated_keys)", unknown_licences=f"count_if({breaks('accepted_values')})", **summed))
+        .agg(*named(repeated_keys="sum(repeated_keys)", unknown_licences=f"count_if({is_unknown})", **summed))
         .selectExpr(
             *DELIVERY_COLUMNS,
             "row_count",
@@ -47,8 +51,14 @@ def screen_platform_deliveries(bronze: DataFrame) -> DataFrame:
     )
 
 
-def measure_backlog(bronze: DataFrame, feed: Feed, mark: datetime | None) -> DataFrame:
-    """One row: the rows, deliveries and pickup months that a refresh from this high-water mark will read."""
+def measure_backlogs(bronze: Mapping[Feed, DataFrame], silver: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed, silver's high-water mark and the rows, deliveries and pickup months that have arrived since."""
+    spark = next(iter(silver.values())).sparkSession
+    marks = dict(zip(silver, map_concurrently(spark, lambda trips: high_water_mark(trips, ARRIVAL), silver.values())))
+    return across_feeds(bronze, lambda rows, feed: _arrived_since(rows, feed, marks[feed]))
+
+
+def _arrived_since(bronze: DataFrame, feed: Feed, mark: datetime | None) -> DataFrame:
     return (
         bronze.where(is_new(ARRIVAL, mark))
         .groupBy(*DELIVERY_COLUMNS, *named(month=year_month(utc_day(feed.pickup))))
@@ -104,15 +114,12 @@ def withdrawn_but_kept(bronze: DataFrame, feed: Feed) -> DataFrame:
     Bronze and silver never delete, so a sender's withdrawal goes unnoticed there. ``source_file`` and
     the arrival time are those of the trip's latest copy; ``replaced_at`` is that file's latest arrival.
     """
-    trip = f"{packed(*feed.sort_key)} AS trip"
     latest = cut_lineage(bronze.groupBy("source_file").agg(*named(replaced_at=f"max({ARRIVAL})")))
     dated = bronze.join(latest, "source_file")
     replaced = keep_valid(judge(dated.where(f"{ARRIVAL} < replaced_at"), feed, "source_file", "replaced_at"), feed)
-    still_held = dated.where(f"{ARRIVAL} = replaced_at").selectExpr(trip).distinct()
-    return (
-        replaced.selectExpr(trip, f"{feed.trip_id} AS trip_id", f"{feed.pickup} AS pickup_datetime", *DELIVERY_COLUMNS, "replaced_at")
-        .join(still_held, "trip", "left_anti")
-        .drop("trip")
+    still_held = dated.where(f"{ARRIVAL} = replaced_at").selectExpr(*feed.key).distinct()
+    return join_by_group(replaced, still_held, feed.key, "left_anti").selectExpr(
+        f"{feed.trip_id} AS trip_id", f"{feed.pickup} AS pickup_datetime", *DELIVERY_COLUMNS, "replaced_at"
     )
 
 

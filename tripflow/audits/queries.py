@@ -7,15 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.audits import books, codes, deliveries, profiles, rejects, restatements
-from tripflow.feeds import ARRIVAL, FEEDS, FHV, FHVHV, METERED_FEEDS, YELLOW
+from tripflow.feeds import FEEDS, FHV, FHVHV, LEAN_FEEDS, LEAN_FHVHV, LEAN_YELLOW, METERED_FEEDS, YELLOW
 from tripflow.feeds.lookups import LOOKUPS
-from tripflow.operators.incremental import high_water_mark
 from tripflow.plans.across_feeds import across_feeds
 from tripflow.plans.catalog import BronzeExport, open_catalog
 from tripflow.plans.gold import LateTrips
 from tripflow.plans.replay import APRIL_2025, MARCH_2025, replay_summary
 from tripflow.plans.warehouse import Warehouse
-from tripflow.session import map_concurrently
 from tripflow.sources.tables import store
 
 
@@ -57,9 +55,8 @@ def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_rows(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH_2025) -> DataFrame:
     """Each feed's high-water mark and backlog in a bronze export, had silver last been built at ``cutoff``."""
     export = BronzeExport(spark, data_dir)
-    marks = map_concurrently(spark, lambda feed: high_water_mark(export.before(cutoff).trips(feed), ARRIVAL), FEEDS)
-    mark_of = dict(zip(FEEDS, marks))
-    return across_feeds(export.bronze_by_feed(), lambda rows, feed: deliveries.measure_backlog(rows, feed, mark_of[feed]))
+    silver = export.before(cutoff).trips_by_feed(LEAN_FEEDS)
+    return deliveries.measure_backlogs(export.bronze_by_feed(LEAN_FEEDS), silver)
 
 
 def trip_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +107,12 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_fare_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips that count twice because a resend with a corrected fare got a new id."""
-    return restatements.superseded_fares(open_catalog(spark, data_dir).trips(YELLOW), YELLOW)
+    return restatements.superseded_fares(open_catalog(spark, data_dir).trips(LEAN_YELLOW), YELLOW)
 
 
 def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """App-platform rides that were reported again with both clocks off by at most a minute."""
-    return restatements.near_duplicate_rides(open_catalog(spark, data_dir).trips(FHVHV))
+    return restatements.near_duplicate_rides(open_catalog(spark, data_dir).trips(LEAN_FHVHV))
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH_2025) -> DataFrame:
@@ -126,7 +123,7 @@ def daily_reconciliation(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each negative yellow record with the charge it reverses, or without one."""
-    return books.match_refunds(open_catalog(spark, data_dir).trips(YELLOW), YELLOW)
+    return books.match_refunds(open_catalog(spark, data_dir).trips(LEAN_YELLOW), YELLOW)
 
 
 def fare_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +133,11 @@ def fare_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one-percent sample of yellow trips that covers every vendor and quality label."""
-    return books.stratified_sample(open_catalog(spark, data_dir).trips(YELLOW), YELLOW)
+    return books.stratified_sample(open_catalog(spark, data_dir).trips(LEAN_YELLOW), YELLOW)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in the trip facts that no current dimension row explains."""
     catalog = open_catalog(spark, data_dir)
-    dimensions = {lookup: catalog.versions(lookup) if lookup.versioned else catalog.current(lookup) for lookup in LOOKUPS}
-    return codes.orphan_codes(catalog.trips_by_feed(), dimensions)
+    dimensions = {lookup: (catalog.versions if lookup.versioned else catalog.current)(lookup) for lookup in LOOKUPS}
+    return codes.orphan_codes(catalog.trips_by_feed(LEAN_FEEDS), dimensions)

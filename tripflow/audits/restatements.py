@@ -95,7 +95,7 @@ def superseded_fares(trips: DataFrame, feed: Feed) -> DataFrame:
 
 
 def near_duplicate_rides(rides: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
-    """App-platform rides that repeat an earlier one of the same base, route and length with a slightly different clock."""
+    """App-platform rides that repeat an earlier one of the same base, route and length with slightly other times."""
     same = ("hvfhs_license_num", "dispatching_base_num", "pulocationid", "dolocationid", "trip_miles")
     return earlier_near_copies(rides, same, FHVHV.pickup, FHVHV.dropoff, _RIDE_ID, tolerance_seconds).selectExpr(
         f"id AS {_RIDE_ID}",

@@ -74,7 +74,8 @@ END AS status
 FROM (
     SELECT source_file, ingestion_at, count(*) AS row_count,
         count(*) FILTER (occurrence = 2) AS repeated_keys,
-        count(*) FILTER (hvfhs_license_num IS NULL OR base_passenger_fare + driver_pay + trip_miles IS NULL) AS null_rows,
+        count(*)
+            FILTER (hvfhs_license_num IS NULL OR base_passenger_fare + driver_pay + trip_miles IS NULL) AS null_rows,
         count(DISTINCT hvfhs_license_num)
             FILTER (hvfhs_license_num NOT IN ('HV0002', 'HV0003', 'HV0004', 'HV0005')) AS unknown_licences,
         count(*) FILTER (base_passenger_fare < 0 OR driver_pay < 0 OR trip_miles <= 0) AS out_of_range_rows

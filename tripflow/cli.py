@@ -9,12 +9,10 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.audits.deliveries import measure_backlog
-from tripflow.feeds import ARRIVAL, FEEDS, Feed
+from tripflow.audits.deliveries import measure_backlogs
+from tripflow.feeds import FEEDS, Feed
 from tripflow.feeds.lookups import LOOKUPS, Lookup
-from tripflow.operators.incremental import high_water_mark
 from tripflow.plans import refresh as jobs
-from tripflow.plans.across_feeds import across_feeds
 from tripflow.plans.catalog import Published
 from tripflow.plans.dimensions import Snapshot
 from tripflow.plans.gold import LateTrips
@@ -89,9 +87,8 @@ def _backfill(arguments: Arguments) -> None:
 def _status(arguments: Arguments) -> None:
     """Show each feed's high-water mark and what its next refresh will read."""
     warehouse = _warehouse(arguments)
-    marks = {feed: high_water_mark(warehouse.silver(feed).read(), ARRIVAL) for feed in FEEDS}
-    bronze = Published(warehouse).bronze_by_feed()
-    across_feeds(bronze, lambda rows, feed: measure_backlog(rows, feed, marks[feed])).show(truncate=False)
+    silver = {feed: warehouse.silver(feed).read() for feed in FEEDS}
+    measure_backlogs(Published(warehouse).bronze_by_feed(), silver).show(truncate=False)
 
 
 def _query(arguments: Arguments) -> None:

@@ -8,4 +8,22 @@ from tripflow.feeds.metered import GREEN, YELLOW
 FEEDS = (YELLOW, GREEN, FHV, FHVHV)
 METERED_FEEDS = (YELLOW, GREEN)
 
-__all__ = ["ARRIVAL", "DELIVERY_COLUMNS", "FEEDS", "FHV", "FHVHV", "GREEN", "METERED_FEEDS", "YELLOW", "Feed"]
+# Without their trailing fees and flags: cheaper to clean, for readers of times, codes, fares and tips only.
+LEAN_YELLOW = YELLOW.without_details_after("improvement_surcharge")
+LEAN_FHVHV = FHVHV.without_details_after("driver_pay")
+LEAN_FEEDS = (LEAN_YELLOW, GREEN.without_details_after("trip_type"), FHV, LEAN_FHVHV)
+
+__all__ = [
+    "ARRIVAL",
+    "DELIVERY_COLUMNS",
+    "FEEDS",
+    "FHV",
+    "FHVHV",
+    "GREEN",
+    "LEAN_FEEDS",
+    "LEAN_FHVHV",
+    "LEAN_YELLOW",
+    "METERED_FEEDS",
+    "YELLOW",
+    "Feed",
+]

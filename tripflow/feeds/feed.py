@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -40,7 +40,7 @@ class Feed:
         derived: How the derived columns are computed.
         column_checks: What must hold in silver, besides a unique and filled id.
         foreign_keys: The silver columns that hold codes, each with the lookup that explains them.
-        common_columns: The feed's own names for ``operator`` and, where it reports them, ``miles``, ``fare`` and ``tip``.
+        common_columns: Its names for ``operator`` and, where it reports them, ``miles``, ``fare`` and ``tip``.
         defaults: SQL values that replace nulls in raw columns.
         hashed_as: Key columns that enter the id in the form of a derived column.
         earliest_arrival: Stands in for the high-water mark while silver is empty.
@@ -103,6 +103,19 @@ class Feed:
             *(f"{name} + 0D" if self.raw_schema.get(name) == "double" else self.silver_value(name) for name in columns)
         )
 
+    def without_details_after(self, column: str) -> Feed:
+        """The same feed for readers that need none of the details after ``column``; no rule may use them either.
+
+        Ties between copies are broken in column order, so those details never decide the values before
+        them. Spark can't know that, and would read, sort and shuffle them just for the tie rule.
+        """
+        dropped = self.details[self.details.index(column) + 1 :]
+        return replace(
+            self,
+            raw_schema={name: kind for name, kind in self.raw_schema.items() if name not in dropped},
+            silver_columns=tuple(name for name in self.silver_columns if name not in dropped),
+        )
+
     def silver_value(self, column: str) -> str:
         """A silver column as SQL over a labelled bronze row."""
         if column == self.id_column:

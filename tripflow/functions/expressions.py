@@ -50,8 +50,3 @@ def is_finite(number: str) -> str:
 def share_within(amount: str, *group: str) -> str:
     """A row's part of its group's total. This is a window: use it on rows that are already aggregated."""
     return f"({amount} / sum({amount}) OVER (PARTITION BY {', '.join(group)}))"
-
-
-def packed(*values: str) -> str:
-    """Several values as one. As a join key it makes nulls match each other; it sorts field by field."""
-    return "named_struct(" + ", ".join(f"'_{number}', {value}" for number, value in enumerate(values)) + ")"

@@ -13,5 +13,5 @@ def surrogate_key(*values: str) -> str:
 
     Pass times as wall-clock times: an instant prints differently in each session time zone.
     """
-    texts = ", ".join(f"coalesce(CAST({value} AS STRING), '{NULL_TOKEN}')" for value in values)
-    return f"md5(concat_ws('{SEPARATOR}', {texts}))"
+    texts = ", ".join(f"CAST({value} AS STRING)" for value in values)
+    return f"md5(array_join(array({texts}), '{SEPARATOR}', '{NULL_TOKEN}'))"

@@ -40,7 +40,8 @@ def double_text(number: str) -> str:
         WHEN {number} = 0 THEN '0.0'
         WHEN abs({number}) >= 0.001 AND abs({number}) < 1e7 THEN {number}::VARCHAR
         WHEN isinf({number}) THEN if({number} < 0, '-Infinity', 'Infinity')
-        ELSE if({number} < 0, '-', '') || {digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0') || 'E' || {exponent}
+        ELSE if({number} < 0, '-', '') || {digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0')
+            || 'E' || {exponent}
     END"""
 
 

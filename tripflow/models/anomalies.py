@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import Feed
-from tripflow.functions.expressions import is_finite, packed
+from tripflow.functions.expressions import is_finite, named
 from tripflow.functions.times import wall_clock_seconds
+from tripflow.operators.groups import join_by_group
 from tripflow.operators.ranking import MEDIAN, exact_quantiles
 from tripflow.plans.across_feeds import across_feeds
 from tripflow.session import cut_lineage
@@ -23,15 +24,19 @@ class Signal(NamedTuple):
     peers: tuple[str, ...]
 
 
-_MILES_BAND = "floor(ln(trip_distance + 0.5D) * 4)"
-_TIME_BAND = "floor(ln(duration_seconds + 60) * 3)"
+_BANDS = {
+    "hour": "hour(pickup_datetime)",
+    "miles_band": "floor(ln(trip_distance + 0.5D) * 4)",
+    "time_band": "floor(ln(duration_seconds + 60) * 3)",
+}
 
 SIGNALS = {
     "distance_for_route": Signal("trip_distance + 0.5D", ("pulocationid", "dolocationid")),
-    "duration_for_hour": Signal("duration_seconds + 60", ("feed", "hour(pickup_datetime)", _MILES_BAND)),
-    "fare_for_tariff": Signal("abs(fare_amount) + 1", ("feed", "ratecodeid", _MILES_BAND, _TIME_BAND)),
+    "duration_for_hour": Signal("duration_seconds + 60", ("feed", "hour", "miles_band")),
+    "fare_for_tariff": Signal("abs(fare_amount) + 1", ("feed", "ratecodeid", "miles_band", "time_band")),
 }
 
+_QUARTILES = {"lower": Fraction(1, 4), "middle": MEDIAN, "upper": Fraction(3, 4)}
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
 # Measures are compared in percent (100 times their logarithm). Peers count as spread by at least this
@@ -60,22 +65,19 @@ def score_trips(trips: Mapping[Feed, DataFrame], threshold: float = 5.0, min_pee
             "fare_amount",
         )
 
-    described = scored = cut_lineage(across_feeds(trips, describe))
+    described = across_feeds(trips, describe)
+    banded = scored = cut_lineage(described.select("*", *named(**_BANDS)))
     for name, signal in SIGNALS.items():
-        peers = f"{packed(*signal.peers)} AS peers"
         percent = f"CASE WHEN {is_finite(signal.measure)} THEN rint(100 * ln({signal.measure})) END"
-        measured = described.selectExpr(peers, f"{percent} AS percent").where("percent IS NOT NULL")
-        quartiles = {"lower": Fraction(1, 4), "middle": MEDIAN, "upper": Fraction(3, 4)}
-        norms = cut_lineage(exact_quantiles(measured, ["peers"], "percent", quartiles).where(f"group_size >= {min_peers}"))
+        measured = banded.selectExpr(*signal.peers, f"{percent} AS percent").where("percent IS NOT NULL")
+        norms = exact_quantiles(measured, signal.peers, "percent", _QUARTILES).where(f"group_size >= {min_peers}")
         spread = f"greatest((upper - lower) / {_QUARTILE_SPAN}D, {_MIN_SPREAD_PERCENT})"
-        scored = (
-            scored.selectExpr("*", peers)
-            .join(norms, "peers", "left")
-            .selectExpr(*scored.columns, f"({percent} - middle) / {spread} AS {name}")
+        scored = join_by_group(scored, cut_lineage(norms), signal.peers, "left").selectExpr(
+            *scored.columns, f"({percent} - middle) / {spread} AS {name}"
         )
 
     magnitudes = ", ".join(f"abs({name})" for name in SIGNALS)
     strongest = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in SIGNALS)
-    return scored.selectExpr("*", f"greatest({magnitudes}, 0D) AS anomaly_score").selectExpr(
+    return scored.drop(*_BANDS).selectExpr("*", f"greatest({magnitudes}, 0D) AS anomaly_score").selectExpr(
         "*", f"CASE anomaly_score {strongest} END AS main_signal", f"anomaly_score >= {threshold}D AS flagged"
     )

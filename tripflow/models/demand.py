@@ -16,6 +16,8 @@ _HOURS = range(24)
 _CLUSTERING_ATTEMPTS = 20
 # A zone's own weekly pattern counts half once this many pickups are expected on a weekday.
 _PRIOR_PICKUPS = 200
+# A steeper trend than this is a gap or a glitch in the feed, and is not carried forward.
+_MAX_DAILY_GROWTH = 0.004
 
 
 def cluster_zones(rides: DataFrame, kinds: int = 4, min_trips: int = 24) -> DataFrame:
@@ -82,12 +84,13 @@ def forecast_pickups(rides: DataFrame, start: date, days: int = 28, history_days
 
     city_days = recent.groupBy("weekday", "offset").agg(*named(trips="sum(trips)"))
     weekdays = city_days.groupBy("weekday").agg(*named(typical="median(trips)", weekday_trips="sum(trips)"))
+    slope = "coalesce(regr_slope(trips / typical, offset), 0D)"
+    growth = f"least(greatest({slope}, -{_MAX_DAILY_GROWTH}), {_MAX_DAILY_GROWTH})"
     city = city_days.join(weekdays, "weekday").selectExpr(
-        "struct(sum(trips) AS trips, avg(offset) AS middle, coalesce(regr_slope(trips / typical, offset), 0D) AS growth)"
-    )
-    zones = recent.groupBy("pulocationid").agg(
-        *named(zone_trips="sum(trips)", pattern=f"array({', '.join(f'sum(IF(weekday = {day}, trips, 0))' for day in range(7))})")
+        f"struct(sum(trips) AS trips, avg(offset) AS middle, {growth} AS growth)"
     )
+    by_weekday = ", ".join(f"sum(IF(weekday = {day}, trips, 0))" for day in range(7))
+    zones = recent.groupBy("pulocationid").agg(*named(zone_trips="sum(trips)", pattern=f"array({by_weekday})"))
 
     share = "zone_trips / city.trips"
     own_pattern = f"(pattern[weekday] + {_PRIOR_PICKUPS}) / ({share} * weekday_trips + {_PRIOR_PICKUPS})"

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import FHVHV, METERED_FEEDS
+from tripflow.feeds import FHVHV, LEAN_FHVHV, METERED_FEEDS
 from tripflow.models import anomalies, demand, rides, tariffs
 from tripflow.plans.across_feeds import across_feeds
 from tripflow.plans.catalog import open_catalog
@@ -23,7 +23,7 @@ def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_time_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH_2025) -> DataFrame:
     """Predicted and actual durations of app-platform rides."""
-    return rides.predict_durations(open_catalog(spark, data_dir).trips(FHVHV), cutoff)
+    return rides.predict_durations(open_catalog(spark, data_dir).trips(LEAN_FHVHV), cutoff)
 
 
 def tip_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH_2025) -> DataFrame:
@@ -33,12 +33,12 @@ def tip_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH_
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones in four kinds, by the daily rhythm of their app-platform pickups."""
-    return demand.cluster_zones(open_catalog(spark, data_dir).trips(FHVHV))
+    return demand.cluster_zones(open_catalog(spark, data_dir).trips(LEAN_FHVHV))
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH_2025) -> DataFrame:
     """Each zone's forecast and actual daily app-platform pickups for four weeks."""
-    return demand.forecast_pickups(open_catalog(spark, data_dir).trips(FHVHV), cutoff.date())
+    return demand.forecast_pickups(open_catalog(spark, data_dir).trips(LEAN_FHVHV), cutoff.date())
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Predicting the duration and the tip of app-platform rides from earlier ones.
 
-Both models are linear in hashed categories, so a zone or licence that training never saw simply has no
-effect. Rides with equal features are counted into one weighted row first: the optimiser's many passes
-then run over these rows instead of over all rides.
+Both models are linear in hashed categories, so a zone or licence that training never saw needs no
+special care. Rides with equal features are counted into one weighted row first: the optimiser's many
+passes then run over these rows instead of over all rides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, Predictor
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,83 +23,95 @@ from tripflow.feeds.app_platform import MAX_SECONDS
 from tripflow.functions.expressions import literal, named
 from tripflow.functions.times import parse_duration, to_wall_clock
 from tripflow.session import cut_lineage
-from tripflow.sources.tables import no_rows
 
 _HASH_BUCKETS = 1 << 14
 _MAX_ITERATIONS = 25
 
 
+@dataclass(frozen=True)
+class Features:
+    """What a model knows about a ride, as SQL by name. ``penalty`` shrinks each effect as that many rides would."""
+
+    numbers: Mapping[str, str]
+    categories: Mapping[str, str]
+    penalty: float
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.numbers, *self.categories]
+
+    def split(self, rides: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+        """The rides before the cutoff and the others, each with the feature columns."""
+        as_text = {name: f"string({value})" for name, value in self.categories.items()}
+        described = rides.select("*", *named(**self.numbers, **as_text))
+        is_past = f"{FHVHV.pickup} < {to_wall_clock(literal(cutoff))}"
+        return described.where(is_past), described.where(f"NOT {is_past}")
+
+    def fit(self, learner: LinearRegression | LogisticRegression, cells: DataFrame) -> PipelineModel | None:
+        """Fit to rows of features, ``label`` and ``weight``; ``None`` if there are none."""
+        cells = cut_lineage(cells)
+        rides = cells.selectExpr("sum(weight)").first()[0]
+        if not rides:
+            return None
+        hasher = FeatureHasher(inputCols=list(self.categories), outputCol="hashed", numFeatures=_HASH_BUCKETS)
+        assembler = VectorAssembler(inputCols=[*self.numbers, "hashed"], outputCol="features")
+        settings = {"regParam": self.penalty / rides, "standardization": False, "maxIter": _MAX_ITERATIONS}
+        return Pipeline(stages=[hasher, assembler, learner.setParams(weightCol="weight", **settings)]).fit(cells)
+
+
+def _in_steps(number: str, step: float) -> str:
+    return f"(rint({number} / {step}D) * {step}D)"
+
+
+_LENGTH = _in_steps("ln(trip_miles + 0.1D)", 0.05)
+
+# Only what is known when a ride is booked.
+DURATION_FEATURES = Features(
+    numbers={"length": _LENGTH, "length_squared": f"pow({_LENGTH}, 2)"},
+    categories={
+        "hour": "hour(pickup_datetime)",
+        "origin": "pulocationid",
+        "destination": "dolocationid",
+        "licence": "hvfhs_license_num",
+    },
+    penalty=10,
+)
+TIP_FEATURES = Features(
+    numbers={"price": _in_steps("ln(base_passenger_fare + 1)", 0.2)},
+    categories={
+        "origin": "pulocationid",
+        "licence": "hvfhs_license_num",
+        "part_of_day": "hour(pickup_datetime) DIV 6",
+        "pooled": "shared_request_flag = 'Y'",
+        "airport": "airport_fee > 0",
+    },
+    penalty=4,
+)
+
+
 def predict_durations(rides: DataFrame, cutoff: datetime) -> DataFrame:
-    """Actual and predicted seconds of the rides from ``cutoff`` on, learnt from those before it.
+    """Actual and predicted seconds of the rides from ``cutoff`` on; no rows if there are none before it.
 
-    The logarithm of the duration is fitted to the length, the hour, both zones and the licence: only
-    what is known when a ride is booked. The penalty weighs as much as ten rides.
+    The model fits the logarithm of the duration, so it predicts a typical ride rather than the mean.
     """
     seconds = parse_duration("trip_duration")
-    length = _coarse("ln(trip_miles + 0.1D)", 0.05)
-    scored = _fit_and_apply(
-        rides,
-        cutoff,
-        numbers={"length": length, "length_squared": f"pow({length}, 2)"},
-        categories={"hour": "hour(pickup_datetime)", "origin": "pulocationid", "destination": "dolocationid", "licence": "hvfhs_license_num"},
-        label=f"ln({seconds})",
-        estimator=lambda size: LinearRegression(solver="l-bfgs", regParam=10 / size),
-    )
-    if scored is None:
-        return no_rows(rides.sparkSession, {FHVHV.id_column: "string", "actual_seconds": "bigint", "predicted_seconds": "double"})
+    shown = (FHVHV.id_column, f"{seconds} AS actual_seconds")
+    past, later = DURATION_FEATURES.split(rides, cutoff)
+    cells = past.groupBy(*DURATION_FEATURES.names).agg(*named(label=f"avg(ln({seconds}))", weight="count(*)"))
+    model = DURATION_FEATURES.fit(LinearRegression(solver="l-bfgs"), cells)
+    if model is None:
+        return later.limit(0).selectExpr(*shown, "0D AS predicted_seconds")
     plausible = f"least(greatest(exp(prediction), 1D), {MAX_SECONDS}D)"
-    return scored.selectExpr(FHVHV.id_column, f"{seconds} AS actual_seconds", f"{plausible} AS predicted_seconds")
+    return model.transform(later).selectExpr(*shown, f"{plausible} AS predicted_seconds")
 
 
 def predict_tips(rides: DataFrame, cutoff: datetime) -> DataFrame:
-    """Whether each ride from ``cutoff`` on was tipped, and the probability of that as learnt from those before it."""
-    scored = _fit_and_apply(
-        rides,
-        cutoff,
-        numbers={"price": _coarse("ln(base_passenger_fare + 1)", 0.2)},
-        categories={
-            "origin": "pulocationid",
-            "licence": "hvfhs_license_num",
-            "part_of_day": "hour(pickup_datetime) DIV 6",
-            "pooled": "shared_request_flag = 'Y'",
-            "airport": "airport_fee > 0",
-        },
-        label="double(tips > 0)",
-        estimator=lambda size: LogisticRegression(family="binomial", regParam=4 / size),
-    )
-    if scored is None:
-        return no_rows(rides.sparkSession, {FHVHV.id_column: "string", "tipped": "boolean", "tip_probability": "double"})
-    return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-        FHVHV.id_column, "tips > 0 AS tipped", "chances[1] AS tip_probability"
-    )
-
-
-def _coarse(number: str, step: float) -> str:
-    return f"(rint({number} / {step}D) * {step}D)"
-
-
-def _fit_and_apply(
-    rides: DataFrame,
-    cutoff: datetime,
-    numbers: Mapping[str, str],
-    categories: Mapping[str, str],
-    label: str,
-    estimator: Callable[[int], Predictor],
-) -> DataFrame | None:
-    """The later rides with the output of a model of the earlier ones; ``None`` if there are no earlier ones."""
-    is_past = f"{FHVHV.pickup} < {to_wall_clock(literal(cutoff))}"
-    described = rides.select("*", *named(**numbers, **{name: f"string({value})" for name, value in categories.items()}))
-    cells = cut_lineage(
-        described.where(is_past).groupBy(*numbers, *categories).agg(*named(weight="count(*)", label=f"avg({label})"))
-    )
-    size = cells.selectExpr("sum(weight)").first()[0]
-    if not size:
-        return None
-
-    learner = estimator(size).setParams(weightCol="weight", standardization=False, maxIter=_MAX_ITERATIONS)
-    if isinstance(learner, LogisticRegression):
-        outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
-        cells = cells.selectExpr(*numbers, *categories, outcomes).where("weight > 0")
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=_HASH_BUCKETS)
-    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
-    return Pipeline(stages=[hasher, assembler, learner]).fit(cells).transform(described.where(f"NOT {is_past}"))
+    """Whether each ride from ``cutoff`` on was tipped, and how likely that was; no rows if there are none before it."""
+    shown = (FHVHV.id_column, "tips > 0 AS tipped")
+    past, later = TIP_FEATURES.split(rides, cutoff)
+    cells = past.groupBy(*TIP_FEATURES.names, *named(label="double(tips > 0)")).agg(*named(weight="count(*)"))
+    model = TIP_FEATURES.fit(LogisticRegression(family="binomial"), cells)
+    if model is None:
+        return later.limit(0).selectExpr(*shown, "0D AS tip_probability")
+    scored = model.transform(later).withColumn("chances", vector_to_array("probability"))
+    return scored.selectExpr(*shown, "chances[1] AS tip_probability")

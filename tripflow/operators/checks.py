@@ -84,14 +84,15 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     def is_kind(kind: str) -> str:
         return is_in("number", [number for number, check in numbered if check.kind == kind])
 
-    weight = f"CASE WHEN {is_kind('unique')} THEN int(count > 1) WHEN {is_kind('accepted_values')} THEN 1 ELSE count END"
+    weight = f"IF({is_kind('unique')}, int(count > 1), IF({is_kind('accepted_values')}, 1, count))"
+    status = f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{WARN}' THEN 'warn' ELSE 'fail' END"
     failures = occurrences.groupBy("number").agg(*named(failures=f"sum({weight})"))
     listed = ", ".join(f"struct({number} AS number, {check.description})" for number, check in numbered)
     return (
         rows.sparkSession.sql(f"SELECT inline(array({listed}))")
         .join(failures, "number", "left")
         .selectExpr("column_name", "check_type", "severity", "coalesce(failures, 0) AS failures")
-        .selectExpr("*", f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{WARN}' THEN 'warn' ELSE 'fail' END AS status")
+        .selectExpr("*", f"{status} AS status")
     )
 
 

@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
         return ends.groupBy("node").agg(*named(tangled="any(is_high) AND count(*) > 1")).where("tangled").isEmpty()
 
-    ordered = edges.where("source != target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    ends = ("greatest(source, target) AS high", "least(source, target) AS low")
+    ordered = edges.where("source != target").selectExpr(*ends)
     links = cut_lineage(ordered.distinct())
     while not only_stars(links):
         links = cut_lineage(contract(links))
@@ -85,7 +86,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``node`` reachable from the ``origins``' nodes, with its least total ``cost`` and fewest ``legs`` at that cost.
+    """Each ``node`` reachable from one in ``origins``, with its least total ``cost`` and fewest ``legs`` at that cost.
 
     ``edges`` are one-way and have a whole-numbered ``cost`` of zero or more. Each step extends the paths
     that the step before improved (Bellman-Ford), until none improves.
@@ -110,7 +111,9 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return _repeat(step, start, moves, until="count_if(improved) = 0").drop("improved")
 
 
-def _repeat(step: Callable[[DataFrame, DataFrame], DataFrame], state: DataFrame, moves: DataFrame, until: str) -> DataFrame:
+def _repeat(
+    step: Callable[[DataFrame, DataFrame], DataFrame], state: DataFrame, moves: DataFrame, until: str
+) -> DataFrame:
     """Apply ``step(state, moves)`` until the aggregate condition holds. The state has at most one row per move.
 
     Several steps share one job, to spread its fixed cost. On a small graph that cost is all there is,

@@ -1,4 +1,4 @@
-"""Giving rows the totals of their group, for groups of any size."""
+"""Joining rows with what is known about their group, for groups of any size. Null keys form groups too."""
 
 from __future__ import annotations
 
@@ -6,16 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tripflow.functions.expressions import named, packed
+from tripflow.functions.expressions import named
+
+
+def join_by_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the columns ``keys`` with nulls equal, adding the other columns of ``groups``.
+
+    The join is on values derived from the keys. That keeps Spark from reusing the layout of an aggregation
+    beneath ``groups``: it splits a hot key over many tasks only if it shuffles both sides for the join.
+    """
+    listed = ", ".join(keys)
+    derived = (f"xxhash64({listed}) AS _hash", f"struct({listed}) AS _keys")
+    joined = rows.selectExpr("*", *derived).join(groups.selectExpr("*", *derived).drop(*keys), ["_hash", "_keys"], how)
+    return joined.drop("_hash", "_keys")
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], having: str = "true", **aggregates: str) -> DataFrame:
-    """Add aggregates of each row's group, keeping the groups that satisfy ``having``. Null keys form groups too.
+    """Add aggregates of each row's group, keeping the groups that satisfy ``having``.
 
-    A window would send a whole group to one task. Here groups are aggregated before the shuffle and then
-    joined back. The join key is derived *after* the aggregation on purpose: Spark splits a hot join key
-    over many tasks only if it shuffles both sides for the join, not if it can reuse the aggregation's layout.
+    A window would send a whole group to one task. Here groups are aggregated before the shuffle and joined back.
     """
-    join_key = (f"xxhash64({', '.join(keys)}) AS _hash", f"{packed(*keys)} AS _keys")
-    totals = rows.groupBy(*keys).agg(*named(**aggregates)).where(having).selectExpr(*join_key, *aggregates)
-    return rows.selectExpr("*", *join_key).join(totals, ["_hash", "_keys"]).drop("_hash", "_keys")
+    return join_by_group(rows, rows.groupBy(*keys).agg(*named(**aggregates)).where(having), keys)

@@ -11,7 +11,7 @@ from tripflow.functions.times import day_of
 
 
 def daily_peaks(intervals: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per group and ``day`` with a start: its ``starts``, the ``peak`` of open intervals at any of them, and ``peak_at``.
+    """Per group and ``day`` with a start: its ``starts``, and the ``peak`` of open intervals at any of them.
 
     ``start`` and ``end`` are wall-clock times; an interval includes its start and excludes its end.
     ``peak_at`` is the earliest start that sees the peak.

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tripflow.functions.expressions import named, packed
+from tripflow.functions.expressions import named
 from tripflow.functions.times import epoch_seconds
-from tripflow.operators.groups import with_group_aggregates
+from tripflow.operators.groups import join_by_group, with_group_aggregates
 from tripflow.operators.ranking import number_rows
 from tripflow.session import cut_lineage
 
@@ -24,6 +24,9 @@ from tripflow.session import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOLERANCES_PER_SLICE = 10
+_POINT = ("start", "end", "cell")
+_COUNTED = """start timestamp_ntz, end timestamp_ntz, cell string, earlier bigint,
+    first_start timestamp_ntz, first_end timestamp_ntz, first_id string"""
 
 
 def earlier_near_copies(
@@ -47,67 +50,75 @@ def earlier_near_copies(
     """
     times = rows.selectExpr(*group, f"{start} AS start", f"{end} AS end", f"{row_id} AS id")
     crowd = cut_lineage(_in_shared_slices(times, group, tolerance_seconds))
-    point = (*group, "start", "end")
+    points = crowd.groupBy(*_POINT, "cell_size", "at_home").agg(*named(weight="count(*)", id="min(id)"))
 
-    points = crowd.groupBy(*point, "slice", "slice_size", "at_home").agg(*named(weight="count(*)", id="min(id)"))
-    found = "earlier bigint, first_start timestamp_ntz, first_end timestamp_ntz, first_id string"
-    schema = f"{points.select(*point).schema.toDDL()}, {found}"
+    # A call into Python costs far more than a small tile, so tiles are bundled into calls of about one block.
+    bundles = max(crowd.count() // block_size, rows.sparkSession.sparkContext.defaultParallelism * 4)
     before_point = (
         _tiles(points, block_size)
-        .groupBy(*group, "slice", "asking_block", "answering_block")
-        .applyInArrow(lambda tile: _count_in_tile(tile, point, tolerance_seconds * 1_000_000), schema)
-        .groupBy(*named(point=packed(*point)))
+        .selectExpr("*", f"pmod(xxhash64(tile), {bundles}) AS bundle")
+        .groupBy("bundle")
+        .applyInArrow(lambda tiles: _count_in_tiles(tiles, tolerance_seconds * 1_000_000), _COUNTED)
+        .groupBy(*_POINT)
         .agg(*named(earlier="sum(earlier)", first="min(struct(first_start, first_end, first_id))"))
     )
-    within_point = number_rows(crowd.where("at_home"), point, order=["id"], piece=["substr(id, 1, 3)"])
+    within_point = number_rows(crowd.where("at_home"), _POINT, order=["id"], piece=["substr(id, 1, 3)"])
     return (
-        within_point.selectExpr("id", "start", "position", f"{packed(*point)} AS point")
-        .join(before_point, "point")
+        join_by_group(within_point, before_point, _POINT)
         .selectExpr("id", "start", "first.first_id", "first.first_start", "earlier + position - 1 AS earlier_copies")
         .where("earlier_copies > 0")
     )
 
 
 def _in_shared_slices(times: DataFrame, group: Sequence[str], tolerance_seconds: int) -> DataFrame:
-    """Put each row in its slice of time, and as a guest in the next if it is within reach; drop the lone rows."""
+    """Put each row in the cell of its group and slice of time, and as a guest in the next if that is within reach.
+
+    Rows that are alone in their cell, as nearly all are, have no near copy there and are dropped.
+    """
     reach = tolerance_seconds + 1
     home, farthest = (f"floor((second + {ahead}) / {reach * _TOLERANCES_PER_SLICE})" for ahead in (0, reach))
+    cell = ", ".join([*group, "slice"])
     placed = (
         times.selectExpr("*", f"{epoch_seconds('start')} AS second")
-        .selectExpr(*times.columns, f"posexplode(sequence({home}, {farthest})) AS (step, slice)")
-        .selectExpr(*times.columns, "slice", "step = 0 AS at_home", f"xxhash64({', '.join(group)}, slice) AS cell")
+        .selectExpr("*", f"posexplode(sequence({home}, {farthest})) AS (step, slice)")
+        .selectExpr("*", f"xxhash64({cell}) AS cell_hash")
+    )
+    return with_group_aggregates(placed, ["cell_hash"], having="cell_size > 1", cell_size="count(*)").selectExpr(
+        f"sha2(to_json(struct({cell})), 256) AS cell", "cell_size", "step = 0 AS at_home", "start", "end", "id"
     )
-    return with_group_aggregates(placed, ["cell"], having="slice_size > 1", slice_size="count(*)").drop("cell")
 
 
 def _tiles(points: DataFrame, block_size: int) -> DataFrame:
     """Send each point to the tiles in which it asks for its earlier copies, and to those in which it answers."""
+    asking, answering = "concat_ws('/', cell, own, other)", "concat_ws('/', cell, other, own)"
     return (
-        points.selectExpr("*", f"ceil(slice_size / {block_size}) AS blocks")
+        points.selectExpr("*", f"ceil(cell_size / {block_size}) AS blocks")
         .selectExpr("*", "pmod(xxhash64(start, end), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
-        .selectExpr(
-            *points.columns, "stack(2, true, own, other, false, other, own) AS (asks, asking_block, answering_block)"
-        )
+        .selectExpr("*", f"stack(2, true, {asking}, false, {answering}) AS (asks, tile)")
         .where("at_home OR NOT asks")
+        .selectExpr("tile", "asks", *_POINT, "id", "weight")
     )
 
 
-def _count_in_tile(tile: pa.Table, point: Sequence[str], tolerance: int) -> pa.Table:
-    """For each asking point, the weight of the answering near copies before it, and the first one (or itself)."""
-    start, end = (tile[column].cast(pa.int64()).to_numpy() for column in ("start", "end"))
-    asks = tile["asks"].to_numpy()
-    order = np.lexsort((~asks, end, start))
+def _count_in_tiles(tiles: pa.Table, tolerance: int) -> pa.Table:
+    """For each asking point, the weight of its tile's answering near copies before it, and the first (or itself)."""
+    tile = tiles["tile"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    start, end = (tiles[column].cast(pa.int64()).to_numpy() for column in ("start", "end"))
+    asks = tiles["asks"].to_numpy()
+    order = np.lexsort((~asks, end, start, tile))
     asking, answering = order[asks[order]], order[~asks[order]]
 
-    begin = np.searchsorted(start[answering], start[asking] - tolerance)
-    stop = np.cumsum(~asks[order])[asks[order]]
-    weights = tile["weight"].to_numpy()[answering]
-    earlier, first_at = _search_ranges(end[answering], weights, begin, stop, end[asking] - tolerance, end[asking] + tolerance)
+    # In this order, the answering points that start close enough before an asking one form one range.
+    starts = np.sort(start)
+    place, earliest = (tile * len(starts) + starts.searchsorted(start - margin) for margin in (0, tolerance))
+    begin, stop = place[answering].searchsorted(earliest[asking]), np.cumsum(~asks[order])[asks[order]]
+    weights, low, high = tiles["weight"].to_numpy()[answering], end[asking] - tolerance, end[asking] + tolerance
+    earlier, first_at = _search_ranges(end[answering], weights, begin, stop, low, high)
 
     first = asking.copy()
     first[earlier > 0] = answering[first_at[earlier > 0]]
-    columns = {column: tile[column].take(asking) for column in point} | {"earlier": earlier}
-    return pa.table(columns | {f"first_{column}": tile[column].take(first) for column in ("start", "end", "id")})
+    columns = {column: tiles[column].take(asking) for column in _POINT} | {"earlier": earlier}
+    return pa.table(columns | {f"first_{column}": tiles[column].take(first) for column in ("start", "end", "id")})
 
 
 def _search_ranges(

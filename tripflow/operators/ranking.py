@@ -7,7 +7,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tripflow.functions.expressions import named, packed
+from tripflow.functions.expressions import named
+from tripflow.operators.groups import join_by_group
 
 MEDIAN = Fraction(1, 2)
 P90 = Fraction(9, 10)
@@ -22,21 +23,23 @@ def number_rows(
     consecutive pieces that are numbered in parallel, each starting where the pieces before it end.
     Only positions up to ``limit``, an expression of ``group_size``, are kept; later pieces are never sorted.
     """
-    placed = rows.selectExpr("*", f"{packed(*group)} AS _group", f"{packed(*piece)} AS _piece")
+    pieces = {f"_piece_{number}": value for number, value in enumerate(piece)}
+    placed = rows.select("*", *named(**pieces))
+    in_group = f"PARTITION BY {', '.join(group)}"
     starts = (
-        placed.groupBy("_group", "_piece")
+        placed.groupBy(*group, *pieces)
         .count()
         .selectExpr(
-            "_group",
-            "_piece",
-            "sum(count) OVER (PARTITION BY _group ORDER BY _piece ROWS UNBOUNDED PRECEDING) - count AS _before",
-            "sum(count) OVER (PARTITION BY _group) AS group_size",
+            *group,
+            *pieces,
+            f"sum(count) OVER ({in_group} ORDER BY {', '.join(pieces)} ROWS UNBOUNDED PRECEDING) - count AS _before",
+            f"sum(count) OVER ({in_group}) AS group_size",
         )
         .where(f"_before < {limit}")
     )
-    position = f"_before + row_number() OVER (PARTITION BY _group, _piece ORDER BY {', '.join(order)})"
+    position = f"_before + row_number() OVER ({in_group}, {', '.join(pieces)} ORDER BY {', '.join(order)})"
     return (
-        placed.join(starts, ["_group", "_piece"])
+        join_by_group(placed, starts, [*group, *pieces])
         .selectExpr(*rows.columns, f"{position} AS position", "group_size")
         .where(f"position <= {limit}")
     )

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.feeds import ARRIVAL, FEEDS, YELLOW, Feed
+from tripflow.feeds import ARRIVAL, FEEDS, LEAN_YELLOW, Feed
 from tripflow.feeds.lookups import Lookup
 from tripflow.functions.expressions import literal
 from tripflow.functions.times import from_micros
@@ -113,7 +113,7 @@ class BronzeExport(Catalog):
         return clean(self.bronze(feed), feed)
 
     def daily_summary(self) -> DataFrame:
-        return summarise_days(self.trips(YELLOW))
+        return summarise_days(self.trips(LEAN_YELLOW))
 
     def current(self, lookup: Lookup) -> DataFrame:
         if not lookup.versioned:

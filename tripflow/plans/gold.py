@@ -7,10 +7,11 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, YELLOW
-from tripflow.functions.expressions import named, packed
+from tripflow.functions.expressions import named
 from tripflow.functions.keys import surrogate_key
 from tripflow.functions.money import money_mean, money_sum
 from tripflow.functions.times import day_of
+from tripflow.operators.groups import join_by_group
 from tripflow.plans.silver import backlog
 from tripflow.sources.tables import MonthlyTable, months_of
 
@@ -75,10 +76,9 @@ def recompute_groups(changed: DataFrame, silver: MonthlyTable, summary: MonthlyT
 
     Adding the changes to the stored totals would be cheaper, but would count a resent trip twice.
     """
-    touched = changed.selectExpr(f"{packed(*DAILY_GROUP.values())} AS _group").distinct()
+    touched = changed.select(*named(**DAILY_GROUP)).distinct()
     figures = summarise_days(silver.read(months_of(changed, YELLOW.pickup)))
-    keyed = figures.selectExpr("*", f"{packed(*DAILY_GROUP)} AS _group")
-    summary.upsert(keyed.join(touched, "_group", "left_semi").drop("_group"))
+    summary.upsert(join_by_group(figures, touched, list(DAILY_GROUP), "left_semi"))
 
 
 def update_summary(silver: MonthlyTable, summary: MonthlyTable, late_trips: LateTrips = LateTrips.RECOMPUTE) -> None:

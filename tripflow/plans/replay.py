@@ -64,7 +64,7 @@ def replay_summary(export: BronzeExport, late_trips: LateTrips, *cutoffs: dateti
 
 
 def replay_dimension(export: BronzeExport, lookup: Lookup) -> Warehouse:
-    """A scratch warehouse in which each snapshot of a versioned lookup was applied in turn, and the result published."""
+    """A scratch warehouse with the dimension that results from applying a lookup's snapshots in turn."""
     warehouse = Warehouse.scratch(export.spark)
     for taken_at in export.snapshot_times(lookup):
         record_snapshot(warehouse, lookup, Snapshot(export.snapshot(lookup, taken_at), taken_at))

@@ -83,7 +83,8 @@ _LABELS = {feed: _metered_labels(feed) for feed in METERED} | {
     "fhv": f"""
     CASE
         WHEN {seconds("pickup_datetime", "dropoff_datetime")} < 1 THEN 'invalid_pu_do_time'
-        WHEN least(pulocationid, dolocationid) < 0 THEN if(pulocationid < 0, 'invalid_pu_location', 'invalid_do_location')
+        WHEN least(pulocationid, dolocationid) < 0
+            THEN if(pulocationid < 0, 'invalid_pu_location', 'invalid_do_location')
         ELSE 'valid_row'
     END AS row_quality,
     if(pulocationid IS NULL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import FHV, FHVHV, GREEN, METERED_FEEDS, YELLOW
+from tripflow.feeds import FHV, FHVHV, GREEN, LEAN_FEEDS, LEAN_FHVHV, LEAN_YELLOW, METERED_FEEDS
 from tripflow.feeds.lookups import PAYMENT_TYPES, RATE_CODES, TRIP_TYPES, VENDORS, ZONES
 from tripflow.plans.across_feeds import across_feeds
 from tripflow.plans.catalog import open_catalog
@@ -14,7 +14,8 @@ from tripflow.reports import bases, citywide, platforms, routes, star, taxis
 def star_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yellow trip with the current names of its vendor, rate code, payment type and zones."""
     catalog = open_catalog(spark, data_dir)
-    return star.named_yellow_trips(catalog.trips(YELLOW), catalog.lookups(ZONES, VENDORS, RATE_CODES, PAYMENT_TYPES))
+    lookups = catalog.lookups(ZONES, VENDORS, RATE_CODES, PAYMENT_TYPES)
+    return star.named_yellow_trips(catalog.trips(LEAN_YELLOW), lookups)
 
 
 def star_green_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +28,14 @@ def star_for_hire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each for-hire and app-platform trip with the current names of its zones."""
     catalog = open_catalog(spark, data_dir)
     zones = catalog.current(ZONES)
-    trips = catalog.trips_by_feed([FHV, FHVHV])
+    trips = catalog.trips_by_feed([FHV, LEAN_FHVHV])
     return across_feeds(trips, lambda rows, feed: star.named_for_hire_trips(rows, feed, zones))
 
 
 def star_as_of_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yellow trip with the zone and vendor versions that were valid when it began."""
     catalog = open_catalog(spark, data_dir)
-    return star.named_as_of_pickup(catalog.trips(YELLOW), catalog.versions(ZONES), catalog.versions(VENDORS))
+    return star.named_as_of_pickup(catalog.trips(LEAN_YELLOW), catalog.versions(ZONES), catalog.versions(VENDORS))
 
 
 def revenue_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def revenue_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of all four fleets in common columns."""
-    return citywide.combine_fleets(open_catalog(spark, data_dir).trips_by_feed())
+    return citywide.combine_fleets(open_catalog(spark, data_dir).trips_by_feed(LEAN_FEEDS))
 
 
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def platform_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app platform's daily peak of rides in progress, a measure of the fleet it needs."""
-    return platforms.peak_rides_in_progress(open_catalog(spark, data_dir).trips(FHVHV))
+    return platforms.peak_rides_in_progress(open_catalog(spark, data_dir).trips(LEAN_FHVHV))
 
 
 def wait_time_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +87,12 @@ def wait_time_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where app-platform cars pile up or drain away, hour by hour."""
-    return platforms.hourly_net_flow(open_catalog(spark, data_dir).trips(FHVHV))
+    return platforms.hourly_net_flow(open_catalog(spark, data_dir).trips(LEAN_FHVHV))
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone-to-zone matrix of app-platform trips with typical and slow travel times."""
-    return routes.travel_times(open_catalog(spark, data_dir).trips(FHVHV))
+    return routes.travel_times(open_catalog(spark, data_dir).trips(LEAN_FHVHV))
 
 
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:

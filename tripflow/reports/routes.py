@@ -18,9 +18,8 @@ def travel_times(rides: DataFrame) -> DataFrame:
     seconds = parse_duration("trip_duration")
     quantiles = {"median_seconds": MEDIAN, "p90_seconds": P90}
     timed = rides.selectExpr(*_ROUTE, f"{seconds} AS seconds", "trip_miles", "base_passenger_fare")
-    return exact_quantiles(
-        timed, _ROUTE, "seconds", quantiles, miles="sum(trip_miles)", fares="sum(base_passenger_fare)", time="sum(seconds)"
-    ).selectExpr(
+    totals = {"miles": "sum(trip_miles)", "fares": "sum(base_passenger_fare)", "time": "sum(seconds)"}
+    return exact_quantiles(timed, _ROUTE, "seconds", quantiles, **totals).selectExpr(
         *_ROUTE,
         "group_size AS trips",
         *quantiles,

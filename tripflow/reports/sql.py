@@ -62,7 +62,8 @@ LEFT JOIN ({DIM_VENDOR}) AS vendor ON vendor.vendorid = trip.vendorid AND {_vali
 REVENUE_DASHBOARD = f"""
 SELECT (grouping(pickup_month) + grouping(borough) + grouping(vendor_name))::INTEGER AS grouping_level,
     pickup_month, borough, vendor_name, sum(total_trips)::BIGINT AS trips, sum(total_passengers)::BIGINT AS passengers,
-    {money_sum("total_tip_amount")} AS tips, {money_sum("total_revenue")} AS revenue, revenue / trips AS revenue_per_trip
+    {money_sum("total_tip_amount")} AS tips, {money_sum("total_revenue")} AS revenue,
+    revenue / trips AS revenue_per_trip
 FROM (SELECT *, date_trunc('month', pickup_date)::DATE AS pickup_month FROM ({YELLOW_DAILY}))
 LEFT JOIN {_ZONES} ON locationid = pickup_location_id
 LEFT JOIN {_VENDORS} ON vendorid = vendor_id
@@ -118,7 +119,8 @@ QUALIFY destination_rank <= 5
 WEEKLY_DEMAND_PROFILE = f"""
 SELECT *, pickups / sum(pickups) OVER (PARTITION BY pulocationid) AS share_of_zone
 FROM (
-    SELECT pulocationid, isodow(pickup_datetime)::INTEGER AS pickup_weekday, hour(pickup_datetime)::INTEGER AS pickup_hour,
+    SELECT pulocationid, isodow(pickup_datetime)::INTEGER AS pickup_weekday,
+        hour(pickup_datetime)::INTEGER AS pickup_hour,
         count(*) FILTER (feed = 'yellow') AS yellow_pickups, count(*) FILTER (feed = 'green') AS green_pickups,
         count(*) FILTER (feed = 'fhv') AS fhv_pickups, count(*) FILTER (feed = 'fhvhv') AS fhvhv_pickups,
         count(*) AS pickups

@@ -82,7 +82,10 @@ def green_cube(trips: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def revenue_rollup(daily: DataFrame, lookups: Lookups) -> DataFrame:
-    """The daily summary by month, borough and vendor, with subtotals. ``grouping_level`` counts the columns rolled away."""
+    """The daily summary by month, borough and vendor, with subtotals.
+
+    ``grouping_level`` counts the columns that are rolled away.
+    """
     by_code = daily.groupBy(
         *named(pickup_month=month_of("pickup_date"), pulocationid="pickup_location_id", vendorid="vendor_id")
     ).agg(

@@ -44,7 +44,8 @@ def tip_bands(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     """A metered feed's valid trips by payment type and tip, in bands of five percent of the fare up to fifty."""
     steps = f"least(tip_cents * {100 // _BAND_PERCENT} / fare_cents, {_TOP_BAND_PERCENT // _BAND_PERCENT})"
     bands = (
-        trips.where(f"row_quality_flag = 'valid' AND fare_amount >= 0.01D AND tip_amount >= 0 AND {is_finite('tip_amount')}")
+        trips.where("row_quality_flag = 'valid' AND fare_amount >= 0.01D")
+        .where(f"tip_amount >= 0 AND {is_finite('tip_amount')}")
         .selectExpr("*", f"{whole_cents('tip_amount')} AS tip_cents", f"{whole_cents('fare_amount')} AS fare_cents")
         .groupBy("payment_type_id", *named(tip_band=f"int(floor({steps})) * {_BAND_PERCENT}"))
         .agg(*named(trips="count(*)", untipped_trips="count_if(tip_cents = 0)", total_tips=money_sum("tip_amount")))

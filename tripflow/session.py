@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a method beyond this size; Spark then generates smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 MAX_CONCURRENT_ACTIONS = 12

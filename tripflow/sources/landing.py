@@ -28,6 +28,7 @@ SUFFIX = ".parquet"
 MISC_FOLDER = "raw_data/misc/"
 SOURCE_FILE = "source_file"
 
+_FILE_PATH = "_metadata.file_path AS _path"
 _LISTING_SCHEMA = {"file_name": "string", "delivered_at": "timestamp", "size": "bigint"}
 
 
@@ -60,8 +61,10 @@ def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     if not paths:
         return no_rows(spark, _LISTING_SCHEMA)
     parts = spark.read.load(list(map(files.escape_glob, paths)), format="binaryFile", recursiveFileLookup=True)
-    return parts.groupBy(*named(file_name=_delivery_name(spark, inbox))).agg(
-        *named(delivered_at="max(modificationTime)", size="sum(length)")
+    return (
+        parts.selectExpr("modificationTime", "length", _FILE_PATH)
+        .groupBy(*named(file_name=_delivery_name(spark, inbox)))
+        .agg(*named(delivered_at="max(modificationTime)", size="sum(length)"))
     )
 
 
@@ -105,19 +108,21 @@ def describe_raw_files(spark: SparkSession, root: str, pickup: str) -> DataFrame
 
 def _copy(spark: SparkSession, inbox: str, names: Sequence[str], folder: str) -> None:
     """Copy deliveries into one raw folder, in one distributed write per layout however many files there are."""
-    name_column = named(**{SOURCE_FILE: _delivery_name(spark, inbox)})[0]
-    layouts = read_by_layout(spark, [f"{inbox}/{name}" for name in names], recursiveFileLookup="true")
+    name = _delivery_name(spark, inbox)
+    layouts = read_by_layout(spark, [f"{inbox}/{delivery}" for delivery in names], recursiveFileLookup="true")
     without_rows = set(names)
     for rows in layouts:
-        replacing_partitions(rows.withColumn(SOURCE_FILE, name_column), SOURCE_FILE).save(folder)
-        without_rows.difference_update(row[0] for row in rows.select(name_column).distinct().collect())
+        located = rows.drop(SOURCE_FILE).selectExpr("*", _FILE_PATH)
+        delivered = located.selectExpr("* EXCEPT (_path)", f"{name} AS {SOURCE_FILE}")
+        replacing_partitions(delivered, SOURCE_FILE).save(folder)
+        without_rows.difference_update(row[0] for row in located.select("_path").distinct().selectExpr(name).collect())
     # A write by partition leaves a name alone unless it has rows, but an empty delivery withdraws all of them.
-    for name in without_rows:
+    for emptied in without_rows:
         nothing = layouts[0].drop(SOURCE_FILE).limit(0)
-        writer(nothing, "overwrite").save(files.partition_folder(folder, SOURCE_FILE, name))
+        writer(nothing, "overwrite").save(files.partition_folder(folder, SOURCE_FILE, emptied))
 
 
 def _delivery_name(spark: SparkSession, inbox: str) -> str:
-    """SQL for the entry of the inbox that a row was read from."""
+    """SQL for the entry of the inbox that holds the file ``_path``."""
     depth = files.qualified(spark, inbox).rstrip("/").count("/") + 2
-    return files.decoded(f"substring_index(substring_index(_metadata.file_path, '/', {depth}), '/', -1)")
+    return files.decoded(f"substring_index(substring_index(_path, '/', {depth}), '/', -1)")

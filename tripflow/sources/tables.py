@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
@@ -154,23 +154,17 @@ class MonthlyTable(DeclaredTable):
         self._note_unfinished([])
 
     def upsert(self, batch: DataFrame, cache: bool = True) -> None:
-        """Replace the rows of known keys and insert the others. ``batch`` has one row per key.
+        """Replace the rows of known keys and insert the others. No month is unfinished afterwards.
 
-        The batch is read for its months, its keys and its rows; ``cache`` it unless it is a plain scan.
+        ``batch`` has one row per key. It is read for its months, its keys and its rows, so it is worth
+        a ``cache`` unless it is a plain scan.
         """
         if not self.exists():
             self.replace(batch)
             return
         with cached(batch) if cache else nullcontext():
-            self.merge(batch, lambda stored, new: upsert(stored, new, self.key))
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the batch's months with ``combine(their stored rows, batch)``. No month is unfinished afterwards."""
-        if not self.exists():
-            self.replace(combine(self.read(), batch))
-            return
-        months = months_of(batch, self.event_time)
-        self.replace_months(combine(self.read(months), batch), months)
+            months = months_of(batch, self.event_time)
+            self.replace_months(upsert(self.read(months), batch, self.key), months)
         if not self.is_complete():
             self._note_unfinished([])
 

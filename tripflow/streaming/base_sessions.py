@@ -14,7 +14,12 @@ from tripflow.streaming.runner import BronzeFiles, drain
 _BASE = "dispatching_base_num"
 _COUNTS = ("records", "records_without_zone")
 _DAY = utc_day("first_pickup")
-SESSION_SCHEMA = {_BASE: "string", "first_pickup": "timestamp", "last_pickup": "timestamp"} | dict.fromkeys(_COUNTS, "bigint")
+SESSION_SCHEMA = {
+    _BASE: "string",
+    "first_pickup": "timestamp",
+    "last_pickup": "timestamp",
+    **dict.fromkeys(_COUNTS, "bigint"),
+}
 
 
 @dataclass(frozen=True)

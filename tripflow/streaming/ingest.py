@@ -40,7 +40,9 @@ def ingest_feeds(warehouse: Warehouse, at: datetime | None = None) -> None:
     map_concurrently(warehouse.spark, ingest_feed, FEEDS)
 
 
-def ingest(pattern: str, bronze: BronzeTable, at: datetime | None = None, files_per_batch: int = FILES_PER_BATCH) -> None:
+def ingest(
+    pattern: str, bronze: BronzeTable, at: datetime | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Append the files that match a glob pattern, and that earlier runs have not seen, to a bronze table.
 
     Rows are stamped with ``at``, or else with the clock: one value per batch, later for each later batch.

@@ -85,7 +85,8 @@ def stream_yellow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each for-hire trip once, however often the stream repeats it."""
     folder = work_folder(spark, "sightings")
-    return forward_first_sightings(_bronze_files(spark, data_dir, FHV), f"{folder}/trips", f"{folder}/checkpoint").read()
+    source = _bronze_files(spark, data_dir, FHV)
+    return forward_first_sightings(source, f"{folder}/trips", f"{folder}/checkpoint").read()
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = track_zone_demand(_bronze_files(spark, data_dir, FHVHV), f"{folder}/windows", f"{folder}/checkpoint")
     zones = open_catalog(spark, data_dir).current(ZONES)
     with_names = look_up(demand.read(), "pulocationid", zones, ZONES.code, {"borough": "borough", "zone": "zone"})
-    return with_names.selectExpr("window_start", "window_end", "pulocationid", "borough", "zone", "pickups", "total_fare")
+    return with_names.selectExpr("* EXCEPT (pickups, total_fare)", "pickups", "total_fare")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

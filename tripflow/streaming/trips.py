@@ -16,8 +16,9 @@ from tripflow.functions.times import utc_day
 from tripflow.operators.dedup import keep_first, newest_first
 from tripflow.operators.labels import label
 from tripflow.plans.gold import recompute_groups
-from tripflow.plans.silver import conform, keep_valid
-from tripflow.sources.tables import MonthlyTable
+from tripflow.plans.silver import conform, judge, keep_valid
+from tripflow.session import cached
+from tripflow.sources.tables import MonthlyTable, months_of
 from tripflow.streaming.runner import BronzeFiles, drain
 
 
@@ -46,13 +47,16 @@ class LiveTrips:
         feed, table = self.source.feed, self.table
         if table.exists() and not table.is_complete():
             bronze = bronze.unionByName(self.source.read().where(table.in_unfinished_month(utc_day(feed.pickup))))
-        reported = [f"{column} AS reported_{column}" for column in self._reported]
-        valid = conform(keep_valid(label(bronze, feed.labellings), feed), feed, *reported)
-
-        details = [f"reported_{column}" if column in self._reported else column for column in feed.details]
-        order = newest_first(ARRIVAL, details)
-        table.merge(valid, lambda stored, new: keep_first(stored.unionByName(new), table.key, order))
-        return valid
+        valid = keep_valid(label(bronze, feed.labellings), feed)
+        latest = conform(judge(valid, feed), feed, *(f"{column} AS reported_{column}" for column in self._reported))
+        if table.exists():
+            details = [f"reported_{column}" if column in self._reported else column for column in feed.details]
+            with cached(latest):
+                rivals = table.read(months_of(latest, table.event_time)).join(latest, list(table.key), "left_semi")
+                table.upsert(keep_first(rivals.unionByName(latest), table.key, newest_first(ARRIVAL, details)))
+        else:
+            table.replace(latest)
+        return conform(valid, feed)
 
     @property
     def _reported(self) -> list[str]:
@@ -72,7 +76,7 @@ def maintain_daily_summary(trips: LiveTrips, summary: MonthlyTable, checkpoint:
     def apply_batch(batch: DataFrame, _: int) -> None:
         changed = trips.absorb(batch)
         if summary.exists() and not summary.is_complete():
-            changed = changed.unionByName(trips.table.read().where(summary.in_unfinished_month(trips.table.event_time)))
+            changed = changed.unionByName(trips.read().where(summary.in_unfinished_month(trips.table.event_time)))
         recompute_groups(changed, trips.table, summary)
 
     drain(trips.source.stream(), checkpoint, apply_batch)
