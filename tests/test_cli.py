@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.rows import data_files, trip, values, write_file
 from tripflow.cli import CHECKS_FAILED, main
 from tripflow.feeds import YELLOW
@@ -48,6 +49,8 @@ def test_two_months_from_inbox_to_report(spark, tmp_path, warehouse, capsys):
 
     assert main(["query", "star_yellow", "--data", warehouse.root, "--out", str(tmp_path / "result")]) == 0
     assert pq.read_table(tmp_path / "result")["pickup_zone"].to_pylist() == ["New Market"] * 2
+    assert main(["stream", "yellow_daily", *on_warehouse, "--out", str(tmp_path / "live")]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "live")), warehouse.daily_summary().read())
     assert main(["sql", "SELECT max(_rescued_data) FROM bronze_yellow", *on_warehouse]) == 0
     assert '{"payment_type":"card"}' in capsys.readouterr().out
 

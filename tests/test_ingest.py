@@ -18,6 +18,8 @@ from tests.rows import FIRST, SECOND, frame, trip, utc, values, write_file
 from tripflow.feeds import FEEDS, FHV, GREEN, YELLOW
 from tripflow.operators.rescue import rescue_columns
 from tripflow.registry import all_queries
+from tripflow.sources.bronze import BronzeTable
+from tripflow.sources.landing import land
 from tripflow.streaming.ingest import ingest, ingest_feeds, read_raw_files
 from tripflow.streaming.queries import ingest_rescue_drift
 
@@ -87,6 +89,24 @@ def test_a_replayed_batch_replaces_its_first_attempt(spark, tmp_path, warehouse)
     assert values(bronze.read(), "ingestion_at") == [SECOND]
 
 
+def test_a_failed_batch_whose_file_was_delivered_again_meanwhile(spark, tmp_path, warehouse, monkeypatch):
+    write_file(tmp_path / "inbox/fhv.parquet", FHV.raw_schema, trip(FHV, sr_flag=1))
+    land(spark, str(tmp_path / "inbox"), warehouse.root)
+    write_batch = BronzeTable.write_batch
+
+    def write_and_crash(*arguments):
+        write_batch(*arguments)
+        raise OSError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BronzeTable, "write_batch", write_and_crash)
+        ingest_feeds(warehouse)
+    write_file(tmp_path / "inbox/fhv.parquet", FHV.raw_schema, trip(FHV, sr_flag=2))
+    land(spark, str(tmp_path / "inbox"), warehouse.root)
+    ingest_feeds(warehouse)
+    assert [flag for _, flag in values(warehouse.bronze(FHV).read(), "ingestion_at", "sr_flag")] == [1, 2]
+
+
 def test_one_failing_feed_is_reported_and_holds_no_other_back(warehouse):
     write_file(Path(warehouse.raw_path(FHV)) / "a.parquet", FHV.raw_schema, trip(FHV))
     broken = Path(warehouse.raw_path(GREEN)) / "a.parquet"

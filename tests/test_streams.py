@@ -1,6 +1,7 @@
 """Streams give their batch result whatever the order of rows, across a restart and a replayed batch."""
 
-from collections.abc import Callable
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -10,88 +11,73 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.rows import trip, values, write_file
 from tripflow.feeds import FHV, FHVHV, GREEN, YELLOW
+from tripflow.registry import all_queries
 from tripflow.sources.tables import MonthlyTable, Table, no_rows
 from tripflow.streaming import sql
-from tripflow.streaming.base_sessions import BaseSessions
 from tripflow.streaming.demand import track_zone_demand
-from tripflow.streaming.monitor import QualityMonitor
+from tripflow.streaming.monitor import monitor_quality
 from tripflow.streaming.runner import BronzeFiles
-from tripflow.streaming.sightings import forward_first_sightings
-from tripflow.streaming.trips import LiveTrips, maintain_daily_summary, maintain_trips
+from tripflow.streaming.trips import maintain_trips
 
+STREAMS = {
+    "stream_silver_fhvhv": FHVHV,
+    "stream_yellow_daily": YELLOW,
+    "stream_zone_demand": FHVHV,
+    "stream_base_sessions": FHV,
+    "stream_dedup_fhv": FHV,
+    "stream_quality_monitor": GREEN,
+}
 
-class Feeder:
-    """Deals a feed's rows at random into two files, and runs a job after each."""
 
-    def __init__(self, spark, export: str, folder: Path):
-        self.spark, self.export, self.folder = spark, export, folder
-        self.output, self.checkpoint = str(folder / "output"), str(folder / "checkpoint")
+@pytest.fixture(scope="module")
+def after_restart(spark, awkward_dir, tmp_path_factory):
+    """Each stream's result after its feed was dealt at random into two files, with a run after each.
 
-    def source(self, feed) -> BronzeFiles:
-        (self.folder / "bronze").mkdir(exist_ok=True)
-        return BronzeFiles(self.spark, str(self.folder / "bronze"), feed)
+    The first batch's commit record is lost in between, as in a crash, so the second run replays that batch.
+    """
 
-    def feed_twice(self, feed, run: Callable):
-        """The first batch's commit record is then lost, as in a crash, so the second run replays that batch."""
-        rows = pq.read_table(f"{self.export}/{feed.name}_trips.parquet")
+    def run_twice(name: str, data_dir: Path):
+        table = f"{STREAMS[name].name}_trips.parquet"
+        rows = pq.read_table(f"{awkward_dir}/{table}")
         first, second = np.array_split(np.random.default_rng(3).permutation(rows.num_rows), 2)
-        pq.write_table(rows.take(first), f"{self.source(feed).path}/first.parquet")
-        run()
-        for record in list(Path(self.checkpoint, "commits").iterdir()):
-            record.unlink()
-        pq.write_table(rows.take(second), f"{self.source(feed).path}/second.parquet")
-        return run()
-
-
-@pytest.fixture
-def feeder(spark, awkward_dir, tmp_path):
-    return Feeder(spark, awkward_dir, tmp_path)
-
-
-def test_live_trips(feeder, awkward_db):
-    trips = LiveTrips(feeder.source(FHVHV), feeder.output)
-    feeder.feed_twice(FHVHV, lambda: maintain_trips(trips, feeder.checkpoint))
-    assert_same_rows(trips.read(), awkward_db.sql(sql.STREAM_SILVER_FHVHV))
-
-
-def test_live_daily_summary(feeder, awkward_db, warehouse):
-    trips, summary = LiveTrips(feeder.source(YELLOW), feeder.output), warehouse.daily_summary()
-    feeder.feed_twice(YELLOW, lambda: maintain_daily_summary(trips, summary, feeder.checkpoint))
-    assert_same_rows(summary.read(), awkward_db.sql(sql.STREAM_YELLOW_DAILY))
-
-
-def test_first_sightings(feeder, awkward_db):
-    seen = feeder.feed_twice(FHV, lambda: forward_first_sightings(feeder.source(FHV), feeder.output, feeder.checkpoint))
-    assert_same_rows(seen.read(), awkward_db.sql(sql.STREAM_DEDUP_FHV))
+        shutil.copy(f"{awkward_dir}/zone_lookups.parquet", data_dir)
+        (data_dir / table).mkdir()
 
+        pq.write_table(rows.take(first), data_dir / table / "first.parquet")
+        all_queries()[name](spark, str(data_dir), str(data_dir / "job"))
+        for record in list((data_dir / "job/checkpoint/commits").iterdir()):
+            record.unlink()
+        pq.write_table(rows.take(second), data_dir / table / "second.parquet")
+        return all_queries()[name](spark, str(data_dir), str(data_dir / "job"))
 
-def test_zone_demand(feeder, awkward_db):
-    demand = feeder.feed_twice(FHVHV, lambda: track_zone_demand(feeder.source(FHVHV), feeder.output, feeder.checkpoint))
-    assert_same_rows(demand.read(), awkward_db.sql(f"SELECT * EXCLUDE (borough, zone) FROM ({sql.STREAM_ZONE_DEMAND})"))
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run_twice, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
 
 
-def test_quality_monitor(feeder, awkward_db):
-    monitor = QualityMonitor(feeder.source(GREEN), str(feeder.folder))
-    feeder.feed_twice(GREEN, monitor.run)
-    assert_same_rows(monitor.label_counts(), awkward_db.sql(sql.STREAM_QUALITY_MONITOR))
-    for table, condition in ((monitor.accepted, "NOT quarantined"), (monitor.quarantined, "quarantined")):
-        counts = awkward_db.sql(sql.STREAM_QUALITY_MONITOR).filter(condition)
-        expected = counts.aggregate("row_quality_flag, sum(row_count)::BIGINT AS count")
-        assert_same_rows(table.read().groupBy("row_quality_flag").count(), expected)
+@pytest.mark.parametrize("name", STREAMS)
+def test_order_restarts_and_replays_change_nothing(after_restart, awkward_db, name):
+    assert_same_rows(after_restart[name].result(), awkward_db.sql(getattr(sql, name.upper())))
 
 
-def test_base_sessions(feeder, awkward_db):
-    sessions = BaseSessions(feeder.source(FHV), str(feeder.folder))
-    feeder.feed_twice(FHV, sessions.run)
-    assert_same_rows(sessions.read(), awkward_db.sql(sql.STREAM_BASE_SESSIONS))
+def test_the_monitor_stores_each_row_on_one_side(spark, tmp_path):
+    write_file(tmp_path / "bronze/1.parquet", GREEN.bronze_schema, trip(GREEN), trip(GREEN, seconds=0))
+    write_file(tmp_path / "bronze/2.parquet", GREEN.bronze_schema, trip(GREEN), trip(GREEN, total_amount=-1.0))
+    source = BronzeFiles(spark, str(tmp_path / "bronze"), GREEN, files_per_batch=1)
+    monitored = monitor_quality(source, str(tmp_path / "job"))
+    assert values(monitored.accepted, "row_quality_flag") == ["suspicious_negative_total", "valid", "valid"]
+    assert values(monitored.quarantined, "row_quality_flag") == ["invalid_pickup_and_drop_time"]
+    assert values(monitored.label_counts, "share") == [0.25, 0.25, 0.5]
 
 
-def test_live_trips_recover_a_month_that_a_crash_destroyed(spark, feeder, monkeypatch):
-    trips = LiveTrips(feeder.source(FHVHV), feeder.output)
-    early = [trip(FHVHV, tolls=0.0, tips=2.0), trip(FHVHV, trip_miles=9.0)]
-    write_file(feeder.folder / "bronze/1.parquet", FHVHV.bronze_schema, *early)
-    maintain_trips(trips, feeder.checkpoint)
-    write_file(feeder.folder / "bronze/2.parquet", FHVHV.bronze_schema, trip(FHVHV, tolls=None, tips=0.5))
+@pytest.mark.parametrize(
+    ("job", "column", "expected"), [(maintain_trips, "tips", [1.0, 2.0]), (track_zone_demand, "pickups", [1, 1, 2, 2])]
+)
+def test_a_month_that_a_crash_destroyed_is_recovered(spark, tmp_path, monkeypatch, job, column, expected):
+    source, folder = BronzeFiles(spark, str(tmp_path / "bronze"), FHVHV), str(tmp_path / "job")
+    early = [trip(FHVHV, tolls=0.0, tips=2.0), trip(FHVHV, "2025-01-20")]
+    write_file(tmp_path / "bronze/1.parquet", FHVHV.bronze_schema, *early)
+    job(source, folder)
+    write_file(tmp_path / "bronze/2.parquet", FHVHV.bronze_schema, trip(FHVHV, tolls=None, tips=0.5))
 
     def lose_the_month(table, *_):
         Table(spark, f"{table.path}/year_month=202501", table.schema).replace(no_rows(spark, table.schema))
@@ -99,6 +85,5 @@ def test_live_trips_recover_a_month_that_a_crash_destroyed(spark, feeder, monkey
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(MonthlyTable, "_write_months", lose_the_month)
-        maintain_trips(trips, feeder.checkpoint)
-    maintain_trips(trips, feeder.checkpoint)
-    assert values(trips.read(), "trip_miles", "tips") == [(2.5, 2.0), (9.0, 1.0)]
+        job(source, folder)
+    assert values(job(source, folder), column) == expected

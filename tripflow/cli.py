@@ -96,6 +96,12 @@ def _query(arguments: Arguments) -> None:
     _deliver(all_queries()[arguments.name](_session(), arguments.data), arguments.out)
 
 
+def _stream(arguments: Arguments) -> None:
+    """Continue a streaming job with the warehouse's new bronze rows. Its tables lie in the folder live/."""
+    folder = f"{arguments.warehouse}/live/{arguments.job}"
+    _deliver(all_queries()[f"stream_{arguments.job}"](_session(), arguments.warehouse, folder), arguments.out)
+
+
 def _sql(arguments: Arguments) -> None:
     """Run Spark SQL on the warehouse's tables, and show its first rows or store all of them."""
     _warehouse(arguments).register_views()
@@ -152,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "recompute (the default) or replace the daily summary's groups that new trips fall into",
         },
         "name": {"choices": list(all_queries()), "metavar": "NAME"},
+        "job": {"choices": [name.removeprefix("stream_") for name in all_queries() if name.startswith("stream_")]},
         "statement": {"help": "for example 'SELECT count(*) FROM fact_yellow'"},
         "--data": {"required": True, "help": "a warehouse's root folder, or a bronze export"},
         "--out": {"help": "a new folder to write the result to, as Parquet"},
@@ -166,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
         "backfill": (_backfill, ["--warehouse", "--feed", "--month"]),
         "status": (_status, ["--warehouse"]),
         "query": (_query, ["name", "--data", "--out"]),
+        "stream": (_stream, ["job", "--warehouse", "--out"]),
         "sql": (_sql, ["statement", "--warehouse", "--out"]),
         "queries": (_queries, []),
     }

@@ -86,13 +86,14 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     weight = f"IF({is_kind('unique')}, int(count > 1), IF({is_kind('accepted_values')}, 1, count))"
     status = f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{WARN}' THEN 'warn' ELSE 'fail' END"
-    failures = occurrences.groupBy("number").agg(*named(failures=f"sum({weight})"))
-    listed = ", ".join(f"struct({number} AS number, {check.description})" for number, check in numbered)
+    none_yet = rows.sparkSession.sql(f"SELECT explode(sequence(0, {len(checks) - 1})), 0L")
+    descriptions = ", ".join(f"struct({check.description})" for check in checks)
     return (
-        rows.sparkSession.sql(f"SELECT inline(array({listed}))")
-        .join(failures, "number", "left")
-        .selectExpr("column_name", "check_type", "severity", "coalesce(failures, 0) AS failures")
-        .selectExpr("*", f"{status} AS status")
+        occurrences.selectExpr("number", f"{weight} AS failures")
+        .union(none_yet)
+        .groupBy("number")
+        .agg(*named(failures="sum(failures)", description=f"array({descriptions})[number]"))
+        .selectExpr("description.*", "failures", f"{status} AS status")
     )
 
 

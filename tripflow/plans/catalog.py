@@ -148,7 +148,7 @@ class BronzeExport(Catalog):
 
 
 def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The tables in ``data_dir``, which is either the root of a refreshed warehouse or a bronze export."""
-    if files.exists(spark, f"{data_dir}/gold"):
+    """The tables in ``data_dir``, which is either the root of a warehouse or a bronze export."""
+    if any(files.exists(spark, f"{data_dir}/{layer}") for layer in ("bronze", "gold")):
         return Published(Warehouse(spark, data_dir))
     return BronzeExport(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import ARRIVAL, YELLOW
 from tripflow.functions.expressions import named
@@ -45,6 +45,10 @@ class LateTrips(Enum):
     """Keep only the new trips' figures. This loses totals; it reproduces tables that were kept that way."""
 
 
+def summary_table(spark: SparkSession, path: str) -> MonthlyTable:
+    return MonthlyTable(spark, path, DAILY_SCHEMA, (DAILY_KEY,), "pickup_date")
+
+
 def update_fact(silver: MonthlyTable, fact: MonthlyTable) -> None:
     """Bring a trip fact table level with its silver table."""
     fact.upsert(backlog(silver.read(), silver.event_time, fact), cache=False)
@@ -76,6 +80,9 @@ def recompute_groups(changed: DataFrame, silver: MonthlyTable, summary: MonthlyT
 
     Adding the changes to the stored totals would be cheaper, but would count a resent trip twice.
     """
+    if not summary.is_built():
+        summary.replace(summarise_days(silver.read()))
+        return
     touched = changed.select(*named(**DAILY_GROUP)).distinct()
     figures = summarise_days(silver.read(months_of(changed, YELLOW.pickup)))
     summary.upsert(join_by_group(figures, touched, list(DAILY_GROUP), "left_semi"))
@@ -84,7 +91,7 @@ def recompute_groups(changed: DataFrame, silver: MonthlyTable, summary: MonthlyT
 def update_summary(silver: MonthlyTable, summary: MonthlyTable, late_trips: LateTrips = LateTrips.RECOMPUTE) -> None:
     """Refresh the groups of the daily summary that newly arrived yellow trips touch."""
     new_trips = backlog(silver.read(), silver.event_time, summary, DAILY_STAMP)
-    if late_trips is LateTrips.RECOMPUTE and summary.is_built():
+    if late_trips is LateTrips.RECOMPUTE:
         recompute_groups(new_trips, silver, summary)
     else:
         summary.upsert(summarise_days(new_trips))

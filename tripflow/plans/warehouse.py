@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tripflow.feeds import FEEDS, Feed
 from tripflow.feeds.lookups import LOOKUPS, Lookup
 from tripflow.operators.history import LOG_COLUMNS, VERSION_COLUMNS
-from tripflow.plans.gold import DAILY_KEY, DAILY_SCHEMA
+from tripflow.plans.gold import summary_table
 from tripflow.session import work_folder
 from tripflow.sources.bronze import BronzeTable
 from tripflow.sources.landing import raw_folder
@@ -44,7 +44,7 @@ class Warehouse:
         return self._trips(f"gold/fact_{feed.name}", feed)
 
     def daily_summary(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.root}/gold/yellow_daily", DAILY_SCHEMA, (DAILY_KEY,), "pickup_date")
+        return summary_table(self.spark, f"{self.root}/gold/yellow_daily")
 
     def lookup(self, lookup: Lookup) -> Table:
         return Table(self.spark, f"{self.root}/lookups/{lookup.name}", lookup.schema)

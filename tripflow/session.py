@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method beyond this size; Spark then generates smaller ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task writes only a few months or files, so it can keep them all open instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 MAX_CONCURRENT_ACTIONS = 12
@@ -67,6 +69,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Spark recomputes what a lost executor held."""
+    # Otherwise even a few cached rows are spread over all shuffle partitions, and every use runs a task for each.
+    rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     rows.persist()
     try:
         yield rows

@@ -12,7 +12,7 @@ from tripflow.functions.expressions import literal
 from tripflow.functions.times import from_micros, to_micros
 from tripflow.operators.rescue import RESCUE_COLUMNS
 from tripflow.sources import files
-from tripflow.sources.tables import BATCH, Table, no_rows, writer
+from tripflow.sources.tables import BATCH, Table, writer
 
 _ARRIVAL_FOLDER = "arrival_micros"
 
@@ -55,12 +55,13 @@ class BronzeTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int, at: datetime) -> None:
         """Stamp and store a batch. If the batch is replayed, this replaces what the earlier attempt left."""
-        folder = self._folder(batch_id)
+        folder, stamped = self._folder(batch_id), stamp_arrival(rows, at).selectExpr(*self.schema)
         if files.exists(self.spark, folder):
-            nothing = no_rows(self.spark, self.schema | {_ARRIVAL_FOLDER: "bigint"})
-            writer(nothing, "overwrite").partitionBy(_ARRIVAL_FOLDER).save(folder)
-        stamped = Table(self.spark, files.partition_folder(folder, _ARRIVAL_FOLDER, to_micros(at)), self.schema)
-        stamped.append(stamp_arrival(rows, at))
+            placed = stamped.selectExpr("*", f"{to_micros(at)}L AS {_ARRIVAL_FOLDER}")
+            writer(placed, "overwrite").partitionBy(_ARRIVAL_FOLDER).save(folder)
+        else:
+            # Naming the folder spares the usual case the sort that a write by partition makes.
+            writer(stamped, "append").save(files.partition_folder(folder, _ARRIVAL_FOLDER, to_micros(at)))
 
     def _folder(self, batch_id: int) -> str:
         return files.partition_folder(self.path, BATCH, batch_id)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs: raw files into bronze, and tables that are kept current from bronze.
 
-Every job drains what is available, stops, and resumes from its checkpoint the next time. None uses an
+Every job drains what is available, stops, and resumes from its checkpoint the next time. Those that read
+bronze take a folder for their tables and their checkpoint, and return what the tables then hold. None uses an
 event-time watermark: trips arrive months late and some are dated years ahead, so any watermark would drop rows.
 """

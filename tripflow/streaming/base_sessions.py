@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from tripflow.functions.times import utc_day, year_month
@@ -22,50 +20,35 @@ SESSION_SCHEMA = {
 }
 
 
-@dataclass(frozen=True)
-class BaseSessions:
-    """Sessions kept under ``folder``. A pickup more than ``gap_seconds`` after the one before opens a new one.
+def track_base_sessions(source: BronzeFiles, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Keep each base's sessions. A pickup more than ``gap_seconds`` after the one before opens a new one.
 
     A late record may extend a session or join two, so no session is ever final. Each batch is condensed
     to its own spells, which are stored once; the sessions of the months it touches are then merged anew
     from those. Stored sessions end with their month, and are joined across months when they are read.
     """
-
-    source: BronzeFiles
-    folder: str
-    gap_seconds: int = 1800
-
-    def run(self) -> None:
-        """Take in the records that are new since the last run."""
-        spells = BatchTable(self.source.spark, f"{self.folder}/batch_spells", SESSION_SCHEMA, _DAY)
-        sessions = self._monthly_sessions
-
-        def apply_batch(records: DataFrame, batch_id: int) -> None:
-            spells.write_batch(self._merge_within_months(records), batch_id)
-            if sessions.is_built():
-                months = months_of(records, _DAY)
-                sessions.replace_months(self._merge_within_months(spells.read(months)), months)
-            else:
-                sessions.replace(self._merge_within_months(spells.read()))
-
-        records = (
-            self.source.stream()
-            .where(f"{_BASE} IS NOT NULL AND pickup_datetime IS NOT NULL")
-            .selectExpr(_BASE, "pickup_datetime", "pickup_datetime", "1L", "bigint(pulocationid IS NULL)")
-            .toDF(*SESSION_SCHEMA)
-        )
-        drain(records, f"{self.folder}/checkpoint", apply_batch)
-
-    def read(self) -> DataFrame:
-        """One row per session, each base's latest included."""
-        return self._merge(self._monthly_sessions.read(), _BASE)
-
-    @property
-    def _monthly_sessions(self) -> MonthlyTable:
-        return MonthlyTable(self.source.spark, f"{self.folder}/sessions", SESSION_SCHEMA, (_BASE, "first_pickup"), _DAY)
-
-    def _merge_within_months(self, spells: DataFrame) -> DataFrame:
-        return self._merge(spells.selectExpr("*", f"{year_month(_DAY)} AS _month"), _BASE, "_month")
-
-    def _merge(self, spells: DataFrame, *keys: str) -> DataFrame:
-        return merge_spells(spells, keys, "first_pickup", "last_pickup", _COUNTS, self.gap_seconds)
+    spells = BatchTable(source.spark, f"{folder}/batch_spells", SESSION_SCHEMA, _DAY)
+    sessions = MonthlyTable(source.spark, f"{folder}/sessions", SESSION_SCHEMA, (_BASE, "first_pickup"), _DAY)
+
+    def merge(rows: DataFrame, *keys: str) -> DataFrame:
+        return merge_spells(rows, keys, "first_pickup", "last_pickup", _COUNTS, gap_seconds)
+
+    def merge_within_months(rows: DataFrame) -> DataFrame:
+        return merge(rows.selectExpr("*", f"{year_month(_DAY)} AS month"), _BASE, "month")
+
+    def apply_batch(records: DataFrame, batch_id: int) -> None:
+        spells.write_batch(merge_within_months(records), batch_id)
+        if sessions.is_built():
+            months = months_of(records, _DAY)
+            sessions.replace_months(merge_within_months(spells.read(months)), months)
+        else:
+            sessions.replace(merge_within_months(spells.read()))
+
+    records = (
+        source.stream()
+        .where(f"{_BASE} IS NOT NULL AND pickup_datetime IS NOT NULL")
+        .selectExpr(_BASE, "pickup_datetime", "pickup_datetime", "1L", "bigint(pulocationid IS NULL)")
+        .toDF(*SESSION_SCHEMA)
+    )
+    drain(records, f"{folder}/checkpoint", apply_batch)
+    return merge(sessions.read(), _BASE)

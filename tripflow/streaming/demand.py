@@ -20,15 +20,14 @@ DEMAND_SCHEMA = {
 }
 
 
-def track_zone_demand(
-    source: BronzeFiles, path: str, checkpoint: str, length: str = "1 hour", step: str = "30 minutes"
-) -> MonthlyTable:
-    """Count raw app-platform pickups and their fares per zone and window, in the table at ``path``.
+def track_zone_demand(source: BronzeFiles, folder: str, length: str = "1 hour", step: str = "30 minutes") -> DataFrame:
+    """Count raw app-platform pickups and their fares per zone and window.
 
     The state holds one small row per zone and window, however many trips there are. Each batch emits
     the full totals of the windows it changed, so upserting them a second time changes nothing.
     """
-    demand = MonthlyTable(source.spark, path, DEMAND_SCHEMA, ("window_start", "pulocationid"), utc_day("window_start"))
+    key = ("window_start", "pulocationid")
+    demand = MonthlyTable(source.spark, f"{folder}/windows", DEMAND_SCHEMA, key, utc_day("window_start"))
 
     def count_windows(records: DataFrame) -> DataFrame:
         return (
@@ -43,5 +42,5 @@ def track_zone_demand(
             demand.upsert(count_windows(source.read()).where(demand.in_unfinished_month(demand.event_time)))
         demand.upsert(changed)
 
-    drain(count_windows(source.stream()), checkpoint, apply_batch, output_mode="update")
-    return demand
+    drain(count_windows(source.stream()), f"{folder}/checkpoint", apply_batch, output_mode="update")
+    return demand.read()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import DELIVERY_COLUMNS
-from tripflow.functions.expressions import named
+from tripflow.functions.expressions import named, share_within
 from tripflow.operators.labels import label
 from tripflow.session import map_concurrently
 from tripflow.sources.tables import BatchTable
@@ -16,56 +16,34 @@ from tripflow.streaming.runner import BronzeFiles, drain
 _COUNTED_BY = DELIVERY_COLUMNS | {"row_quality_flag": "string", "quarantined": "boolean"}
 
 
-@dataclass(frozen=True)
-class QualityMonitor:
-    """Sorts a metered feed's rows into an accepted and a quarantined table under ``folder``. Repeats stay."""
+class MonitoredRows(NamedTuple):
+    """The labelled rows in two tables, and their number and share per delivery and label."""
 
-    source: BronzeFiles
-    folder: str
+    accepted: DataFrame
+    quarantined: DataFrame
+    label_counts: DataFrame
 
-    @property
-    def accepted(self) -> BatchTable:
-        return self._labelled_rows("accepted")
 
-    @property
-    def quarantined(self) -> BatchTable:
-        return self._labelled_rows("quarantined")
+def monitor_quality(source: BronzeFiles, folder: str) -> MonitoredRows:
+    """Label a metered feed's new rows, set the invalid ones aside and count the labels. Repeated rows stay."""
+    spark, feed = source.spark, source.feed
+    with_labels = feed.bronze_schema | {labelling.column: "string" for labelling in feed.labellings}
+    accepted = BatchTable(spark, f"{folder}/accepted", with_labels)
+    quarantined = BatchTable(spark, f"{folder}/quarantined", with_labels)
+    batch_counts = BatchTable(spark, f"{folder}/label_counts", _COUNTED_BY | {"row_count": "bigint"})
 
-    def run(self) -> None:
-        """Label and store the rows that are new since the last run."""
-        feed = self.source.feed
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        outputs = [
+            (accepted, batch.where("NOT quarantined")),
+            (quarantined, batch.where("quarantined")),
+            (batch_counts, batch.groupBy(*_COUNTED_BY).agg(*named(row_count="count(*)"))),
+        ]
+        map_concurrently(spark, lambda output: output[0].write_batch(output[1], batch_id), outputs)
 
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            outputs = [
-                (self.accepted, batch.where("NOT quarantined")),
-                (self.quarantined, batch.where("quarantined")),
-                (self._counts, batch.groupBy(*_COUNTED_BY).agg(*named(row_count="count(*)"))),
-            ]
-            map_concurrently(batch.sparkSession, lambda output: output[0].write_batch(output[1], batch_id), outputs)
+    labelled = label(source.stream(), feed.labellings).selectExpr("*", f"{feed.is_rejected} AS quarantined")
+    drain(labelled, f"{folder}/checkpoint", apply_batch)
 
-        labelled = label(self.source.stream(), feed.labellings).selectExpr("*", f"{feed.is_rejected} AS quarantined")
-        drain(labelled, f"{self.folder}/checkpoint", apply_batch)
-
-    def label_counts(self) -> DataFrame:
-        """Rows per delivery and label, and their share of the delivery, over all batches so far."""
-        return (
-            self._counts.read()
-            .groupBy(*_COUNTED_BY)
-            .agg(*named(row_count="sum(row_count)"))
-            .selectExpr(
-                *DELIVERY_COLUMNS,
-                "row_quality_flag",
-                "row_count",
-                "quarantined",
-                f"row_count / sum(row_count) OVER (PARTITION BY {', '.join(DELIVERY_COLUMNS)}) AS share",
-            )
-        )
-
-    @property
-    def _counts(self) -> BatchTable:
-        return BatchTable(self.source.spark, f"{self.folder}/label_counts", _COUNTED_BY | {"row_count": "bigint"})
-
-    def _labelled_rows(self, name: str) -> BatchTable:
-        feed = self.source.feed
-        labels = {labelling.column: "string" for labelling in feed.labellings}
-        return BatchTable(self.source.spark, f"{self.folder}/{name}", feed.bronze_schema | labels)
+    totals = batch_counts.read().groupBy(*_COUNTED_BY).agg(*named(row_count="sum(row_count)"))
+    share = f"{share_within('row_count', *DELIVERY_COLUMNS)} AS share"
+    label_counts = totals.selectExpr(*DELIVERY_COLUMNS, "row_quality_flag", "row_count", "quarantined", share)
+    return MonitoredRows(accepted.read(), quarantined.read(), label_counts)

@@ -1,6 +1,8 @@
 """Ready-made runs of the streaming jobs on the files in ``data_dir``.
 
-Each drains its stream into tables in the shared scratch folder and returns what was stored.
+Each drains its stream into stored tables and returns their content. Given a ``folder``, a job keeps its
+tables and its progress there, and the next call continues with the files that have arrived since.
+Otherwise it starts afresh in the shared scratch folder.
 """
 
 from __future__ import annotations
@@ -12,101 +14,93 @@ from tripflow.feeds import ARRIVAL, FHV, FHVHV, GREEN, YELLOW, Feed
 from tripflow.feeds.lookups import ZONES
 from tripflow.operators.lookups import look_up
 from tripflow.plans.catalog import BronzeExport, open_catalog
-from tripflow.plans.warehouse import Warehouse
 from tripflow.session import work_folder
 from tripflow.sources import files
-from tripflow.streaming.base_sessions import BaseSessions
+from tripflow.sources.bronze import BronzeTable
+from tripflow.streaming.base_sessions import track_base_sessions
 from tripflow.streaming.demand import track_zone_demand
 from tripflow.streaming.ingest import ingest
-from tripflow.streaming.monitor import QualityMonitor
+from tripflow.streaming.monitor import monitor_quality
 from tripflow.streaming.runner import BronzeFiles
 from tripflow.streaming.sightings import forward_first_sightings
-from tripflow.streaming.trips import LiveTrips, maintain_daily_summary, maintain_trips
+from tripflow.streaming.trips import maintain_daily_summary, maintain_trips
 
 
-def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    bronze = Warehouse.scratch(spark).bronze(feed)
-    ingest(files.stream_path(BronzeExport(spark, data_dir).bronze_path(feed)), bronze)
-    return bronze.read().selectExpr(*feed.raw_schema, ARRIVAL)
+def _ingest(spark: SparkSession, pattern: str, feed: Feed, folder: str | None) -> DataFrame:
+    bronze = BronzeTable(spark, folder or work_folder(spark, "bronze"), feed)
+    ingest(pattern, bronze)
+    return bronze.read()
+
+
+def _ingest_export(spark: SparkSession, data_dir: str, feed: Feed, folder: str | None) -> DataFrame:
+    pattern = files.stream_path(BronzeExport(spark, data_dir).bronze_path(feed))
+    return _ingest(spark, pattern, feed, folder).selectExpr(*feed.raw_schema, ARRIVAL)
 
 
 def _bronze_files(spark: SparkSession, data_dir: str, feed: Feed) -> BronzeFiles:
     return BronzeFiles(spark, open_catalog(spark, data_dir).bronze_path(feed), feed)
 
 
-def ingest_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_yellow(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The yellow taxi files, streamed into a bronze table and stamped with the time of loading."""
-    return _ingest(spark, data_dir, YELLOW)
+    return _ingest_export(spark, data_dir, YELLOW, folder)
 
 
-def ingest_green(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_green(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The green taxi files, streamed into a bronze table and stamped with the time of loading."""
-    return _ingest(spark, data_dir, GREEN)
+    return _ingest_export(spark, data_dir, GREEN, folder)
 
 
-def ingest_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_fhv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The for-hire files, streamed into a bronze table and stamped with the time of loading."""
-    return _ingest(spark, data_dir, FHV)
+    return _ingest_export(spark, data_dir, FHV, folder)
 
 
-def ingest_fhvhv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_fhvhv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The app-platform files, streamed into a bronze table and stamped with the time of loading."""
-    return _ingest(spark, data_dir, FHVHV)
+    return _ingest_export(spark, data_dir, FHVHV, folder)
 
 
-def ingest_rescue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rescue_drift(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The regular and the drifted yellow files as one stream under the fixed schema, with what was rescued."""
-    bronze = Warehouse.scratch(spark).bronze(YELLOW)
-    ingest(f"{files.escape_glob(data_dir)}/yellow_{{trips,drifted}}.parquet", bronze)
-    return bronze.read().drop(ARRIVAL)
+    pattern = f"{files.escape_glob(data_dir)}/yellow_{{trips,drifted}}.parquet"
+    return _ingest(spark, pattern, YELLOW, folder).drop(ARRIVAL)
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Which columns of which yellow files didn't fit the schema, and in how many rows."""
-    return rescued_columns(ingest_rescue_drift(spark, data_dir))
+    return rescued_columns(ingest_rescue_drift(spark, data_dir, folder))
 
 
-def stream_silver_fhvhv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_fhvhv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The clean app-platform table, kept from a stream: the latest valid copy of each ride."""
-    folder = work_folder(spark, "live-trips")
-    trips = LiveTrips(_bronze_files(spark, data_dir, FHVHV), f"{folder}/trips")
-    maintain_trips(trips, f"{folder}/checkpoint")
-    return trips.read()
+    return maintain_trips(_bronze_files(spark, data_dir, FHVHV), folder or work_folder(spark, "live-trips"))
 
 
-def stream_yellow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yellow_daily(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The daily yellow summary, kept from a stream in which trips come late, twice or corrected."""
-    warehouse = Warehouse.scratch(spark)
-    trips = LiveTrips(_bronze_files(spark, data_dir, YELLOW), f"{warehouse.root}/live/trips")
-    maintain_daily_summary(trips, warehouse.daily_summary(), f"{warehouse.root}/live/checkpoint")
-    return warehouse.daily_summary().read()
+    return maintain_daily_summary(_bronze_files(spark, data_dir, YELLOW), folder or work_folder(spark, "live-summary"))
 
 
-def stream_dedup_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_fhv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each for-hire trip once, however often the stream repeats it."""
-    folder = work_folder(spark, "sightings")
-    source = _bronze_files(spark, data_dir, FHV)
-    return forward_first_sightings(source, f"{folder}/trips", f"{folder}/checkpoint").read()
+    return forward_first_sightings(_bronze_files(spark, data_dir, FHV), folder or work_folder(spark, "sightings"))
 
 
-def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_demand(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """App-platform pickups per zone in one-hour windows that slide by half an hour, with current zone names."""
-    folder = work_folder(spark, "zone-demand")
-    demand = track_zone_demand(_bronze_files(spark, data_dir, FHVHV), f"{folder}/windows", f"{folder}/checkpoint")
+    demand = track_zone_demand(_bronze_files(spark, data_dir, FHVHV), folder or work_folder(spark, "zone-demand"))
     zones = open_catalog(spark, data_dir).current(ZONES)
-    with_names = look_up(demand.read(), "pulocationid", zones, ZONES.code, {"borough": "borough", "zone": "zone"})
+    with_names = look_up(demand, "pulocationid", zones, ZONES.code, {"borough": "borough", "zone": "zone"})
     return with_names.selectExpr("* EXCEPT (pickups, total_fare)", "pickups", "total_fare")
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quality labels per green delivery, counted while the invalid records are set aside."""
-    monitor = QualityMonitor(_bronze_files(spark, data_dir, GREEN), work_folder(spark, "quality-monitor"))
-    monitor.run()
-    return monitor.label_counts()
+    source = _bronze_files(spark, data_dir, GREEN)
+    return monitor_quality(source, folder or work_folder(spark, "quality-monitor")).label_counts
 
 
-def stream_base_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_base_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each for-hire base's spells of dispatching without a pause of more than half an hour."""
-    sessions = BaseSessions(_bronze_files(spark, data_dir, FHV), work_folder(spark, "base-sessions"))
-    sessions.run()
-    return sessions.read()
+    return track_base_sessions(_bronze_files(spark, data_dir, FHV), folder or work_folder(spark, "base-sessions"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripflow.functions.times import utc_day
+from tripflow.operators.groups import join_by_group
 from tripflow.sources.tables import BatchTable, months_of
 from tripflow.streaming.runner import BronzeFiles, drain
 
 
-def forward_first_sightings(source: BronzeFiles, path: str, checkpoint: str) -> BatchTable:
-    """Append to the table at ``path`` the key of every trip that it doesn't hold yet, and return that table.
+def forward_first_sightings(source: BronzeFiles, folder: str) -> DataFrame:
+    """Append to a table the key of every trip that it doesn't hold yet.
 
     A copy may come at any later time, so nothing can ever be forgotten. Rather than keep every key a
     second time in a state store, the table itself is the memory: a batch is compared with the stored
@@ -18,12 +19,12 @@ def forward_first_sightings(source: BronzeFiles, path: str, checkpoint: str) ->
     """
     feed = source.feed
     key = {column: kind for column, kind in feed.raw_schema.items() if column in feed.key}
-    seen = BatchTable(source.spark, path, key, event_time=utc_day(feed.pickup))
+    seen = BatchTable(source.spark, f"{folder}/trips", key, event_time=utc_day(feed.pickup))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         trips = batch.selectExpr(*key)
         earlier = seen.read(months_of(trips, seen.event_time), before_batch=batch_id)
-        seen.write_batch(trips.distinct().subtract(earlier), batch_id)
+        seen.write_batch(join_by_group(trips.distinct(), earlier, list(key), "left_anti"), batch_id)
 
-    drain(source.stream().selectExpr(*key), checkpoint, append)
-    return seen
+    drain(source.stream().selectExpr(*key), f"{folder}/checkpoint", append)
+    return seen.read()

@@ -15,7 +15,7 @@ from tripflow.feeds import ARRIVAL
 from tripflow.functions.times import utc_day
 from tripflow.operators.dedup import keep_first, newest_first
 from tripflow.operators.labels import label
-from tripflow.plans.gold import recompute_groups
+from tripflow.plans.gold import recompute_groups, summary_table
 from tripflow.plans.silver import conform, judge, keep_valid
 from tripflow.session import cached
 from tripflow.sources.tables import MonthlyTable, months_of
@@ -65,18 +65,22 @@ class LiveTrips:
         return [column for column in feed.details if column in feed.defaults or column not in feed.silver_columns]
 
 
-def maintain_trips(trips: LiveTrips, checkpoint: str) -> None:
+def maintain_trips(source: BronzeFiles, folder: str) -> DataFrame:
     """Merge the bronze rows that are new since the last run into the clean table."""
-    drain(trips.source.stream(), checkpoint, lambda batch, _: trips.absorb(batch))
+    trips = LiveTrips(source, f"{folder}/trips")
+    drain(source.stream(), f"{folder}/checkpoint", lambda batch, _: trips.absorb(batch))
+    return trips.read()
 
 
-def maintain_daily_summary(trips: LiveTrips, summary: MonthlyTable, checkpoint: str) -> None:
-    """Like ``maintain_trips`` for the yellow feed, also recomputing the summary's groups that each batch touches."""
+def maintain_daily_summary(source: BronzeFiles, folder: str) -> DataFrame:
+    """Keep the clean yellow trips, and recompute the groups of their daily summary that each batch touches."""
+    trips, summary = LiveTrips(source, f"{folder}/trips"), summary_table(source.spark, f"{folder}/summary")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         changed = trips.absorb(batch)
         if summary.exists() and not summary.is_complete():
-            changed = changed.unionByName(trips.read().where(summary.in_unfinished_month(trips.table.event_time)))
+            changed = changed.unionByName(trips.read().where(summary.in_unfinished_month(source.feed.pickup)))
         recompute_groups(changed, trips.table, summary)
 
-    drain(trips.source.stream(), checkpoint, apply_batch)
+    drain(source.stream(), f"{folder}/checkpoint", apply_batch)
+    return summary.read()
