@@ -49,7 +49,8 @@ def awkward_dir(sample_dir, tmp_path_factory) -> str:
     for name, rows in AWKWARD_ROWS.items():
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")
         combined = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
-        pq.write_table(combined, folder / f"{name}.parquet")
+        # Statistics leave NaN out, and DuckDB would conclude from them that there is none.
+        pq.write_table(combined, folder / f"{name}.parquet", write_statistics=False)
     return str(folder)
 
 

@@ -23,6 +23,7 @@ def test_files_are_routed_by_name_and_keep_it_through_to_bronze(spark, tmp_path,
         write_file(inbox / name, FHV.raw_schema, trip(FHV))
     write_file(inbox / "weather.parquet", {"rain": "double"}, (0.5,))
     write_file(inbox / " fhv.parquet", {"rain": "string"}, ("some",))
+    (inbox / "minutes.parquet").write_text("made-up text that is not Parquet at all")
 
     land(spark, str(inbox), warehouse.root)
     assert values(describe_raw_files(spark, warehouse.root, FHV.pickup), "target_dir", "file_name", "row_count") == [

@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.rows import FIRST, SECOND, THIRD, bronze, data_files, trip, utc, values
 from tripflow.feeds import FHV, YELLOW
-from tripflow.plans.gold import LateTrips, update_summary
+from tripflow.plans.gold import LateTrips, update_fact, update_summary
 from tripflow.plans.refresh import backfill, rebuild_feed, refresh_feed
 from tripflow.plans.silver import update_silver
 from tripflow.sources.tables import MonthlyTable, Table, no_rows
@@ -74,6 +74,8 @@ def test_a_write_that_breaks_off_between_months_is_repaired(spark, warehouse, mo
         patch.setattr(MonthlyTable, "_write_months", swap_january_and_lose_february)
         update_silver(everything, FHV, silver)
     assert values(silver.read(), "month(pickup_datetime)", "ingestion_at") == [(1, FIRST), (1, SECOND), (3, FIRST)]
+    with pytest.raises(ValueError, match="not completely loaded"):
+        update_fact(silver, warehouse.fact(FHV))
 
     update_silver(everything, FHV, silver)
     assert values(silver.read(), "month(pickup_datetime)") == [1, 1, 2, 2, 3, 3]

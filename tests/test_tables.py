@@ -1,12 +1,13 @@
 """Stored tables and the session helpers beneath them."""
 
 import time
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from tests.rows import data_files, frame, values
-from tripflow.session import cut_lineage, map_concurrently, shared_folder
+from tripflow.session import cut_lineage, map_concurrently, overriding, shared_folder
 from tripflow.sources.tables import BatchTable, EvolvingTable, Table
 
 NUMBERS = {"number": "int"}
@@ -41,6 +42,17 @@ def test_an_evolving_table_gains_columns_without_touching_old_files(spark, tmp_p
     assert old_files < data_files(table.path)
 
 
+def test_overlapping_overrides_restore_the_setting_when_the_last_one_ends(spark):
+    setting = "spark.sql.parquet.compression.codec"
+    original = spark.conf.get(setting)
+    with ExitStack() as first:
+        first.enter_context(overriding(spark, setting, "gzip"))
+        with overriding(spark, setting, "gzip"):
+            first.close()
+            assert spark.conf.get(setting) == "gzip"
+    assert spark.conf.get(setting) == original
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     kept = cut_lineage(frame(spark, NUMBERS, [(1,)]))
     assert values(kept, "number") == [1]

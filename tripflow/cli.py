@@ -22,7 +22,7 @@ from tripflow.registry import all_queries
 from tripflow.session import build_session
 from tripflow.sources.landing import land
 from tripflow.sources.lookup_files import read_lookup
-from tripflow.sources.tables import writer
+from tripflow.sources.tables import write
 from tripflow.streaming.ingest import ingest_feeds
 
 # Distinct from a crash (1) and from wrong usage (2): the tables were published, and a retry won't help.
@@ -116,7 +116,7 @@ def _queries(_: Arguments) -> None:
 
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
-        writer(result, "errorifexists").save(folder)
+        write(result, folder, "errorifexists")
     else:
         result.show(truncate=False)
 

@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014), so a chain of n nodes takes about log n passes rather than n.
     """
 
-    def contract(links: DataFrame) -> DataFrame:
+    def shorten(links: DataFrame) -> DataFrame:
         both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
         large_star = (
             with_group_aggregates(both_ways, ["node"], lowest="min(neighbour)")
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where("source != target").selectExpr(*ends)
     links = cut_lineage(ordered.distinct())
     while not only_stars(links):
-        links = cut_lineage(contract(links))
+        links = cut_lineage(shorten(links))
     return links.selectExpr("high AS node", "low AS component")
 
 

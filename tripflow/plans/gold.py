@@ -51,7 +51,7 @@ def summary_table(spark: SparkSession, path: str) -> MonthlyTable:
 
 def update_fact(silver: MonthlyTable, fact: MonthlyTable) -> None:
     """Bring a trip fact table level with its silver table."""
-    fact.upsert(backlog(silver.read(), silver.event_time, fact), cache=False)
+    fact.upsert(backlog(silver.read_complete(), silver.event_time, fact), is_scan=True)
 
 
 def summarise_days(trips: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def recompute_groups(changed: DataFrame, silver: MonthlyTable, summary: MonthlyT
 
 def update_summary(silver: MonthlyTable, summary: MonthlyTable, late_trips: LateTrips = LateTrips.RECOMPUTE) -> None:
     """Refresh the groups of the daily summary that newly arrived yellow trips touch."""
-    new_trips = backlog(silver.read(), silver.event_time, summary, DAILY_STAMP)
+    new_trips = backlog(silver.read_complete(), silver.event_time, summary, DAILY_STAMP)
     if late_trips is LateTrips.RECOMPUTE:
         recompute_groups(new_trips, silver, summary)
     else:

@@ -18,7 +18,7 @@ from tripflow.plans.gold import DAILY_STAMP, LateTrips, summarise_days, update_f
 from tripflow.plans.quality import CheckOutcome, run_checks
 from tripflow.plans.silver import backlog, clean, update_silver
 from tripflow.plans.warehouse import Warehouse
-from tripflow.session import map_concurrently
+from tripflow.session import run_concurrently
 from tripflow.sources.landing import land
 from tripflow.sources.tables import months_of
 from tripflow.streaming.ingest import ingest_feeds
@@ -56,7 +56,7 @@ def refresh(
     """
     chains = [partial(update_dimension, warehouse, lookup, snapshot) for lookup, snapshot in lookups.items()]
     chains += [partial(refresh_feed, warehouse, feed, rows, late_trips) for feed, rows in bronze.items()]
-    map_concurrently(warehouse.spark, lambda chain: chain(), chains)
+    run_concurrently(warehouse.spark, chains)
     return check_silver(warehouse)
 
 
@@ -69,7 +69,7 @@ def refresh_feed(
     gold = [partial(update_fact, silver, warehouse.fact(feed))]
     if feed is YELLOW:
         gold.append(partial(update_summary, silver, warehouse.daily_summary(), late_trips))
-    map_concurrently(warehouse.spark, lambda update: update(), gold)
+    run_concurrently(warehouse.spark, gold)
 
 
 def check_silver(warehouse: Warehouse) -> CheckOutcome:
@@ -81,7 +81,7 @@ def rebuild_feed(warehouse: Warehouse, feed: Feed, bronze: DataFrame) -> None:
     """Build one feed's silver and gold anew from all of bronze, for example after a rule has changed."""
     silver = warehouse.silver(feed)
     silver.replace(clean(bronze, feed))
-    warehouse.fact(feed).replace(silver.read())
+    warehouse.fact(feed).replace(silver.read(), is_scan=True)
     if feed is YELLOW:
         warehouse.daily_summary().replace(summarise_days(silver.read()))
 

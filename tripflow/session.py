@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -29,12 +30,33 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 12
 
+_overrides: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(app_name: str = "tripflow", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Jobs give the same results on any other session."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block. Of overlapping blocks, the last one to end restores it."""
+    with _overrides_lock:
+        original, blocks = _overrides.get((spark, setting)) or (spark.conf.get(setting), 0)
+        _overrides[spark, setting] = (original, blocks + 1)
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            _, blocks = _overrides.pop((spark, setting))
+            if blocks > 1:
+                _overrides[spark, setting] = (original, blocks - 1)
+            else:
+                spark.conf.set(setting, original)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -70,8 +92,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Spark recomputes what a lost executor held."""
     # Otherwise even a few cached rows are spread over all shuffle partitions, and every use runs a task for each.
-    rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-    rows.persist()
+    with overriding(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -86,3 +108,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+    """Like ``map_concurrently``, for actions of different kinds."""
+    map_concurrently(spark, lambda action: action(), actions)

@@ -12,7 +12,7 @@ from tripflow.functions.expressions import literal
 from tripflow.functions.times import from_micros, to_micros
 from tripflow.operators.rescue import RESCUE_COLUMNS
 from tripflow.sources import files
-from tripflow.sources.tables import BATCH, Table, writer
+from tripflow.sources.tables import BATCH, Table, write
 
 _ARRIVAL_FOLDER = "arrival_micros"
 
@@ -58,10 +58,10 @@ class BronzeTable:
         folder, stamped = self._folder(batch_id), stamp_arrival(rows, at).selectExpr(*self.schema)
         if files.exists(self.spark, folder):
             placed = stamped.selectExpr("*", f"{to_micros(at)}L AS {_ARRIVAL_FOLDER}")
-            writer(placed, "overwrite").partitionBy(_ARRIVAL_FOLDER).save(folder)
+            write(placed, folder, "overwrite", _ARRIVAL_FOLDER)
         else:
             # Naming the folder spares the usual case the sort that a write by partition makes.
-            writer(stamped, "append").save(files.partition_folder(folder, _ARRIVAL_FOLDER, to_micros(at)))
+            write(stamped, files.partition_folder(folder, _ARRIVAL_FOLDER, to_micros(at)), "append")
 
     def _folder(self, batch_id: int) -> str:
         return files.partition_folder(self.path, BATCH, batch_id)

@@ -10,17 +10,18 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import FEEDS, Feed
 from tripflow.functions.expressions import literal, named
 from tripflow.operators.dedup import keep_latest
-from tripflow.session import map_concurrently
+from tripflow.session import run_concurrently
 from tripflow.sources import files
 from tripflow.sources.layouts import read_by_layout
-from tripflow.sources.tables import Table, no_rows, replacing_partitions, writer
+from tripflow.sources.tables import Table, no_rows, write
 
 logger = logging.getLogger(__name__)
 
@@ -82,10 +83,10 @@ def land(spark: SparkSession, inbox: str, root: str) -> list[str]:
     by_folder = defaultdict(list)
     for name, folder in zip(due["file_name"].to_pylist(), due["target_dir"].to_pylist()):
         by_folder[folder].append(name)
-    # Stray files have nothing in common, so each is copied on its own and keeps its own columns.
-    copies = [(MISC_FOLDER, [name]) for name in by_folder.pop(MISC_FOLDER, [])] + list(by_folder.items())
+    copies = [partial(_copy_stray, spark, inbox, name, root) for name in by_folder.pop(MISC_FOLDER, [])]
+    copies += [partial(_copy, spark, inbox, names, f"{root}/{folder}") for folder, names in by_folder.items()]
     if copies:
-        map_concurrently(spark, lambda copy: _copy(spark, inbox, copy[1], f"{root}/{copy[0]}"), copies)
+        run_concurrently(spark, copies)
         ledger.append(spark.createDataFrame(due).selectExpr("*", "current_timestamp() AS landed_at"))
     logger.info("Landed %d files from %s", len(due), inbox)
     return sorted(due["file_name"].to_pylist())
@@ -114,12 +115,22 @@ def _copy(spark: SparkSession, inbox: str, names: Sequence[str], folder: str) ->
     for rows in layouts:
         located = rows.drop(SOURCE_FILE).selectExpr("*", _FILE_PATH)
         delivered = located.selectExpr("* EXCEPT (_path)", f"{name} AS {SOURCE_FILE}")
-        replacing_partitions(delivered, SOURCE_FILE).save(folder)
+        write(delivered, folder, "overwrite", SOURCE_FILE, keep_other_partitions=True)
         without_rows.difference_update(row[0] for row in located.select("_path").distinct().selectExpr(name).collect())
     # A write by partition leaves a name alone unless it has rows, but an empty delivery withdraws all of them.
     for emptied in without_rows:
         nothing = layouts[0].drop(SOURCE_FILE).limit(0)
-        writer(nothing, "overwrite").save(files.partition_folder(folder, SOURCE_FILE, emptied))
+        write(nothing, files.partition_folder(folder, SOURCE_FILE, emptied), "overwrite")
+
+
+def _copy_stray(spark: SparkSession, inbox: str, name: str, root: str) -> None:
+    """Copy a file of no feed on its own, so that it keeps its own columns. If it isn't Parquet, the trips go on."""
+    try:
+        _copy(spark, inbox, [name], f"{root}/{MISC_FOLDER}")
+    except Py4JJavaError as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        logger.warning("%s/%s is not a Parquet file and stays in the inbox only.", inbox, name)
 
 
 def _delivery_name(spark: SparkSession, inbox: str) -> str:

@@ -11,12 +11,12 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.expressions import is_in, quoted
 from tripflow.functions.times import day_of, year_month
 from tripflow.operators.incremental import upsert
-from tripflow.session import cached
+from tripflow.session import cached, overriding
 from tripflow.sources import files
 
 logger = logging.getLogger(__name__)
@@ -36,15 +36,16 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
-def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A Parquet writer. Spark's default timestamp encoding has no statistics, so no filter could skip data."""
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    return rows.write.format("parquet").mode(mode).option("partitionOverwriteMode", "static")
+def write(rows: DataFrame, path: str, mode: str, *partition_by: str, keep_other_partitions: bool = False) -> None:
+    """Write Parquet in one of Spark's save modes.
 
-
-def replacing_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer that replaces only the partitions for which there are rows, once all tasks have succeeded."""
-    return writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+    With ``keep_other_partitions``, an overwrite replaces only the partitions for which there are rows,
+    and only once all tasks have succeeded.
+    """
+    scope = "dynamic" if keep_other_partitions else "static"
+    # Spark's default encoding of timestamps has no statistics, so no filter on them could skip data.
+    with overriding(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.write.option("partitionOverwriteMode", scope).parquet(path, mode, list(partition_by) or None)
 
 
 def months_of(rows: DataFrame, day: str) -> list[int]:
@@ -52,13 +53,17 @@ def months_of(rows: DataFrame, day: str) -> list[int]:
     return sorted(row[0] for row in rows.selectExpr(year_month(day)).distinct().collect())
 
 
+def with_month(rows: DataFrame, day: str) -> DataFrame:
+    return rows.selectExpr("*", f"{year_month(day)} AS {MONTH}")
+
+
 def clustered_by_month(rows: DataFrame, day: str) -> DataFrame:
     """``rows`` with their month, arranged so that a write by month gives few files of even size.
 
     Without this every task would write a sliver of every month. Spark splits a large week over as many
     tasks as its size calls for, so a month that holds most of the rows is no bottleneck.
     """
-    placed = rows.selectExpr("*", f"{year_month(day)} AS {MONTH}", f"dayofmonth({day_of(day)}) DIV 8 AS _week")
+    placed = with_month(rows, day).selectExpr("*", f"dayofmonth({day_of(day)}) DIV 8 AS _week")
     return placed.hint("rebalance", MONTH, "_week").drop("_week")
 
 
@@ -90,10 +95,10 @@ class Table(DeclaredTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Replace any earlier content. ``rows`` must not be read from this table."""
-        writer(self._declared(rows), "overwrite").save(self.path)
+        write(self._declared(rows), self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        writer(self._declared(rows), "append").save(self.path)
+        write(self._declared(rows), self.path, "append")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -124,6 +129,12 @@ class MonthlyTable(DeclaredTable):
         present = {f"{self.path.rstrip('/')}/{name}" for name in files.list_names(self.spark, self.path)}
         return self._scan(sorted(present.intersection(map(self._folder, months))))
 
+    def read_complete(self) -> DataFrame:
+        """The whole table, for a layer above that would move its own mark past any rows that are missing here."""
+        if not self.is_complete():
+            raise ValueError(f"{self.path} is not completely loaded; refresh it first.")
+        return self.read()
+
     def is_built(self) -> bool:
         """Whether a first, complete load is on record."""
         return self.unfinished_months() is not None
@@ -149,20 +160,22 @@ class MonthlyTable(DeclaredTable):
         months = self.unfinished_months()
         return "true" if months is None else is_in(year_month(day), months)
 
-    def replace(self, rows: DataFrame) -> None:
-        writer(self._clustered(rows), "overwrite").partitionBy(MONTH).save(self.path)
+    def replace(self, rows: DataFrame, is_scan: bool = False) -> None:
+        """Replace any earlier content. Rows that are a plain scan of another monthly table need no shuffle."""
+        arrange = with_month if is_scan else clustered_by_month
+        write(arrange(self._declared(rows), self.event_time), self.path, "overwrite", MONTH)
         self._note_unfinished([])
 
-    def upsert(self, batch: DataFrame, cache: bool = True) -> None:
+    def upsert(self, batch: DataFrame, is_scan: bool = False) -> None:
         """Replace the rows of known keys and insert the others. No month is unfinished afterwards.
 
-        ``batch`` has one row per key. It is read for its months, its keys and its rows, so it is worth
-        a ``cache`` unless it is a plain scan.
+        ``batch`` has one row per key. It is read for its months, its keys and its rows, so it is cached
+        unless it is a plain scan of another monthly table.
         """
         if not self.exists():
-            self.replace(batch)
+            self.replace(batch, is_scan)
             return
-        with cached(batch) if cache else nullcontext():
+        with nullcontext() if is_scan else cached(batch):
             months = months_of(batch, self.event_time)
             self.replace_months(upsert(self.read(months), batch, self.key), months)
         if not self.is_complete():
@@ -184,7 +197,8 @@ class MonthlyTable(DeclaredTable):
 
     def _write_months(self, rows: DataFrame, months: Collection[int]) -> None:
         logger.info("Rewriting months %s of %s", sorted(months), self.path)
-        replacing_partitions(self._clustered(rows), MONTH).save(self.path)
+        clustered = clustered_by_month(self._declared(rows), self.event_time)
+        write(clustered, self.path, "overwrite", MONTH, keep_other_partitions=True)
 
     @contextmanager
     def _noted_as_unfinished(self, months: Collection[int]) -> Iterator[None]:
@@ -194,9 +208,6 @@ class MonthlyTable(DeclaredTable):
         if (noted := self.unfinished_months()) is not None:
             self._note_unfinished(set(noted).difference(months))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return clustered_by_month(self._declared(rows), self.event_time)
-
     def _folder(self, month: int) -> str:
         return files.partition_folder(self.path, MONTH, month)
 
@@ -221,9 +232,9 @@ class BatchTable(DeclaredTable):
         folder = files.partition_folder(self.path, BATCH, batch_id)
         declared = self._declared(rows)
         if self.event_time is None:
-            writer(declared, "overwrite").save(folder)
+            write(declared, folder, "overwrite")
         else:
-            writer(clustered_by_month(declared, self.event_time), "overwrite").partitionBy(MONTH).save(folder)
+            write(clustered_by_month(declared, self.event_time), folder, "overwrite", MONTH)
 
     def read(self, months: Collection[int] | None = None, before_batch: int | None = None) -> DataFrame:
         """The stored rows. Both restrictions skip whole folders."""
@@ -254,4 +265,4 @@ class EvolvingTable:
             changed = [name for name, kind in rows.dtypes if stored.get(name.lower(), kind) != kind]
             if changed:
                 raise ValueError(f"{self.path} already holds {', '.join(changed)} with another type.")
-        writer(rows, "append").save(self.path)
+        write(rows, self.path, "append")
