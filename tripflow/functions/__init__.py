@@ -2,5 +2,5 @@
 
 Each function takes column names or other Spark SQL expressions as text and returns such text, so they
 nest freely and can stand in declarations that are read before a session exists. Use them in
-``selectExpr`` and ``where``, or turn them into columns with ``named``. All of them run in generated JVM code.
+``selectExpr`` and ``where``, or turn them into columns with ``named``. All of them run in the JVM.
 """

@@ -14,4 +14,6 @@ def surrogate_key(*values: str) -> str:
     Pass times as wall-clock times: an instant prints differently in each session time zone.
     """
     texts = ", ".join(f"CAST({value} AS STRING)" for value in values)
-    return f"md5(array_join(array({texts}), '{SEPARATOR}', '{NULL_TOKEN}'))"
+    # With ``transform`` Spark compiles the projection around the key as many small methods. Fused into one,
+    # it is so large that the JVM needs millions of rows to optimise it, or never does.
+    return f"md5(concat_ws('{SEPARATOR}', transform(array({texts}), text -> coalesce(text, '{NULL_TOKEN}'))))"

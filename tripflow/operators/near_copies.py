@@ -1,13 +1,13 @@
 """Finding rows whose two times both lie close to those of an earlier row, without forming pairs.
 
-A burst of n near copies has n² pairs. Here the work is split by group and slice of time, and within a
-slice the copies are *counted* with a merge-sort tree, in O(n log² n).
+A burst of n near copies has n² pairs. Here the work is split into cells by group and slice of time, and
+within a cell the copies are *counted* with a merge-sort tree, in O(n log² n).
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,11 @@ from tripflow.session import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOLERANCES_PER_SLICE = 10
+_BUNDLES_PER_CORE = 16
 _POINT = ("start", "end", "cell")
-_COUNTED = """start timestamp_ntz, end timestamp_ntz, cell string, earlier bigint,
+_COUNTED = """start timestamp_ntz, end timestamp_ntz, cell string, id string, earlier_copies bigint,
     first_start timestamp_ntz, first_end timestamp_ntz, first_id string"""
+_RESULT = ("id", "start", "first_id", "first_start", "earlier_copies")
 
 
 def earlier_near_copies(
@@ -44,33 +46,27 @@ def earlier_near_copies(
     each at most ``tolerance_seconds`` apart. ``row_id`` is a unique hash in hex. The result has the row's
     ``id`` and ``start``, the number of its ``earlier_copies``, and the first one's ``first_id`` and ``first_start``.
 
-    Rows with identical times are counted as one weighted point. A slice of more than ``block_size`` rows
-    is cut into blocks, and each block is counted against each in a task of its own. That bounds memory
-    and changes no result.
+    ``block_size`` bounds the rows that are counted in one piece. It changes no result.
     """
     times = rows.selectExpr(*group, f"{start} AS start", f"{end} AS end", f"{row_id} AS id")
-    crowd = cut_lineage(_in_shared_slices(times, group, tolerance_seconds))
-    points = crowd.groupBy(*_POINT, "cell_size", "at_home").agg(*named(weight="count(*)", id="min(id)"))
-
-    # A call into Python costs far more than a small tile, so tiles are bundled into calls of about one block.
-    bundles = max(crowd.count() // block_size, rows.sparkSession.sparkContext.defaultParallelism * 4)
-    before_point = (
-        _tiles(points, block_size)
-        .selectExpr("*", f"pmod(xxhash64(tile), {bundles}) AS bundle")
-        .groupBy("bundle")
-        .applyInArrow(lambda tiles: _count_in_tiles(tiles, tolerance_seconds * 1_000_000), _COUNTED)
-        .groupBy(*_POINT)
-        .agg(*named(earlier="sum(earlier)", first="min(struct(first_start, first_end, first_id))"))
-    )
-    within_point = number_rows(crowd.where("at_home"), _POINT, order=["id"], piece=["substr(id, 1, 3)"])
-    return (
-        join_by_group(within_point, before_point, _POINT)
-        .selectExpr("id", "start", "first.first_id", "first.first_start", "earlier + position - 1 AS earlier_copies")
-        .where("earlier_copies > 0")
-    )
+    crowd = cut_lineage(_in_shared_cells(times, group, tolerance_seconds))
+    size, largest_cell = crowd.selectExpr("count(*)", "coalesce(max(cell_size), 0)").first()
+    bundles = max(size // block_size, rows.sparkSession.sparkContext.defaultParallelism * _BUNDLES_PER_CORE)
 
+    def count(tiles: DataFrame) -> DataFrame:
+        """A call into Python costs far more than a small tile, so each call gets a bundle of them."""
+        bundle = f"pmod(xxhash64(tile), {bundles}) AS bundle"
+        bundled = tiles.selectExpr(bundle, "tile", "asks", "weight", "id", *_POINT).groupBy("bundle")
+        return bundled.applyInArrow(lambda table: _count_in_tiles(table, tolerance_seconds * 1_000_000), _COUNTED)
 
-def _in_shared_slices(times: DataFrame, group: Sequence[str], tolerance_seconds: int) -> DataFrame:
+    ordinary = crowd.where(f"cell_size <= {block_size}")
+    counted = count(ordinary.selectExpr("*", "cell AS tile", "at_home AS asks", "1L AS weight")).selectExpr(*_RESULT)
+    if largest_cell > block_size:
+        counted = counted.union(_count_in_blocks(crowd.where(f"cell_size > {block_size}"), block_size, count))
+    return counted.where("earlier_copies > 0")
+
+
+def _in_shared_cells(times: DataFrame, group: Sequence[str], tolerance_seconds: int) -> DataFrame:
     """Put each row in the cell of its group and slice of time, and as a guest in the next if that is within reach.
 
     Rows that are alone in their cell, as nearly all are, have no near copy there and are dropped.
@@ -84,41 +80,49 @@ def _in_shared_slices(times: DataFrame, group: Sequence[str], tolerance_seconds:
         .selectExpr("*", f"xxhash64({cell}) AS cell_hash")
     )
     return with_group_aggregates(placed, ["cell_hash"], having="cell_size > 1", cell_size="count(*)").selectExpr(
-        f"sha2(to_json(struct({cell})), 256) AS cell", "cell_size", "step = 0 AS at_home", "start", "end", "id"
+        f"md5(to_json(struct({cell}))) AS cell", "cell_size", "step = 0 AS at_home", "start", "end", "id"
     )
 
 
-def _tiles(points: DataFrame, block_size: int) -> DataFrame:
-    """Send each point to the tiles in which it asks for its earlier copies, and to those in which it answers."""
-    asking, answering = "concat_ws('/', cell, own, other)", "concat_ws('/', cell, other, own)"
-    return (
-        points.selectExpr("*", f"ceil(cell_size / {block_size}) AS blocks")
+def _count_in_blocks(cells: DataFrame, block_size: int, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Count in cells that are too large for one piece.
+
+    Rows with identical times become one weighted point. The points are dealt into blocks, and each block
+    asks each in a tile of its own. A row's place among those of its point is added at the end.
+    """
+    asks_other = "concat_ws('/', cell, own, other), at_home, 0L"
+    answers_other = "concat_ws('/', cell, other, own), false, copies"
+    tiles = (
+        cells.groupBy(*_POINT, "at_home", *named(blocks=f"ceil(cell_size / {block_size})"))
+        .agg(*named(copies="count(*)", id="min(id)"))
         .selectExpr("*", "pmod(xxhash64(start, end), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
-        .selectExpr("*", f"stack(2, true, {asking}, false, {answering}) AS (asks, tile)")
-        .where("at_home OR NOT asks")
-        .selectExpr("tile", "asks", *_POINT, "id", "weight")
+        .selectExpr("*", f"stack(2, {asks_other}, {answers_other}) AS (tile, asks, weight)")
+    )
+    totals = named(before="sum(earlier_copies)", first="min(struct(first_start, first_end, first_id))")
+    within_point = number_rows(cells.where("at_home"), _POINT, order=["id"], piece=["substr(id, 1, 3)"])
+    return (
+        join_by_group(within_point, count(tiles).groupBy(*_POINT).agg(*totals), _POINT)
+        .selectExpr("*", "first.*", "before + position - 1 AS earlier_copies")
+        .selectExpr(*_RESULT)
     )
 
 
 def _count_in_tiles(tiles: pa.Table, tolerance: int) -> pa.Table:
-    """For each asking point, the weight of its tile's answering near copies before it, and the first (or itself)."""
-    tile = tiles["tile"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-    start, end = (tiles[column].cast(pa.int64()).to_numpy() for column in ("start", "end"))
-    asks = tiles["asks"].to_numpy()
-    order = np.lexsort((~asks, end, start, tile))
-    asking, answering = order[asks[order]], order[~asks[order]]
-
-    # In this order, the answering points that start close enough before an asking one form one range.
+    """For each row that asks, the weight of the near copies before it in its tile, and the first one (or itself)."""
+    numbered = tiles.append_column("number", tiles["tile"].combine_chunks().dictionary_encode().indices)
+    rows = numbered.sort_by([(column, "ascending") for column in ("number", "start", "end", "id", "weight")])
+    tile, start, end, weight = (rows[name].cast(pa.int64()).to_numpy() for name in ("number", "start", "end", "weight"))
+    asking = np.flatnonzero(rows["asks"].to_numpy())
+
+    # In this order, the rows that start close enough before an asking one are those from ``begin`` up to it.
     starts = np.sort(start)
     place, earliest = (tile * len(starts) + starts.searchsorted(start - margin) for margin in (0, tolerance))
-    begin, stop = place[answering].searchsorted(earliest[asking]), np.cumsum(~asks[order])[asks[order]]
-    weights, low, high = tiles["weight"].to_numpy()[answering], end[asking] - tolerance, end[asking] + tolerance
-    earlier, first_at = _search_ranges(end[answering], weights, begin, stop, low, high)
+    begin = place.searchsorted(earliest[asking])
+    earlier, first = _search_ranges(end, weight, begin, asking, end[asking] - tolerance, end[asking] + tolerance)
 
-    first = asking.copy()
-    first[earlier > 0] = answering[first_at[earlier > 0]]
-    columns = {column: tiles[column].take(asking) for column in _POINT} | {"earlier": earlier}
-    return pa.table(columns | {f"first_{column}": tiles[column].take(first) for column in ("start", "end", "id")})
+    own = {column: rows[column].take(asking) for column in (*_POINT, "id")}
+    of_first = {f"first_{column}": rows[column].take(first) for column in ("start", "end", "id")}
+    return pa.table(own | {"earlier_copies": earlier} | of_first)
 
 
 def _search_ranges(
@@ -126,6 +130,7 @@ def _search_ranges(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the total weight and the first index of the ``values[begin:stop]`` from ``low`` to ``high``.
 
+    Values without weight don't count, and the index is ``stop`` where nothing is found.
     Level k of the tree holds the values sorted within aligned runs of 2^k indices. Any index range is
     covered by runs of growing and then shrinking length, each answered by two binary searches.
     """
