@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import FIRST, SECOND, THIRD, bronze, data_files, trip, utc, values
 from tripflow.feeds import FHV, YELLOW
 from tripflow.plans.gold import LateTrips, update_fact, update_summary
-from tripflow.plans.refresh import backfill, rebuild_feed, refresh_feed
+from tripflow.plans.refresh import backfill, check_silver, rebuild_feed, refresh_feed
 from tripflow.plans.silver import update_silver
 from tripflow.sources.tables import MonthlyTable, Table, no_rows
 
@@ -116,6 +116,17 @@ def test_backfill_changes_one_month_in_all_layers_and_rebuild_all_months(spark,
     assert [values(table.read(), f"month({table.event_time})") for table in tables] == [[3]] * 3
 
 
+def test_checks_can_be_limited_to_recent_months_and_trips_without_one(spark, warehouse):
+    without_dropoff = [trip(FHV, day, dropoff_datetime=None) for day in (JANUARY, FEBRUARY, MARCH, None)]
+    update_silver(bronze(spark, FHV, *without_dropoff), FHV, warehouse.silver(FHV))
+    outcome = check_silver(warehouse, since=date(2025, 2, 1))
+    assert outcome.failed
+    assert values(outcome.report.where("failures > 0"), "column_name", "failures") == [
+        ("dropoff_datetime", 3),
+        ("pickup_datetime", 1),
+    ]
+
+
 def test_backfill_needs_a_loaded_table(spark, warehouse):
     with pytest.raises(ValueError, match="refresh it first"):
         backfill(warehouse, FHV, bronze(spark, FHV, trip(FHV)), date(2025, 1, 1))

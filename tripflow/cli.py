@@ -47,7 +47,7 @@ def _run(arguments: Arguments) -> CheckOutcome:
     """Land, ingest and refresh: the whole monthly job."""
     warehouse = _warehouse(arguments)
     lookups = _read_lookups(warehouse.spark, arguments.lookups)
-    return jobs.run_monthly(warehouse, arguments.inbox, lookups, arguments.late_trips).checks
+    return jobs.run_monthly(warehouse, arguments.inbox, lookups, _options(arguments)).checks
 
 
 def _land(arguments: Arguments) -> None:
@@ -64,12 +64,12 @@ def _refresh(arguments: Arguments) -> CheckOutcome:
     """Update lookups, histories, silver and gold from bronze, then run the checks."""
     warehouse = _warehouse(arguments)
     lookups = _read_lookups(warehouse.spark, arguments.lookups)
-    return jobs.refresh(warehouse, Published(warehouse).bronze_by_feed(), lookups, arguments.late_trips)
+    return jobs.refresh(warehouse, Published(warehouse).bronze_by_feed(), lookups, _options(arguments))
 
 
 def _check(arguments: Arguments) -> CheckOutcome:
     """Run the checks on silver."""
-    return jobs.check_silver(_warehouse(arguments))
+    return jobs.check_silver(_warehouse(arguments), arguments.check_since)
 
 
 def _rebuild(arguments: Arguments) -> None:
@@ -129,6 +129,10 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(_session(), arguments.warehouse)
 
 
+def _options(arguments: Arguments) -> jobs.RefreshOptions:
+    return jobs.RefreshOptions(arguments.late_trips, arguments.check_since)
+
+
 def _read_lookups(spark: SparkSession, folder: str) -> dict[Lookup, Snapshot]:
     now = datetime.now(timezone.utc)
     return {lookup: Snapshot(read_lookup(spark, folder, lookup), now) for lookup in LOOKUPS}
@@ -152,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         "--lookups": {"required": True, "help": "the folder with the five lookup CSV files"},
         "--feed": {"required": True, "type": _feed, "help": ", ".join(feed.name for feed in FEEDS)},
         "--month": {"required": True, "type": _month, "metavar": "YYYY-MM"},
+        "--check-since": {"type": _month, "metavar": "YYYY-MM", "help": "check no earlier pickup months"},
         "--late-trips": {
             "type": LateTrips,
             "default": LateTrips.RECOMPUTE,
@@ -164,11 +169,11 @@ def _parser() -> argparse.ArgumentParser:
         "--out": {"help": "a new folder to write the result to, as Parquet"},
     }
     commands: dict[str, tuple[Callable[[Arguments], CheckOutcome | None], list[str]]] = {
-        "run": (_run, ["--warehouse", "--inbox", "--lookups", "--late-trips"]),
+        "run": (_run, ["--warehouse", "--inbox", "--lookups", "--late-trips", "--check-since"]),
         "land": (_land, ["--warehouse", "--inbox"]),
         "ingest": (_ingest, ["--warehouse"]),
-        "refresh": (_refresh, ["--warehouse", "--lookups", "--late-trips"]),
-        "check": (_check, ["--warehouse"]),
+        "refresh": (_refresh, ["--warehouse", "--lookups", "--late-trips", "--check-since"]),
+        "check": (_check, ["--warehouse", "--check-since"]),
         "rebuild": (_rebuild, ["--warehouse", "--feed"]),
         "backfill": (_backfill, ["--warehouse", "--feed", "--month"]),
         "status": (_status, ["--warehouse"]),

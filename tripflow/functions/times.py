@@ -6,7 +6,7 @@ Spark's own casts between the two follow the session's time zone. Nothing here d
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _PYTHON_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -75,6 +75,11 @@ def year_month(day: str) -> str:
     return f"coalesce(year({day_of(day)}) * 100 + month({day_of(day)}), {UNKNOWN_MONTH})"
 
 
+def month_number(day: date) -> int:
+    """What ``year_month`` gives for a Python date."""
+    return day.year * 100 + day.month
+
+
 def from_micros(micros: int) -> datetime:
     """The Python value of a collected ``unix_micros``, whatever this machine's time zone is."""
     return _PYTHON_EPOCH + timedelta(microseconds=micros)

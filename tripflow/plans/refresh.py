@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tripflow.feeds import ARRIVAL, FEEDS, YELLOW, Feed
 from tripflow.feeds.lookups import Lookup
 from tripflow.functions.expressions import literal, named
-from tripflow.functions.times import utc_day
+from tripflow.functions.times import UNKNOWN_MONTH, month_number, utc_day
 from tripflow.plans.dimensions import Snapshot, update_dimension
 from tripflow.plans.gold import DAILY_STAMP, LateTrips, summarise_days, update_fact, update_summary
 from tripflow.plans.quality import CheckOutcome, run_checks
@@ -20,7 +20,7 @@ from tripflow.plans.silver import backlog, clean, update_silver
 from tripflow.plans.warehouse import Warehouse
 from tripflow.session import run_concurrently
 from tripflow.sources.landing import land
-from tripflow.sources.tables import months_of
+from tripflow.sources.tables import MonthlyTable, months_of
 from tripflow.streaming.ingest import ingest_feeds
 
 
@@ -32,22 +32,32 @@ class MonthlyRun(NamedTuple):
     checks: CheckOutcome
 
 
+class RefreshOptions(NamedTuple):
+    """How the daily summary takes in late trips, and the first pickup month to check; all months by default."""
+
+    late_trips: LateTrips = LateTrips.RECOMPUTE
+    check_since: date | None = None
+
+
+DEFAULT_OPTIONS = RefreshOptions()
+
+
 def run_monthly(
-    warehouse: Warehouse, inbox: str, lookups: Mapping[Lookup, Snapshot], late_trips: LateTrips = LateTrips.RECOMPUTE
+    warehouse: Warehouse, inbox: str, lookups: Mapping[Lookup, Snapshot], options: RefreshOptions = DEFAULT_OPTIONS
 ) -> MonthlyRun:
     """Land the inbox's new files, stream them into bronze under one arrival time, and refresh everything."""
     landed_files = land(warehouse.spark, inbox, warehouse.root)
     arrived_at = datetime.now(timezone.utc)
     ingest_feeds(warehouse, arrived_at)
     bronze = {feed: warehouse.bronze(feed).read() for feed in FEEDS}
-    return MonthlyRun(landed_files, arrived_at, refresh(warehouse, bronze, lookups, late_trips))
+    return MonthlyRun(landed_files, arrived_at, refresh(warehouse, bronze, lookups, options))
 
 
 def refresh(
     warehouse: Warehouse,
     bronze: Mapping[Feed, DataFrame],
     lookups: Mapping[Lookup, Snapshot],
-    late_trips: LateTrips = LateTrips.RECOMPUTE,
+    options: RefreshOptions = DEFAULT_OPTIONS,
 ) -> CheckOutcome:
     """Bring lookups, histories, silver and gold up to date, then check silver.
 
@@ -55,9 +65,9 @@ def refresh(
     they do so side by side. The checks come last: they report on the data but don't hold gold back.
     """
     chains = [partial(update_dimension, warehouse, lookup, snapshot) for lookup, snapshot in lookups.items()]
-    chains += [partial(refresh_feed, warehouse, feed, rows, late_trips) for feed, rows in bronze.items()]
+    chains += [partial(refresh_feed, warehouse, feed, rows, options.late_trips) for feed, rows in bronze.items()]
     run_concurrently(warehouse.spark, chains)
-    return check_silver(warehouse)
+    return check_silver(warehouse, options.check_since)
 
 
 def refresh_feed(
@@ -72,9 +82,20 @@ def refresh_feed(
     run_concurrently(warehouse.spark, gold)
 
 
-def check_silver(warehouse: Warehouse) -> CheckOutcome:
-    """Run all checks on the stored silver tables and store their report."""
-    return run_checks({feed: warehouse.silver(feed).read() for feed in FEEDS}, warehouse.audit_path("check_report"))
+def check_silver(warehouse: Warehouse, since: date | None = None) -> CheckOutcome:
+    """Run all checks on the stored silver tables and store their report.
+
+    This is the one step whose shuffle grows with all of history. ``since`` limits it to the pickup months
+    from then on, and to trips without a pickup time.
+    """
+
+    def checked_rows(table: MonthlyTable) -> DataFrame:
+        if since is None:
+            return table.read()
+        return table.read([UNKNOWN_MONTH, *(month for month in table.months() if month >= month_number(since))])
+
+    silver = {feed: checked_rows(warehouse.silver(feed)) for feed in FEEDS}
+    return run_checks(silver, warehouse.audit_path("check_report"))
 
 
 def rebuild_feed(warehouse: Warehouse, feed: Feed, bronze: DataFrame) -> None:
@@ -98,7 +119,7 @@ def backfill(warehouse: Warehouse, feed: Feed, bronze: DataFrame, month: date) -
         raise ValueError(f"{silver.path} has no complete load to backfill; refresh it first.")
     start = datetime(month.year, month.month, 1)
     end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
-    number = month.year * 100 + month.month
+    number = month_number(month)
 
     pending = months_of(backlog(bronze, utc_day(feed.pickup), silver), utc_day(feed.pickup))
     gold = [(fact, ARRIVAL), *([(summary, DAILY_STAMP)] if feed is YELLOW else [])]

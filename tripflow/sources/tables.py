@@ -126,8 +126,12 @@ class MonthlyTable(DeclaredTable):
         """The whole table, or some months of it, in which case the others aren't even listed."""
         if months is None:
             return super().read()
-        present = {f"{self.path.rstrip('/')}/{name}" for name in files.list_names(self.spark, self.path)}
-        return self._scan(sorted(present.intersection(map(self._folder, months))))
+        return self._scan([self._folder(month) for month in self.months() if month in months])
+
+    def months(self) -> list[int]:
+        """The months that have a folder."""
+        names = files.list_names(self.spark, self.path)
+        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{MONTH}=")]
 
     def read_complete(self) -> DataFrame:
         """The whole table, for a layer above that would move its own mark past any rows that are missing here."""
