@@ -2,13 +2,15 @@
 
 import time
 from contextlib import ExitStack
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 
-from tests.rows import data_files, frame, values
+from tests.rows import data_files, frame, values, write_file
 from tripflow.session import cut_lineage, map_concurrently, overriding, shared_folder
-from tripflow.sources.tables import BatchTable, EvolvingTable, Table
+from tripflow.sources import tables
+from tripflow.sources.tables import BatchTable, EvolvingTable, MonthlyTable, Table
 
 NUMBERS = {"number": "int"}
 
@@ -21,6 +23,30 @@ def test_a_table_reads_as_empty_until_written_and_can_be_replaced(spark, tmp_pat
     assert values(table.read(), "number") == [2]
 
 
+def test_an_append_does_not_publish_what_a_crashed_one_left_behind(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), NUMBERS)
+    write_file(tmp_path / "table/_temporary/0/task_20250101_0000_m_000000/part-stale.parquet", NUMBERS, (1,))
+    table.append(frame(spark, NUMBERS, [(1,)]))
+    assert values(table.read(), "number") == [1]
+
+
+def test_a_large_month_is_rewritten_only_to_replace_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_MONTH_BYTES", 0)
+    schema = {"id": "int", "day": "timestamp_ntz", "text": "string"}
+    table = MonthlyTable(spark, str(tmp_path / "table"), schema, ("id",), "day")
+    january, february, march = (datetime(2025, month, 1) for month in (1, 2, 3))
+    table.upsert(frame(spark, schema, [(1, january, "old"), (2, february, "old"), (3, february, "old")]))
+    old_files = data_files(table.path)
+
+    batch = frame(spark, schema, [(2, february, "new"), (4, january, "new"), (5, february, "new"), (6, march, "new")])
+    expected = [(1, "old"), (2, "new"), (3, "old"), (4, "new"), (5, "new"), (6, "new")]
+    table.upsert(batch)
+    assert values(table.read_complete(), "id", "text") == expected
+    assert {path.parent.name for path in old_files & data_files(table.path)} == {"year_month=202501"}
+    table.upsert(batch)
+    assert values(table.read_complete(), "id", "text") == expected
+
+
 def test_a_batch_is_stored_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "table"), NUMBERS)
     for batch_id in (0, 1, 1):

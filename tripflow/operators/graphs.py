@@ -70,11 +70,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     )
     to_hub = f"node, NULL, IF(outflow = 0, 1D, 1 - {damping}D), false"
     from_hub = f"NULL, node, {damping}D / {node_count}, false"
-    moves = cut_lineage(
-        along_edges.union(nodes.selectExpr(f"stack(3, {to_hub}, {from_hub}, node, node, 0D, true)")).union(
-            edges.sparkSession.sql(f"SELECT NULL, NULL, 1 - {damping}D, true")
-        )
-    )
+    # A move from each node to itself brings its previous score along, to measure how far a step took it.
+    to_itself, hub_to_itself = "node, node, 0D, true", f"NULL, NULL, 1 - {damping}D, true"
+    of_nodes = nodes.selectExpr(f"stack(3, {to_hub}, {from_hub}, {to_itself})")
+    moves = cut_lineage(along_edges.union(of_nodes).union(edges.sparkSession.sql(f"SELECT {hub_to_itself}")))
 
     def step(scores: DataFrame, moves: DataFrame) -> DataFrame:
         passed_on = scores.join(moves, F.expr("node <=> source")).groupBy(*named(node="target"))
@@ -89,7 +88,8 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` reachable from one in ``origins``, with its least total ``cost`` and fewest ``legs`` at that cost.
 
     ``edges`` are one-way and have a whole-numbered ``cost`` of zero or more. Each step extends the paths
-    that the step before improved (Bellman-Ford), until none improves.
+    that the step before improved (Bellman-Ford), until none improves. A move without legs from each node
+    to itself carries its best path so far.
     """
     nodes = edges.selectExpr("target AS node").union(origins.select("node")).distinct()
     moves = cut_lineage(

@@ -24,8 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method beyond this size; Spark then generates smaller ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A task writes only a few months or files, so it can keep them all open instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Most tasks write a single month or file, and then need not sort their rows by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
 MAX_CONCURRENT_ACTIONS = 12

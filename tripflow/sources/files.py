@@ -13,7 +13,7 @@ _PARTITION_ESCAPES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes at or below ``path``; 0 if it is missing."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = locate(spark, path)

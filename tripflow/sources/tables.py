@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import logging
+import secrets
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ Schema = Mapping[str, str]
 MONTH = "year_month"
 BATCH = "batch_id"
 
+# A smaller month is always rewritten: that costs less than finding out whether it must be, and keeps its files few.
+LARGE_MONTH_BYTES = 256 << 20
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
@@ -42,10 +46,13 @@ def write(rows: DataFrame, path: str, mode: str, *partition_by: str, keep_other_
     With ``keep_other_partitions``, an overwrite replaces only the partitions for which there are rows,
     and only once all tasks have succeeded.
     """
-    scope = "dynamic" if keep_other_partitions else "static"
+    options = {"partitionOverwriteMode": "dynamic" if keep_other_partitions else "static"}
+    if mode == "append":
+        # Appends otherwise share one staging folder, and would publish what a crashed one left in it.
+        options["mapreduce.job.application.attempt.id"] = str(secrets.randbelow(2**31))
     # Spark's default encoding of timestamps has no statistics, so no filter on them could skip data.
     with overriding(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        rows.write.option("partitionOverwriteMode", scope).parquet(path, mode, list(partition_by) or None)
+        rows.write.options(**options).parquet(path, mode, list(partition_by) or None)
 
 
 def months_of(rows: DataFrame, day: str) -> list[int]:
@@ -112,7 +119,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 class MonthlyTable(DeclaredTable):
     """A table with one row per ``key`` and one folder per month of ``event_time``.
 
-    A key must determine its month. A merge then reads and rewrites only the months in its batch.
+    A key must determine its month. A merge then reads and rewrites only the months in its batch, and
+    merely appends to a large month that gets nothing but new keys, such as a few misdated trips.
 
     Spark swaps rewritten folders in one by one, so a crash can leave some months new, some old and
     one incomplete. The months under way are therefore noted beside the data until the write has
@@ -149,7 +157,7 @@ class MonthlyTable(DeclaredTable):
 
     def mark_unfinished(self, months: Collection[int]) -> None:
         """Have these months sent again with the next batch."""
-        if (noted := self.unfinished_months()) is not None:
+        if months and (noted := self.unfinished_months()) is not None:
             self._note_unfinished({*noted, *months})
 
     def unfinished_months(self) -> list[int] | None:
@@ -181,7 +189,15 @@ class MonthlyTable(DeclaredTable):
             return
         with nullcontext() if is_scan else cached(batch):
             months = months_of(batch, self.event_time)
-            self.replace_months(upsert(self.read(months), batch, self.key), months)
+            appended = self._large_months_without(batch, months)
+            rewritten = [month for month in months if month not in appended]
+            with self._noted_as_unfinished(months):
+                if rewritten:
+                    merged = upsert(self.read(rewritten), self._in_months(batch, rewritten), self.key)
+                    self._write_months(merged, rewritten)
+                if appended:
+                    added = clustered_by_month(self._declared(self._in_months(batch, appended)), self.event_time)
+                    write(added, self.path, "append", MONTH)
         if not self.is_complete():
             self._note_unfinished([])
 
@@ -199,6 +215,17 @@ class MonthlyTable(DeclaredTable):
             else:
                 self._write_months(rows, [month])
 
+    def _in_months(self, rows: DataFrame, months: Collection[int]) -> DataFrame:
+        return rows.where(is_in(year_month(self.event_time), months))
+
+    def _large_months_without(self, batch: DataFrame, months: Collection[int]) -> list[int]:
+        """Those of the months that are large and hold none of the batch's keys. Only key columns are read."""
+        large = [month for month in months if files.size(self.spark, self._folder(month)) > LARGE_MONTH_BYTES]
+        if not large:
+            return []
+        known = self._in_months(batch, large).join(self.read(large).select(*self.key), list(self.key))
+        return sorted(set(large).difference(months_of(known, self.event_time)))
+
     def _write_months(self, rows: DataFrame, months: Collection[int]) -> None:
         logger.info("Rewriting months %s of %s", sorted(months), self.path)
         clustered = clustered_by_month(self._declared(rows), self.event_time)
@@ -209,7 +236,7 @@ class MonthlyTable(DeclaredTable):
         """Note the months for the length of a write. If the write fails, the note stays."""
         self.mark_unfinished(months)
         yield
-        if (noted := self.unfinished_months()) is not None:
+        if months and (noted := self.unfinished_months()) is not None:
             self._note_unfinished(set(noted).difference(months))
 
     def _folder(self, month: int) -> str:
