@@ -62,6 +62,11 @@ def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(sized)
 
 
+def test_the_audit_sample_shuffles_no_trip_for_its_join(spark, sample_dir):
+    steps = operators(all_queries()["audit_sample"](spark, sample_dir))
+    assert [step for step in steps if "Join" in step] == ["BroadcastHashJoin"]
+
+
 def test_reports_compute_no_ids_that_they_dont_show(spark, sample_dir):
     assert "md5" not in plan_of(all_queries()["weekly_demand_profile"](spark, sample_dir))
 

@@ -70,13 +70,13 @@ def test_an_evolving_table_gains_columns_without_touching_old_files(spark, tmp_p
 
 def test_overlapping_overrides_restore_the_setting_when_the_last_one_ends(spark):
     setting = "spark.sql.parquet.compression.codec"
-    original = spark.conf.get(setting)
+    original = spark.conf.getAll
     with ExitStack() as first:
         first.enter_context(overriding(spark, setting, "gzip"))
         with overriding(spark, setting, "gzip"):
             first.close()
             assert spark.conf.get(setting) == "gzip"
-    assert spark.conf.get(setting) == original
+    assert spark.conf.getAll == original
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame
 
 from tripflow.functions.expressions import named
 from tripflow.operators.groups import join_by_group
+from tripflow.session import cut_lineage
 
 MEDIAN = Fraction(1, 2)
 P90 = Fraction(9, 10)
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], piece: Sequence[str], limit: str = "group_size"
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], piece: Sequence[str], limit: str | None = None
 ) -> DataFrame:
     """Add each row's ``position`` in its group, counted from 1 in ascending ``order``, and the ``group_size``.
 
     ``piece`` is a coarser form of ``order``, such as the first digits of a hash. It cuts a group into
     consecutive pieces that are numbered in parallel, each starting where the pieces before it end.
-    Only positions up to ``limit``, an expression of ``group_size``, are kept; later pieces are never sorted.
+    With a ``limit``, an expression of ``group_size``, only the positions up to it are kept.
     """
     pieces = {f"_piece_{number}": value for number, value in enumerate(piece)}
     placed = rows.select("*", *named(**pieces))
@@ -35,14 +36,15 @@ def number_rows(
             f"sum(count) OVER ({in_group} ORDER BY {', '.join(pieces)} ROWS UNBOUNDED PRECEDING) - count AS _before",
             f"sum(count) OVER ({in_group}) AS group_size",
         )
-        .where(f"_before < {limit}")
     )
+    if limit:
+        # Once Spark knows how few pieces are wanted, it drops the rows of the others without shuffling them.
+        starts = cut_lineage(starts.where(f"_before < {limit}"))
     position = f"_before + row_number() OVER ({in_group}, {', '.join(pieces)} ORDER BY {', '.join(order)})"
-    return (
-        join_by_group(placed, starts, [*group, *pieces])
-        .selectExpr(*rows.columns, f"{position} AS position", "group_size")
-        .where(f"position <= {limit}")
+    numbered = join_by_group(placed, starts, [*group, *pieces]).selectExpr(
+        *rows.columns, f"{position} AS position", "group_size"
     )
+    return numbered.where(f"position <= {limit}") if limit else numbered
 
 
 def exact_quantiles(

@@ -30,7 +30,7 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 12
 
-_overrides: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_overrides: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
 _overrides_lock = threading.Lock()
 
 
@@ -43,7 +43,7 @@ def build_session(app_name: str = "tripflow", settings: dict[str, str] | None =
 def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block. Of overlapping blocks, the last one to end restores it."""
     with _overrides_lock:
-        original, blocks = _overrides.get((spark, setting)) or (spark.conf.get(setting), 0)
+        original, blocks = _overrides.get((spark, setting)) or (spark.conf.get(setting, None), 0)
         _overrides[spark, setting] = (original, blocks + 1)
         spark.conf.set(setting, value)
     try:
@@ -53,6 +53,8 @@ def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
             _, blocks = _overrides.pop((spark, setting))
             if blocks > 1:
                 _overrides[spark, setting] = (original, blocks - 1)
+            elif original is None:
+                spark.conf.unset(setting)
             else:
                 spark.conf.set(setting, original)
 

@@ -26,8 +26,8 @@ from tripflow.streaming.runner import BronzeFiles, drain
 class LiveTrips:
     """A feed's clean trips in a table at ``path`` that a stream maintains.
 
-    Besides silver's columns the table holds ``reported_<column>`` for each column with a default,
-    because ties between copies are broken on what was reported.
+    Besides silver's columns the table holds ``reported_<column>`` for each detail that silver changes or
+    leaves out, because ties between copies are broken on what was reported.
     """
 
     source: BronzeFiles
