@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,16 +63,19 @@ def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder, and is left as it was.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tripflow-')}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -83,10 +87,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them as a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table tells the planner its true size and can be read column by column.
+    The shuffle files that led to it are released at once, so a job needs disk for its largest step only.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    rows.write.parquet(path)
+    with overriding(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
