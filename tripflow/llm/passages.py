@@ -28,11 +28,14 @@ from tripflow.llm.corpus import DOCUMENT_KEY, attach, keyed_texts, sift, whole_t
 from tripflow.llm.shingles import shingle_hashes, word_hashes
 from tripflow.llm.workers import Columns, annotate_texts, list_column, map_batches, map_texts, texts_of
 from tripflow.session import cut_lineage
+from tripflow.sources.tables import ddl
 
 # A candidate covers the passages that start in one segment of this many words, so long documents make no large rows.
 _SEGMENT_WORDS = 1024
 _WORD = re.compile(rb"\S+")
 _WINDOW_SCHEMA = "signature bigint, doc_id bigint, first int, last int, anchor int"
+_REPEAT_KEYS = (*DOCUMENT_KEY, "source_id", "source_key")
+_REPEAT_RANGES = ("start", "end", "shared_start", "shared_end", "source_start", "source_end")
 _PASSAGES = "array<struct<start: int, end: int, removed: boolean>>"
 
 
@@ -62,11 +65,12 @@ class PassageSettings:
 
 
 def find_repeats(documents: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """Verified repeats: the words ``start`` to ``end`` of a document repeat those of one with a smaller id.
+    """Verified repeats: every passage in the words ``start`` to ``end`` repeats one of a document with a smaller id.
 
-    The columns are ``doc_id``, ``text_key``, ``start``, ``end``, and the same four for the earlier document:
-    ``source_id``, ``source_key``, ``source_start``, ``source_end``. Words count from 0, ends are exclusive, and
-    repeats may overlap. Rows with a null id take no part, and nothing repeats itself or a row with the same id.
+    A similar passage may begin and end with a few words of its own; ``shared_start`` and ``shared_end`` leave
+    them out. The earlier document, ``source_id`` and ``source_key``, has the shared part from ``source_start`` to
+    ``source_end``. Words count from 0, ends are exclusive, and repeats may overlap. Rows with a null id take
+    no part, and nothing repeats itself or a row with the same id.
     """
     texts = keyed_texts(documents).where("doc_id IS NOT NULL")
     banded = map_texts(texts.drop("text_key"), partial(_band_windows, settings=settings), _WINDOW_SCHEMA)
@@ -78,8 +82,7 @@ def find_repeats(documents: DataFrame, settings: PassageSettings = PassageSettin
     sure_matches = _match_with_earliest(map_texts(matched, partial(_long_windows, settings=settings), _WINDOW_SCHEMA))
 
     candidates = _merge_aligned(matches.unionByName(sure_matches).where("source_id < doc_id"))
-    schema = "doc_id bigint, text_key bigint, start int, end int, "
-    schema += "source_id bigint, source_key bigint, source_start int, source_end int"
+    schema = ddl(dict.fromkeys(_REPEAT_KEYS, "bigint") | dict.fromkeys(_REPEAT_RANGES, "int"))
     return map_batches(_with_shingles(candidates, matched, settings), partial(_verify, settings=settings), schema)
 
 
@@ -89,10 +92,11 @@ def remove_repeats(documents: DataFrame, settings: PassageSettings = PassageSett
     Per row: ``doc_id``, ``n_words``, the ``repeated_words`` that it shares with earlier or later documents, the
     ``removed_words`` among them, the ``passages`` as word ranges that are ``removed`` or not, and the ``text`` left.
     """
-    both_sides = "doc_id, text_key, start, end, true, source_id, source_key, source_start, source_end, false"
+    later = "doc_id, text_key, shared_start, shared_end, true"
+    earlier = "source_id, source_key, source_start, source_end, false"
     spans = (
         find_repeats(documents, settings)
-        .selectExpr(f"stack(2, {both_sides}) AS (doc_id, text_key, start, end, removed)")
+        .selectExpr(f"stack(2, {later}, {earlier}) AS (doc_id, text_key, start, end, removed)")
         .groupBy(*DOCUMENT_KEY, "start", "removed")
         .agg(*named(end="max(end)"))
         .groupBy(*DOCUMENT_KEY)
@@ -169,8 +173,8 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, settings: PassageSet
 
 
 def _verify(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
-    """Each run of similar passages in a candidate, trimmed on both sides to the shingles that they share."""
-    rows, spans = [], []
+    """Each run of similar passages in a candidate, and on both sides the part between their shared shingles."""
+    rows, ranges = [], []
     columns = zip(batch["start"].to_pylist(), batch["shift"].to_pylist(), batch["later"], batch["earlier"])
     for row, (start, shift, later, earlier) in enumerate(columns):
         own = later.values.to_numpy()
@@ -179,13 +183,12 @@ def _verify(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Column
         other = np.concatenate([lead, earlier.values.to_numpy(), np.full(len(own), -1)])[: len(own)]
         for first, beyond in _runs(common_tokens(own, other, settings.width) >= settings.min_common):
             here, there = own[first : beyond + settings.width - 1], other[first : beyond + settings.width - 1]
-            span = _shared_words(here, there, settings) + start + first
-            source_span = _shared_words(there, here, settings) + start + first + shift
+            whole = [0, len(here) + settings.shingle_words - 1]
+            shared = [*_shared_words(here, there, settings), *(_shared_words(there, here, settings) + shift)]
             rows.append(row)
-            spans.append([*span, *source_span])
+            ranges.append(np.add(whole + shared, start + first))
     if rows:
-        keys = {name: batch[name].take(rows) for name in (*DOCUMENT_KEY, "source_id", "source_key")}
-        yield keys | dict(zip(("start", "end", "source_start", "source_end"), np.array(spans).T))
+        yield {name: batch[name].take(rows) for name in _REPEAT_KEYS} | dict(zip(_REPEAT_RANGES, np.array(ranges).T))
 
 
 def _shared_words(own: np.ndarray, other: np.ndarray, settings: PassageSettings) -> np.ndarray:

@@ -48,7 +48,8 @@ _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _WEIGHT_PER_EDIT = 0.8
 _MIN_PRECISION = 0.3
 # Before any label: the log odds without evidence, and their rise with the logarithms of evidence and of length.
-_PRIOR = np.array([-3.0, 5.0, 0.0])
+# One plain insult then tips a text over, even if it is misspelled twice.
+_PRIOR = np.array([-3.0, 6.5, 0.0])
 _PRIOR_STRENGTH = 0.2
 
 _HITS = "array<struct<start: int, end: int, term: string, edits: int, context: string, weight: double>>"
