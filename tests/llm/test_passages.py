@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, by_id, corpus, numbered, prose, with_clashing_columns, words
 from tests.rows import values
-from tripflow.llm.compact_windows import Sequences, common_tokens, join_intervals
+from tripflow.llm.compact_windows import Sequences, common_tokens, hash_factor, join_intervals, shared_tokens
 from tripflow.llm.passages import find_repeats, remove_repeats
 from tripflow.llm.shingles import combined
 
@@ -23,7 +23,7 @@ def test_each_passage_lies_in_one_window_with_its_min_hashes(texts, width):
     found = [(start, signature) for signature, first, last, _ in zip(*windows) for start in range(first, last + 1)]
 
     def signature_of(passage):
-        least = [combined([passage[[combined([passage], number).argmin()]]], number) for number in (0, 1)]
+        least = [combined([passage[[(passage * hash_factor(number)).argmin()]]], number) for number in (0, 1)]
         return combined(least)[0]
 
     starts = [start for begin, end in zip(sequences.starts, sequences.ends) for start in range(begin, end - width + 1)]
@@ -39,7 +39,8 @@ def test_there_are_few_windows_even_in_a_text_of_one_word():
 def test_common_tokens_are_the_multiset_intersection(pairs, width):
     own, other = np.array(pairs, np.int64).reshape(-1, 2).T
     shared = [Counter(own[at : at + width]) & Counter(other[at : at + width]) for at in range(len(own) - width + 1)]
-    assert common_tokens(own, other, width).tolist() == [counts.total() for counts in shared]
+    found = common_tokens(own, other, shared_tokens(own, other, width), width)
+    assert found.tolist() == [counts.total() for counts in shared]
 
 
 def test_later_repeats_are_cut_and_the_first_stays(spark):

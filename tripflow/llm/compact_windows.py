@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from tripflow.llm.shingles import combined
 
@@ -30,6 +31,11 @@ class Windows(NamedTuple):
     anchor: np.ndarray
 
 
+def hash_factor(hash_number: int) -> np.uint64:
+    """Tokens are well mixed already, so the high half of a product with this odd number is a hash function."""
+    return np.uint64(xxh3_64_intdigest(b"", seed=hash_number) | 1)
+
+
 class Sequences:
     """The token hashes of several texts, end to end."""
 
@@ -38,8 +44,9 @@ class Sequences:
         self.tokens = np.concatenate(by_text)
         self.ends = np.cumsum(lengths)
         self.starts = self.ends - lengths
+        self.text_of = np.repeat(np.arange(len(lengths)), lengths)
         # Equal hashes are ordered by shuffled position, which keeps the tree of a repetitive text shallow.
-        positions = np.arange(len(self.tokens)) - np.repeat(self.starts, lengths)
+        positions = np.arange(len(self.tokens)) - self.starts[self.text_of]
         self._tie_breaks = (positions.astype(np.uint64) * np.uint64(_SHUFFLE)) & _LOW_HALF
 
     def compact_windows(self, hash_number: int, width: int) -> Windows:
@@ -47,7 +54,10 @@ class Sequences:
 
         All trees grow together, a level at a time, and only as long as a range can hold a passage.
         """
-        keys = np.append(combined([self.tokens], hash_number) & ~_LOW_HALF | self._tie_breaks, np.uint64(0))
+        keys = np.append(self.tokens, np.uint64(0))
+        keys *= hash_factor(hash_number)
+        keys &= ~_LOW_HALF
+        keys[:-1] |= self._tie_breaks
         origin, left, right = self.starts, self.starts, self.ends
         levels = [np.empty((3, 0), np.int64)]
         while (wide := right - left >= width).any():
@@ -59,33 +69,52 @@ class Sequences:
         first, last, anchor = np.sort(np.hstack(levels), axis=1)
         return Windows(combined([self.tokens[anchor]], hash_number), first, last, anchor)
 
-    def text_of(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.ends, positions, side="right")
-
 
 def join_intervals(by_hash: Sequence[Windows]) -> Windows:
     """Intersect the windows of several hashes: passages in one resulting window agree on all those min-hashes."""
-    starts = np.sort(np.concatenate([windows.first for windows in by_hash]))
-    first = starts[np.diff(starts, prepend=-1) > 0]
-    overlapping = [Windows(*(column[np.searchsorted(own.last, first)] for column in own)) for own in by_hash]
-    last = np.minimum.reduce([windows.last for windows in overlapping])
-    return Windows(combined([windows.signature for windows in overlapping]), first, last, overlapping[0].anchor)
-
-
-def common_tokens(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
-    """For each start, the size of the multiset intersection of ``width`` tokens of two aligned sequences.
-
-    Tokens that face their equal cancel out. Every other one tips the balance of its value while the
-    passage covers it, and what isn't common is half the sum of all imbalances.
+    starts = np.sort(np.concatenate([own.first * len(by_hash) + number for number, own in enumerate(by_hash)]))
+    first, numbers = np.divmod(starts, len(by_hash))
+    distinct = np.flatnonzero(np.diff(first, append=-1))
+    overlapping = [(own, np.cumsum(numbers == number)[distinct] - 1) for number, own in enumerate(by_hash)]
+    return Windows(
+        signature=combined([own.signature[places] for own, places in overlapping]),
+        first=first[distinct],
+        last=np.minimum.reduce([own.last[places] for own, places in overlapping]),
+        anchor=by_hash[0].anchor[overlapping[0][1]],
+    )
+
+
+def shared_tokens(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
+    """For two aligned sequences of 31-bit tokens, a row each that marks the tokens which the other has nearby.
+
+    Occurrences of a token are near each other as long as each is less than ``width`` from the next.
+    """
+    shared = np.tile(own == other, (2, 1))
+    differing = np.flatnonzero(~shared[0])
+    keys = np.sort(np.concatenate([own[differing] << 32 | differing << 1, other[differing] << 32 | differing << 1 | 1]))
+    is_near = np.diff(keys) < 2 * width
+    keys = keys[(np.append(is_near, False) | np.append(False, is_near))[: len(keys)]]
+    chains, sides = np.cumsum(np.diff(keys, prepend=keys[:1]) >= 2 * width), keys & 1
+    on_both_sides = (np.bincount(chains, sides) > 0) & (np.bincount(chains, 1 - sides) > 0)
+    shared[sides, (keys & 0xFFFFFFFF) >> 1] = on_both_sides[chains]
+    return shared
+
+
+def common_tokens(own: np.ndarray, other: np.ndarray, shared: np.ndarray, width: int) -> np.ndarray:
+    """For each start, the size of the multiset intersection of the next ``width`` tokens of both sequences.
+
+    Tokens that face their equal count at once. The other ``shared_tokens`` are swept by value: while passages
+    cover them, the smaller of the two sides' counts is common.
     """
-    differing = np.flatnonzero(own != other)
-    enters, leaves = np.maximum(differing - width + 1, 0), differing + 1
-    values = np.concatenate([own[differing], other[differing]] * 2)
-    times = np.concatenate([enters, enters, leaves, leaves])
-    order = np.lexsort((times, values))
-    imbalance = np.abs(np.cumsum(np.repeat([1, -1, -1, 1], len(differing))[order]))
-    changes = np.bincount(times[order], np.diff(imbalance, prepend=0), len(own))
-    return width - np.cumsum(changes[: max(len(own) - width + 1, 0)]).astype(np.int64) // 2
+    is_equal = own == other
+    sides, places = np.nonzero(shared & ~is_equal)
+    times = np.append(np.maximum(places - width + 1, 0), places + 1)
+    order = np.lexsort((times, np.tile(np.where(sides, other[places], own[places]), 2)))
+    counts = [np.cumsum(np.append(side, -side)[order]) for side in (sides, 1 - sides)]
+    changes = np.bincount(times[order], np.diff(np.minimum(*counts), prepend=0), len(own)).astype(np.int64)
+    equal_before = np.append(0, np.cumsum(is_equal))
+    facing = equal_before[width:] - equal_before[:-width]
+    return facing + np.cumsum(changes[: len(facing)])
 
 
 def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:

@@ -12,7 +12,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -23,16 +22,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripflow.functions.expressions import named
-from tripflow.llm.compact_windows import Sequences, Windows, common_tokens, join_intervals
+from tripflow.llm.compact_windows import Sequences, Windows, common_tokens, join_intervals, shared_tokens
 from tripflow.llm.corpus import DOCUMENT_KEY, attach, keyed_texts, sift, whole_texts
-from tripflow.llm.shingles import shingle_hashes, word_hashes
-from tripflow.llm.workers import Columns, annotate_texts, list_column, map_batches, map_texts, texts_of
+from tripflow.llm.shingles import combined, shingle_hashes, word_hashes, word_starts
+from tripflow.llm.workers import (
+    Columns,
+    annotate_texts,
+    flattened,
+    list_column,
+    map_batches,
+    map_texts,
+    slices_by_size,
+    texts_of,
+)
 from tripflow.session import cut_lineage
 from tripflow.sources.tables import ddl
 
 # A candidate covers the passages that start in one segment of this many words, so long documents make no large rows.
 _SEGMENT_WORDS = 1024
-_WORD = re.compile(rb"\S+")
 _WINDOW_SCHEMA = "signature bigint, doc_id bigint, first int, last int, anchor int"
 _REPEAT_KEYS = (*DOCUMENT_KEY, "source_id", "source_key")
 _REPEAT_RANGES = ("start", "end", "shared_start", "shared_end", "source_start", "source_end")
@@ -53,6 +60,10 @@ class PassageSettings:
     bands: int = 4
     band_hashes: int = 2
 
+    def __post_init__(self) -> None:
+        if self.min_words <= self.shingle_words or not 0 < self.threshold <= 1:
+            raise ValueError("A passage must be longer than a shingle, and the threshold above 0 and at most 1.")
+
     @property
     def width(self) -> int:
         """The number of shingles in a passage."""
@@ -78,8 +89,9 @@ def find_repeats(documents: DataFrame, settings: PassageSettings = PassageSettin
 
     stretches = matches.groupBy("doc_id").agg(*named(stretches="collect_set(struct(first, last))"))
     concerned, _ = sift(texts, matches, "doc_id")
-    matched = cut_lineage(concerned.dropDuplicates(list(DOCUMENT_KEY)).join(stretches, "doc_id"))
-    sure_matches = _match_with_earliest(map_texts(matched, partial(_long_windows, settings=settings), _WINDOW_SCHEMA))
+    shingled = annotate_texts(concerned, partial(_short_shingles, settings=settings), "shingles array<int>")
+    matched = cut_lineage(shingled.dropDuplicates(list(DOCUMENT_KEY)).join(stretches, "doc_id"))
+    sure_matches = _match_with_earliest(map_batches(matched, partial(_long_windows, settings=settings), _WINDOW_SCHEMA))
 
     candidates = _merge_aligned(matches.unionByName(sure_matches).where("source_id < doc_id"))
     schema = ddl(dict.fromkeys(_REPEAT_KEYS, "bigint") | dict.fromkeys(_REPEAT_RANGES, "int"))
@@ -115,22 +127,34 @@ def _band_windows(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     return _window_rows(batch, sequences, Windows(*map(np.concatenate, zip(*bands))))
 
 
-def _long_windows(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
+def _short_shingles(texts: list[bytes], settings: PassageSettings) -> Columns:
+    """Shingles of 31 bits, which is plenty to compare two passages."""
+    hashes = [shingle_hashes(word_hashes(text), settings.shingle_words) >> np.uint64(33) for text in texts]
+    return {"shingles": list_column([own.astype(np.int32) for own in hashes])}
+
+
+def _long_windows(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
     """Windows over tokens of ``min_common`` shingles each, for the passages that start in the matched ``stretches``."""
-    token_words = settings.min_common + settings.shingle_words - 1
-    sequences = Sequences([shingle_hashes(word_hashes(text), token_words) for text in texts_of(batch)])
-    windows = sequences.compact_windows(0, settings.min_words - token_words + 1)
-    is_matched = np.zeros(len(sequences.tokens), bool)
-    for start, end, stretches in zip(sequences.starts, sequences.ends, batch["stretches"].to_pylist()):
-        for stretch in stretches:
-            is_matched[start:end][stretch["first"] : stretch["last"] + 1] = True
-    matched_before = np.append(0, np.cumsum(is_matched))
-    wanted = matched_before[windows.last + 1] > matched_before[windows.first]
-    return _window_rows(batch, sequences, Windows(*(column[wanted] for column in windows)))
+    reach = settings.min_common - 1
+    covering = [*range(0, reach, settings.shingle_words), reach]
+    for part in slices_by_size(batch, 8 * batch["shingles"].value_lengths().to_numpy().astype(np.int64)):
+        shingles, lengths = flattened(part["shingles"])
+        padded = np.append(shingles, np.zeros(reach, shingles.dtype)).astype(np.uint64)
+        tokens = combined([padded[offset : offset + len(shingles)] for offset in covering])
+        sequences = Sequences([own[: max(len(own) - reach, 0)] for own in np.split(tokens, np.cumsum(lengths)[:-1])])
+        windows = sequences.compact_windows(0, settings.width - reach)
+
+        is_matched = np.zeros(len(sequences.tokens), bool)
+        for start, end, stretches in zip(sequences.starts, sequences.ends, part["stretches"].to_pylist()):
+            for stretch in stretches:
+                is_matched[start:end][stretch["first"] : stretch["last"] + 1] = True
+        matched_before = np.append(0, np.cumsum(is_matched))
+        wanted = matched_before[windows.last + 1] > matched_before[windows.first]
+        yield _window_rows(part, sequences, Windows(*(column[wanted] for column in windows)))
 
 
 def _window_rows(batch: pa.RecordBatch, sequences: Sequences, windows: Windows) -> Columns:
-    texts = sequences.text_of(windows.anchor)
+    texts = sequences.text_of[windows.anchor]
     positions = {name: getattr(windows, name) - sequences.starts[texts] for name in ("first", "last", "anchor")}
     return {"signature": windows.signature.view(np.int64), "doc_id": batch["doc_id"].take(texts)} | positions
 
@@ -152,14 +176,9 @@ def _merge_aligned(matches: DataFrame) -> DataFrame:
     return aligned.agg(*named(first="min(first)", last="max(last)")).drop("segment")
 
 
-def _with_shingles(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+def _with_shingles(candidates: DataFrame, matched: DataFrame, settings: PassageSettings) -> DataFrame:
     """Give each candidate the shingles of both its sides, with a passage's length to spare before and after."""
-
-    def shingle(texts: list[bytes]) -> Columns:
-        hashes = [shingle_hashes(word_hashes(text), settings.shingle_words) >> np.uint64(33) for text in texts]
-        return {"shingles": list_column([own.astype(np.int32) for own in hashes])}
-
-    shingles = annotate_texts(texts.select(*DOCUMENT_KEY, "text"), shingle, "shingles array<int>")
+    shingles = matched.select(*DOCUMENT_KEY, "shingles")
     start = f"greatest(first - {settings.width}, 0)"
     ranges = candidates.selectExpr(
         "* EXCEPT (first, last)", f"{start} AS start", f"last + {2 * settings.width} - {start} AS length"
@@ -174,32 +193,36 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, settings: PassageSet
 
 def _verify(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
     """Each run of similar passages in a candidate, and on both sides the part between their shared shingles."""
-    rows, ranges = [], []
-    columns = zip(batch["start"].to_pylist(), batch["shift"].to_pylist(), batch["later"], batch["earlier"])
-    for row, (start, shift, later, earlier) in enumerate(columns):
-        own = later.values.to_numpy()
-        # Where the alignment runs off the earlier text, -1 stands for shingles that match nothing.
-        lead = np.full(max(-start - shift, 0), -1)
-        other = np.concatenate([lead, earlier.values.to_numpy(), np.full(len(own), -1)])[: len(own)]
-        for first, beyond in _runs(common_tokens(own, other, settings.width) >= settings.min_common):
-            here, there = own[first : beyond + settings.width - 1], other[first : beyond + settings.width - 1]
-            whole = [0, len(here) + settings.shingle_words - 1]
-            shared = [*_shared_words(here, there, settings), *(_shared_words(there, here, settings) + shift)]
-            rows.append(row)
-            ranges.append(np.add(whole + shared, start + first))
-    if rows:
-        yield {name: batch[name].take(rows) for name in _REPEAT_KEYS} | dict(zip(_REPEAT_RANGES, np.array(ranges).T))
-
-
-def _shared_words(own: np.ndarray, other: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """The range of words from the first to the last of the ``own`` shingles that ``other`` has too."""
-    shared = np.flatnonzero(np.isin(own, other))
-    return np.array([shared[0], shared[-1] + settings.shingle_words])
-
-
-def _runs(flags: np.ndarray) -> list[list[int]]:
+    width, overhang = settings.width, settings.shingle_words - 1
+    for part in slices_by_size(batch, 16 * batch["later"].value_lengths().to_numpy()):
+        starts, shifts = part["start"].to_numpy(), part["shift"].to_numpy()
+        later, lengths = flattened(part["later"])
+        rows = np.repeat(np.arange(len(part)), lengths)
+        places = np.arange(len(later)) - (np.cumsum(lengths) - lengths)[rows]
+        own, other = later.astype(np.int64), _facing(part["earlier"], rows, places + np.minimum(starts + shifts, 0)[rows])
+
+        shared = shared_tokens(own, other, width)
+        is_similar = common_tokens(own, other, shared, width) >= settings.min_common
+        first, beyond = _runs(is_similar & (rows[: len(is_similar)] == rows[width - 1 :])).T
+        ranges = [first, beyond + width - 1 + overhang]
+        for marked, shift in zip(map(np.flatnonzero, shared), (0, shifts[rows[first]])):
+            ranges.append(marked[np.searchsorted(marked, first)] + shift)
+            ranges.append(marked[np.searchsorted(marked, beyond + width - 1) - 1] + 1 + overhang + shift)
+        in_words = np.array(ranges) - first + places[first] + starts[rows[first]]
+        yield {name: part[name].take(rows[first]) for name in _REPEAT_KEYS} | dict(zip(_REPEAT_RANGES, in_words))
+
+
+def _facing(lists: pa.ListArray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The shingle at each place of a row's list. Beyond its ends, -1 stands for one that matches nothing."""
+    shingles, lengths = flattened(lists)
+    exists = (places >= 0) & (places < lengths[rows])
+    return np.append(shingles, -1)[np.where(exists, (np.cumsum(lengths) - lengths)[rows] + places, -1)]
+
+
+def _runs(flags: np.ndarray) -> np.ndarray:
     """The start and end of each run of true values."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
+    padded = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
 def _cut_texts(batch: pa.RecordBatch) -> Columns:
@@ -212,12 +235,12 @@ def _cut_text(text: bytes, spans: list[dict] | None) -> tuple[int, int, int, lis
     """Merge a text's spans and drop the removed ones, each with the white space that follows it."""
     if not spans:
         return len(text.split()), 0, 0, [], text
-    offsets = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+    offsets = np.append(word_starts(text), len(text))
     repeated, removed = np.zeros((2, len(offsets) - 1), bool)
     for span in spans:
         repeated[span["start"] : span["end"]] = True
         removed[span["start"] : span["end"]] |= span["removed"]
-    runs = sorted(_runs(removed) + _runs(repeated & ~removed))
+    runs = sorted(_runs(removed).tolist() + _runs(repeated & ~removed).tolist())
     passages = [{"start": start, "end": end, "removed": bool(removed[start])} for start, end in runs]
     left = text[: offsets[0]] + b"".join(text[offsets[start] : offsets[end]] for start, end in _runs(~removed))
     return len(removed), int(repeated.sum()), int(removed.sum()), passages, left

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
+
 
 def word_hashes(text: bytes) -> np.ndarray:
-    words = text.lower().split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxh3_64_digest, text.lower().split())), "<u8")
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """The byte at which each word begins."""
+    is_space = np.frombuffer(b"\1" + text.translate(_IS_SPACE), bool)
+    return np.flatnonzero(is_space[:-1] > is_space[1:])
 
 
 def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:

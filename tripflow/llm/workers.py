@@ -57,7 +57,11 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[C
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to a few megabytes of rows at a time, measured by their ``text``. No text is cut."""
-    return map_batches(rows, lambda batch: map(function, _slices(batch)), schema)
+
+    def in_slices(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return map(function, slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy()))
+
+    return map_batches(rows, in_slices, schema)
 
 
 def annotate_texts(rows: DataFrame, function: Callable[[list[bytes]], Columns], added: str) -> DataFrame:
@@ -98,7 +102,12 @@ def list_column(parts: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+def flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists end to end, and the length of each list."""
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+
+
+def slices_by_size(batch: pa.RecordBatch, row_bytes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of rows that take about ``SLICE_BYTES`` to work on, plus their first row."""
+    starts = np.flatnonzero(np.diff(np.cumsum(row_bytes) // SLICE_BYTES, prepend=-1))
     return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
