@@ -19,6 +19,7 @@ from tripflow.models.demand import cluster_zones, forecast_pickups
 from tripflow.models.rides import predict_durations, predict_tips
 from tripflow.models.tariffs import fit_tariffs
 from tripflow.plans import sql
+from tripflow.plans.catalog import BronzeExport
 from tripflow.plans.silver import clean
 from tripflow.reports.queries import zone_rank
 from tripflow.reports.sql import ALL_TRIPS
@@ -143,6 +144,14 @@ def test_predictions_learn_from_earlier_rides_only(spark, predict, expected):
     assert (without_past.count(), len(without_past.columns)) == (0, 3)
 
 
+@pytest.mark.parametrize("query", [queries.trip_time_prediction, queries.tip_propensity])
+def test_a_fit_that_has_not_converged_is_refused(spark, sample_dir, monkeypatch, query):
+    """So the fits of the tests above, which return, have converged."""
+    monkeypatch.setattr("tripflow.models.rides.SAFETY_LIMIT", 5)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        query(spark, sample_dir)
+
+
 def test_zone_clusters_are_a_fixed_point_of_k_means(spark, awkward_dir, rides):
     hourly = pd.crosstab(rides.pulocationid, rides.pickup_datetime.dt.hour)
     hourly = hourly[hourly.sum(axis=1) >= 24]
@@ -186,9 +195,16 @@ def test_forecasts_ignore_later_trips(spark):
     with_future = forecast_pickups(trips, date(2025, 3, 1))
     without_future = forecast_pickups(trips.where("pickup_datetime < '2025-03-01'"), date(2025, 3, 1))
     assert_same_rows(with_future.drop("actual_trips"), without_future.drop("actual_trips"))
-    assert values(with_future.where("forecast_trips > 0"), "pulocationid", "day(forecast_date)", "forecast_trips") == [
-        (2025, saturday, 1.0) for saturday in (1, 8, 15, 22)
-    ]
+    forecasts = values(with_future.where("forecast_trips > 0.001"), "pulocationid", "day(forecast_date)", "forecast_trips")
+    assert forecasts == [(2025, day, pytest.approx(1, abs=1e-4)) for day in (1, 6, 8, 13, 15, 20, 22, 27)]
+
+
+def test_forecasts_use_all_of_history_and_recent_days_most(spark):
+    saturdays = {1: "2024-06-01", 2: "2024-12-07", 3: "2025-02-22"}
+    trips = silver(spark, FHVHV, [trip(FHVHV, day, pulocationid=zone) for zone, day in saturdays.items()])
+    forecast = forecast_pickups(trips, date(2025, 3, 1), days=1)
+    oldest, older, recent = (trips for _, trips in values(forecast, "pulocationid", "forecast_trips"))
+    assert 0 < oldest < older < recent and oldest + older + recent == pytest.approx(1)
 
 
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
@@ -209,9 +225,21 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     ]
 
 
-def test_every_metered_trip_gets_a_finite_score_and_few_are_flagged(spark, awkward_dir, awkward_db):
+def test_every_measurable_trip_gets_a_finite_score_and_few_are_flagged(spark, awkward_dir, awkward_db):
     found = queries.trip_anomaly_scores(spark, awkward_dir).toPandas()
     metered = awkward_db.sql(f"SELECT feed, trip_id FROM ({ALL_TRIPS}) WHERE feed IN ('yellow', 'green')")
     assert sorted(zip(found.feed, found.trip_id)) == sorted(metered.fetchall())
-    assert np.isfinite(found.anomaly_score).all()
+    assert (np.isfinite(found.anomaly_score) == found.trip_distance.notna()).all()
+    assert (found.distance_for_route.notna() == found.trip_distance.notna()).all()
     assert 0 < found.flagged.mean() < 0.03
+
+
+def test_a_trip_unlike_any_other_is_flagged_among_real_ones(spark, sample_dir):
+    lone = trip(YELLOW, seconds=60, trip_distance=95.0, fare_amount=499.0, pulocationid=901, dolocationid=902)
+    overcharged = lone | {"trip_distance": 0.3, "pulocationid": 903}
+    rows = BronzeExport(spark, sample_dir).bronze(YELLOW).union(bronze(spark, YELLOW, lone, overcharged))
+    scored = score_trips({YELLOW: clean(rows, YELLOW)}).where("dolocationid = 902")
+    assert values(scored, "pulocationid", "flagged", "main_signal") == [
+        (901, True, "duration_for_hour"),
+        (903, True, "fare_for_tariff"),
+    ]

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import Feed
-from tripflow.functions.expressions import is_finite, named
+from tripflow.functions.expressions import is_finite
 from tripflow.functions.times import wall_clock_seconds
 from tripflow.operators.groups import join_by_group
 from tripflow.operators.ranking import MEDIAN, exact_quantiles
@@ -18,22 +18,23 @@ from tripflow.session import cut_lineage
 
 
 class Signal(NamedTuple):
-    """A positive measure of a trip, and what the trips that it is compared with have in common."""
+    """A positive measure of a trip, and the columns that narrow its peers down, one after the other."""
 
     measure: str
     peers: tuple[str, ...]
 
 
-_BANDS = {
-    "hour": "hour(pickup_datetime)",
-    "miles_band": "floor(ln(trip_distance + 0.5D) * 4)",
-    "time_band": "floor(ln(duration_seconds + 60) * 3)",
-}
+_MILES = "(trip_distance + 0.5D)"
+# Longer trips are faster: twice the miles take about three quarters more time.
+_PACE = f"(duration_seconds + 60) / pow({_MILES}, 0.8D)"
+# A meter charges for miles; the flag drop is worth about one of them, and so are five minutes.
+_PRICE = "(abs(fare_amount) + 1) / (1 + trip_distance + duration_seconds / 300)"
 
+# Peers are never chosen by what a trip reports of its length or fare, or outliers would be each other's norm.
 SIGNALS = {
-    "distance_for_route": Signal("trip_distance + 0.5D", ("pulocationid", "dolocationid")),
-    "duration_for_hour": Signal("duration_seconds + 60", ("feed", "hour", "miles_band")),
-    "fare_for_tariff": Signal("abs(fare_amount) + 1", ("feed", "ratecodeid", "miles_band", "time_band")),
+    "distance_for_route": Signal(_MILES, ("feed", "pulocationid", "dolocationid")),
+    "duration_for_hour": Signal(_PACE, ("feed", "hour")),
+    "fare_for_tariff": Signal(_PRICE, ("feed", "ratecodeid")),
 }
 
 _QUARTILES = {"lower": Fraction(1, 4), "middle": MEDIAN, "upper": Fraction(3, 4)}
@@ -42,14 +43,16 @@ _QUARTILE_SPAN = 1.349
 # Measures are compared in percent (100 times their logarithm). Peers count as spread by at least this
 # much, or a few cents off a flat fare would look extreme.
 _MIN_SPREAD_PERCENT = 10
+# A group's own norm counts as much as that of the wider group around it once a trip has this many peers in it.
+_PRIOR_TRIPS = 4
 
 
-def score_trips(trips: Mapping[Feed, DataFrame], threshold: float = 5.0, min_peers: int = 10) -> DataFrame:
+def score_trips(trips: Mapping[Feed, DataFrame], threshold: float = 5.0) -> DataFrame:
     """Every metered trip with one signed score per signal, its ``anomaly_score`` and the ``main_signal`` behind that.
 
     A signal's score is the distance from the peers' median in robust standard deviations, so the frauds
-    among the peers don't hide each other. It is null with fewer than ``min_peers`` peers or a missing
-    measure. ``anomaly_score`` is the largest magnitude, and ``flagged`` says whether it reaches ``threshold``.
+    among the peers don't hide each other. It is null only where the trip lacks the measure. ``anomaly_score`` is
+    the largest magnitude, null if nothing can be measured, and ``flagged`` says whether it reaches ``threshold``.
     """
 
     def describe(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -65,19 +68,43 @@ def score_trips(trips: Mapping[Feed, DataFrame], threshold: float = 5.0, min_pee
             "fare_amount",
         )
 
-    described = across_feeds(trips, describe)
-    banded = scored = cut_lineage(described.select("*", *named(**_BANDS)))
+    described = scored = cut_lineage(across_feeds(trips, describe)).selectExpr("*", "hour(pickup_datetime) AS hour")
     for name, signal in SIGNALS.items():
         percent = f"CASE WHEN {is_finite(signal.measure)} THEN rint(100 * ln({signal.measure})) END"
-        measured = banded.selectExpr(*signal.peers, f"{percent} AS percent").where("percent IS NOT NULL")
-        norms = exact_quantiles(measured, signal.peers, "percent", _QUARTILES).where(f"group_size >= {min_peers}")
-        spread = f"greatest((upper - lower) / {_QUARTILE_SPAN}D, {_MIN_SPREAD_PERCENT})"
-        scored = join_by_group(scored, cut_lineage(norms), signal.peers, "left").selectExpr(
-            *scored.columns, f"({percent} - middle) / {spread} AS {name}"
+        measured = described.selectExpr(*signal.peers, f"{percent} AS percent").where("percent IS NOT NULL")
+        scored = join_by_group(scored, _norms(measured, signal.peers), signal.peers, "left").selectExpr(
+            *scored.columns, f"({percent} - middle) / greatest(spread, {_MIN_SPREAD_PERCENT}) AS {name}"
         )
 
     magnitudes = ", ".join(f"abs({name})" for name in SIGNALS)
     strongest = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in SIGNALS)
-    return scored.drop(*_BANDS).selectExpr("*", f"greatest({magnitudes}, 0D) AS anomaly_score").selectExpr(
-        "*", f"CASE anomaly_score {strongest} END AS main_signal", f"anomaly_score >= {threshold}D AS flagged"
+    return scored.drop("hour").selectExpr("*", f"greatest({magnitudes}) AS anomaly_score").selectExpr(
+        "*",
+        f"CASE anomaly_score {strongest} END AS main_signal",
+        f"coalesce(anomaly_score >= {threshold}D, false) AS flagged",
     )
+
+
+def _norms(measured: DataFrame, peers: tuple[str, ...]) -> DataFrame:
+    """The ``middle`` and ``spread`` of ``percent`` in each narrowest group of peers, however small.
+
+    A group's own quartiles are shrunk towards the norm of the next wider group, the more the fewer its trips.
+    """
+    up_to_depth = [f"IF(depth > {place}, {column}, NULL) AS {column}" for place, column in enumerate(peers)]
+    widened = measured.selectExpr("*", f"explode(sequence(1, {len(peers)})) AS depth")
+    quartiles = cut_lineage(
+        exact_quantiles(widened.selectExpr("depth", *up_to_depth, "percent"), ["depth", *peers], "percent", _QUARTILES)
+    )
+
+    def own_norms(depth: int) -> DataFrame:
+        figures = ("double(middle) AS middle", f"(upper - lower) / {_QUARTILE_SPAN}D AS spread", "group_size")
+        return quartiles.where(f"depth = {depth}").selectExpr(*peers[:depth], *figures)
+
+    # A trip is no peer of itself, so a group of one has no say.
+    trust = f"(group_size - 1) / (group_size - 1 + {_PRIOR_TRIPS})"
+    shrunk = [f"wider.{figure} + {trust} * ({figure} - wider.{figure}) AS {figure}" for figure in ("middle", "spread")]
+    norms = own_norms(1)
+    for depth in range(1, len(peers)):
+        wider = norms.selectExpr(*peers[:depth], "struct(middle, spread) AS wider")
+        norms = join_by_group(own_norms(depth + 1), wider, peers[:depth]).selectExpr(*peers[: depth + 1], *shrunk)
+    return cut_lineage(norms)

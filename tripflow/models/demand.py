@@ -16,8 +16,12 @@ _HOURS = range(24)
 _CLUSTERING_ATTEMPTS = 20
 # A zone's own weekly pattern counts half once this many pickups are expected on a weekday.
 _PRIOR_PICKUPS = 200
-# A steeper trend than this is a gap or a glitch in the feed, and is not carried forward.
-_MAX_DAILY_GROWTH = 0.004
+# A day of history counts half after two weeks and an eighth after eight, and never quite stops counting.
+_RECENCY = "pow(1 - offset / 56D, -3)"
+# Each further day ahead adds this share of the growth of the day before, so no trend runs on for ever.
+_DAMPING = 0.9
+# A trend counts half if the days that it rests on have this standard deviation.
+_PRIOR_TREND_DAYS = 14
 
 
 def cluster_zones(rides: DataFrame, kinds: int = 4, min_trips: int = 24) -> DataFrame:
@@ -67,40 +71,49 @@ def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel
     raise RuntimeError(f"Found no split into {clusters} non-empty clusters in {_CLUSTERING_ATTEMPTS} attempts.")
 
 
-def forecast_pickups(rides: DataFrame, start: date, days: int = 28, history_days: int = 56) -> DataFrame:
+def forecast_pickups(rides: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Each zone's forecast and actual pickups on the ``days`` from ``start``, for zones with earlier pickups.
 
-    The forecast uses the ``history_days`` before ``start`` and nothing later. It is the city's median for
-    the weekday, which holidays and storms don't move, times the city's linear growth, times the zone's
+    The forecast uses every pickup before ``start``, weighted by recency, and nothing later. It is the city's
+    median for the weekday, which holidays and storms don't move, times the city's damped trend, times the zone's
     share of the city. That share follows the zone's own weekly pattern as far as its numbers support one.
+    Days count by their pickups, so a few misdated trips don't pass for quiet days.
     """
     first, last = literal(start), literal(start + timedelta(days - 1))
     daily = cut_lineage(
         rides.groupBy("pulocationid", *named(day=day_of("pickup_datetime"))).agg(*named(trips="count(*)"))
     )
-    recent = daily.where(f"day < {first} AND day >= {literal(start - timedelta(history_days))}").selectExpr(
-        "*", "weekday(day) AS weekday", f"datediff(day, {first}) AS offset"
+    history = (
+        daily.where(f"day < {first}")
+        .selectExpr("*", "weekday(day) AS weekday", f"datediff(day, {first}) AS offset")
+        .selectExpr("*", f"trips * {_RECENCY} AS weight")
     )
 
-    city_days = recent.groupBy("weekday", "offset").agg(*named(trips="sum(trips)"))
-    weekdays = city_days.groupBy("weekday").agg(*named(typical="median(trips)", weekday_trips="sum(trips)"))
-    slope = "coalesce(regr_slope(trips / typical, offset), 0D)"
-    growth = f"least(greatest({slope}, -{_MAX_DAILY_GROWTH}), {_MAX_DAILY_GROWTH})"
+    def mean(value: str) -> str:
+        return f"(sum(weight * {value}) / sum(weight))"
+
+    city_days = history.groupBy("weekday", "offset").agg(*named(trips="sum(trips)", weight="sum(weight)"))
+    past_half = "2 * sum(weight) OVER (PARTITION BY weekday ORDER BY trips) >= sum(weight) OVER (PARTITION BY weekday)"
+    weekdays = (
+        city_days.selectExpr("*", f"{past_half} AS past_half")
+        .groupBy("weekday")
+        .agg(*named(typical="min(trips) FILTER (WHERE past_half)", weekday_weight="sum(weight)"))
+    )
+    covariance = f"{mean('offset * trips / typical')} - {mean('offset')} * {mean('trips / typical')}"
+    variance = f"{mean('offset * offset')} - pow({mean('offset')}, 2)"
+    growth = f"({covariance}) / ({variance} + {_PRIOR_TREND_DAYS**2})"
     city = city_days.join(weekdays, "weekday").selectExpr(
-        f"struct(sum(trips) AS trips, avg(offset) AS middle, {growth} AS growth)"
+        f"struct(sum(weight) AS weight, {mean('offset')} AS middle, {growth} AS growth)"
     )
-    by_weekday = ", ".join(f"sum(IF(weekday = {day}, trips, 0))" for day in range(7))
-    zones = recent.groupBy("pulocationid").agg(*named(zone_trips="sum(trips)", pattern=f"array({by_weekday})"))
+    by_weekday = ", ".join(f"sum(IF(weekday = {day}, weight, 0))" for day in range(7))
+    zones = history.groupBy("pulocationid").agg(*named(zone_weight="sum(weight)", pattern=f"array({by_weekday})"))
 
-    share = "zone_trips / city.trips"
-    own_pattern = f"(pattern[weekday] + {_PRIOR_PICKUPS}) / ({share} * weekday_trips + {_PRIOR_PICKUPS})"
-    grown = f"greatest(1 + city.growth * (datediff(day, {first}) - city.middle), 0D)"
+    share = "zone_weight / city.weight"
+    own_pattern = f"(pattern[weekday] + {_PRIOR_PICKUPS}) / ({share} * weekday_weight + {_PRIOR_PICKUPS})"
+    damped_days = f"(1 - pow({_DAMPING}D, datediff(day, {first}))) / (1 - {_DAMPING}D)"
+    grown = f"greatest(1 + city.growth * ({damped_days} - city.middle), 0D)"
     return (
-        daily.where(f"day < {first}")
-        .select("pulocationid")
-        .distinct()
-        .join(zones, "pulocationid", "left")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS day")
+        zones.selectExpr("*", f"explode(sequence({first}, {last})) AS day")
         .select("*", *named(weekday="weekday(day)"), city.scalar().alias("city"))
         .join(weekdays, "weekday", "left")
         .join(daily, ["pulocationid", "day"], "left")

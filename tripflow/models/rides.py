@@ -7,6 +7,7 @@ passes then run over these rows instead of over all rides.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,8 +25,13 @@ from tripflow.functions.expressions import literal, named
 from tripflow.functions.times import parse_duration, to_wall_clock
 from tripflow.session import cut_lineage
 
+logger = logging.getLogger(__name__)
+
 _HASH_BUCKETS = 1 << 14
-_MAX_ITERATIONS = 25
+
+# A fit ends when its loss or gradient changes by less than this share. One that reaches the limit has failed.
+TOLERANCE = 1e-6
+SAFETY_LIMIT = 5000
 
 
 @dataclass(frozen=True)
@@ -48,15 +54,20 @@ class Features:
         return described.where(is_past), described.where(f"NOT {is_past}")
 
     def fit(self, learner: LinearRegression | LogisticRegression, cells: DataFrame) -> PipelineModel | None:
-        """Fit to rows of features, ``label`` and ``weight``; ``None`` if there are none."""
+        """Fit to rows of features, ``label`` and ``weight``; ``None`` if there are none. It converges or raises."""
         cells = cut_lineage(cells)
         rides = cells.selectExpr("sum(weight)").first()[0]
         if not rides:
             return None
         hasher = FeatureHasher(inputCols=list(self.categories), outputCol="hashed", numFeatures=_HASH_BUCKETS)
         assembler = VectorAssembler(inputCols=[*self.numbers, "hashed"], outputCol="features")
-        settings = {"regParam": self.penalty / rides, "standardization": False, "maxIter": _MAX_ITERATIONS}
-        return Pipeline(stages=[hasher, assembler, learner.setParams(weightCol="weight", **settings)]).fit(cells)
+        learner.setParams(regParam=self.penalty / rides, standardization=False, tol=TOLERANCE, maxIter=SAFETY_LIMIT)
+        model = Pipeline(stages=[hasher, assembler, learner.setWeightCol("weight")]).fit(cells)
+        steps = model.stages[-1].summary.totalIterations
+        if steps >= SAFETY_LIMIT:
+            raise ArithmeticError(f"The fit has not converged after {steps} steps.")
+        logger.info("The fit converged in %d steps", steps)
+        return model
 
 
 def _in_steps(number: str, step: float) -> str:
