@@ -10,12 +10,12 @@ import numpy as np
 import pytest
 
 from tests.rows import frame, utc, values
-from tripflow.operators import graphs
 from tripflow.operators.graphs import connected_components, page_rank, shortest_paths
 from tripflow.operators.intervals import daily_peaks
-from tripflow.operators.near_copies import earlier_near_copies
-from tripflow.operators.ranking import MEDIAN, P90, exact_quantiles, number_rows
+from tripflow.operators.near_copies import earlier_near_copies, tiles_within_reach
+from tripflow.operators.ranking import MEDIAN, P90, exact_quantiles, hash_prefix, number_rows
 from tripflow.operators.sessions import merge_spells
+from tripflow.session import overriding
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -32,10 +32,10 @@ def grouped(rows):
     return {group: sorted(members) for group, members in groups.items()}
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def graph_size(request, monkeypatch):
-    if request.param == "shuffled":
-        monkeypatch.setattr(graphs, "BROADCAST_MOVES", 0)
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def graph_size(request, spark):
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", request.param):
+        yield
 
 
 def test_number_rows(spark, generator):
@@ -49,6 +49,10 @@ def test_number_rows(spark, generator):
     }
 
 
+def test_more_rows_are_cut_into_more_pieces():
+    assert [hash_prefix("id", rows) for rows in (0, 10**6, 10**12)] == [f"substr(id, 1, {n})" for n in (2, 4, 7)]
+
+
 def test_exact_quantiles(spark, generator):
     rows = [(size or None, generator.randrange(8)) for size in range(31) for _ in range(size or 100)]
     table = frame(spark, {"group": "int", "value": "int"}, rows)
@@ -114,6 +118,13 @@ def test_earlier_near_copies(spark, generator, block_size):
     assert values(found, "id", "start", "first_id", "first_start", "earlier_copies") == sorted(expected)
 
 
+def test_no_tile_joins_blocks_that_are_out_of_reach(spark):
+    schema = {"cell": "string", "at_home": "boolean", "start": "timestamp_ntz", "end": "timestamp_ntz", "id": "string"}
+    cells = frame(spark, schema, [("a", True, EPOCH + timedelta(seconds=n), EPOCH, str(n)) for n in range(600)])
+    tiles = set(values(tiles_within_reach(cells, block_size=60, tolerance_seconds=60), "tile"))
+    assert tiles == {f"a/{block}/{asked}" for block in range(10) for asked in (max(block - 1, 0), block)}
+
+
 def test_connected_components(spark, generator):
     shuffled = generator.sample(range(100, 140), 40)
     edges = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), (500, 500), (501, None)]

@@ -12,7 +12,7 @@ from tripflow.functions.expressions import named
 from tripflow.functions.money import money_sum, whole_cents
 from tripflow.functions.times import month_of
 from tripflow.operators.groups import join_by_group
-from tripflow.operators.ranking import number_rows
+from tripflow.operators.ranking import hash_prefix, number_rows
 from tripflow.plans.gold import DAILY_GROUP, summarise_days
 from tripflow.session import cut_lineage
 
@@ -78,7 +78,7 @@ def match_refunds(trips: DataFrame, feed: Feed) -> DataFrame:
     charges = cut_lineage(join_by_group(records.where("total_amount > 0"), reversed_pairings, pairing, "left_semi"))
 
     def in_turn(rows: DataFrame) -> DataFrame:
-        return number_rows(rows, pairing, order=[ARRIVAL, "id"], piece=[ARRIVAL, "substr(id, 1, 3)"])
+        return number_rows(rows, pairing, order=[ARRIVAL, "id"], piece=[ARRIVAL, hash_prefix("id", rows.count())])
 
     taken = in_turn(charges).selectExpr(*pairing, "position", "id AS charge_id", f"{ARRIVAL} AS charge_ingestion_at")
     return join_by_group(in_turn(reversals), taken, [*pairing, "position"], "left").selectExpr(
@@ -112,13 +112,9 @@ def stratified_sample(trips: DataFrame, feed: Feed, one_in: int = 100) -> DataFr
     """
     stratum = ("vendorid", "row_quality_flag")
     quota = f"((group_size + {one_in - 1}) DIV {one_in})"
-    chosen = number_rows(
-        trips.selectExpr(feed.id_column, *stratum, feed.pickup, "total_amount"),
-        stratum,
-        order=[feed.id_column],
-        piece=[f"substr({feed.id_column}, 1, 3)"],
-        limit=quota,
-    )
+    shown = cut_lineage(trips.selectExpr(feed.id_column, *stratum, feed.pickup, "total_amount"))
+    piece = hash_prefix(feed.id_column, shown.count())
+    chosen = number_rows(shown, stratum, order=[feed.id_column], piece=[piece], limit=quota)
     return chosen.selectExpr(
         "* EXCEPT (position, group_size)", "group_size AS stratum_trips", f"group_size / {quota} AS weight"
     )

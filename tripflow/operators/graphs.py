@@ -15,8 +15,6 @@ from tripflow.functions.expressions import named
 from tripflow.operators.groups import with_group_aggregates
 from tripflow.session import cut_lineage
 
-# Up to this many moves, a few megabytes, are broadcast. Larger graphs are joined by shuffling.
-BROADCAST_MOVES = 250_000
 _STEPS_PER_PASS = 8
 
 
@@ -116,15 +114,12 @@ def _repeat(
 ) -> DataFrame:
     """Apply ``step(state, moves)`` until the aggregate condition holds. The state has at most one row per move.
 
-    Several steps share one job, to spread its fixed cost. On a small graph that cost is all there is,
-    so its steps are arranged to need no shuffle.
+    Several steps share one job, to spread its fixed cost. ``moves`` is a stored table, so Spark broadcasts it
+    if its size allows.
     """
-    is_small = moves.count() <= BROADCAST_MOVES
     while True:
-        if is_small:
-            state = state.coalesce(1)
         for _ in range(_STEPS_PER_PASS):
-            state = step(state, F.broadcast(moves) if is_small else moves)
+            state = step(state, moves)
         state = cut_lineage(state)
         if state.selectExpr(until).first()[0]:
             return state

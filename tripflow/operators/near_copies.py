@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tripflow.functions.expressions import named
 from tripflow.functions.times import epoch_seconds
 from tripflow.operators.groups import join_by_group, with_group_aggregates
-from tripflow.operators.ranking import number_rows
+from tripflow.operators.ranking import hash_prefix, number_rows
 from tripflow.session import cut_lineage
 
 # Tasks carry this module's two counting functions with them, so executors don't need the package installed.
@@ -28,6 +28,7 @@ _BUNDLES_PER_CORE = 16
 _POINT = ("start", "end", "cell")
 _COUNTED = """start timestamp_ntz, end timestamp_ntz, cell string, id string, earlier_copies bigint,
     first_start timestamp_ntz, first_end timestamp_ntz, first_id string"""
+_BOTH_ROLES = "stack(2, asking, true, asked, false) AS (block, is_asking)"
 _RESULT = ("id", "start", "first_id", "first_start", "earlier_copies")
 
 
@@ -62,7 +63,9 @@ def earlier_near_copies(
     ordinary = crowd.where(f"cell_size <= {block_size}")
     counted = count(ordinary.selectExpr("*", "cell AS tile", "at_home AS asks", "1L AS weight")).selectExpr(*_RESULT)
     if largest_cell > block_size:
-        counted = counted.union(_count_in_blocks(crowd.where(f"cell_size > {block_size}"), block_size, count))
+        crowded = crowd.where(f"cell_size > {block_size}")
+        per_point = count(tiles_within_reach(crowded, block_size, tolerance_seconds))
+        counted = counted.union(_spread_over_rows(per_point, crowded, largest_cell))
     return counted.where("earlier_copies > 0")
 
 
@@ -84,24 +87,33 @@ def _in_shared_cells(times: DataFrame, group: Sequence[str], tolerance_seconds:
     )
 
 
-def _count_in_blocks(cells: DataFrame, block_size: int, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Count in cells that are too large for one piece.
+def tiles_within_reach(cells: DataFrame, block_size: int, tolerance_seconds: int) -> DataFrame:
+    """Cut cells that are too large for one piece into tiles.
 
-    Rows with identical times become one weighted point. The points are dealt into blocks, and each block
-    asks each in a tile of its own. A row's place among those of its point is added at the end.
+    Rows with identical times become one weighted point, and the points form blocks in order of time. A block
+    asks itself and those earlier blocks whose last start is within reach of its first, each in a tile of its own.
     """
-    asks_other = "concat_ws('/', cell, own, other), at_home, 0L"
-    answers_other = "concat_ws('/', cell, other, own), false, copies"
-    tiles = (
-        cells.groupBy(*_POINT, "at_home", *named(blocks=f"ceil(cell_size / {block_size})"))
-        .agg(*named(copies="count(*)", id="min(id)"))
-        .selectExpr("*", "pmod(xxhash64(start, end), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
-        .selectExpr("*", f"stack(2, {asks_other}, {answers_other}) AS (tile, asks, weight)")
+    points = cut_lineage(cells.groupBy(*_POINT, "at_home").agg(*named(copies="count(*)", id="min(id)")))
+    ordered = number_rows(points, ["cell"], order=["start", "end"], piece=[epoch_seconds("start")])
+    placed = cut_lineage(ordered.selectExpr(*points.columns, f"(position - 1) DIV {block_size} AS block"))
+    blocks = placed.groupBy("cell", "block").agg(*named(opens="min(start)", closes="max(start)"))
+    visits = (
+        blocks.selectExpr("cell", "block AS asking", "opens")
+        .join(blocks.selectExpr("cell", "block AS asked", "closes"), "cell")
+        .where(f"asked <= asking AND closes >= opens - INTERVAL {tolerance_seconds} SECONDS")
+        .selectExpr("cell", "concat_ws('/', cell, asking, asked) AS tile", _BOTH_ROLES)
     )
+    return placed.join(visits, ["cell", "block"]).selectExpr(
+        "*", "is_asking AND at_home AS asks", "IF(is_asking, 0L, copies) AS weight"
+    )
+
+
+def _spread_over_rows(per_point: DataFrame, cells: DataFrame, largest_cell: int) -> DataFrame:
+    """Add up what each point found in its tiles, and add each row's place among the rows of its point."""
     totals = named(before="sum(earlier_copies)", first="min(struct(first_start, first_end, first_id))")
-    within_point = number_rows(cells.where("at_home"), _POINT, order=["id"], piece=["substr(id, 1, 3)"])
+    within_point = number_rows(cells.where("at_home"), _POINT, order=["id"], piece=[hash_prefix("id", largest_cell)])
     return (
-        join_by_group(within_point, count(tiles).groupBy(*_POINT).agg(*totals), _POINT)
+        join_by_group(within_point, per_point.groupBy(*_POINT).agg(*totals), _POINT)
         .selectExpr("*", "first.*", "before + position - 1 AS earlier_copies")
         .selectExpr(*_RESULT)
     )

@@ -15,6 +15,11 @@ MEDIAN = Fraction(1, 2)
 P90 = Fraction(9, 10)
 
 
+def hash_prefix(column: str, rows: int) -> str:
+    """A ``piece`` for hex hashes: enough leading digits to cut that many rows into well over their square root."""
+    return f"substr({column}, 1, {rows.bit_length() // 8 + 2})"
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], piece: Sequence[str], limit: str | None = None
 ) -> DataFrame:
