@@ -1,5 +1,6 @@
 """The commands, from an inbox and lookup files to reports on the published warehouse."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,10 +8,12 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import data_files, trip, values, write_file
-from tripflow.cli import CHECKS_FAILED, main
+from tests.test_plan_shapes import plan_of
+from tripflow.cli import CHECKS_FAILED, FILES_UNREADABLE, main
 from tripflow.feeds import YELLOW
 from tripflow.feeds.lookups import LOOKUPS, ZONES
 from tripflow.registry import all_queries
+from tripflow.sources.tables import IncompleteTable
 
 
 def write_lookups(folder: Path, zone_name: str) -> None:
@@ -55,6 +58,60 @@ def test_two_months_from_inbox_to_report(spark, tmp_path, warehouse, capsys):
     assert '{"payment_type":"card"}' in capsys.readouterr().out
 
 
+def test_stages_run_one_by_one_and_published_names_stay_current(spark, tmp_path, warehouse):
+    inbox, lookups, on_warehouse = tmp_path / "inbox", tmp_path / "lookups", ["--warehouse", warehouse.root]
+    publish = ["publish", *on_warehouse, "--prefix", "staged_"]
+    write_lookups(lookups, "Old Market")
+
+    def deliver(name: str, *rows: dict) -> None:
+        write_file(inbox / name, YELLOW.raw_schema, *rows)
+        assert main(["land", *on_warehouse, "--inbox", str(inbox)]) == main(["ingest", *on_warehouse]) == 0
+
+    def stage(name: str, *options: str) -> int:
+        return main(["refresh", *on_warehouse, "--stage", name, *options])
+
+    deliver("yellow_01.parquet", trip(YELLOW))
+    assert stage("silver", "--feeds", "yellow") == 0
+    assert {path.relative_to(warehouse.root).parts[0] for path in data_files(warehouse.root)} == {
+        "raw_data", "bronze", "silver",
+    }
+    for premature in ("histories", "gold", "checks"):
+        with pytest.raises(IncompleteTable):
+            stage(premature)
+    with pytest.raises(IncompleteTable):
+        main(publish)
+
+    assert stage("lookups", "--lookups", str(lookups)) == 0
+    assert [stage(name) for name in ("histories", "silver", "gold", "checks")] == [0] * 4
+    assert main(publish) == main(publish) == 0
+    assert values(spark.table("staged_gold.fact_yellow"), "tip_amount") == [2.0]
+    assert spark.table("staged_silver.silver_green").isEmpty()
+
+    deliver("yellow_02.parquet", trip(YELLOW, tip_amount=3.0), trip(YELLOW, "2025-02-15", tip_amount=4.0))
+    assert stage("silver", "--feeds", "yellow") == stage("gold", "--feeds", "yellow") == 0
+    assert values(spark.table("staged_gold.fact_yellow"), "tip_amount") == [3.0, 4.0]
+    february = spark.newSession().sql("SELECT tip_amount FROM staged_gold.fact_yellow WHERE year_month = 202502")
+    assert re.search(r"PartitionFilters: .*year_month.* = 202502", plan_of(february))
+    assert values(february, "tip_amount") == [4.0]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [["check", "--warehouse"], ["query", "all_trips", "--data"], ["sql", "SELECT count(*) FROM fact_yellow", "--warehouse"]],
+    ids=lambda command: command[0],
+)
+def test_tables_that_were_never_refreshed_are_refused(spark, warehouse, command):
+    Path(warehouse.bronze(YELLOW).path).mkdir(parents=True)
+    with pytest.raises(Exception, match="_yellow is missing or not completely loaded"):
+        main([*command, warehouse.root])
+
+
+def test_an_unreadable_file_has_an_exit_status_of_its_own(spark, tmp_path, warehouse, capsys):
+    (tmp_path / "yellow.parquet").write_text("made-up text that stands for a corrupt file")
+    assert main(["land", "--warehouse", warehouse.root, "--inbox", str(tmp_path)]) == FILES_UNREADABLE
+    assert "yellow.parquet" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["queries"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -6,7 +6,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import FIRST, SECOND, THIRD, frame, utc, values
 from tripflow.feeds.lookups import PAYMENT_TYPES, VENDORS
 from tripflow.operators.history import changes_across, versions
-from tripflow.plans.dimensions import Snapshot, load_lookup, publish_dimension, record_snapshot
+from tripflow.plans.dimensions import Snapshot, load_lookup, publish_dimension, record_snapshots
 from tripflow.sources.lookup_files import read_lookup
 
 STATES = {
@@ -17,7 +17,7 @@ STATES = {
 
 
 def record(warehouse, at, rows):
-    record_snapshot(warehouse, VENDORS, Snapshot(frame(warehouse.spark, VENDORS.schema, rows), at))
+    record_snapshots(warehouse, VENDORS, Snapshot(frame(warehouse.spark, VENDORS.schema, rows), at))
 
 
 def published(warehouse):

@@ -9,12 +9,13 @@ from datetime import datetime, timezone
 from math import inf, nan
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows
-from tests.rows import FIRST, SECOND, frame, trip, utc, values, write_file
+from tests.rows import FIRST, SECOND, data_files, frame, trip, utc, values, write_file
 from tripflow.feeds import FEEDS, FHV, GREEN, YELLOW
 from tripflow.operators.rescue import rescue_columns
 from tripflow.registry import all_queries
@@ -81,12 +82,52 @@ def test_stamps_rise_even_if_the_clock_was_set_back(warehouse):
     assert future == first < second
 
 
-def test_a_replayed_batch_replaces_its_first_attempt(spark, tmp_path, warehouse):
+def test_a_replayed_batch_leaves_its_first_attempt_alone(spark, tmp_path, warehouse):
     write_file(tmp_path / "a.parquet", FHV.raw_schema, trip(FHV))
-    rows, bronze = read_raw_files(spark, [str(tmp_path / "a.parquet")], FHV), warehouse.bronze(FHV)
+    bronze = warehouse.bronze(FHV)
+    rows = read_raw_files(spark, [str(tmp_path / "a.parquet")], bronze.delivered_schema)
     bronze.write_batch(rows, 0, FIRST)
+    written = data_files(bronze.path)
     bronze.write_batch(rows, 0, SECOND)
-    assert values(bronze.read(), "ingestion_at") == [SECOND]
+    assert values(bronze.read_complete(), "ingestion_at") == [FIRST] and data_files(bronze.path) == written
+
+
+def test_a_batch_that_was_half_published_is_refused_until_the_ingest_finishes_it(spark, warehouse, monkeypatch):
+    write_file(Path(warehouse.raw_path(FHV)) / "a.parquet", FHV.raw_schema, trip(FHV))
+
+    def begin_to_copy(_, source, target):
+        Path(target).mkdir()
+        raise OSError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("tripflow.sources.files.move_into", begin_to_copy)
+        ingest_feeds(warehouse)
+    assert not warehouse.bronze(FHV).is_complete()
+    ingest_feeds(warehouse)
+    assert warehouse.bronze(FHV).read_complete().count() == 1
+
+
+@pytest.mark.parametrize("through_inbox", [False, True])
+def test_nanosecond_times_are_converted_or_rescued(spark, tmp_path, warehouse, through_inbox):
+    folder = tmp_path / "inbox" if through_inbox else Path(warehouse.raw_path(FHV))
+    write_file(folder / "fhv_usual.parquet", FHV.raw_schema, trip(FHV, sr_flag=0))
+    write_file(folder / "fhv_numbers.parquet", {"sr_flag": "bigint", "pickup_datetime": "bigint"}, (4, 7000))
+    nanos = {
+        "sr_flag": [1, 2, 3],
+        "Pickup_Datetime": pa.array([-1000, 1001, None], pa.timestamp("ns", "UTC")),
+        "seen.at": pa.array([None, None, 5], pa.timestamp("ns")),
+    }
+    pq.write_table(pa.table(nanos), folder / "fhv_nanos.parquet")
+    if through_inbox:
+        land(spark, str(folder), warehouse.root)
+    ingest_feeds(warehouse)
+    assert values(warehouse.bronze(FHV).read(), "sr_flag", "pickup_datetime", "_rescued_data") == [
+        (0, utc("2025-01-15 08:00"), None),
+        (1, utc("1969-12-31 23:59:59.999999"), None),
+        (2, None, '{"pickup_datetime":{"epoch_nanos":1001}}'),
+        (3, None, '{"seen.at":{"epoch_nanos":5}}'),
+        (4, None, '{"pickup_datetime":7000}'),
+    ]
 
 
 def test_a_failed_batch_whose_file_was_delivered_again_meanwhile(spark, tmp_path, warehouse, monkeypatch):

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from tests.rows import data_files, trip, values, write_file
-from tripflow.feeds import FHV, FHVHV, YELLOW
+from tripflow.feeds import FHV, FHVHV, GREEN, YELLOW
 from tripflow.sources.landing import describe_raw_files, land
 from tripflow.streaming.ingest import ingest_feeds
 
@@ -11,7 +11,7 @@ ODD_NAME = "Fhv [1]{a,b}* 100%+ü='x'.parquet"
 
 
 def test_a_missing_inbox_has_no_files(spark, tmp_path):
-    assert land(spark, str(tmp_path / "nowhere"), str(tmp_path / "warehouse")) == []
+    assert land(spark, str(tmp_path / "nowhere"), str(tmp_path / "warehouse")) == ([], [])
 
 
 def test_files_are_routed_by_name_and_keep_it_through_to_bronze(spark, tmp_path, warehouse):
@@ -44,12 +44,12 @@ def test_a_redelivery_replaces_only_its_own_rows(spark, tmp_path, warehouse):
     land(spark, str(inbox), warehouse.root)
     landed = data_files(warehouse.raw_path(FHV))
 
-    assert land(spark, str(inbox), warehouse.root) == []
+    assert land(spark, str(inbox), warehouse.root).landed == []
     assert data_files(warehouse.raw_path(FHV)) == landed
 
     write_file(inbox / "fhv_corrected.parquet", FHV.raw_schema, trip(FHV))
     write_file(inbox / ODD_NAME, FHV.raw_schema)
-    assert land(spark, str(inbox), warehouse.root) == [ODD_NAME, "fhv_corrected.parquet"]
+    assert land(spark, str(inbox), warehouse.root).landed == [ODD_NAME, "fhv_corrected.parquet"]
     described = describe_raw_files(spark, warehouse.root, FHV.pickup)
     assert values(described, "file_name", "row_count") == [("fhv_corrected.parquet", 1), ("fhv_kept.parquet", 2)]
     assert [path.parent.name for path in landed & data_files(warehouse.root)] == ["source_file=fhv_kept.parquet"]
@@ -61,3 +61,26 @@ def test_landing_keeps_each_files_types(spark, tmp_path, warehouse):
     land(spark, str(tmp_path / "inbox"), warehouse.root)
     landed = [pq.ParquetFile(path).read().to_pylist() for path in sorted(data_files(warehouse.raw_path(YELLOW)))]
     assert landed == [[{"payment_type": 1}], [{"payment_type": "card"}]]
+
+
+def test_a_corrupt_file_is_reported_while_the_others_land_exactly_once(spark, tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    write_file(inbox / "fhv.parquet", FHV.raw_schema, trip(FHV))
+    write_file(inbox / "green_good.parquet", GREEN.raw_schema, trip(GREEN))
+    (inbox / "green_bad.parquet").write_text("made-up text that stands for a corrupt file")
+    for landed in (["fhv.parquet", "green_good.parquet"], []):
+        assert land(spark, str(inbox), warehouse.root) == (landed, ["green_bad.parquet"])
+        ingest_feeds(warehouse)
+        assert [warehouse.bronze(feed).read().count() for feed in (FHV, GREEN)] == [1, 1]
+
+    write_file(inbox / "green_bad.parquet", GREEN.raw_schema, trip(GREEN))
+    assert land(spark, str(inbox), warehouse.root) == (["green_bad.parquet"], [])
+
+
+def test_single_files_with_names_that_spark_hides_are_landed(spark, tmp_path, warehouse):
+    for name in ("_x.parquet", ".parquet"):
+        write_file(tmp_path / "inbox" / name, FHV.raw_schema, trip(FHV))
+    assert land(spark, str(tmp_path / "inbox"), warehouse.root).landed == [".parquet", "_x.parquet"]
+    assert land(spark, str(tmp_path / "inbox"), warehouse.root).landed == []
+    described = describe_raw_files(spark, warehouse.root, FHV.pickup)
+    assert values(described, "file_name", "row_count") == [(".parquet", 1), ("_x.parquet", 1)]

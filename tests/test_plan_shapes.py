@@ -8,11 +8,14 @@ import pytest
 
 from tests.rows import FIRST, SECOND, bronze, data_files, frame, trip
 from tripflow.feeds import FEEDS, FHV, YELLOW
-from tripflow.functions.times import utc_day
+from tripflow.functions.expressions import named
 from tripflow.operators.groups import with_group_aggregates
 from tripflow.plans.catalog import BronzeExport
+from tripflow.plans.gold import DAILY_GROUP, summarise_groups
 from tripflow.plans.silver import backlog, update_silver
 from tripflow.registry import all_queries
+from tripflow.session import cut_lineage, overriding
+from tripflow.sources.monthly import MonthlyTable
 
 
 def plan_of(rows) -> str:
@@ -46,9 +49,31 @@ def test_a_refresh_skips_old_bronze_folders_and_old_silver_row_groups(spark, war
     update_silver(table.read(), FHV, silver)
     table.write_batch(arriving, 1, SECOND)
 
-    new_in_bronze = backlog(table.read(), utc_day(FHV.pickup), silver)
+    new_in_bronze = backlog(table.read(), silver)
     assert re.search(r"PartitionFilters: .*arrival_micros.* > ", plan_of(new_in_bronze))
-    assert "GreaterThan(ingestion_at" in plan_of(backlog(silver.read(), FHV.pickup, silver))
+    assert "GreaterThan(ingestion_at" in plan_of(backlog(silver.read(), silver))
+    assert "PushedAggregation: [MAX(ingestion_at)]" in plan_of(silver.latest_in_footers("ingestion_at"))
+
+
+def test_a_merge_shuffles_stored_rows_at_most_once(spark, warehouse, monkeypatch):
+    silver, changes = warehouse.silver(YELLOW), []
+    update_silver(bronze(spark, YELLOW, trip(YELLOW), trip(YELLOW, vendorid=2)), YELLOW, silver)
+    batch = cut_lineage(silver.read().where("vendorid = 2"))
+
+    def shuffles_of_whole_rows(_, rows, *__):
+        changes.append(len(re.findall(r"^\(\d+\) Exchange\nInput .*tip_amount", plan_of(rows), re.MULTILINE)))
+
+    monkeypatch.setattr(MonthlyTable, "_change", shuffles_of_whole_rows)
+    for broadcast_limit in ("10m", "-1"):
+        with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+            silver.upsert(batch, is_scan=True)
+    assert changes == [0, 1]
+
+
+def test_the_summary_drops_untouched_groups_before_it_adds_up(spark, sample_dir):
+    trips = cut_lineage(BronzeExport(spark, sample_dir).trips(YELLOW))
+    steps = operators(summarise_groups(trips, cut_lineage(trips.select(*named(**DAILY_GROUP)).limit(3))))
+    assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
 
 
 def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):

@@ -6,16 +6,24 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.failures import crashing_mid_swap
 from tests.rows import FIRST, SECOND, THIRD, bronze, data_files, trip, utc, values
 from tripflow.feeds import FHV, YELLOW
+from tripflow.plans.corrections import Delivery, backfill, rebuild_feed, retract
 from tripflow.plans.gold import LateTrips, update_fact, update_summary
-from tripflow.plans.refresh import backfill, check_silver, rebuild_feed, refresh_feed
+from tripflow.plans.quality import check_report, check_silver
+from tripflow.plans.refresh import refresh, refresh_feed, refresh_gold
 from tripflow.plans.silver import update_silver
-from tripflow.sources.tables import MonthlyTable, Table, no_rows
+from tripflow.plans.warehouse import Warehouse
+from tripflow.sources.tables import IncompleteTable
 
 JANUARY, FEBRUARY, MARCH = "2025-01-15", "2025-02-15", "2025-03-15"
 
 
+def yellow_tables(warehouse):
+    return warehouse.silver(YELLOW), warehouse.fact(YELLOW), warehouse.daily_summary()
+
+
 def test_a_refresh_rewrites_only_touched_months_and_a_repeat_nothing(spark, warehouse):
     early = [trip(YELLOW, JANUARY), trip(YELLOW, FEBRUARY), trip(YELLOW, None)]
     late = [
@@ -31,7 +39,7 @@ def test_a_refresh_rewrites_only_touched_months_and_a_repeat_nothing(spark, ware
     refresh_feed(warehouse, YELLOW, bronze(spark, YELLOW, *early, *late))
 
     assert data_files(warehouse.root) == second_files
-    assert [path.parent.name for path in first_files & second_files] == ["year_month=202501"] * 3
+    assert [path.parts[-3] for path in first_files & second_files] == ["year_month=202501"] * 3
     assert_same_rows(warehouse.fact(YELLOW).read(), warehouse.silver(YELLOW).read())
     assert values(warehouse.daily_summary().read(), "month(pickup_date)", "total_trips", "total_tip_amount") == [
         (1, 1, 2.0),
@@ -58,34 +66,38 @@ def test_an_empty_table_loads_everything_above_its_floor(spark, warehouse, feed,
     assert silver.read().count() == loaded
 
 
-def test_a_write_that_breaks_off_between_months_is_repaired(spark, warehouse, monkeypatch):
-    early = [trip(FHV, day) for day in (JANUARY, FEBRUARY, MARCH)]
-    late = [trip(FHV, day, sr_flag=1, ingestion_at=SECOND) for day in (JANUARY, FEBRUARY, MARCH)]
-    silver, everything = warehouse.silver(FHV), bronze(spark, FHV, *early, *late)
-    update_silver(bronze(spark, FHV, *early), FHV, silver)
-    write_months = MonthlyTable._write_months
-
-    def swap_january_and_lose_february(table, rows, _):
-        write_months(table, rows.where("month(pickup_datetime) = 1"), [202501])
-        Table(spark, f"{table.path}/year_month=202502", table.schema).replace(no_rows(spark, table.schema))
-        raise OSError("simulated crash")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(MonthlyTable, "_write_months", swap_january_and_lose_february)
-        update_silver(everything, FHV, silver)
-    assert values(silver.read(), "month(pickup_datetime)", "ingestion_at") == [(1, FIRST), (1, SECOND), (3, FIRST)]
-    with pytest.raises(ValueError, match="not completely loaded"):
-        update_fact(silver, warehouse.fact(FHV))
+def test_a_crash_that_destroys_a_month_loses_no_trip_whose_resend_is_invalid(spark, warehouse, tmp_path):
+    early = [trip(YELLOW, JANUARY), trip(YELLOW, JANUARY, vendorid=2), trip(YELLOW, FEBRUARY)]
+    late = [
+        trip(YELLOW, JANUARY, mta_tax=-1.0, ingestion_at=SECOND),
+        trip(YELLOW, JANUARY, vendorid=2, tip_amount=5.0, ingestion_at=SECOND),
+        trip(YELLOW, FEBRUARY, tip_amount=7.0, ingestion_at=SECOND),
+        trip(YELLOW, MARCH, ingestion_at=SECOND),
+    ]
+    unbroken, everything = Warehouse(spark, str(tmp_path / "unbroken")), bronze(spark, YELLOW, *early, *late)
+    for target in (warehouse, unbroken):
+        refresh_feed(target, YELLOW, bronze(spark, YELLOW, *early))
+    refresh_feed(unbroken, YELLOW, everything)
+
+    with crashing_mid_swap():
+        refresh_feed(warehouse, YELLOW, everything)
+    assert values(warehouse.silver(YELLOW).read(), f"month({YELLOW.pickup})", "ingestion_at") == [(2, SECOND)]
+    with pytest.raises(IncompleteTable):
+        update_fact(warehouse.silver(YELLOW), warehouse.fact(YELLOW))
+    update_silver(everything, YELLOW, warehouse.silver(YELLOW))
+    with crashing_mid_swap():
+        refresh_feed(warehouse, YELLOW, everything)
 
-    update_silver(everything, FHV, silver)
-    assert values(silver.read(), "month(pickup_datetime)") == [1, 1, 2, 2, 3, 3]
-    assert silver.unfinished_months() == []
+    refresh_feed(warehouse, YELLOW, everything)
+    assert warehouse.fact(YELLOW).read().count() == 4
+    for restarted, expected in zip(yellow_tables(warehouse), yellow_tables(unbroken)):
+        assert_same_rows(restarted.read_complete(), expected.read())
 
 
 def test_a_table_with_a_torn_note_takes_in_everything_and_drops_nothing(spark, warehouse):
     silver = warehouse.silver(FHV)
     update_silver(bronze(spark, FHV, trip(FHV, JANUARY, ingestion_at=THIRD)), FHV, silver)
-    Path(silver.path, "_unfinished_months").write_text("")
+    Path(silver.path, "_note").write_text("")
     update_silver(bronze(spark, FHV, trip(FHV, FEBRUARY)), FHV, silver)
     assert values(silver.read(), "month(pickup_datetime)") == [1, 2]
     assert silver.is_built()
@@ -104,40 +116,81 @@ def test_backfill_changes_one_month_in_all_layers_and_rebuild_all_months(spark,
     valid = [trip(YELLOW, day) for day in ("2024-12-31 23:59:59.999999", "2025-01-01", MARCH)]
     resent_invalid = [row | {"mta_tax": -1.0, "ingestion_at": SECOND} for row in valid[:2]]
     everything = bronze(spark, YELLOW, *valid, *resent_invalid)
-    tables = (warehouse.silver(YELLOW), warehouse.fact(YELLOW), warehouse.daily_summary())
+    tables = yellow_tables(warehouse)
     refresh_feed(warehouse, YELLOW, bronze(spark, YELLOW, *valid))
     before = data_files(warehouse.root)
 
     backfill(warehouse, YELLOW, everything, date(2024, 12, 1))
     assert [values(table.read(), f"month({table.event_time})") for table in tables] == [[1, 3]] * 3
-    assert {path.parent.name for path in before - data_files(warehouse.root)} == {"year_month=202412"}
+    assert {path.parts[-3] for path in before - data_files(warehouse.root)} == {"year_month=202412"}
 
     rebuild_feed(warehouse, YELLOW, everything)
     assert [values(table.read(), f"month({table.event_time})") for table in tables] == [[3]] * 3
 
 
-def test_checks_can_be_limited_to_recent_months_and_trips_without_one(spark, warehouse):
-    without_dropoff = [trip(FHV, day, dropoff_datetime=None) for day in (JANUARY, FEBRUARY, MARCH, None)]
-    update_silver(bronze(spark, FHV, *without_dropoff), FHV, warehouse.silver(FHV))
-    outcome = check_silver(warehouse, since=date(2025, 2, 1))
-    assert outcome.failed
-    assert values(outcome.report.where("failures > 0"), "column_name", "failures") == [
-        ("dropoff_datetime", 3),
-        ("pickup_datetime", 1),
-    ]
+def spoil_rows(path: Path) -> None:
+    """Overwrite a Parquet file's data with made-up bytes, and leave only its footer readable."""
+    content = path.read_bytes()
+    footer_starts = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + b"\xff" * (footer_starts - 4) + content[footer_starts:])
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+def test_checks_of_changed_months_add_up_to_a_full_report(spark, warehouse):
+    early = [trip(YELLOW, day, vendorid=9, payment_type=0, pulocationid=0) for day in (JANUARY, FEBRUARY, MARCH, None)]
+    early += [trip(YELLOW, MARCH, ratecodeid=7)]
+    late = [trip(YELLOW, FEBRUARY, vendorid=8, ingestion_at=SECOND), trip(YELLOW, MARCH, ingestion_at=SECOND)]
+    for rows, vendors, rate_codes in ((early, 1, 1), (early + late, 2, 0)):
+        report = refresh(warehouse, {YELLOW: bronze(spark, YELLOW, *rows)}, {}).report
+        assert_same_rows(report, check_report({YELLOW: warehouse.silver(YELLOW).read()}))
+        unknown = dict(values(report.where("check_type = 'accepted_values'"), "column_name", "failures"))
+        assert (unknown["vendorid"], unknown["ratecodeid"]) == (vendors, rate_codes)
+
+
+def test_a_refresh_with_nothing_new_reads_no_stored_trip(spark, warehouse):
+    rows = {YELLOW: bronze(spark, YELLOW, trip(YELLOW, vendorid=9), trip(YELLOW, MARCH))}
+    report = refresh(warehouse, rows, {}).report.toArrow()
+    for path in {path for table in yellow_tables(warehouse) for path in data_files(table.path)}:
+        spoil_rows(path)
+    assert_same_rows(refresh(warehouse, rows, {}).report, report)
+
+
+def test_checks_refuse_a_missing_table_and_pass_an_empty_one(spark, warehouse):
+    with pytest.raises(IncompleteTable, match="silver_fhv is missing"):
+        check_silver(warehouse, [FHV])
+    update_silver(bronze(spark, FHV), FHV, warehouse.silver(FHV))
+    assert set(values(check_silver(warehouse, [FHV]).report, "status")) == {"pass"}
 
 
 def test_backfill_needs_a_loaded_table(spark, warehouse):
-    with pytest.raises(ValueError, match="refresh it first"):
+    with pytest.raises(IncompleteTable):
         backfill(warehouse, FHV, bronze(spark, FHV, trip(FHV)), date(2025, 1, 1))
 
 
 def test_backfill_makes_no_later_refresh_skip_pending_rows(spark, warehouse):
-    silver = warehouse.silver(FHV)
     pending = [trip(FHV, day, sr_flag=1, ingestion_at=SECOND) for day in (JANUARY, FEBRUARY)]
     everything = bronze(spark, FHV, trip(FHV, JANUARY), *pending)
-    update_silver(bronze(spark, FHV, trip(FHV, JANUARY)), FHV, silver)
+    update_silver(bronze(spark, FHV, trip(FHV, JANUARY)), FHV, warehouse.silver(FHV))
     backfill(warehouse, FHV, everything, date(2025, 1, 1))
-    assert values(silver.read(), "month(pickup_datetime)") == [1, 1]
-    update_silver(everything, FHV, silver)
-    assert values(silver.read(), "month(pickup_datetime)") == [1, 1, 2]
+    refresh_gold(warehouse, FHV)
+    assert values(warehouse.fact(FHV).read_complete(), "month(pickup_datetime)") == [1, 1]
+    refresh_feed(warehouse, FHV, everything)
+    assert values(warehouse.fact(FHV).read_complete(), "month(pickup_datetime)") == [1, 1, 2]
+    assert warehouse.fact(FHV).held_mark() is None
+
+
+def test_a_retracted_delivery_leaves_no_trace_and_never_returns(spark, warehouse, tmp_path):
+    bad = {"source_file": "yellow_bad.parquet", "ingestion_at": THIRD}
+    good = [trip(YELLOW, JANUARY), trip(YELLOW, MARCH, **bad | {"ingestion_at": SECOND})]
+    everything = bronze(spark, YELLOW, *good, trip(YELLOW, JANUARY, tip_amount=99.0, **bad), trip(YELLOW, None, **bad))
+    expected = Warehouse(spark, str(tmp_path / "expected"))
+    rebuild_feed(expected, YELLOW, bronze(spark, YELLOW, *good))
+    refresh_feed(warehouse, YELLOW, everything)
+
+    def undo(*arguments):
+        retract(*arguments, Delivery(*bad.values()))
+
+    for job in (undo, undo, refresh_feed, rebuild_feed):
+        job(warehouse, YELLOW, everything)
+        for found, wanted in zip(yellow_tables(warehouse), yellow_tables(expected)):
+            assert_same_rows(found.read_complete(), wanted.read())

@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.failures import crashing_mid_swap
 from tests.rows import trip, values, write_file
 from tripflow.feeds import FHV, FHVHV, GREEN, YELLOW
 from tripflow.registry import all_queries
-from tripflow.sources.tables import MonthlyTable, Table, no_rows
+from tripflow.sources.bronze import BronzeTable
 from tripflow.streaming import sql
+from tripflow.streaming.base_sessions import track_base_sessions
 from tripflow.streaming.demand import track_zone_demand
+from tripflow.streaming.ingest import ingest
 from tripflow.streaming.monitor import monitor_quality
 from tripflow.streaming.runner import BronzeFiles
 from tripflow.streaming.trips import maintain_trips
@@ -70,20 +73,46 @@ def test_the_monitor_stores_each_row_on_one_side(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "column", "expected"), [(maintain_trips, "tips", [1.0, 2.0]), (track_zone_demand, "pickups", [1, 1, 2, 2])]
+    ("job", "column", "expected"), [(maintain_trips, "tips", [1.0, 2.0]), (track_zone_demand, "pickups", [2, 2, 2, 2])]
 )
-def test_a_month_that_a_crash_destroyed_is_recovered(spark, tmp_path, monkeypatch, job, column, expected):
+def test_a_week_that_a_crash_destroyed_is_recovered(spark, tmp_path, job, column, expected):
     source, folder = BronzeFiles(spark, str(tmp_path / "bronze"), FHVHV), str(tmp_path / "job")
     early = [trip(FHVHV, tolls=0.0, tips=2.0), trip(FHVHV, "2025-01-20")]
     write_file(tmp_path / "bronze/1.parquet", FHVHV.bronze_schema, *early)
     job(source, folder)
-    write_file(tmp_path / "bronze/2.parquet", FHVHV.bronze_schema, trip(FHVHV, tolls=None, tips=0.5))
+    write_file(tmp_path / "bronze/2.parquet", FHVHV.bronze_schema, trip(FHVHV, tolls=None, tips=0.5), early[1])
+    with crashing_mid_swap():
+        job(source, folder)
+    assert values(job(source, folder), column) == expected
+
+
+def label_counts(source, folder):
+    return monitor_quality(source, folder).label_counts
+
+
+@pytest.mark.parametrize(
+    ("feed", "job", "count"),
+    [(GREEN, label_counts, "row_count"), (FHVHV, track_zone_demand, "pickups"), (FHV, track_base_sessions, "records")],
+    ids=["monitor", "demand", "sessions"],
+)
+def test_an_ingest_batch_that_is_replayed_between_two_runs_counts_once(spark, tmp_path, monkeypatch, feed, job, count):
+    bronze, write_batch = BronzeTable.of_feed(spark, str(tmp_path / "bronze"), feed), BronzeTable.write_batch
+    source, folder = BronzeFiles(spark, bronze.path, feed), str(tmp_path / "job")
+    write_file(tmp_path / "raw/1.parquet", feed.raw_schema, trip(feed))
 
-    def lose_the_month(table, *_):
-        Table(spark, f"{table.path}/year_month=202501", table.schema).replace(no_rows(spark, table.schema))
+    def write_and_crash(*arguments):
+        write_batch(*arguments)
         raise OSError("simulated crash")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(MonthlyTable, "_write_months", lose_the_month)
-        job(source, folder)
-    assert values(job(source, folder), column) == expected
+        patch.setattr(BronzeTable, "write_batch", write_and_crash)
+        ingest(str(tmp_path / "raw"), bronze)
+    counted = values(job(source, folder), count)
+    ingest(str(tmp_path / "raw"), bronze)
+    assert values(job(source, folder), count) == counted and set(counted) == {1}
+
+
+def test_zone_demand_keeps_its_state_on_disk(spark, tmp_path):
+    write_file(tmp_path / "bronze/1.parquet", FHVHV.bronze_schema, trip(FHVHV))
+    track_zone_demand(BronzeFiles(spark, str(tmp_path / "bronze"), FHVHV), str(tmp_path / "job"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()

@@ -9,10 +9,12 @@ import pytest
 
 from tests.rows import data_files, frame, values, write_file
 from tripflow.session import cut_lineage, map_concurrently, overriding, shared_folder
-from tripflow.sources import tables
-from tripflow.sources.tables import BatchTable, EvolvingTable, MonthlyTable, Table
+from tripflow.sources import files
+from tripflow.sources.monthly import MonthlyTable
+from tripflow.sources.tables import BatchTable, EvolvingTable, IncompleteTable, Table
 
 NUMBERS = {"number": "int"}
+DATED = {"id": "int", "day": "timestamp_ntz", "text": "string"}
 
 
 def test_a_table_reads_as_empty_until_written_and_can_be_replaced(spark, tmp_path):
@@ -30,21 +32,48 @@ def test_an_append_does_not_publish_what_a_crashed_one_left_behind(spark, tmp_pa
     assert values(table.read(), "number") == [1]
 
 
-def test_a_large_month_is_rewritten_only_to_replace_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "LARGE_MONTH_BYTES", 0)
-    schema = {"id": "int", "day": "timestamp_ntz", "text": "string"}
-    table = MonthlyTable(spark, str(tmp_path / "table"), schema, ("id",), "day")
-    january, february, march = (datetime(2025, month, 1) for month in (1, 2, 3))
-    table.upsert(frame(spark, schema, [(1, january, "old"), (2, february, "old"), (3, february, "old")]))
-    old_files = data_files(table.path)
+@pytest.fixture
+def january(spark, tmp_path) -> MonthlyTable:
+    """A table with an old row for every day of one month."""
+    table = MonthlyTable(spark, str(tmp_path / "a [table]"), DATED, ("id",), "day")
+    table.upsert(frame(spark, DATED, [(day, datetime(2025, 1, day), "old") for day in range(1, 32)]))
+    return table
+
+
+def test_new_keys_rewrite_nothing_and_a_known_key_only_its_week(spark, january):
+    old_files = data_files(january.path)
+    january.upsert(frame(spark, DATED, [(41, datetime(2025, 1, 1), "new"), (42, None, "new")]))
+    assert old_files < data_files(january.path)
+
+    resent = frame(spark, DATED, [(9, datetime(2025, 1, 9), "new"), (43, datetime(2025, 1, 31), "new")])
+    january.upsert(resent)
+    assert [path.parent.name for path in old_files - data_files(january.path)] == ["week_of_month=1"]
+    assert len(old_files & data_files(january.path)) == 3
+    january.upsert(resent)
+    assert values(january.read_complete(), "id") == [*range(1, 32), 41, 42, 43]
+    assert values(january.read_complete().where("text = 'new'"), "id") == [9, 41, 42, 43]
+
+
+def test_an_append_that_breaks_off_between_weeks_is_finished_by_the_next_writer(spark, january, monkeypatch):
+    def move_one_week(spark, source, target):
+        monkeypatch.undo()
+        files.move_into(spark, source, target)
+        raise OSError("simulated crash")
+
+    monkeypatch.setattr(files, "move_into", move_one_week)
+    with pytest.raises(OSError, match="simulated"):
+        january.upsert(frame(spark, DATED, [(40 + day, datetime(2025, 1, day), "new") for day in (1, 11, 21)]))
+    assert january.read().count() == 32
+    with pytest.raises(IncompleteTable):
+        january.read_complete()
 
-    batch = frame(spark, schema, [(2, february, "new"), (4, january, "new"), (5, february, "new"), (6, march, "new")])
-    expected = [(1, "old"), (2, "new"), (3, "old"), (4, "new"), (5, "new"), (6, "new")]
-    table.upsert(batch)
-    assert values(table.read_complete(), "id", "text") == expected
-    assert {path.parent.name for path in old_files & data_files(table.path)} == {"year_month=202501"}
-    table.upsert(batch)
-    assert values(table.read_complete(), "id", "text") == expected
+    january.upsert(frame(spark, DATED, []))
+    assert values(january.read_complete(), "id") == [*range(1, 32), 41, 51, 61]
+
+
+def test_withdrawn_rows_go_even_if_their_week_is_left_empty(spark, january):
+    january.upsert(frame(spark, DATED, []), withdrawn=cut_lineage(january.read().where("id < 10")))
+    assert values(january.read_complete(), "id") == list(range(10, 32))
 
 
 def test_a_batch_is_stored_once(spark, tmp_path):
@@ -85,10 +114,19 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in kept.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def session_without_shared_folder(master: str) -> SimpleNamespace:
+    """A stand-in whose settings can be read but not changed."""
+    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(on_cluster)
+        shared_folder(session_without_shared_folder(master))
+
+
+def test_a_single_machine_gets_a_folder_without_a_change_to_its_session():
+    assert len({shared_folder(session_without_shared_folder("local[2]")) for _ in range(2)}) == 1
 
 
 def test_concurrent_work_finishes_before_a_failure_is_raised(spark):

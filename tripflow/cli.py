@@ -12,82 +12,100 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.audits.deliveries import measure_backlogs
 from tripflow.feeds import FEEDS, Feed
 from tripflow.feeds.lookups import LOOKUPS, Lookup
-from tripflow.plans import refresh as jobs
+from tripflow.plans import corrections
 from tripflow.plans.catalog import Published
 from tripflow.plans.dimensions import Snapshot
 from tripflow.plans.gold import LateTrips
-from tripflow.plans.quality import CheckOutcome
+from tripflow.plans.names import publish, register_views, update_names
+from tripflow.plans.quality import CheckOutcome, check_silver
+from tripflow.plans.refresh import Stage, refresh, run_monthly, run_stage
 from tripflow.plans.warehouse import Warehouse
 from tripflow.registry import all_queries
 from tripflow.session import build_session
-from tripflow.sources.landing import land
+from tripflow.sources.landing import Landing, land
 from tripflow.sources.lookup_files import read_lookup
 from tripflow.sources.tables import write
 from tripflow.streaming.ingest import ingest_feeds
 
-# Distinct from a crash (1) and from wrong usage (2): the tables were published, and a retry won't help.
+# Distinct from a crash (1) and from wrong usage (2): everything else was done, and a retry won't help.
 CHECKS_FAILED = 3
+FILES_UNREADABLE = 4
 
 Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    loads_lookups = arguments.command is _run or (
+        arguments.command is _refresh and arguments.stage in (None, Stage.LOOKUPS)
+    )
+    if loads_lookups and not arguments.lookups:
+        parser.error("--lookups is required, except for a single stage other than lookups")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tripflow").setLevel(logging.INFO)
-    outcome = arguments.command(arguments)
-    if outcome is None:
-        return 0
-    outcome.report.where("status != 'pass'").orderBy("status", "feed", "column_name").show(100, truncate=False)
-    return CHECKS_FAILED if outcome.failed else 0
+    return arguments.command(arguments) or 0
 
 
-def _run(arguments: Arguments) -> CheckOutcome:
+def _run(arguments: Arguments) -> int:
     """Land, ingest and refresh: the whole monthly job."""
-    warehouse = _warehouse(arguments)
-    lookups = _read_lookups(warehouse.spark, arguments.lookups)
-    return jobs.run_monthly(warehouse, arguments.inbox, lookups, _options(arguments)).checks
+    outcome = run_monthly(_warehouse(arguments), arguments.inbox, _lookups(arguments), arguments.late_trips)
+    return max(_status_of_checks(outcome.checks), _status_of_landing(outcome.landing))
 
 
-def _land(arguments: Arguments) -> None:
+def _land(arguments: Arguments) -> int:
     """Copy the inbox's new and changed files to the raw folders."""
-    land(_session(), arguments.inbox, arguments.warehouse)
+    return _status_of_landing(land(_session(), arguments.inbox, arguments.warehouse))
 
 
 def _ingest(arguments: Arguments) -> None:
     """Stream new raw files into bronze."""
-    ingest_feeds(_warehouse(arguments))
+    warehouse = _warehouse(arguments)
+    ingest_feeds(warehouse)
+    update_names(warehouse)
 
 
-def _refresh(arguments: Arguments) -> CheckOutcome:
-    """Update lookups, histories, silver and gold from bronze, then run the checks."""
-    warehouse = _warehouse(arguments)
-    lookups = _read_lookups(warehouse.spark, arguments.lookups)
-    return jobs.refresh(warehouse, Published(warehouse).bronze_by_feed(), lookups, _options(arguments))
+def _refresh(arguments: Arguments) -> int:
+    """Update lookups, histories, silver and gold from bronze, then run the checks; or run one of these stages."""
+    warehouse, lookups, late_trips = _warehouse(arguments), _lookups(arguments), arguments.late_trips
+    if arguments.stage:
+        checks = run_stage(warehouse, arguments.stage, arguments.feeds, lookups=lookups, late_trips=late_trips)
+    else:
+        checks = refresh(warehouse, Published(warehouse).bronze_by_feed(arguments.feeds), lookups, late_trips)
+    return _status_of_checks(checks) if checks else 0
 
 
-def _check(arguments: Arguments) -> CheckOutcome:
+def _check(arguments: Arguments) -> int:
     """Run the checks on silver."""
-    return jobs.check_silver(_warehouse(arguments), arguments.check_since)
+    return _status_of_checks(check_silver(_warehouse(arguments)))
+
+
+def _publish(arguments: Arguments) -> None:
+    """Enter the tables in the session's catalog, for other jobs to query by name. Refreshes keep them current."""
+    publish(_warehouse(arguments), arguments.prefix)
 
 
 def _rebuild(arguments: Arguments) -> None:
     """Build one feed's silver and gold anew from all of bronze."""
-    warehouse = _warehouse(arguments)
-    jobs.rebuild_feed(warehouse, arguments.feed, warehouse.bronze(arguments.feed).read())
+    corrections.rebuild_feed(*_feed_to_correct(arguments))
 
 
 def _backfill(arguments: Arguments) -> None:
     """Build one pickup month of one feed anew from all of bronze."""
-    warehouse = _warehouse(arguments)
-    jobs.backfill(warehouse, arguments.feed, warehouse.bronze(arguments.feed).read(), arguments.month)
+    corrections.backfill(*_feed_to_correct(arguments), arguments.month)
+
+
+def _retract(arguments: Arguments) -> None:
+    """Undo one delivery in silver and gold, for good."""
+    corrections.retract(*_feed_to_correct(arguments), corrections.Delivery(arguments.file, arguments.arrived_at))
 
 
 def _status(arguments: Arguments) -> None:
     """Show each feed's high-water mark and what its next refresh will read."""
     warehouse = _warehouse(arguments)
-    silver = {feed: warehouse.silver(feed).read() for feed in FEEDS}
+    tables = {feed: warehouse.silver(feed) for feed in FEEDS}
+    silver = {feed: table.read_complete() if table.exists() else table.read() for feed, table in tables.items()}
     measure_backlogs(Published(warehouse).bronze_by_feed(), silver).show(truncate=False)
 
 
@@ -104,7 +122,7 @@ def _stream(arguments: Arguments) -> None:
 
 def _sql(arguments: Arguments) -> None:
     """Run Spark SQL on the warehouse's tables, and show its first rows or store all of them."""
-    _warehouse(arguments).register_views()
+    register_views(_warehouse(arguments))
     _deliver(_session().sql(arguments.statement), arguments.out)
 
 
@@ -129,13 +147,27 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(_session(), arguments.warehouse)
 
 
-def _options(arguments: Arguments) -> jobs.RefreshOptions:
-    return jobs.RefreshOptions(arguments.late_trips, arguments.check_since)
+def _feed_to_correct(arguments: Arguments) -> tuple[Warehouse, Feed, DataFrame]:
+    warehouse = _warehouse(arguments)
+    return warehouse, arguments.feed, Published(warehouse).bronze(arguments.feed)
 
 
-def _read_lookups(spark: SparkSession, folder: str) -> dict[Lookup, Snapshot]:
+def _lookups(arguments: Arguments) -> dict[Lookup, Snapshot] | None:
+    if not arguments.lookups:
+        return None
     now = datetime.now(timezone.utc)
-    return {lookup: Snapshot(read_lookup(spark, folder, lookup), now) for lookup in LOOKUPS}
+    return {lookup: Snapshot(read_lookup(_session(), arguments.lookups, lookup), now) for lookup in LOOKUPS}
+
+
+def _status_of_checks(checks: CheckOutcome) -> int:
+    checks.report.where("status != 'pass'").orderBy("status", "feed", "column_name").show(100, truncate=False)
+    return CHECKS_FAILED if checks.failed else 0
+
+
+def _status_of_landing(landing: Landing) -> int:
+    for name in landing.unreadable:
+        print(f"Unreadable, and not landed: {name}")
+    return FILES_UNREADABLE if landing.unreadable else 0
 
 
 def _feed(name: str) -> Feed:
@@ -153,10 +185,14 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "--warehouse": {"required": True, "help": "the warehouse's root folder"},
         "--inbox": {"required": True, "help": "the folder that trip files are delivered to"},
-        "--lookups": {"required": True, "help": "the folder with the five lookup CSV files"},
+        "--lookups": {"help": "the folder with the five lookup CSV files"},
         "--feed": {"required": True, "type": _feed, "help": ", ".join(feed.name for feed in FEEDS)},
         "--month": {"required": True, "type": _month, "metavar": "YYYY-MM"},
-        "--check-since": {"type": _month, "metavar": "YYYY-MM", "help": "check no earlier pickup months"},
+        "--feeds": {"nargs": "+", "type": _feed, "default": FEEDS, "help": "only these feeds"},
+        "--stage": {"type": Stage, "choices": list(Stage), "help": "only this stage"},
+        "--file": {"required": True, "help": "the delivery's source_file in bronze"},
+        "--arrived-at": {"required": True, "type": datetime.fromisoformat, "help": "its ingestion_at, by default UTC"},
+        "--prefix": {"default": "", "help": "what the namespaces' names start with, such as taxi_ for taxi_gold"},
         "--late-trips": {
             "type": LateTrips,
             "default": LateTrips.RECOMPUTE,
@@ -168,14 +204,16 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "a warehouse's root folder, or a bronze export"},
         "--out": {"help": "a new folder to write the result to, as Parquet"},
     }
-    commands: dict[str, tuple[Callable[[Arguments], CheckOutcome | None], list[str]]] = {
-        "run": (_run, ["--warehouse", "--inbox", "--lookups", "--late-trips", "--check-since"]),
+    commands: dict[str, tuple[Callable[[Arguments], int | None], list[str]]] = {
+        "run": (_run, ["--warehouse", "--inbox", "--lookups", "--late-trips"]),
         "land": (_land, ["--warehouse", "--inbox"]),
         "ingest": (_ingest, ["--warehouse"]),
-        "refresh": (_refresh, ["--warehouse", "--lookups", "--late-trips", "--check-since"]),
-        "check": (_check, ["--warehouse", "--check-since"]),
+        "refresh": (_refresh, ["--warehouse", "--lookups", "--late-trips", "--stage", "--feeds"]),
+        "check": (_check, ["--warehouse"]),
+        "publish": (_publish, ["--warehouse", "--prefix"]),
         "rebuild": (_rebuild, ["--warehouse", "--feed"]),
         "backfill": (_backfill, ["--warehouse", "--feed", "--month"]),
+        "retract": (_retract, ["--warehouse", "--feed", "--file", "--arrived-at"]),
         "status": (_status, ["--warehouse"]),
         "query": (_query, ["name", "--data", "--out"]),
         "stream": (_stream, ["job", "--warehouse", "--out"]),

@@ -13,6 +13,7 @@ _PYTHON_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _MICROS_PER_DAY = 86_400_000_000
 
 UNKNOWN_MONTH = 0
+WEEKS_PER_MONTH = 4
 
 
 def to_wall_clock(instant: str) -> str:
@@ -75,6 +76,11 @@ def year_month(day: str) -> str:
     return f"coalesce(year({day_of(day)}) * 100 + month({day_of(day)}), {UNKNOWN_MONTH})"
 
 
+def week_of_month(day: str) -> str:
+    """Which of its month's four stretches of about a week a day or wall-clock time lies in, from 0; 0 for null."""
+    return f"coalesce(int(dayofmonth({day_of(day)}) DIV 8), 0)"
+
+
 def month_number(day: date) -> int:
     """What ``year_month`` gives for a Python date."""
     return day.year * 100 + day.month

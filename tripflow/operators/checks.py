@@ -11,6 +11,8 @@ from tripflow.functions.expressions import Constant, is_in, literal, named
 
 ERROR, WARN = "error", "warn"
 
+FINDING_COLUMNS = {"number": "int", "value": "string", "failures": "bigint"}
+
 
 @dataclass(frozen=True)
 class Check:
@@ -66,7 +68,12 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check], row_id: str) -> DataF
 
 
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of ``failures`` and its ``status``: pass, warn or fail.
+    """One row per check with its number of ``failures`` and its ``status``: pass, warn or fail."""
+    return report_findings(find_failures(rows, checks), checks)
+
+
+def find_failures(rows: DataFrame, checks: Sequence[Check], *parts: str) -> DataFrame:
+    """The ``failures`` per check ``number`` and unaccepted ``value``, within each part that the columns ``parts`` name.
 
     All checks share one scan. A row emits only the findings it has, plus its values under uniqueness
     checks, and equal findings are counted before the shuffle.
@@ -74,29 +81,37 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     numbered = list(enumerate(checks))
     findings = ", ".join(_finding(number, check) for number, check in numbered)
     routine = ", ".join(_finding(number, check) for number, check in numbered if check.kind == "unique")
-    occurrences = (
-        rows.selectExpr(f"explode(IF({_breaks_any(checks)}, array({findings}), array({routine}))) AS finding")
+    is_unique = _is_kind(checks, "unique")
+    return (
+        rows.selectExpr(*parts, f"explode(IF({_breaks_any(checks)}, array({findings}), array({routine}))) AS finding")
         .where("finding IS NOT NULL")
-        .groupBy("finding.number", "finding.value")
+        .groupBy(*parts, "finding.number", "finding.value")
         .count()
+        .where(f"count > 1 OR NOT {is_unique}")
+        .groupBy(*parts, "number", *named(value=f"IF({is_unique}, NULL, value)"))
+        .agg(*named(failures=f"sum(IF({is_unique}, 1, count))"))
     )
 
-    def is_kind(kind: str) -> str:
-        return is_in("number", [number for number, check in numbered if check.kind == kind])
 
-    weight = f"IF({is_kind('unique')}, int(count > 1), IF({is_kind('accepted_values')}, 1, count))"
+def report_findings(findings: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add up ``find_failures`` to the result of ``count_failures``. No unique value may occur in two parts."""
     status = f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{WARN}' THEN 'warn' ELSE 'fail' END"
-    none_yet = rows.sparkSession.sql(f"SELECT explode(sequence(0, {len(checks) - 1})), 0L")
+    none_yet = findings.sparkSession.sql(f"SELECT explode(sequence(0, {len(checks) - 1})), NULL, 0L")
+    total = f"IF({_is_kind(checks, 'accepted_values')}, count(DISTINCT value), sum(failures))"
     descriptions = ", ".join(f"struct({check.description})" for check in checks)
     return (
-        occurrences.selectExpr("number", f"{weight} AS failures")
+        findings.select(*FINDING_COLUMNS)
         .union(none_yet)
         .groupBy("number")
-        .agg(*named(failures="sum(failures)", description=f"array({descriptions})[number]"))
+        .agg(*named(failures=total, description=f"array({descriptions})[number]"))
         .selectExpr("description.*", "failures", f"{status} AS status")
     )
 
 
+def _is_kind(checks: Sequence[Check], kind: str) -> str:
+    return is_in("number", [number for number, check in enumerate(checks) if check.kind == kind])
+
+
 def _breaks_any(checks: Sequence[Check]) -> str:
     return " OR ".join(f"({check.broken_by})" for check in checks if check.broken_by) or "false"
 

@@ -1,8 +1,7 @@
-"""Finding the rows that a table has not seen yet, and merging them into it."""
+"""Finding the rows that a table has not seen yet."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,11 +22,3 @@ def is_new(stamp: str, mark: datetime | None) -> str:
     The mark is a constant in the plan, so the scan can skip whole folders and row groups.
     """
     return "true" if mark is None else f"({stamp} > {literal(mark)})"
-
-
-def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``target`` with known keys replaced by the batch's rows and new keys added; nothing is deleted.
-
-    The key must be unique and non-null on each side, so the join has no hot values.
-    """
-    return target.join(batch.select(*key), list(key), "left_anti").select(*target.columns).unionByName(batch)

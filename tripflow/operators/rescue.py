@@ -12,6 +12,9 @@ from tripflow.functions.times import to_instant
 
 RESCUE_COLUMNS = {"rescued_fields": "string", "_rescued_data": "string"}
 
+# Spark has no type for times in nanoseconds, so files that have them are read with this one.
+NANOSECOND_TIME = "struct<epoch_nanos:bigint>"
+
 _WHOLE_NUMBER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _BEYOND_BIGINT = f"{2**63}D"
 _JSON_OPTIONS = {
@@ -52,6 +55,8 @@ def _convert(value: str, found: T.DataType, declared: str) -> str:
     """``value`` as the declared type where that loses nothing, else null."""
     if declared == "timestamp" and isinstance(found, T.TimestampNTZType):
         return to_instant(value)
+    if declared == "timestamp" and found.simpleString() == NANOSECOND_TIME:
+        return f"CASE WHEN {value}.epoch_nanos % 1000 = 0 THEN timestamp_micros({value}.epoch_nanos DIV 1000) END"
     if declared in ("int", "bigint", "double"):
         if isinstance(found, T.StringType):
             number = f"CASE WHEN {value} RLIKE {literal(_WHOLE_NUMBER_TEXT)} THEN try_cast({value} AS BIGINT) END"

@@ -63,7 +63,7 @@ class Catalog(ABC):
 
 @dataclass(frozen=True)
 class Published(Catalog):
-    """A refreshed warehouse. Queries read its stored gold tables."""
+    """A refreshed warehouse. Queries read its stored gold tables, and fail if one is missing or half-written."""
 
     warehouse: Warehouse
 
@@ -71,20 +71,20 @@ class Published(Catalog):
         return self.warehouse.bronze(feed).path
 
     def bronze(self, feed: Feed) -> DataFrame:
-        return self.warehouse.bronze(feed).read().selectExpr(*feed.bronze_schema)
+        return self.warehouse.bronze(feed).read_complete().selectExpr(*feed.bronze_schema)
 
     def trips(self, feed: Feed) -> DataFrame:
-        return self.warehouse.fact(feed).read()
+        return self.warehouse.fact(feed).read_complete()
 
     def daily_summary(self) -> DataFrame:
-        return self.warehouse.daily_summary().read()
+        return self.warehouse.daily_summary().read_complete()
 
     def current(self, lookup: Lookup) -> DataFrame:
-        rows = self.warehouse.dimension(lookup).read()
+        rows = self.warehouse.dimension(lookup).read_complete()
         return rows.where("valid_to IS NULL").selectExpr(*lookup.schema) if lookup.versioned else rows
 
     def versions(self, lookup: Lookup) -> DataFrame:
-        return self.warehouse.dimension(lookup).read()
+        return self.warehouse.dimension(lookup).read_complete()
 
 
 @dataclass(frozen=True)

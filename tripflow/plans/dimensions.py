@@ -8,8 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripflow.feeds.lookups import Lookup
+from tripflow.functions.times import from_micros, to_micros
 from tripflow.operators.history import changes_since, versions
 from tripflow.plans.warehouse import Warehouse
+from tripflow.sources import files
+from tripflow.sources.tables import IncompleteTable
 
 
 class Snapshot(NamedTuple):
@@ -32,24 +35,41 @@ def load_lookup(warehouse: Warehouse, lookup: Lookup, rows: DataFrame) -> DataFr
     return table.read()
 
 
-def record_snapshot(warehouse: Warehouse, lookup: Lookup, snapshot: Snapshot) -> None:
-    """Apply a snapshot to the stored history: open, close or replace the versions of the codes that changed."""
-    history = warehouse.history(lookup)
-    history.append(changes_since(history.read(), snapshot.rows, lookup.code, lookup.texts, snapshot.taken_at))
+def load_snapshot(warehouse: Warehouse, lookup: Lookup, snapshot: Snapshot) -> None:
+    """Store a lookup, and beside it the time that its history is to date it by."""
+    load_lookup(warehouse, lookup, snapshot.rows)
+    files.write_note(warehouse.spark, _time_note(warehouse, lookup), str(to_micros(snapshot.taken_at)))
+
+
+def record_snapshots(warehouse: Warehouse, lookup: Lookup, *snapshots: Snapshot) -> None:
+    """Apply snapshots to the stored history in turn: open, close or replace the versions of codes that changed."""
+    log = warehouse.change_log(lookup)
+    for snapshot in snapshots:
+        log.append(changes_since(log.read(), snapshot.rows, lookup.code, lookup.texts, snapshot.taken_at))
+    warehouse.history(lookup).replace(versions(log.read(), lookup.code, lookup.texts))
+
+
+def update_history(warehouse: Warehouse, lookup: Lookup) -> None:
+    """Apply the stored lookup to its history."""
+    stored, micros = warehouse.lookup(lookup), files.read_note(warehouse.spark, _time_note(warehouse, lookup))
+    if not micros:
+        raise IncompleteTable(stored.path)
+    record_snapshots(warehouse, lookup, Snapshot(stored.read_complete(), from_micros(int(micros))))
 
 
 def publish_dimension(warehouse: Warehouse, lookup: Lookup) -> None:
-    """Replace a dimension with all versions of its lookup's history, or with the lookup itself if it has none."""
-    if lookup.versioned:
-        rows = versions(warehouse.history(lookup).read(), lookup.code, lookup.texts)
-    else:
-        rows = warehouse.lookup(lookup).read()
-    warehouse.dimension(lookup).replace(rows)
+    """Replace a dimension with its lookup's history, or with the lookup itself if it has none."""
+    source = warehouse.history(lookup) if lookup.versioned else warehouse.lookup(lookup)
+    warehouse.dimension(lookup).replace(source.read_complete())
 
 
 def update_dimension(warehouse: Warehouse, lookup: Lookup, snapshot: Snapshot) -> None:
     """Load a lookup, update its history and publish its dimension."""
-    stored = load_lookup(warehouse, lookup, snapshot.rows)
+    load_snapshot(warehouse, lookup, snapshot)
     if lookup.versioned:
-        record_snapshot(warehouse, lookup, Snapshot(stored, snapshot.taken_at))
+        update_history(warehouse, lookup)
     publish_dimension(warehouse, lookup)
+
+
+def _time_note(warehouse: Warehouse, lookup: Lookup) -> str:
+    return f"{warehouse.lookup(lookup).path}/_taken_at"

@@ -13,7 +13,9 @@ from tripflow.functions.money import money_mean, money_sum
 from tripflow.functions.times import day_of
 from tripflow.operators.groups import join_by_group
 from tripflow.plans.silver import backlog
-from tripflow.sources.tables import MonthlyTable, months_of
+from tripflow.session import cached
+from tripflow.sources.monthly import MonthlyTable, weeks_of
+from tripflow.sources.tables import with_week
 
 DAILY_KEY = "daily_zone_vendor_key"
 DAILY_STAMP = "max_ingestion_at"
@@ -51,7 +53,7 @@ def summary_table(spark: SparkSession, path: str) -> MonthlyTable:
 
 def update_fact(silver: MonthlyTable, fact: MonthlyTable) -> None:
     """Bring a trip fact table level with its silver table."""
-    fact.upsert(backlog(silver.read_complete(), silver.event_time, fact), is_scan=True)
+    fact.upsert(backlog(silver.read_complete(), fact), is_scan=True, held_mark=silver.held_mark())
 
 
 def summarise_days(trips: DataFrame) -> DataFrame:
@@ -76,22 +78,29 @@ def summarise_days(trips: DataFrame) -> DataFrame:
 
 
 def recompute_groups(changed: DataFrame, silver: MonthlyTable, summary: MonthlyTable) -> None:
-    """Summarise anew the groups that the ``changed`` trips fall into, reading only their months of silver.
+    """Summarise anew the groups that the ``changed`` trips fall into, reading only their weeks of silver.
 
-    Adding the changes to the stored totals would be cheaper, but would count a resent trip twice.
+    A group without trips goes. Adding the changes to the stored totals would count a resent trip twice.
     """
     if not summary.is_built():
-        summary.replace(summarise_days(silver.read()))
+        summary.replace(summarise_days(silver.read_complete()), held_mark=silver.held_mark())
         return
-    touched = changed.select(*named(**DAILY_GROUP)).distinct()
-    figures = summarise_days(silver.read(months_of(changed, YELLOW.pickup)))
-    summary.upsert(join_by_group(figures, touched, list(DAILY_GROUP), "left_semi"))
+    with cached(changed.select(*named(**DAILY_GROUP)).distinct()) as touched:
+        trips = silver.read_weeks(weeks_of(with_week(touched, summary.event_time)))
+        keyed = touched.selectExpr(f"{surrogate_key(*DAILY_GROUP)} AS {DAILY_KEY}", "*")
+        summary.upsert(summarise_groups(trips, touched), held_mark=silver.held_mark(), withdrawn=keyed)
+
+
+def summarise_groups(trips: DataFrame, groups: DataFrame) -> DataFrame:
+    """``summarise_days`` for some groups. The trips of others are dropped before anything is added up."""
+    grouped = trips.select("*", *named(**DAILY_GROUP))
+    return summarise_days(join_by_group(grouped, groups, list(DAILY_GROUP), "left_semi").drop(*DAILY_GROUP))
 
 
 def update_summary(silver: MonthlyTable, summary: MonthlyTable, late_trips: LateTrips = LateTrips.RECOMPUTE) -> None:
     """Refresh the groups of the daily summary that newly arrived yellow trips touch."""
-    new_trips = backlog(silver.read_complete(), silver.event_time, summary, DAILY_STAMP)
+    new_trips = backlog(silver.read_complete(), summary, DAILY_STAMP)
     if late_trips is LateTrips.RECOMPUTE:
         recompute_groups(new_trips, silver, summary)
     else:
-        summary.upsert(summarise_days(new_trips))
+        summary.upsert(summarise_days(new_trips), held_mark=silver.held_mark())

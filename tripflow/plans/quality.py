@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripflow.feeds import Feed
-from tripflow.operators.checks import count_failures, failing_rows
+from tripflow.feeds import FEEDS, Feed
+from tripflow.functions.expressions import is_in
+from tripflow.operators.checks import FINDING_COLUMNS, count_failures, failing_rows, find_failures, report_findings
 from tripflow.plans.across_feeds import across_feeds
-from tripflow.sources.tables import store
+from tripflow.plans.warehouse import Warehouse
+from tripflow.session import map_concurrently
+from tripflow.sources import files
+from tripflow.sources.tables import BATCH, MONTH, BatchTable, Table, write
 
 logger = logging.getLogger(__name__)
 
+_REPORT_SCHEMA = {
+    **dict.fromkeys(("feed", "column_name", "check_type", "severity"), "string"),
+    "failures": "bigint",
+    "status": "string",
+}
+_MONTH_OF_FILE = re.compile(rf"/{MONTH}=(-?\d+)/[^/]+/[^/]+$")
+
 
 class CheckOutcome(NamedTuple):
     """The stored report, and whether any error-level check failed."""
@@ -33,11 +48,49 @@ def failing_trips(silver: Mapping[Feed, DataFrame]) -> DataFrame:
     return across_feeds(silver, lambda trips, feed: failing_rows(trips, feed.checks, f"{feed.id_column} AS trip_id"))
 
 
-def run_checks(silver: Mapping[Feed, DataFrame], report_path: str) -> CheckOutcome:
-    """Run every check, whichever of them fail, store the report and log the error-level failures."""
-    report = store(check_report(silver), report_path)
+def check_silver(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> CheckOutcome:
+    """Report on the whole stored silver tables, reading only the months that have changed since they were checked."""
+
+    def check_feed(feed: Feed) -> tuple[Feed, DataFrame]:
+        return feed, report_findings(_findings_by_month(warehouse, feed), feed.checks)
+
+    reports = dict(map_concurrently(warehouse.spark, check_feed, feeds))
+    return deliver_report(across_feeds(reports, lambda report, _: report), warehouse.audit_path("check_report"))
+
+
+def deliver_report(counted: DataFrame, path: str) -> CheckOutcome:
+    """Store the report of some feeds beside the latest of the others, and log all error-level failures."""
+    write(counted, path, "overwrite", "feed", keep_other_partitions=True)
+    report = Table(counted.sparkSession, path, _REPORT_SCHEMA).read()
     failed = report.where("status = 'fail'").collect()
     if failed:
         listed = ", ".join(f"{row.feed}.{row.column_name} {row.check_type} ({row.failures})" for row in failed)
         logger.warning("%d error-level checks failed: %s", len(failed), listed)
     return CheckOutcome(report, bool(failed))
+
+
+def _findings_by_month(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The stored findings of every month, brought up to date. An id never leaves its month, so they add up.
+
+    A note says for each month which batch of findings holds, and for which state of its files and the checks.
+    """
+    silver = warehouse.silver(feed)
+    states = _month_states(silver.read_complete(), feed)
+    findings = BatchTable(silver.spark, warehouse.audit_path(f"findings_{feed.name}"), FINDING_COLUMNS | {MONTH: "int"})
+    note = f"{findings.path}/_batches"
+    batches: dict[str, int] = files.read_json_note(silver.spark, note) or {}
+    if changed := [month for month, state in states.items() if state not in batches]:
+        batch_id = max(files.partition_values(silver.spark, findings.path, BATCH), default=-1) + 1
+        findings.write_batch(find_failures(silver.read_months(changed), feed.checks, MONTH), batch_id)
+        batches = {state: batches.get(state, batch_id) for state in states.values()}
+        files.write_note(silver.spark, note, json.dumps(batches))
+    current = is_in(f"concat({BATCH}, '/', {MONTH})", (f"{batches[state]}/{month}" for month, state in states.items()))
+    return Table(silver.spark, findings.path, {**findings.schema, BATCH: "bigint"}).read().where(current)
+
+
+def _month_states(silver: DataFrame, feed: Feed) -> dict[int, str]:
+    """For each month a digest that changes with its files, which are never altered in place, and with the checks."""
+    digests = defaultdict(lambda: hashlib.sha256(repr(feed.checks).encode()))
+    for place in map(_MONTH_OF_FILE.search, sorted(silver.inputFiles())):
+        digests[int(place[1])].update(place[0].encode())
+    return {month: digest.hexdigest() for month, digest in digests.items()}

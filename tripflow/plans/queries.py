@@ -11,13 +11,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import FHV, FHVHV, GREEN, YELLOW, Feed
+from tripflow.feeds import ARRIVAL, DELIVERY_COLUMNS, FEEDS, FHV, FHVHV, GREEN, YELLOW, Feed
 from tripflow.feeds.lookups import LOOKUPS, VENDORS, ZONES, Lookup
+from tripflow.functions.expressions import literal, named
+from tripflow.functions.times import from_micros
+from tripflow.plans import quality
 from tripflow.plans.catalog import BronzeExport, open_catalog
+from tripflow.plans.corrections import Delivery, backfill, rebuild_feed, retract
 from tripflow.plans.dimensions import load_lookup, publish_dimension
-from tripflow.plans.gold import LateTrips
-from tripflow.plans.quality import failing_trips, run_checks
-from tripflow.plans.refresh import backfill, describe_tables, refresh
+from tripflow.plans.gold import DAILY_KEY, LateTrips, summarise_days
+from tripflow.plans.refresh import Stage, describe_tables, refresh, run_stage
 from tripflow.plans.replay import (
     APRIL_2025,
     MARCH_2025,
@@ -29,8 +32,15 @@ from tripflow.plans.replay import (
     runs,
 )
 from tripflow.plans.silver import clean
-from tripflow.plans.warehouse import Warehouse
-from tripflow.session import map_concurrently
+from tripflow.plans.warehouse import Layer, Warehouse
+from tripflow.session import cut_lineage, map_concurrently
+
+JANUARY_2025 = date(2025, 1, 1)
+
+_RIDE_MONEY = ("hvfhs_license_num", "pickup_datetime", "pulocationid", "base_passenger_fare", "driver_pay", "tips")
+
+# A refresh in parts that gets the yellow tables out first.
+_YELLOW_FIRST = ((Stage.SILVER, [YELLOW]), (Stage.GOLD, FEEDS), *((stage, FEEDS) for stage in Stage))
 
 
 def _build_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -146,26 +156,67 @@ def refresh_all(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH_202
     warehouse = Warehouse.scratch(spark)
     for seen in runs(BronzeExport(spark, data_dir), cutoff):
         checks = refresh(warehouse, seen.bronze_by_feed(), latest_snapshots(seen))
-    return describe_tables(warehouse, checks.report)
+    return describe_tables(warehouse.tables(Layer.SILVER, Layer.GOLD), checks)
+
+
+def refresh_by_stage(spark: SparkSession, data_dir: str, cutoff: datetime = MARCH_2025) -> DataFrame:
+    """The state of all tables after each stage of a refresh that is run in parts, with yellow's ahead of the rest."""
+    earlier, export = runs(BronzeExport(spark, data_dir), cutoff)
+    warehouse = Warehouse.scratch(spark)
+    refresh(warehouse, earlier.bronze_by_feed(), latest_snapshots(earlier))
+    tables = warehouse.tables(Layer.SEEDS, Layer.SNAPSHOTS, Layer.SILVER, Layer.GOLD)
+    states = []
+    for number, (stage, feeds) in enumerate(_YELLOW_FIRST, start=1):
+        lookups = latest_snapshots(export) if stage is Stage.LOOKUPS else None
+        checks = run_stage(warehouse, stage, feeds, source=export, lookups=lookups)
+        state = describe_tables(tables, checks).selectExpr(f"{number} AS call_number", f"'{stage}' AS stage", "*")
+        states.append(cut_lineage(state))
+    return reduce(DataFrame.unionByName, states)
 
 
 def backfill_month(
-    spark: SparkSession, data_dir: str, month: date = date(2025, 1, 1), cutoff: datetime = MARCH_2025
+    spark: SparkSession, data_dir: str, month: date = JANUARY_2025, cutoff: datetime = MARCH_2025
 ) -> DataFrame:
     """The money in the incrementally kept app-platform table after one month of it was rebuilt from bronze."""
     export = BronzeExport(spark, data_dir)
     warehouse = replay_silver(export, FHVHV, cutoff)
     backfill(warehouse, FHVHV, export.bronze(FHVHV), month)
-    shown = ("hvfhs_license_num", "pickup_datetime", "pulocationid", "base_passenger_fare", "driver_pay", "tips")
-    return warehouse.silver(FHVHV).read().selectExpr(FHVHV.id_column, *shown, "ingestion_at")
+    return warehouse.silver(FHVHV).read().selectExpr(FHVHV.id_column, *_RIDE_MONEY, ARRIVAL)
+
+
+def backfill_with_backlog(
+    spark: SparkSession, data_dir: str, month: date = JANUARY_2025, cutoff: datetime = MARCH_2025
+) -> DataFrame:
+    """The app-platform table after a backfill that ran ahead of a pending refresh, and after that refresh."""
+    export = BronzeExport(spark, data_dir)
+    warehouse = replay_silver(export.before(cutoff), FHVHV)
+    silver = warehouse.silver(FHVHV)
+    backfill(warehouse, FHVHV, export.bronze(FHVHV), month)
+    in_between = cut_lineage(silver.read().selectExpr(FHVHV.id_column, f"{ARRIVAL} AS {ARRIVAL}_after_backfill"))
+    run_stage(warehouse, Stage.SILVER, [FHVHV], source=export)
+    return silver.read().selectExpr(FHVHV.id_column, *_RIDE_MONEY, ARRIVAL).join(in_between, FHVHV.id_column, "left")
+
+
+def retract_delivery(spark: SparkSession, data_dir: str, since: datetime = MARCH_2025) -> DataFrame:
+    """The daily summary beside the trips beneath it, after undoing the first yellow delivery from ``since`` on."""
+    bronze, warehouse = BronzeExport(spark, data_dir).bronze(YELLOW), Warehouse.scratch(spark)
+    rebuild_feed(warehouse, YELLOW, bronze)
+    deliveries = bronze.where(f"{ARRIVAL} >= {literal(since)}").select(*DELIVERY_COLUMNS).distinct()
+    if first := deliveries.orderBy(ARRIVAL, "source_file").selectExpr("source_file", f"unix_micros({ARRIVAL})").first():
+        retract(warehouse, YELLOW, bronze, Delivery(first[0], from_micros(first[1])))
+
+    in_silver = summarise_days(warehouse.silver(YELLOW).read()).select(DAILY_KEY, *named(silver_rows="total_trips"))
+    fact_figures = named(fact_rows="total_trips", fact_tips="total_tip_amount")
+    in_fact = summarise_days(warehouse.fact(YELLOW).read()).select(DAILY_KEY, *fact_figures)
+    return warehouse.daily_summary().read().join(in_silver, DAILY_KEY, "left").join(in_fact, DAILY_KEY, "left")
 
 
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 57 checks on the clean trips, with their failures. Error-level failures are logged too."""
-    report_path = Warehouse.scratch(spark).audit_path("check_report")
-    return run_checks(open_catalog(spark, data_dir).trips_by_feed(), report_path).report
+    counted = quality.check_report(open_catalog(spark, data_dir).trips_by_feed())
+    return quality.deliver_report(counted, Warehouse.scratch(spark).audit_path("check_report")).report
 
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips behind each failing check."""
-    return failing_trips(open_catalog(spark, data_dir).trips_by_feed())
+    return quality.failing_trips(open_catalog(spark, data_dir).trips_by_feed())

@@ -1,63 +1,65 @@
-"""The jobs that run on a whole warehouse. Each can be repeated, or restarted from the top after a failure."""
+"""Keeping a warehouse current. Each job can be repeated, or restarted from the top after a failure."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, datetime, timezone
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
+from enum import StrEnum, auto
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripflow.feeds import ARRIVAL, FEEDS, YELLOW, Feed
-from tripflow.feeds.lookups import Lookup
-from tripflow.functions.expressions import literal, named
-from tripflow.functions.times import UNKNOWN_MONTH, month_number, utc_day
-from tripflow.plans.dimensions import Snapshot, update_dimension
-from tripflow.plans.gold import DAILY_STAMP, LateTrips, summarise_days, update_fact, update_summary
-from tripflow.plans.quality import CheckOutcome, run_checks
-from tripflow.plans.silver import backlog, clean, update_silver
+from tripflow.feeds import ARRIVAL, DELIVERY_COLUMNS, FEEDS, YELLOW, Feed
+from tripflow.feeds.lookups import LOOKUPS, Lookup
+from tripflow.functions.expressions import named
+from tripflow.plans.catalog import Catalog, Published
+from tripflow.plans.dimensions import Snapshot, load_snapshot, publish_dimension, update_dimension, update_history
+from tripflow.plans.gold import DAILY_STAMP, LateTrips, update_fact, update_summary
+from tripflow.plans.names import update_names
+from tripflow.plans.quality import CheckOutcome, check_silver
+from tripflow.plans.silver import update_silver
 from tripflow.plans.warehouse import Warehouse
 from tripflow.session import run_concurrently
-from tripflow.sources.landing import land
-from tripflow.sources.tables import MonthlyTable, months_of
+from tripflow.sources.landing import Landing, land
+from tripflow.sources.tables import DeclaredTable
 from tripflow.streaming.ingest import ingest_feeds
 
 
+class Stage(StrEnum):
+    """The parts of a refresh, in order."""
+
+    LOOKUPS = auto()
+    HISTORIES = auto()
+    SILVER = auto()
+    GOLD = auto()
+    CHECKS = auto()
+
+
 class MonthlyRun(NamedTuple):
     """What a run from inbox to gold did: the files it landed, the stamp of their rows, and the checks' verdict."""
 
-    landed_files: list[str]
+    landing: Landing
     arrived_at: datetime
     checks: CheckOutcome
 
 
-class RefreshOptions(NamedTuple):
-    """How the daily summary takes in late trips, and the first pickup month to check; all months by default."""
-
-    late_trips: LateTrips = LateTrips.RECOMPUTE
-    check_since: date | None = None
-
-
-DEFAULT_OPTIONS = RefreshOptions()
-
-
 def run_monthly(
-    warehouse: Warehouse, inbox: str, lookups: Mapping[Lookup, Snapshot], options: RefreshOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse, inbox: str, lookups: Mapping[Lookup, Snapshot], late_trips: LateTrips = LateTrips.RECOMPUTE
 ) -> MonthlyRun:
     """Land the inbox's new files, stream them into bronze under one arrival time, and refresh everything."""
-    landed_files = land(warehouse.spark, inbox, warehouse.root)
+    landing = land(warehouse.spark, inbox, warehouse.root)
     arrived_at = datetime.now(timezone.utc)
     ingest_feeds(warehouse, arrived_at)
-    bronze = {feed: warehouse.bronze(feed).read() for feed in FEEDS}
-    return MonthlyRun(landed_files, arrived_at, refresh(warehouse, bronze, lookups, options))
+    bronze = Published(warehouse).bronze_by_feed()
+    return MonthlyRun(landing, arrived_at, refresh(warehouse, bronze, lookups, late_trips))
 
 
 def refresh(
     warehouse: Warehouse,
     bronze: Mapping[Feed, DataFrame],
     lookups: Mapping[Lookup, Snapshot],
-    options: RefreshOptions = DEFAULT_OPTIONS,
+    late_trips: LateTrips = LateTrips.RECOMPUTE,
 ) -> CheckOutcome:
     """Bring lookups, histories, silver and gold up to date, then check silver.
 
@@ -65,87 +67,87 @@ def refresh(
     they do so side by side. The checks come last: they report on the data but don't hold gold back.
     """
     chains = [partial(update_dimension, warehouse, lookup, snapshot) for lookup, snapshot in lookups.items()]
-    chains += [partial(refresh_feed, warehouse, feed, rows, options.late_trips) for feed, rows in bronze.items()]
+    chains += [partial(refresh_feed, warehouse, feed, rows, late_trips) for feed, rows in bronze.items()]
     run_concurrently(warehouse.spark, chains)
-    return check_silver(warehouse, options.check_since)
+    update_names(warehouse)
+    return check_silver(warehouse, bronze)
+
+
+def run_stage(
+    warehouse: Warehouse,
+    stage: Stage,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    source: Catalog | None = None,
+    lookups: Mapping[Lookup, Snapshot] | None = None,
+    late_trips: LateTrips = LateTrips.RECOMPUTE,
+) -> CheckOutcome | None:
+    """Run one stage on what the earlier ones have stored; it fails if that is missing or half-written.
+
+    Only the first stage needs ``lookups``. Silver reads the bronze tables of ``source``, by default the warehouse's.
+    """
+    match stage:
+        case Stage.LOOKUPS:
+            if lookups is None:
+                raise ValueError("Loading the lookups needs their files.")
+            steps = [partial(load_snapshot, warehouse, *loaded) for loaded in lookups.items()]
+        case Stage.HISTORIES:
+            steps = [partial(update_history, warehouse, lookup) for lookup in LOOKUPS if lookup.versioned]
+        case Stage.SILVER:
+            bronze = (source or Published(warehouse)).bronze_by_feed(feeds)
+            steps = [partial(refresh_silver, warehouse, feed, bronze[feed]) for feed in feeds]
+        case Stage.GOLD:
+            steps = [partial(refresh_gold, warehouse, feed, late_trips) for feed in feeds]
+            steps += [partial(publish_dimension, warehouse, lookup) for lookup in LOOKUPS]
+        case Stage.CHECKS:
+            return check_silver(warehouse, feeds)
+    run_concurrently(warehouse.spark, steps)
+    update_names(warehouse)
+    return None
 
 
 def refresh_feed(
     warehouse: Warehouse, feed: Feed, bronze: DataFrame, late_trips: LateTrips = LateTrips.RECOMPUTE
 ) -> None:
     """Update one feed's silver and gold. Each table has its own mark, so gold catches up even if silver is current."""
-    silver = warehouse.silver(feed)
-    update_silver(bronze, feed, silver)
-    gold = [partial(update_fact, silver, warehouse.fact(feed))]
-    if feed is YELLOW:
-        gold.append(partial(update_summary, silver, warehouse.daily_summary(), late_trips))
-    run_concurrently(warehouse.spark, gold)
+    refresh_silver(warehouse, feed, bronze)
+    refresh_gold(warehouse, feed, late_trips)
 
 
-def check_silver(warehouse: Warehouse, since: date | None = None) -> CheckOutcome:
-    """Run all checks on the stored silver tables and store their report.
+def refresh_silver(warehouse: Warehouse, feed: Feed, bronze: DataFrame) -> None:
+    update_silver(without_retracted(warehouse, feed, bronze), feed, warehouse.silver(feed))
 
-    This is the one step whose shuffle grows with all of history. ``since`` limits it to the pickup months
-    from then on, and to trips without a pickup time.
-    """
 
-    def checked_rows(table: MonthlyTable) -> DataFrame:
-        if since is None:
-            return table.read()
-        return table.read([UNKNOWN_MONTH, *(month for month in table.months() if month >= month_number(since))])
+def refresh_gold(warehouse: Warehouse, feed: Feed, late_trips: LateTrips = LateTrips.RECOMPUTE) -> None:
+    silver = warehouse.silver(feed)
+    steps = [partial(update_fact, silver, warehouse.fact(feed))]
+    if feed is YELLOW:
+        steps.append(partial(update_summary, silver, warehouse.daily_summary(), late_trips))
+    run_concurrently(warehouse.spark, steps)
 
-    silver = {feed: checked_rows(warehouse.silver(feed)) for feed in FEEDS}
-    return run_checks(silver, warehouse.audit_path("check_report"))
 
+def without_retracted(warehouse: Warehouse, feed: Feed, bronze: DataFrame) -> DataFrame:
+    """The bronze rows that may reach silver. Those of a retracted delivery stay in bronze only as a record."""
+    retractions = warehouse.retractions(feed)
+    return bronze.join(retractions.read(), list(DELIVERY_COLUMNS), "left_anti") if retractions.exists() else bronze
 
-def rebuild_feed(warehouse: Warehouse, feed: Feed, bronze: DataFrame) -> None:
-    """Build one feed's silver and gold anew from all of bronze, for example after a rule has changed."""
-    silver = warehouse.silver(feed)
-    silver.replace(clean(bronze, feed))
-    warehouse.fact(feed).replace(silver.read(), is_scan=True)
-    if feed is YELLOW:
-        warehouse.daily_summary().replace(summarise_days(silver.read()))
 
+def latest_change(rows: DataFrame) -> str:
+    """Aggregate: when a table's rows last changed; null for a table that doesn't record it."""
+    stamp = next((column for column in (ARRIVAL, DAILY_STAMP, "valid_from") if column in rows.columns), "NULL")
+    return f"max(CAST({stamp} AS TIMESTAMP))"
 
-def backfill(warehouse: Warehouse, feed: Feed, bronze: DataFrame, month: date) -> None:
-    """Rebuild one pickup month of silver from all of bronze, leaving the rows of all other months as they are.
 
-    Gold tables that are published follow, because their marks can't see rows that vanish. The month may
-    take in rows that no refresh has seen yet, which lifts the marks above other months' pending rows;
-    those months are marked unfinished first, so the next refresh still reads them.
-    """
-    silver, fact, summary = warehouse.silver(feed), warehouse.fact(feed), warehouse.daily_summary()
-    if not silver.is_built():
-        raise ValueError(f"{silver.path} has no complete load to backfill; refresh it first.")
-    start = datetime(month.year, month.month, 1)
-    end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
-    number = month_number(month)
-
-    pending = months_of(backlog(bronze, utc_day(feed.pickup), silver), utc_day(feed.pickup))
-    gold = [(fact, ARRIVAL), *([(summary, DAILY_STAMP)] if feed is YELLOW else [])]
-    published = [(table, stamp) for table, stamp in gold if table.is_built()]
-    silver.mark_unfinished(pending)
-    for table, stamp in published:
-        table.mark_unfinished(pending + months_of(backlog(silver.read(), feed.pickup, table, stamp), feed.pickup))
-
-    in_month = bronze.where(f"{feed.pickup} >= {literal(start)} AND {feed.pickup} < {literal(end)}")
-    silver.replace_month(clean(in_month, feed), number)
-    for table, _ in published:
-        trips = silver.read([number])
-        table.replace_month(summarise_days(trips) if table is summary else trips, number)
-
-
-def describe_tables(warehouse: Warehouse, report: DataFrame) -> DataFrame:
-    """One row per silver and gold table: its size, its latest change and, for silver, the checks it missed."""
+def describe_tables(tables: Mapping[str, DeclaredTable], checks: CheckOutcome | None = None) -> DataFrame:
+    """One row per table: its size, its latest change and, for silver, the ``checks`` that it missed."""
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
-        stamp = next((column for column in (ARRIVAL, DAILY_STAMP, "valid_from") if column in rows.columns), "NULL")
-        latest = f"max(CAST({stamp} AS TIMESTAMP))"
-        return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{latest} AS latest_change")
+        return rows.select(*named(table_name=f"'{name}'", row_count="count(*)", latest_change=latest_change(rows)))
 
-    tables = {name: table for name, table in warehouse.tables().items() if not name.startswith("bronze")}
-    sizes = [describe(name, table.read()) for name, table in tables.items()]
-    missed = report.groupBy(*named(table_name="concat('silver_', feed)")).agg(
+    sizes = reduce(DataFrame.unionByName, (describe(name, table.read_complete()) for name, table in tables.items()))
+    if checks is None:
+        return sizes.select("*", *named(failed_checks="bigint(NULL)", warned_checks="bigint(NULL)"))
+    missed = checks.report.groupBy(*named(table_name="concat('silver_', feed)")).agg(
         *named(failed_checks="count_if(status = 'fail')", warned_checks="count_if(status = 'warn')")
     )
-    return reduce(DataFrame.unionByName, sizes).join(missed, "table_name", "left")
+    return sizes.join(missed, "table_name", "left")

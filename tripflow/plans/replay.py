@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from tripflow.feeds import YELLOW, Feed
 from tripflow.feeds.lookups import LOOKUPS, Lookup
 from tripflow.plans.catalog import BronzeExport
-from tripflow.plans.dimensions import Snapshot, publish_dimension, record_snapshot
+from tripflow.plans.dimensions import Snapshot, publish_dimension, record_snapshots
 from tripflow.plans.gold import LateTrips, update_fact, update_summary
 from tripflow.plans.silver import update_silver
 from tripflow.plans.warehouse import Warehouse
@@ -27,13 +27,13 @@ def runs(export: BronzeExport, *cutoffs: datetime) -> list[BronzeExport]:
 
 
 def latest_snapshots(export: BronzeExport) -> dict[Lookup, Snapshot]:
-    """The latest visible state of each lookup that has one."""
+    """The latest visible state of each lookup. One without a snapshot so far is empty."""
     snapshots = {}
     for lookup in LOOKUPS:
-        if not lookup.versioned:
-            snapshots[lookup] = Snapshot(export.current(lookup), export.cutoff or datetime.now(timezone.utc))
-        elif times := export.snapshot_times(lookup):
+        if lookup.versioned and (times := export.snapshot_times(lookup)):
             snapshots[lookup] = Snapshot(export.snapshot(lookup, times[-1]), times[-1])
+        else:
+            snapshots[lookup] = Snapshot(export.current(lookup), export.cutoff or datetime.now(timezone.utc))
     return snapshots
 
 
@@ -66,7 +66,7 @@ def replay_summary(export: BronzeExport, late_trips: LateTrips, *cutoffs: dateti
 def replay_dimension(export: BronzeExport, lookup: Lookup) -> Warehouse:
     """A scratch warehouse with the dimension that results from applying a lookup's snapshots in turn."""
     warehouse = Warehouse.scratch(export.spark)
-    for taken_at in export.snapshot_times(lookup):
-        record_snapshot(warehouse, lookup, Snapshot(export.snapshot(lookup, taken_at), taken_at))
+    snapshots = [Snapshot(export.snapshot(lookup, taken_at), taken_at) for taken_at in export.snapshot_times(lookup)]
+    record_snapshots(warehouse, lookup, *snapshots)
     publish_dimension(warehouse, lookup)
     return warehouse

@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, Feed
-from tripflow.functions.times import utc_day
 from tripflow.operators.dedup import keep_latest
-from tripflow.operators.incremental import high_water_mark, is_new
+from tripflow.operators.incremental import is_new
 from tripflow.operators.labels import label
-from tripflow.sources.tables import MonthlyTable
+from tripflow.sources.monthly import MonthlyTable
 
 
 def deduplicate(bronze: DataFrame, feed: Feed, *carried: str) -> DataFrame:
@@ -42,22 +41,18 @@ def clean(bronze: DataFrame, feed: Feed) -> DataFrame:
     return conform(keep_valid(judge(bronze, feed), feed), feed)
 
 
-def backlog(
-    source: DataFrame, day: str, target: MonthlyTable, stamp: str = ARRIVAL, floor: datetime | None = None
-) -> DataFrame:
-    """The source rows that ``target`` has yet to take in.
+def backlog(source: DataFrame, target: MonthlyTable, stamp: str = ARRIVAL, floor: datetime | None = None) -> DataFrame:
+    """The source rows that ``target`` has yet to take in, however old their trip is.
 
-    These are the rows that arrived after the target's latest ``stamp`` (after ``floor`` if it is empty),
-    however old their trip is, and all rows whose pickup ``day`` lies in a month that a failed write left
-    unfinished. Taking a row in twice is harmless, so a crash never needs more than a restart.
+    They arrived after the target's mark, or after ``floor`` if it is empty. A write that broke off is finished
+    first, since half of it would give a mark that is too high.
     """
     if not target.is_built():
         return source
-    mark = high_water_mark(target.read(), stamp) or floor
-    return source.where(f"{is_new(ARRIVAL, mark)} OR {target.in_unfinished_month(day)}")
+    target.recover()
+    return source.where(is_new(ARRIVAL, target.mark(stamp) or floor))
 
 
 def update_silver(bronze: DataFrame, feed: Feed, silver: MonthlyTable) -> None:
     """Clean the newly arrived bronze rows and merge them into silver by trip id."""
-    new_rows = backlog(bronze, utc_day(feed.pickup), silver, floor=feed.earliest_arrival)
-    silver.upsert(clean(new_rows, feed))
+    silver.upsert(clean(backlog(bronze, silver, floor=feed.earliest_arrival), feed))

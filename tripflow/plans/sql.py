@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from tripflow.functions.sql import (
     APRIL,
     MARCH,
@@ -59,66 +62,91 @@ def trip_id(feed: str) -> str:
     return hashed(*map(text, KEY[feed].split(", ")))
 
 
-def _metered_labels(feed: str) -> str:
-    yellow = feed == "yellow"
-    return f"""
-    CASE
-        WHEN passenger_count IS NOT NULL THEN if(passenger_count = 0, 'Not_recorded', 'Complete')
-        WHEN ratecodeid IS NOT NULL OR store_and_fwd_flag IS NOT NULL THEN 'Partial_null'
-        ELSE '{VENDOR_GAP[feed]}'
-    END AS data_completeness_flag,
-    CASE
-        WHEN {seconds(PICKUP[feed], DROPOFF[feed])} < 1 THEN 'invalid_pickup_and_drop_time'
-        WHEN trip_distance NOT BETWEEN 0 AND 100 THEN 'invalid_distance'
-        WHEN passenger_count NOT BETWEEN 0 AND 6 THEN 'invalid_passenger{"" if yellow else "_count"}'
-        WHEN least(mta_tax, improvement_surcharge) < 0 THEN if(mta_tax < 0, 'invalid_tax', 'invalid_surcharge')
-        WHEN fare_amount > {500 if yellow else 400} THEN 'invalid_fare_amount'
-        WHEN payment_type IS NULL OR (least(fare_amount, total_amount) < 0) IS NOT TRUE THEN 'valid'
-        WHEN payment_type IN (4, 6) THEN if(fare_amount < 0 OR {not yellow}, 'valid_refund', 'valid')
-        ELSE if(fare_amount < 0, 'suspicious_negative_fare', 'suspicious_negative_total')
-    END AS row_quality_flag"""
-
-
-_LABELS = {feed: _metered_labels(feed) for feed in METERED} | {
-    "fhv": f"""
-    CASE
-        WHEN {seconds("pickup_datetime", "dropoff_datetime")} < 1 THEN 'invalid_pu_do_time'
-        WHEN least(pulocationid, dolocationid) < 0
-            THEN if(pulocationid < 0, 'invalid_pu_location', 'invalid_do_location')
-        ELSE 'valid_row'
-    END AS row_quality,
-    if(pulocationid IS NULL,
-        if(dolocationid IS NULL, 'unknown_pickup_dropoff_zone', 'unknown_pickup_zone'),
-        if(dolocationid IS NULL, 'unknown_dropoff_zone', 'Complete_pu_do_zone')) AS location_flag,
-    CASE dispatching_base_num = affiliated_base_number
-        WHEN true THEN 'self_dispatched'
-        WHEN false THEN 'cross_base_dispatch'
-        ELSE if(dispatching_base_num IS NULL, 'invalid_no_dispatcher', 'non_affiliated_or_independent')
-    END AS dispatch_type_flag""",
-    "fhvhv": f"""
-    CASE dispatching_base_num = originating_base_num
-        WHEN true THEN 'same_base_dispatch'
-        WHEN false THEN 'cross_base_dispatch'
-        ELSE if(dispatching_base_num IS NULL, 'unknown', 'direct_dispatch')
-    END AS dispatch_routing_flag,
-    coalesce(
-        if(hvfhs_license_num IS NOT NULL, NULL, 'invalid_no_platform'),
-        if(dispatching_base_num IS NOT NULL, NULL, 'invalid_no_dispatcher'),
-        if(pickup_datetime IS NOT NULL, NULL, 'invalid_no_pickup_time'),
-        if(dropoff_datetime IS NOT NULL, NULL, 'invalid_no_dropoff_time'),
-        if(pulocationid IS NOT NULL, NULL, 'invalid_no_pickup_location'),
-        if(dolocationid IS NOT NULL, NULL, 'invalid_no_dropoff_location'),
-        if(trip_miles > 0 AND trip_miles <= 150, NULL, 'invalid_trip_miles'),
-        if(trip_time > 0 AND trip_time <= 21600, NULL, 'invalid_trip_time'),
-        if(base_passenger_fare BETWEEN 0 AND 500, NULL, 'invalid_fare'),
-        if(driver_pay BETWEEN 0 AND base_passenger_fare, NULL, 'invalid_driver_pay'),
-        if({seconds("pickup_datetime", "dropoff_datetime")} >= 1, 'valid', 'invalid_duration')
-    ) AS row_quality_flag""",
+def _first_rule(column: str, rules: dict[str, str], otherwise: str) -> str:
+    """A label column: the label of the first condition that is true."""
+    cases = "".join(f"\n        WHEN {condition} THEN '{label}'" for label, condition in rules.items())
+    return f"\n    CASE{cases}\n        ELSE '{otherwise}'\n    END AS {column}"
+
+
+def _no_time_elapsed(feed: str) -> str:
+    return f"{seconds(PICKUP[feed], DROPOFF[feed])} <= 0"
+
+
+# The feeds' labels and limits, as rule lists in order of precedence.
+def _metered_labels(feed: str, max_fare: int, passenger_label: str, money_goes_back: str) -> list[str]:
+    completeness = {
+        "Not_recorded": "passenger_count = 0",
+        VENDOR_GAP[feed]: "passenger_count IS NULL AND ratecodeid IS NULL AND store_and_fwd_flag IS NULL",
+        "Partial_null": "passenger_count IS NULL",
+    }
+    quality = {
+        "invalid_pickup_and_drop_time": _no_time_elapsed(feed),
+        "invalid_distance": "trip_distance NOT BETWEEN 0 AND 100",
+        passenger_label: "passenger_count NOT BETWEEN 0 AND 6",
+        "invalid_tax": "mta_tax < 0",
+        "invalid_surcharge": "improvement_surcharge < 0",
+        "invalid_fare_amount": f"fare_amount > {max_fare}",
+        "suspicious_negative_fare": "fare_amount < 0 AND payment_type NOT IN (4, 6)",
+        "suspicious_negative_total": "total_amount < 0 AND payment_type NOT IN (4, 6)",
+        "valid_refund": f"({money_goes_back}) AND payment_type IN (4, 6)",
+    }
+    return [
+        _first_rule("data_completeness_flag", completeness, "Complete"),
+        _first_rule("row_quality_flag", quality, "valid"),
+    ]
+
+
+_FOR_HIRE_QUALITY = {
+    "invalid_pu_do_time": _no_time_elapsed("fhv"),
+    "invalid_pu_location": "pulocationid < 0",
+    "invalid_do_location": "dolocationid < 0",
+}
+_FOR_HIRE_ZONES = {
+    "unknown_pickup_dropoff_zone": "pulocationid IS NULL AND dolocationid IS NULL",
+    "unknown_pickup_zone": "pulocationid IS NULL",
+    "unknown_dropoff_zone": "dolocationid IS NULL",
+}
+_FOR_HIRE_DISPATCH = {
+    "invalid_no_dispatcher": "dispatching_base_num IS NULL",
+    "non_affiliated_or_independent": "affiliated_base_number IS NULL",
+    "self_dispatched": "dispatching_base_num = affiliated_base_number",
+}
+_PLATFORM_ROUTING = {
+    "unknown": "dispatching_base_num IS NULL",
+    "direct_dispatch": "originating_base_num IS NULL",
+    "same_base_dispatch": "dispatching_base_num = originating_base_num",
+}
+_PLATFORM_QUALITY = {
+    "invalid_no_platform": "hvfhs_license_num IS NULL",
+    "invalid_no_dispatcher": "dispatching_base_num IS NULL",
+    "invalid_no_pickup_time": "pickup_datetime IS NULL",
+    "invalid_no_dropoff_time": "dropoff_datetime IS NULL",
+    "invalid_no_pickup_location": "pulocationid IS NULL",
+    "invalid_no_dropoff_location": "dolocationid IS NULL",
+    "invalid_trip_miles": "trip_miles IS NULL OR trip_miles <= 0 OR trip_miles > 150",
+    "invalid_trip_time": "trip_time IS NULL OR trip_time <= 0 OR trip_time > 21600",
+    "invalid_fare": "base_passenger_fare IS NULL OR base_passenger_fare NOT BETWEEN 0 AND 500",
+    "invalid_driver_pay": "driver_pay IS NULL OR driver_pay NOT BETWEEN 0 AND base_passenger_fare",
+    "invalid_duration": _no_time_elapsed("fhvhv"),
+}
+
+_LABELS = {
+    "yellow": _metered_labels("yellow", 500, "invalid_passenger", "fare_amount < 0"),
+    "green": _metered_labels("green", 400, "invalid_passenger_count", "fare_amount < 0 OR total_amount < 0"),
+    "fhv": [
+        _first_rule("row_quality", _FOR_HIRE_QUALITY, "valid_row"),
+        _first_rule("location_flag", _FOR_HIRE_ZONES, "Complete_pu_do_zone"),
+        _first_rule("dispatch_type_flag", _FOR_HIRE_DISPATCH, "cross_base_dispatch"),
+    ],
+    "fhvhv": [
+        _first_rule("dispatch_routing_flag", _PLATFORM_ROUTING, "cross_base_dispatch"),
+        _first_rule("row_quality_flag", _PLATFORM_QUALITY, "valid"),
+    ],
 }
 
 
 def labelled(feed: str, rows: str) -> str:
-    return f"(SELECT *, {_LABELS[feed]} FROM {rows})"
+    return f"(SELECT *, {', '.join(_LABELS[feed])} FROM {rows})"
 
 
 def _times(*columns: str) -> str:
@@ -203,6 +231,14 @@ FROM (
     SELECT * FROM ({SILVER_FHVHV_INCREMENTAL}) WHERE strftime(pickup_datetime, '%Y-%m') != '2025-01')
 """
 
+BACKFILL_WITH_BACKLOG = f"""
+SELECT refreshed.*,
+    if(strftime(refreshed.pickup_datetime, '%Y-%m') = '2025-01', refreshed.ingestion_at, first_run.ingestion_at)
+        AS ingestion_at_after_backfill
+FROM ({BACKFILL_MONTH}) AS refreshed
+LEFT JOIN ({_first_run("fhvhv", MARCH)}) AS first_run USING (fhvhv_trip_id)
+"""
+
 
 def daily(trips: str) -> str:
     return f"""
@@ -235,6 +271,17 @@ UNION ALL
 SELECT * FROM new_summary
 """
 
+_WITHOUT_FIRST_MARCH_DELIVERY = f"""(
+    SELECT * FROM yellow_trips
+    ANTI JOIN (
+        SELECT source_file, ingestion_at FROM {arrived("yellow", f">= {MARCH}")}
+        ORDER BY ingestion_at, source_file LIMIT 1
+    ) USING (source_file, ingestion_at))"""
+RETRACT_DELIVERY = f"""
+SELECT *, total_trips AS silver_rows, total_trips AS fact_rows, total_tip_amount AS fact_tips
+FROM ({daily(silver("yellow", _WITHOUT_FIRST_MARCH_DELIVERY))})
+"""
+
 
 def current(lookup: str) -> str:
     return f"(SELECT * EXCLUDE (snapshot_at) FROM {lookup} QUALIFY snapshot_at = max(snapshot_at) OVER ())"
@@ -335,33 +382,81 @@ CHECK_FAILING_ROWS = _checked(SILVER) + stacked(
 )
 
 
-def _seen_by_two_runs(lookup: str) -> str:
-    return f"""(
-    SELECT * FROM {lookup}
-    QUALIFY snapshot_at IN (max(snapshot_at) OVER (), max(snapshot_at) FILTER (snapshot_at < {MARCH}) OVER ()))"""
+def _seen_by_runs(lookup: str, runs: int) -> str:
+    """The snapshots that the first refresh applied, or that both did."""
+    latest_times = [f"max(snapshot_at) FILTER (snapshot_at < {MARCH}) OVER ()", "max(snapshot_at) OVER ()"]
+    return f"(SELECT * FROM {lookup} QUALIFY snapshot_at IN ({', '.join(latest_times[:runs])}))"
+
+
+class StoredTable(NamedTuple):
+    """A table's rows after the first and after the second refresh, and which columns say when a row changed and began."""
+
+    layer: str
+    rows: tuple[str, str]
+    stamp: str = "NULL::TIMESTAMPTZ"
+    pickup: str = "NULL::DATE"
+
+
+def _stored_tables() -> Iterator[tuple[str, StoredTable]]:
+    for feed in FEED_NAMES:
+        trips = f"first_{feed}", f"second_{feed}"
+        yield f"silver_{feed}", StoredTable("silver", trips, "ingestion_at", PICKUP[feed])
+        yield f"fact_{feed}", StoredTable("gold", trips, "ingestion_at", PICKUP[feed])
+    days = f"({daily('FROM first_yellow')})", f"({daily('FROM second_yellow')})"
+    yield "yellow_daily", StoredTable("gold", days, "max_ingestion_at", "pickup_date")
+    for name, columns in (("zone", _ZONE_COLUMNS), ("vendor", _VENDOR_COLUMNS)):
+        seen = [_seen_by_runs(f"{name}_lookups", runs) for runs in (1, 2)]
+        versions = tuple(f"({_versions(snapshots, *columns)})" for snapshots in seen)
+        yield f"{name}_lookups", StoredTable("seeds", tuple(map(current, seen)))
+        yield f"{name}_history", StoredTable("snapshots", versions, "valid_from")
+        yield f"dim_{name}", StoredTable("gold", versions, "valid_from")
+    for name in ("rate_code", "payment_type", "trip_type"):
+        yield f"{name}s", StoredTable("seeds", (f"{name}s",) * 2)
+        yield f"dim_{name}", StoredTable("gold", (f"{name}s",) * 2)
+
+
+STORED_TABLES = dict(_stored_tables())
+WITH_BOTH_RUNS = "WITH " + ", ".join(
+    f"first_{feed} AS MATERIALIZED ({_first_run(feed, MARCH)}), "
+    f"second_{feed} AS MATERIALIZED ({_in_two_runs(feed, MARCH)})"
+    for feed in FEED_NAMES
+)
 
 
-_REFRESHED_TABLES = [
-    *(
-        (f"{layer}_{feed}", f"({_in_two_runs(feed, MARCH)})", "ingestion_at")
-        for layer in ("silver", "fact")
-        for feed in FEED_NAMES
-    ),
-    ("yellow_daily", f"({YELLOW_DAILY_INCREMENTAL})", "max_ingestion_at"),
-    ("dim_zone", f"({_versions(_seen_by_two_runs('zone_lookups'), *_ZONE_COLUMNS)})", "valid_from"),
-    ("dim_vendor", f"({_versions(_seen_by_two_runs('vendor_lookups'), *_VENDOR_COLUMNS)})", "valid_from"),
-    *((f"dim_{name}", f"{name}s", "NULL::TIMESTAMPTZ") for name in ("rate_code", "payment_type", "trip_type")),
-]
-_TABLE_SIZES = [f"SELECT '{name}', count(*), max({stamp}) FROM {rows}" for name, rows, stamp in _REFRESHED_TABLES]
+def _size(name: str, is_refreshed: bool) -> str:
+    table = STORED_TABLES[name]
+    figures = f"count(*) AS row_count, max({table.stamp}) AS latest_change"
+    return f"SELECT '{name}' AS table_name, {figures} FROM {table.rows[is_refreshed]}"
 
-REFRESH_ALL = f"""
-SELECT *
-FROM ({stacked(_TABLE_SIZES)}) AS sizes (table_name, row_count, latest_change)
-LEFT JOIN (
+
+_MISSED_CHECKS = f"""
     SELECT 'silver_' || feed AS table_name,
         count(*) FILTER (status = 'fail') AS failed_checks,
         count(*) FILTER (status = 'warn') AS warned_checks
-    FROM ({_check_report({feed: _in_two_runs(feed, MARCH) for feed in FEED_NAMES})})
-    GROUP BY ALL
-) USING (table_name)
+    FROM ({_check_report({feed: f"FROM second_{feed}" for feed in FEED_NAMES})})
+    GROUP BY ALL"""
+
+REFRESH_ALL = f"""
+{WITH_BOTH_RUNS}
+SELECT *
+FROM ({stacked([_size(name, True) for name, table in STORED_TABLES.items() if table.layer in ("silver", "gold")])})
+LEFT JOIN ({_MISSED_CHECKS}) USING (table_name)
+"""
+
+# The stages in the order of their calls, and the call that first brings a table or a layer up to date.
+_CALLS = ("silver", "gold", "lookups", "histories", "silver", "gold", "checks")
+_REFRESHED_BY = {"silver_yellow": 1, "fact_yellow": 2, "yellow_daily": 2}
+_LAYER_REFRESHED_BY = {"seeds": 3, "snapshots": 4, "silver": 5, "gold": 6}
+_STATES = [
+    f"""SELECT call_number, stage, sizes.* FROM calls, ({_size(name, is_refreshed)}) AS sizes
+    WHERE (call_number >= {_REFRESHED_BY.get(name, _LAYER_REFRESHED_BY[table.layer])}) = {is_refreshed}"""
+    for name, table in STORED_TABLES.items()
+    for is_refreshed in (False, True)
+]
+
+REFRESH_BY_STAGE = f"""
+{WITH_BOTH_RUNS}, calls (call_number, stage) AS (VALUES {", ".join(map(str, enumerate(_CALLS, start=1)))})
+SELECT *
+FROM ({stacked(_STATES)})
+LEFT JOIN (SELECT 'checks' AS stage, * FROM ({_MISSED_CHECKS})) USING (stage, table_name)
 """

@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import StrEnum, auto
 
 from pyspark.sql import SparkSession
 
-from tripflow.feeds import FEEDS, Feed
+from tripflow.feeds import DELIVERY_COLUMNS, FEEDS, Feed
 from tripflow.feeds.lookups import LOOKUPS, Lookup
 from tripflow.operators.history import LOG_COLUMNS, VERSION_COLUMNS
 from tripflow.plans.gold import summary_table
 from tripflow.session import work_folder
 from tripflow.sources.bronze import BronzeTable
 from tripflow.sources.landing import raw_folder
-from tripflow.sources.tables import DeclaredTable, MonthlyTable, Table
+from tripflow.sources.monthly import MonthlyTable
+from tripflow.sources.tables import DeclaredTable, Table
+
+
+class Layer(StrEnum):
+    """The groups of tables that others may read."""
+
+    BRONZE = auto()
+    SEEDS = auto()
+    SNAPSHOTS = auto()
+    SILVER = auto()
+    GOLD = auto()
 
 
 @dataclass(frozen=True)
@@ -35,7 +47,10 @@ class Warehouse:
         return f"{self.root}/audit/{name}"
 
     def bronze(self, feed: Feed) -> BronzeTable:
-        return BronzeTable(self.spark, f"{self.root}/bronze/bronze_{feed.name}", feed)
+        return BronzeTable.of_feed(self.spark, f"{self.root}/bronze/bronze_{feed.name}", feed)
+
+    def retractions(self, feed: Feed) -> Table:
+        return Table(self.spark, self.audit_path(f"retracted_{feed.name}"), DELIVERY_COLUMNS)
 
     def silver(self, feed: Feed) -> MonthlyTable:
         return self._trips(f"silver/silver_{feed.name}", feed)
@@ -49,23 +64,27 @@ class Warehouse:
     def lookup(self, lookup: Lookup) -> Table:
         return Table(self.spark, f"{self.root}/lookups/{lookup.name}", lookup.schema)
 
-    def history(self, lookup: Lookup) -> Table:
+    def change_log(self, lookup: Lookup) -> Table:
         return Table(self.spark, f"{self.root}/history/{lookup.name}", lookup.schema | LOG_COLUMNS)
 
+    def history(self, lookup: Lookup) -> Table:
+        name = f"{lookup.dimension.removeprefix('dim_')}_history"
+        return Table(self.spark, f"{self.root}/history/{name}", lookup.schema | VERSION_COLUMNS)
+
     def dimension(self, lookup: Lookup) -> Table:
         schema = lookup.schema | (VERSION_COLUMNS if lookup.versioned else {})
         return Table(self.spark, f"{self.root}/gold/{lookup.dimension}", schema)
 
-    def tables(self) -> dict[str, BronzeTable | DeclaredTable]:
-        """The bronze, silver and gold tables by name."""
-        of_feeds = [layer(feed) for layer in (self.bronze, self.silver, self.fact) for feed in FEEDS]
-        tables = [*of_feeds, self.daily_summary(), *map(self.dimension, LOOKUPS)]
-        return {table.path.rpartition("/")[2]: table for table in tables}
-
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name, as it stands now."""
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+    def tables(self, *layers: Layer) -> dict[str, DeclaredTable]:
+        """The tables of these layers by name."""
+        by_layer = {
+            Layer.BRONZE: map(self.bronze, FEEDS),
+            Layer.SEEDS: map(self.lookup, LOOKUPS),
+            Layer.SNAPSHOTS: [self.history(lookup) for lookup in LOOKUPS if lookup.versioned],
+            Layer.SILVER: map(self.silver, FEEDS),
+            Layer.GOLD: [*map(self.fact, FEEDS), self.daily_summary(), *map(self.dimension, LOOKUPS)],
+        }
+        return {table.path.rpartition("/")[2]: table for layer in layers for table in by_layer[layer]}
 
     def _trips(self, folder: str, feed: Feed) -> MonthlyTable:
         return MonthlyTable(self.spark, f"{self.root}/{folder}", feed.silver_schema, (feed.id_column,), feed.pickup)

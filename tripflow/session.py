@@ -40,6 +40,16 @@ def build_session(app_name: str = "tripflow", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+@cache
+def side_session(spark: SparkSession, *settings: tuple[str, str]) -> SparkSession:
+    """A session with settings that must not reach the caller's other work, and with its file system settings."""
+    session = spark.newSession()
+    inherited = [(name, value) for name, value in spark.conf.getAll.items() if not name.startswith("spark.")]
+    for name, value in (*inherited, *settings):
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block. Of overlapping blocks, the last one to end restores it."""

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import ARRIVAL, Feed
-from tripflow.functions.expressions import literal
+from tripflow.functions.expressions import literal, quoted
 from tripflow.functions.times import from_micros, to_micros
 from tripflow.operators.rescue import RESCUE_COLUMNS
 from tripflow.sources import files
-from tripflow.sources.tables import BATCH, Table, write
+from tripflow.sources.tables import BATCH, DeclaredTable, Schema, write
 
 _ARRIVAL_FOLDER = "arrival_micros"
 
@@ -23,45 +24,63 @@ def stamp_arrival(rows: DataFrame, at: datetime) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class BronzeTable:
+class BronzeTable(DeclaredTable):
     """One feed's bronze rows, in a folder per ingested batch that is named after its time of arrival.
 
-    A filter on the arrival time thus skips all older batches without opening a file.
+    A filter on the arrival time thus skips all older batches without opening a file. A batch appears only when
+    it is whole, and its files never change, so streams that follow the table see each row once.
     """
 
-    spark: SparkSession
-    path: str
-    feed: Feed
+    partitions: ClassVar[Schema] = {BATCH: "bigint", _ARRIVAL_FOLDER: "bigint"}
+
+    @classmethod
+    def of_feed(cls, spark: SparkSession, path: str, feed: Feed) -> BronzeTable:
+        return cls(spark, path, feed.bronze_schema | RESCUE_COLUMNS)
 
     @property
-    def schema(self) -> dict[str, str]:
-        return self.feed.bronze_schema | RESCUE_COLUMNS
+    def delivered_schema(self) -> dict[str, str]:
+        """The columns that files are fitted to."""
+        return {name: kind for name, kind in self.schema.items() if name not in (ARRIVAL, *RESCUE_COLUMNS)}
 
     @property
     def checkpoint(self) -> str:
         """The ingest's saved progress. It lies inside the table, since neither is right without the other."""
         return f"{self.path}/_checkpoint"
 
-    def read(self) -> DataFrame:
-        stored = Table(self.spark, self.path, self.schema | {_ARRIVAL_FOLDER: "bigint"}).read()
-        from_folder = f"timestamp_micros({_ARRIVAL_FOLDER}) AS {ARRIVAL}"
-        return stored.selectExpr(*(from_folder if column == ARRIVAL else column for column in self.schema))
+    def is_complete(self) -> bool:
+        """Whether an ingest has run, and no batch is half published, as can happen where renaming means copying."""
+        begun = filter(self.has_batch, files.partition_values(self.spark, self._incoming, BATCH))
+        rests = [files.partition_folder(self._incoming, BATCH, batch_id) for batch_id in begun]
+        return self.exists() and not (rests and self._scan(rests, self._incoming).inputFiles())
+
+    def has_batch(self, batch_id: int) -> bool:
+        return files.exists(self.spark, self._folder(batch_id))
+
+    def read_partitioned(self) -> DataFrame:
+        stored, from_folder = super().read_partitioned(), f"timestamp_micros({_ARRIVAL_FOLDER}) AS {ARRIVAL}"
+        return stored.selectExpr(*(from_folder if column == ARRIVAL else quoted(column) for column in stored.columns))
 
     def arrival_of(self, batch_id: int) -> datetime | None:
         """When a stored batch arrived; ``None`` if there is no such batch."""
-        names = files.list_names(self.spark, self._folder(batch_id))
-        stamps = [int(name.partition("=")[2]) for name in names if name.startswith(_ARRIVAL_FOLDER)]
+        stamps = files.partition_values(self.spark, self._folder(batch_id), _ARRIVAL_FOLDER)
         return from_micros(max(stamps)) if stamps else None
 
     def write_batch(self, rows: DataFrame, batch_id: int, at: datetime) -> None:
-        """Stamp and store a batch. If the batch is replayed, this replaces what the earlier attempt left."""
-        folder, stamped = self._folder(batch_id), stamp_arrival(rows, at).selectExpr(*self.schema)
-        if files.exists(self.spark, folder):
-            placed = stamped.selectExpr("*", f"{to_micros(at)}L AS {_ARRIVAL_FOLDER}")
-            write(placed, folder, "overwrite", _ARRIVAL_FOLDER)
-        else:
-            # Naming the folder spares the usual case the sort that a write by partition makes.
-            write(stamped, files.partition_folder(folder, _ARRIVAL_FOLDER, to_micros(at)), "append")
+        """Stamp and store a batch. If an earlier attempt got as far as publishing it, that attempt stands."""
+        if not self.has_batch(batch_id):
+            placed = self._declared(stamp_arrival(rows, at)).selectExpr("*", f"{to_micros(at)}L AS {_ARRIVAL_FOLDER}")
+            write(placed, files.partition_folder(self._incoming, BATCH, batch_id), "overwrite", _ARRIVAL_FOLDER)
+        self.finish_batch(batch_id)
+
+    def finish_batch(self, batch_id: int) -> None:
+        """Publish whatever is still staged of a batch that has been written whole."""
+        staged = files.partition_folder(self._incoming, BATCH, batch_id)
+        if files.exists(self.spark, staged):
+            files.move_into(self.spark, staged, self._folder(batch_id))
+
+    @property
+    def _incoming(self) -> str:
+        return f"{self.path}/_incoming"
 
     def _folder(self, batch_id: int) -> str:
         return files.partition_folder(self.path, BATCH, batch_id)

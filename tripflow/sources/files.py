@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import SparkSession
@@ -22,12 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes at or below ``path``; 0 if it is missing."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = locate(spark, path)
@@ -42,6 +37,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's content into ``target``, under the same names. A move that broke off can be repeated.
+
+    If ``target`` is new, this is a single rename, which shows all files at once where the file system can do that.
+    """
+    file_system, location = locate(spark, source)
+    _, destination = locate(spark, target)
+    if not file_system.exists(destination):
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(location, destination):
+            raise OSError(f"Could not move {source} to {target}.")
+    elif file_system.getFileStatus(location).isDirectory():
+        for name in list_names(spark, source):
+            move_into(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The whole numbers for which ``folder`` has a partition by ``column``."""
+    return [int(name.partition("=")[2]) for name in list_names(spark, folder) if name.startswith(f"{column}=")]
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; ``None`` if there is no such file."""
     file_system, location = locate(spark, path)
@@ -54,6 +75,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json_note(spark: SparkSession, path: str) -> dict | None:
+    """The object in a small JSON file; ``None`` if the file is missing or a crash has torn it."""
+    try:
+        return json.loads(read_note(spark, path) or "")
+    except json.JSONDecodeError:
+        return None
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
@@ -67,6 +96,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    (from_system, origin), (to_system, destination) = locate(spark, source), locate(spark, target)
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(from_system, origin, to_system, destination, False, to_system.getConf())
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
 def escape_glob(path: str) -> str:
     """``path`` in the form in which Spark's readers take it literally rather than as a pattern."""
     return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)

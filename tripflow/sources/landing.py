@@ -11,14 +11,17 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import FEEDS, Feed
 from tripflow.functions.expressions import literal, named
 from tripflow.operators.dedup import keep_latest
-from tripflow.session import run_concurrently
+from tripflow.session import map_concurrently, work_folder
 from tripflow.sources import files
 from tripflow.sources.layouts import read_by_layout
 from tripflow.sources.tables import Table, no_rows, write
@@ -26,16 +29,26 @@ from tripflow.sources.tables import Table, no_rows, write
 logger = logging.getLogger(__name__)
 
 SUFFIX = ".parquet"
-MISC_FOLDER = "raw_data/misc/"
+RAW_ROOT = "raw_data"
+MISC_FOLDER = f"{RAW_ROOT}/misc/"
 SOURCE_FILE = "source_file"
 
 _FILE_PATH = "_metadata.file_path AS _path"
 _LISTING_SCHEMA = {"file_name": "string", "delivered_at": "timestamp", "size": "bigint"}
+# Spark's names for the errors that a delivery's own content causes.
+_UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE", "PARQUET_TYPE_", "CANNOT_MERGE", "COLUMN_ALREADY_EXISTS")
+
+
+class Landing(NamedTuple):
+    """The names of the deliveries that were landed, and of the feeds' deliveries that can't be read."""
+
+    landed: list[str]
+    unreadable: list[str]
 
 
 def raw_folder(feed: Feed) -> str:
     """Where a feed's files land, relative to the warehouse root."""
-    return f"raw_data/{feed.name}_trip/"
+    return f"{RAW_ROOT}/{feed.name}_trip/"
 
 
 def target_folder(file_name: str) -> str:
@@ -58,38 +71,43 @@ def route(deliveries: DataFrame) -> DataFrame:
 
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The name, modification time and size of each delivery. A missing inbox has none."""
-    paths = [f"{inbox}/{name}" for name in files.list_names(spark, inbox) if name.endswith(SUFFIX)]
-    if not paths:
-        return no_rows(spark, _LISTING_SCHEMA)
-    parts = spark.read.load(list(map(files.escape_glob, paths)), format="binaryFile", recursiveFileLookup=True)
-    return (
-        parts.selectExpr("modificationTime", "length", _FILE_PATH)
-        .groupBy(*named(file_name=_delivery_name(spark, inbox)))
-        .agg(*named(delivered_at="max(modificationTime)", size="sum(length)"))
-    )
-
-
-def land(spark: SparkSession, inbox: str, root: str) -> list[str]:
-    """Land the deliveries that are new or have changed since they were last landed, and return their names.
+    listings, paths = [no_rows(spark, _LISTING_SCHEMA)], []
+    for name in (name for name in files.list_names(spark, inbox) if name.endswith(SUFFIX)):
+        if status := _status_if_hidden_file(spark, inbox, name):
+            entry = f"{literal(name)}, timestamp_millis({status.getModificationTime()}), {status.getLen()}L"
+            listings.append(spark.sql(f"SELECT {entry}"))
+        else:
+            paths.append(files.escape_glob(f"{inbox}/{name}"))
+    if paths:
+        listings.append(
+            spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+            .selectExpr("modificationTime", "length", _FILE_PATH)
+            .groupBy(*named(file_name=_delivery_name(spark, inbox)))
+            .agg(*named(delivered_at="max(modificationTime)", size="sum(length)"))
+        )
+    return reduce(DataFrame.union, listings)
+
+
+def land(spark: SparkSession, inbox: str, root: str) -> Landing:
+    """Land the deliveries that are new or have changed since they were last landed.
 
     A name that comes again wholly replaces its earlier rows. Its new part files have new names, so the
-    ingest picks them up. What has landed is recorded last, so a failed run is simply repeated.
+    ingest picks them up. Each raw folder records what it has landed as soon as it is done, so a failure elsewhere
+    lands nothing twice. An unreadable delivery holds no other back, and is reported until it is replaced.
     """
-    ledger = Table(spark, f"{root}/raw_data/landed_files", _LISTING_SCHEMA | {"landed_at": "timestamp"})
-    landed = keep_latest(ledger.read(), ["file_name"], "landed_at")
+    files.make_folder(spark, f"{root}/{RAW_ROOT}")
+    ledgers = (_ledger(spark, root, folder).read() for folder in (*map(raw_folder, FEEDS), MISC_FOLDER))
+    landed = keep_latest(reduce(DataFrame.union, ledgers), ["file_name"], "landed_at")
     changed = list_inbox(spark, inbox).join(landed, list(_LISTING_SCHEMA), "left_anti")
     due = changed.selectExpr("*", f"{target_folder('file_name')} AS target_dir").toArrow()
 
     by_folder = defaultdict(list)
-    for name, folder in zip(due["file_name"].to_pylist(), due["target_dir"].to_pylist()):
-        by_folder[folder].append(name)
-    copies = [partial(_copy_stray, spark, inbox, name, root) for name in by_folder.pop(MISC_FOLDER, [])]
-    copies += [partial(_copy, spark, inbox, names, f"{root}/{folder}") for folder, names in by_folder.items()]
-    if copies:
-        run_concurrently(spark, copies)
-        ledger.append(spark.createDataFrame(due).selectExpr("*", "current_timestamp() AS landed_at"))
-    logger.info("Landed %d files from %s", len(due), inbox)
-    return sorted(due["file_name"].to_pylist())
+    for place, folder in enumerate(due["target_dir"].to_pylist()):
+        by_folder[folder].append(place)
+    outcomes = map_concurrently(spark, partial(_land_in_folder, spark, inbox, root), map(due.take, by_folder.values()))
+    landed_names = sorted(name for outcome in outcomes for name in outcome.landed)
+    logger.info("Landed %d files from %s", len(landed_names), inbox)
+    return Landing(landed_names, sorted(name for outcome in outcomes for name in outcome.unreadable))
 
 
 def describe_raw_files(spark: SparkSession, root: str, pickup: str) -> DataFrame:
@@ -107,30 +125,64 @@ def describe_raw_files(spark: SparkSession, root: str, pickup: str) -> DataFrame
     )
 
 
+def _land_in_folder(spark: SparkSession, inbox: str, root: str, due: pa.Table) -> Landing:
+    """Land and record the deliveries of one raw folder. A stray that isn't Parquet is only warned of, and just once."""
+    names, folder = due["file_name"].to_pylist(), due["target_dir"][0].as_py()
+    # Strays are copied one by one, so that each keeps its own columns.
+    groups = [[name] for name in names] if folder == MISC_FOLDER else [names]
+    failed = {name for group in groups for name in _copy_readable(spark, inbox, group, f"{root}/{folder}")}
+    unreadable = set() if folder == MISC_FOLDER else failed
+    settled = spark.createDataFrame(due.filter([name not in unreadable for name in names]))
+    _ledger(spark, root, folder).append(settled.selectExpr("*", "current_timestamp() AS landed_at"))
+    return Landing([name for name in names if name not in failed], list(unreadable))
+
+
+def _copy_readable(spark: SparkSession, inbox: str, names: Sequence[str], folder: str) -> list[str]:
+    """Copy the deliveries, halving the list wherever one can't be read, and return the names of those."""
+    try:
+        _copy(spark, inbox, names, folder)
+        return []
+    except (Py4JJavaError, PySparkException) as error:
+        if not (reason := next((reason for reason in _UNREADABLE if reason in str(error)), None)):
+            raise
+    if len(names) == 1:
+        logger.warning("%s/%s can't be read as Parquet (%s) and stays in the inbox only.", inbox, names[0], reason)
+        return list(names)
+    halves = names[: len(names) // 2], names[len(names) // 2 :]
+    return [name for half in halves for name in _copy_readable(spark, inbox, half, folder)]
+
+
 def _copy(spark: SparkSession, inbox: str, names: Sequence[str], folder: str) -> None:
     """Copy deliveries into one raw folder, in one distributed write per layout however many files there are."""
-    name = _delivery_name(spark, inbox)
+    if len(names) == 1 and _status_if_hidden_file(spark, inbox, names[0]):
+        readable_inbox = work_folder(spark, "inbox")
+        files.copy(spark, f"{inbox}/{names[0]}", f"{readable_inbox}/{names[0]}/part{SUFFIX}")
+        inbox = readable_inbox
     layouts = read_by_layout(spark, [f"{inbox}/{delivery}" for delivery in names], recursiveFileLookup="true")
     without_rows = set(names)
     for rows in layouts:
         located = rows.drop(SOURCE_FILE).selectExpr("*", _FILE_PATH)
-        delivered = located.selectExpr("* EXCEPT (_path)", f"{name} AS {SOURCE_FILE}")
+        delivered = located.selectExpr("* EXCEPT (_path)", f"{_delivery_name(spark, inbox)} AS {SOURCE_FILE}")
         write(delivered, folder, "overwrite", SOURCE_FILE, keep_other_partitions=True)
-        without_rows.difference_update(row[0] for row in located.select("_path").distinct().selectExpr(name).collect())
+        without_rows.difference_update(row[0] for row in delivered.select(SOURCE_FILE).distinct().collect())
     # A write by partition leaves a name alone unless it has rows, but an empty delivery withdraws all of them.
     for emptied in without_rows:
         nothing = layouts[0].drop(SOURCE_FILE).limit(0)
         write(nothing, files.partition_folder(folder, SOURCE_FILE, emptied), "overwrite")
 
 
-def _copy_stray(spark: SparkSession, inbox: str, name: str, root: str) -> None:
-    """Copy a file of no feed on its own, so that it keeps its own columns. If it isn't Parquet, the trips go on."""
-    try:
-        _copy(spark, inbox, [name], f"{root}/{MISC_FOLDER}")
-    except Py4JJavaError as error:
-        if "CANNOT_READ_FILE_FOOTER" not in str(error):
-            raise
-        logger.warning("%s/%s is not a Parquet file and stays in the inbox only.", inbox, name)
+def _status_if_hidden_file(spark: SparkSession, inbox: str, name: str):
+    """The file system's entry for a delivery that Spark wouldn't see; ``None`` for any other. No feed's name hides."""
+    if not files.is_hidden(name):
+        return None
+    file_system, location = files.locate(spark, f"{inbox}/{name}")
+    status = file_system.getFileStatus(location)
+    return status if status.isFile() else None
+
+
+def _ledger(spark: SparkSession, root: str, folder: str) -> Table:
+    path = f"{root}/{folder.replace(RAW_ROOT, f'{RAW_ROOT}/landed_files')}"
+    return Table(spark, path, _LISTING_SCHEMA | {"landed_at": "timestamp"})
 
 
 def _delivery_name(spark: SparkSession, inbox: str) -> str:

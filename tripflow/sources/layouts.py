@@ -4,12 +4,27 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripflow.sources.files import escape_glob
+from tripflow.functions.expressions import quoted
+from tripflow.session import map_concurrently, side_session
+from tripflow.sources import files
+
+_NANOSECONDS_AS_NUMBERS = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+class _Layout(NamedTuple):
+    """Columns as Spark reads them, and those among them whose numbers are times in nanoseconds."""
+
+    schema: StructType
+    nanosecond_times: tuple[str, ...] = ()
 
 
 def read_by_layout(spark: SparkSession, paths: Sequence[str], **options: str) -> list[DataFrame]:
@@ -17,11 +32,25 @@ def read_by_layout(spark: SparkSession, paths: Sequence[str], **options: str) ->
 
     A single scan fails as soon as two files disagree about a column's type. Files that merely have
     more or fewer columns do share a group; the columns that a file lacks are null.
+    A time in nanoseconds comes as a struct with the field ``epoch_nanos``.
     """
-    groups: dict[StructType, list[str]] = defaultdict(list)
-    for schema, run in _compatible_runs(spark, sorted(map(escape_glob, paths)), options):
-        groups[schema] += run
-    return [spark.read.options(**options).schema(schema).parquet(*group) for schema, group in groups.items()]
+    groups: dict[_Layout, list[str]] = defaultdict(list)
+    try:
+        runs = [(_Layout(schema), run) for schema, run in _compatible_runs(spark, sorted(paths), options)]
+    except (AnalysisException, Py4JJavaError) as error:
+        if "TIMESTAMP(NANOS" not in str(error):
+            raise
+        spark = side_session(spark, (_NANOSECONDS_AS_NUMBERS, "true"))
+        runs = list(_runs_with_nanoseconds(spark, sorted(paths), options))
+    for layout, run in runs:
+        groups[layout] += run
+
+    def read(layout: _Layout, group: list[str]) -> DataFrame:
+        rows = spark.read.options(**options).schema(layout.schema).parquet(*map(files.escape_glob, group))
+        marked = "IF({0} IS NULL, NULL, named_struct('epoch_nanos', {0}))"
+        return rows.withColumns({name: F.expr(marked.format(quoted(name))) for name in layout.nanosecond_times})
+
+    return [read(layout, group) for layout, group in groups.items()]
 
 
 def _compatible_runs(
@@ -34,10 +63,31 @@ def _compatible_runs(
     if not paths:
         return
     try:
-        yield spark.read.options(**options, mergeSchema=True).parquet(*paths).schema, paths
+        yield spark.read.options(**options, mergeSchema=True).parquet(*map(files.escape_glob, paths)).schema, paths
     except Py4JJavaError as error:
         if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
             raise
         middle = len(paths) // 2
         yield from _compatible_runs(spark, paths[:middle], options)
         yield from _compatible_runs(spark, paths[middle:], options)
+
+
+def _runs_with_nanoseconds(
+    spark: SparkSession, paths: list[str], options: dict[str, str]
+) -> Iterator[tuple[_Layout, list[str]]]:
+    """Once Spark reads such times as numbers, it can't tell them from other numbers. Their footers can."""
+    columns = map_concurrently(spark, lambda path: _nanosecond_times(spark, path), paths)
+    for times, alike in groupby(sorted(zip(columns, paths)), key=lambda pair: pair[0]):
+        for schema, run in _compatible_runs(spark, [path for _, path in alike], options):
+            yield _Layout(schema, times), run
+
+
+def _nanosecond_times(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The columns of times in nanoseconds in a file, or in the first of a folder's part files."""
+    file_system, location = files.locate(spark, path)
+    if file_system.getFileStatus(location).isDirectory():
+        parts = [name for name in files.list_names(spark, path) if not files.is_hidden(name)]
+        return _nanosecond_times(spark, f"{path}/{parts[0]}") if parts else ()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    fields = reader.readFooter(file_system.getConf(), location).getFileMetaData().getSchema().getFields()
+    return tuple(field.getName() for field in fields if "TIMESTAMP(NANOS" in str(field.getLogicalTypeAnnotation()))

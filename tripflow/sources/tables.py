@@ -5,30 +5,30 @@ Each table has one writer at a time. Any tool that reads partitioned Parquet can
 
 from __future__ import annotations
 
-import json
-import logging
 import secrets
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.expressions import is_in, quoted
-from tripflow.functions.times import day_of, year_month
-from tripflow.operators.incremental import upsert
-from tripflow.session import cached, overriding
+from tripflow.functions.times import week_of_month, year_month
+from tripflow.session import overriding
 from tripflow.sources import files
 
-logger = logging.getLogger(__name__)
-
 Schema = Mapping[str, str]
 
 MONTH = "year_month"
+WEEK = "week_of_month"
 BATCH = "batch_id"
 
-# A smaller month is always rewritten: that costs less than finding out whether it must be, and keeps its files few.
-LARGE_MONTH_BYTES = 256 << 20
+
+class IncompleteTable(ValueError):
+    """A table that a job needs is missing or half-written."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(f"{path} is missing or not completely loaded; run the job that writes it first.")
 
 
 def ddl(schema: Schema) -> str:
@@ -46,7 +46,10 @@ def write(rows: DataFrame, path: str, mode: str, *partition_by: str, keep_other_
     With ``keep_other_partitions``, an overwrite replaces only the partitions for which there are rows,
     and only once all tasks have succeeded.
     """
-    options = {"partitionOverwriteMode": "dynamic" if keep_other_partitions else "static"}
+    options = {
+        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
     if mode == "append":
         # Appends otherwise share one staging folder, and would publish what a crashed one left in it.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbelow(2**31))
@@ -60,41 +63,58 @@ def months_of(rows: DataFrame, day: str) -> list[int]:
     return sorted(row[0] for row in rows.selectExpr(year_month(day)).distinct().collect())
 
 
-def with_month(rows: DataFrame, day: str) -> DataFrame:
-    return rows.selectExpr("*", f"{year_month(day)} AS {MONTH}")
+def with_week(rows: DataFrame, day: str) -> DataFrame:
+    return rows.selectExpr("*", f"{year_month(day)} AS {MONTH}", f"{week_of_month(day)} AS {WEEK}")
 
 
-def clustered_by_month(rows: DataFrame, day: str) -> DataFrame:
-    """``rows`` with their month, arranged so that a write by month gives few files of even size.
+def clustered_by_week(rows: DataFrame, day: str) -> DataFrame:
+    """``rows`` with their month and week, arranged so that a write by either gives few files of even size.
 
-    Without this every task would write a sliver of every month. Spark splits a large week over as many
-    tasks as its size calls for, so a month that holds most of the rows is no bottleneck.
+    Without this every task would write a sliver of every week. Spark splits a large week over as many
+    tasks as its size calls for, so a week that holds most of the rows is no bottleneck.
     """
-    placed = with_month(rows, day).selectExpr("*", f"dayofmonth({day_of(day)}) DIV 8 AS _week")
-    return placed.hint("rebalance", MONTH, "_week").drop("_week")
+    return with_week(rows, day).hint("rebalance", MONTH, WEEK)
 
 
 @dataclass(frozen=True)
 class DeclaredTable:
-    """A table with a declared schema. Until something is written it reads as empty."""
+    """A table with a declared schema, and a level of folders for each of its ``partitions``."""
 
     spark: SparkSession
     path: str
     schema: Schema
 
+    partitions: ClassVar[Schema] = {}
+
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def is_complete(self) -> bool:
+        """Whether the table has been written, if only without rows, and no write is half done."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+
     def read(self) -> DataFrame:
-        return self._scan([self.path] if self.exists() else [])
+        """Whatever is stored, for the job that writes the table. Until something is written, that is no rows."""
+        return self._declared(self.read_partitioned())
+
+    def read_complete(self) -> DataFrame:
+        """The whole table, for all other jobs: they would take missing rows for the truth."""
+        if not self.is_complete():
+            raise IncompleteTable(self.path)
+        return self.read()
+
+    def read_partitioned(self) -> DataFrame:
+        """``read`` with the ``partitions`` as columns. A filter on these skips whole folders."""
+        return self._scan([self.path] if self.exists() else [], self.path)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema))
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+    def _scan(self, folders: Collection[str], root: str) -> DataFrame:
+        schema = {**self.schema, **self.partitions}
         if not folders:
-            return no_rows(self.spark, self.schema)
-        return self._declared(self.spark.read.schema(ddl(self.schema)).parquet(*map(files.escape_glob, folders)))
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).option("basePath", root).parquet(*map(files.escape_glob, folders))
 
 
 class Table(DeclaredTable):
@@ -115,141 +135,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-@dataclass(frozen=True)
-class MonthlyTable(DeclaredTable):
-    """A table with one row per ``key`` and one folder per month of ``event_time``.
-
-    A key must determine its month. A merge then reads and rewrites only the months in its batch, and
-    merely appends to a large month that gets nothing but new keys, such as a few misdated trips.
-
-    Spark swaps rewritten folders in one by one, so a crash can leave some months new, some old and
-    one incomplete. The months under way are therefore noted beside the data until the write has
-    finished. Whoever feeds the table must send rows that are ``in_unfinished_month`` again.
-    """
-
-    key: tuple[str, ...]
-    event_time: str
-
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The whole table, or some months of it, in which case the others aren't even listed."""
-        if months is None:
-            return super().read()
-        return self._scan([self._folder(month) for month in self.months() if month in months])
-
-    def months(self) -> list[int]:
-        """The months that have a folder."""
-        names = files.list_names(self.spark, self.path)
-        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{MONTH}=")]
-
-    def read_complete(self) -> DataFrame:
-        """The whole table, for a layer above that would move its own mark past any rows that are missing here."""
-        if not self.is_complete():
-            raise ValueError(f"{self.path} is not completely loaded; refresh it first.")
-        return self.read()
-
-    def is_built(self) -> bool:
-        """Whether a first, complete load is on record."""
-        return self.unfinished_months() is not None
-
-    def is_complete(self) -> bool:
-        """Whether the table is built and has no unfinished month."""
-        return self.unfinished_months() == []
-
-    def mark_unfinished(self, months: Collection[int]) -> None:
-        """Have these months sent again with the next batch."""
-        if months and (noted := self.unfinished_months()) is not None:
-            self._note_unfinished({*noted, *months})
-
-    def unfinished_months(self) -> list[int] | None:
-        """The months whose last write broke off; ``None`` if that could be any of them."""
-        try:
-            return json.loads(files.read_note(self.spark, self._note) or "null")
-        except json.JSONDecodeError:
-            return None
-
-    def in_unfinished_month(self, day: str) -> str:
-        """The condition that a source row of this day may be missing here, however long ago it arrived."""
-        months = self.unfinished_months()
-        return "true" if months is None else is_in(year_month(day), months)
-
-    def replace(self, rows: DataFrame, is_scan: bool = False) -> None:
-        """Replace any earlier content. Rows that are a plain scan of another monthly table need no shuffle."""
-        arrange = with_month if is_scan else clustered_by_month
-        write(arrange(self._declared(rows), self.event_time), self.path, "overwrite", MONTH)
-        self._note_unfinished([])
-
-    def upsert(self, batch: DataFrame, is_scan: bool = False) -> None:
-        """Replace the rows of known keys and insert the others. No month is unfinished afterwards.
-
-        ``batch`` has one row per key. It is read for its months, its keys and its rows, so it is cached
-        unless it is a plain scan of another monthly table.
-        """
-        if not self.exists():
-            self.replace(batch, is_scan)
-            return
-        with nullcontext() if is_scan else cached(batch):
-            months = months_of(batch, self.event_time)
-            appended = self._large_months_without(batch, months)
-            rewritten = [month for month in months if month not in appended]
-            with self._noted_as_unfinished(months):
-                if rewritten:
-                    merged = upsert(self.read(rewritten), self._in_months(batch, rewritten), self.key)
-                    self._write_months(merged, rewritten)
-                if appended:
-                    added = clustered_by_month(self._declared(self._in_months(batch, appended)), self.event_time)
-                    write(added, self.path, "append", MONTH)
-        if not self.is_complete():
-            self._note_unfinished([])
-
-    def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
-        """Replace whole months. ``rows`` must cover exactly these months, and may be read from this table."""
-        if months:
-            with self._noted_as_unfinished(months):
-                self._write_months(rows, months)
-
-    def replace_month(self, rows: DataFrame, month: int) -> None:
-        """Replace one month, even if no rows are left for it."""
-        with cached(rows), self._noted_as_unfinished([month]):
-            if rows.isEmpty():
-                Table(self.spark, self._folder(month), self.schema).replace(no_rows(self.spark, self.schema))
-            else:
-                self._write_months(rows, [month])
-
-    def _in_months(self, rows: DataFrame, months: Collection[int]) -> DataFrame:
-        return rows.where(is_in(year_month(self.event_time), months))
-
-    def _large_months_without(self, batch: DataFrame, months: Collection[int]) -> list[int]:
-        """Those of the months that are large and hold none of the batch's keys. Only key columns are read."""
-        large = [month for month in months if files.size(self.spark, self._folder(month)) > LARGE_MONTH_BYTES]
-        if not large:
-            return []
-        known = self._in_months(batch, large).join(self.read(large).select(*self.key), list(self.key))
-        return sorted(set(large).difference(months_of(known, self.event_time)))
-
-    def _write_months(self, rows: DataFrame, months: Collection[int]) -> None:
-        logger.info("Rewriting months %s of %s", sorted(months), self.path)
-        clustered = clustered_by_month(self._declared(rows), self.event_time)
-        write(clustered, self.path, "overwrite", MONTH, keep_other_partitions=True)
-
-    @contextmanager
-    def _noted_as_unfinished(self, months: Collection[int]) -> Iterator[None]:
-        """Note the months for the length of a write. If the write fails, the note stays."""
-        self.mark_unfinished(months)
-        yield
-        if months and (noted := self.unfinished_months()) is not None:
-            self._note_unfinished(set(noted).difference(months))
-
-    def _folder(self, month: int) -> str:
-        return files.partition_folder(self.path, MONTH, month)
-
-    @property
-    def _note(self) -> str:
-        return f"{self.path}/_unfinished_months"
-
-    def _note_unfinished(self, months: Collection[int]) -> None:
-        files.write_note(self.spark, self._note, json.dumps(sorted(months)))
-
-
 @dataclass(frozen=True)
 class BatchTable(DeclaredTable):
     """The append-only output of a stream, with one folder per batch and, below it, per month of ``event_time``.
@@ -265,7 +150,7 @@ class BatchTable(DeclaredTable):
         if self.event_time is None:
             write(declared, folder, "overwrite")
         else:
-            write(clustered_by_month(declared, self.event_time), folder, "overwrite", MONTH)
+            write(clustered_by_week(declared, self.event_time).drop(WEEK), folder, "overwrite", MONTH)
 
     def read(self, months: Collection[int] | None = None, before_batch: int | None = None) -> DataFrame:
         """The stored rows. Both restrictions skip whole folders."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tripflow.functions.times import utc_day, year_month
 from tripflow.operators.sessions import merge_spells
-from tripflow.sources.tables import BatchTable, MonthlyTable, months_of
+from tripflow.sources.monthly import MonthlyTable
+from tripflow.sources.tables import BatchTable, months_of
 from tripflow.streaming.runner import BronzeFiles, drain
 
 _BASE = "dispatching_base_num"

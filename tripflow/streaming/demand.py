@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.expressions import named
 from tripflow.functions.money import money_sum
 from tripflow.functions.times import utc_day
-from tripflow.sources.tables import MonthlyTable
+from tripflow.session import overriding
+from tripflow.sources.monthly import MonthlyTable
 from tripflow.streaming.runner import BronzeFiles, drain
 
 DEMAND_SCHEMA = {
@@ -19,28 +20,26 @@ DEMAND_SCHEMA = {
     "total_fare": "double",
 }
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def track_zone_demand(source: BronzeFiles, folder: str, length: str = "1 hour", step: str = "30 minutes") -> DataFrame:
     """Count raw app-platform pickups and their fares per zone and window.
 
-    The state holds one small row per zone and window, however many trips there are. Each batch emits
-    the full totals of the windows it changed, so upserting them a second time changes nothing.
+    The state holds one small row per zone and window, however many trips there are. No window is ever final, so
+    the state only grows, and is kept on disk. Each batch emits the full totals of the windows it changed,
+    so upserting them a second time changes nothing.
     """
     key = ("window_start", "pulocationid")
     demand = MonthlyTable(source.spark, f"{folder}/windows", DEMAND_SCHEMA, key, utc_day("window_start"))
 
-    def count_windows(records: DataFrame) -> DataFrame:
-        return (
-            records.where("pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL")
-            .select(F.window("pickup_datetime", length, step), "pulocationid", "base_passenger_fare")
-            .groupBy(*named(window_start="window.start", window_end="window.end"), "pulocationid")
-            .agg(*named(pickups="count(*)", total_fare=money_sum("base_passenger_fare")))
-        )
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        if demand.exists() and not demand.is_complete():
-            demand.upsert(count_windows(source.read()).where(demand.in_unfinished_month(demand.event_time)))
-        demand.upsert(changed)
-
-    drain(count_windows(source.stream()), f"{folder}/checkpoint", apply_batch, output_mode="update")
+    windows = (
+        source.stream()
+        .where("pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL")
+        .select(F.window("pickup_datetime", length, step), "pulocationid", "base_passenger_fare")
+        .groupBy(*named(window_start="window.start", window_end="window.end"), "pulocationid")
+        .agg(*named(pickups="count(*)", total_fare=money_sum("base_passenger_fare")))
+    )
+    with overriding(source.spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
+        drain(windows, f"{folder}/checkpoint", lambda changed, _: demand.upsert(changed), output_mode="update")
     return demand.read()

@@ -20,8 +20,9 @@ from tripflow.plans.warehouse import Warehouse
 from tripflow.session import map_concurrently
 from tripflow.sources import files
 from tripflow.sources.bronze import BronzeTable
-from tripflow.sources.landing import SOURCE_FILE
+from tripflow.sources.landing import RAW_ROOT, SOURCE_FILE
 from tripflow.sources.layouts import read_by_layout
+from tripflow.sources.tables import IncompleteTable, Schema
 from tripflow.streaming.runner import FILES_PER_BATCH, drain, file_stream
 
 _FILE_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
@@ -31,9 +32,13 @@ def ingest_feeds(warehouse: Warehouse, at: datetime | None = None) -> None:
     """Run the four feeds' streams side by side, each with its own progress.
 
     Returns when all have ended. If one fails the others still finish, and then its error is raised.
+    A feed that has had no delivery yet gets an empty table.
     """
+    if not files.exists(warehouse.spark, f"{warehouse.root}/{RAW_ROOT}"):
+        raise IncompleteTable(f"{warehouse.root}/{RAW_ROOT}")
 
     def ingest_feed(feed: Feed) -> None:
+        files.make_folder(warehouse.spark, warehouse.bronze(feed).path)
         if files.exists(warehouse.spark, warehouse.raw_path(feed)):
             ingest(files.stream_path(warehouse.raw_path(feed)), warehouse.bronze(feed), at)
 
@@ -49,17 +54,18 @@ def ingest(
     """
 
     def append(listing: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in listing.collect()]
-        if paths:
-            rows = read_raw_files(bronze.spark, paths, bronze.feed)
+        if bronze.has_batch(batch_id):
+            bronze.finish_batch(batch_id)
+        elif paths := [row.path for row in listing.collect()]:
+            rows = read_raw_files(bronze.spark, paths, bronze.delivered_schema)
             bronze.write_batch(rows, batch_id, _arrival(at, bronze.arrival_of(batch_id - 1)))
 
     new_files = file_stream(bronze.spark, pattern, "binaryFile", _FILE_LISTING, files_per_batch)
     drain(new_files.selectExpr("path"), bronze.checkpoint, append)
 
 
-def read_raw_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
-    """The files' rows under the feed's declared schema, with ``source_file`` and the rescue columns.
+def read_raw_files(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
+    """The files' rows under a declared schema, which includes ``source_file``, with the rescue columns.
 
     ``source_file`` is the name under which a file was landed, or a column of that name in the file,
     or else the file's own name. An arrival time in the file is ignored, since it is arriving now.
@@ -72,7 +78,7 @@ def read_raw_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Dat
     def fit(rows: DataFrame) -> DataFrame:
         if SOURCE_FILE not in map(str.lower, rows.columns):
             rows = rows.selectExpr("*", f"{files.decoded('_metadata.file_name')} AS {SOURCE_FILE}")
-        return rescue_columns(rows.drop(ARRIVAL), {**feed.raw_schema, SOURCE_FILE: "string"})
+        return rescue_columns(rows.drop(ARRIVAL), schema)
 
     return reduce(DataFrame.unionByName, map(fit, layouts))
 

@@ -27,7 +27,7 @@ from tripflow.streaming.trips import maintain_daily_summary, maintain_trips
 
 
 def _ingest(spark: SparkSession, pattern: str, feed: Feed, folder: str | None) -> DataFrame:
-    bronze = BronzeTable(spark, folder or work_folder(spark, "bronze"), feed)
+    bronze = BronzeTable.of_feed(spark, folder or work_folder(spark, "bronze"), feed)
     ingest(pattern, bronze)
     return bronze.read()
 

@@ -47,7 +47,3 @@ class BronzeFiles:
     def stream(self) -> DataFrame:
         pattern = files.stream_path(self.path)
         return file_stream(self.spark, pattern, "parquet", self.feed.bronze_schema, self.files_per_batch)
-
-    def read(self) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.feed.bronze_schema))
-        return reader.parquet(files.escape_glob(self.path), recursiveFileLookup=True)

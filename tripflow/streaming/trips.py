@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL
-from tripflow.functions.times import utc_day
 from tripflow.operators.dedup import keep_first, newest_first
 from tripflow.operators.labels import label
 from tripflow.plans.gold import recompute_groups, summary_table
 from tripflow.plans.silver import conform, judge, keep_valid
 from tripflow.session import cached
-from tripflow.sources.tables import MonthlyTable, months_of
+from tripflow.sources.monthly import MonthlyTable, weeks_of
+from tripflow.sources.tables import with_week
 from tripflow.streaming.runner import BronzeFiles, drain
 
 
@@ -45,14 +45,14 @@ class LiveTrips:
     def absorb(self, bronze: DataFrame) -> DataFrame:
         """Merge a batch of bronze rows into the table, and return its valid rows in silver's shape."""
         feed, table = self.source.feed, self.table
-        if table.exists() and not table.is_complete():
-            bronze = bronze.unionByName(self.source.read().where(table.in_unfinished_month(utc_day(feed.pickup))))
         valid = keep_valid(label(bronze, feed.labellings), feed)
         latest = conform(judge(valid, feed), feed, *(f"{column} AS reported_{column}" for column in self._reported))
-        if table.exists():
+        if table.is_built():
+            table.recover()
             details = [f"reported_{column}" if column in self._reported else column for column in feed.details]
             with cached(latest):
-                rivals = table.read(months_of(latest, table.event_time)).join(latest, list(table.key), "left_semi")
+                stored = table.read_weeks(weeks_of(with_week(latest, table.event_time))).drop(*table.partitions)
+                rivals = stored.join(latest, list(table.key), "left_semi")
                 table.upsert(keep_first(rivals.unionByName(latest), table.key, newest_first(ARRIVAL, details)))
         else:
             table.replace(latest)
@@ -77,10 +77,7 @@ def maintain_daily_summary(source: BronzeFiles, folder: str) -> DataFrame:
     trips, summary = LiveTrips(source, f"{folder}/trips"), summary_table(source.spark, f"{folder}/summary")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        changed = trips.absorb(batch)
-        if summary.exists() and not summary.is_complete():
-            changed = changed.unionByName(trips.read().where(summary.in_unfinished_month(source.feed.pickup)))
-        recompute_groups(changed, trips.table, summary)
+        recompute_groups(trips.absorb(batch), trips.table, summary)
 
     drain(source.stream(), f"{folder}/checkpoint", apply_batch)
     return summary.read()
