@@ -31,7 +31,7 @@ class ChainCRF:
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float) -> ChainCRF:
         """Maximise the conditional likelihood of the labels, less ``penalty`` times half the squared parameters."""
-        later = _with_predecessor(lengths)
+        later = np.flatnonzero(_places(lengths))
         observed = np.append(labels @ features, np.bincount(2 * labels[later - 1] + labels[later], minlength=4))
 
         def unpack(parameters: np.ndarray) -> ChainCRF:
@@ -48,12 +48,10 @@ class ChainCRF:
     def posterior(self, features: np.ndarray, lengths: np.ndarray) -> Posterior:
         """The forward-backward algorithm. With two labels a message is one number, the log odds of label 1."""
         scores = features @ self.weights
-        starts = np.cumsum(lengths) - lengths
-        ends = starts + lengths - 1
-        forward = _pass_messages(scores, starts, lengths, 1, self.transitions)
-        backward = _pass_messages(scores, ends, lengths, -1, self.transitions.T)
+        forward = _pass_messages(scores, lengths, self.transitions)
+        backward = _pass_messages(scores[::-1], lengths[::-1], self.transitions.T)[::-1]
 
-        later = _with_predecessor(lengths)
+        later = np.flatnonzero(_places(lengths))
         before, after = forward[later - 1], backward[later]
         pairs = np.stack([np.zeros_like(before), after, before, before + after]) + self.transitions.reshape(4, 1)
         pairs = np.exp(pairs - pairs.max(axis=0))
@@ -61,23 +59,26 @@ class ChainCRF:
         return Posterior(
             marginals=logistic(forward + backward - scores),
             transitions=(pairs / pairs.sum(axis=0)).sum(axis=1).reshape(2, 2),
-            log_partition=into_zero.sum() + np.logaddexp(0, forward[ends]).sum(),
+            log_partition=into_zero.sum() + np.logaddexp(0, forward[np.cumsum(lengths) - 1]).sum(),
         )
 
 
-def _pass_messages(
-    scores: np.ndarray, origins: np.ndarray, lengths: np.ndarray, direction: int, transitions: np.ndarray
-) -> np.ndarray:
-    """Each item's log odds given itself and all items between it and its chain's origin."""
-    odds = scores.copy()
-    places, steps_left = origins, lengths - 1
-    while (going := steps_left > 0).any():
-        previous = odds[places[going]]
-        places, steps_left = places[going] + direction, steps_left[going] - 1
-        into_zero, into_one = np.logaddexp(transitions[0, :, None], previous + transitions[1, :, None])
-        odds[places] += into_one - into_zero
-    return odds
+def _pass_messages(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each item's log odds given itself and all items before it in its chain.
 
+    ``paths[a, b]`` sums the ways to give an item label b after label a some items earlier. Each step doubles that
+    distance, so a chain of a million items takes twenty steps.
+    """
+    places = _places(lengths)
+    paths = transitions[:, :, None] * (places > 0) + np.stack([np.zeros_like(scores), scores])
+    distance = 1
+    while (items := np.flatnonzero(places >= distance)).size:
+        earlier, later = paths[:, :, items - distance], paths[:, :, items]
+        paths[:, :, items] = np.logaddexp(earlier[:, :1] + later[0], earlier[:, 1:] + later[1])
+        distance *= 2
+    return paths[0, 1] - paths[0, 0]
 
-def _with_predecessor(lengths: np.ndarray) -> np.ndarray:
-    return np.delete(np.arange(lengths.sum()), np.cumsum(lengths) - lengths)
+
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """Each item's position in its chain."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
