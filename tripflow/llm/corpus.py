@@ -13,6 +13,7 @@ from tripflow.operators.groups import join_by_group
 from tripflow.session import cut_lineage
 
 DOCUMENT_KEY = ("doc_id", "text_key")
+TEXT_BYTES = "binary(coalesce(text, ''))"
 
 # A sieve has this many 64-bit words at most, however many keys it stands for, so it is safe to broadcast.
 _SIEVE_WORDS = 1 << 18
@@ -24,7 +25,7 @@ def text_key(text: str = "text") -> str:
 
 def whole_texts(documents: DataFrame, *carried: str) -> DataFrame:
     """Each row's ``doc_id``, any ``carried`` expressions, and its ``text`` as UTF-8 bytes, empty for null."""
-    return documents.selectExpr("bigint(doc_id) AS doc_id", *carried, "binary(coalesce(text, '')) AS text")
+    return documents.selectExpr("bigint(doc_id) AS doc_id", *carried, f"{TEXT_BYTES} AS text")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import unicodedata
 from enum import IntEnum
+from functools import partial
 from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tripflow.llm.chain_crf import ChainCRF
-from tripflow.llm.corpus import keep_winners, keyed_texts
+from tripflow.llm.corpus import TEXT_BYTES, whole_texts
 from tripflow.llm.training import labelled_sample
-from tripflow.llm.workers import Columns, annotate_texts, as_text, list_column
+from tripflow.llm.workers import Columns, annotate_texts, as_text, list_column, text_score
 
 MIN_QUALITY = 0.3
 
@@ -64,29 +66,18 @@ def fit_quality(
 
 
 def score_quality(documents: DataFrame, model: ChainCRF) -> DataFrame:
-    """Per row: ``doc_id``, ``text_key``, ``line_scores`` and ``score``.
+    """Per row: ``doc_id``, ``score`` and ``line_scores``.
 
     ``line_scores`` are the probabilities that the non-blank lines are good, given the whole text. ``score`` is
     their mean weighted by length, that is the expected share of good text; it is 0 if there is no such line.
     """
-
-    def score(texts: list[bytes]) -> Columns:
-        by_text = list(map(lines_of, texts))
-        lines = [line for own in by_text for line in own]
-        counts = np.array(list(map(len, by_text)))
-        lengths = counts[counts > 0]
-        good = model.posterior(_with_neighbours(_describe(lines), lengths), lengths).marginals
-        owners, sizes = np.repeat(np.arange(len(texts)), counts), np.array(list(map(len, lines)))
-        good_size, size = (np.bincount(owners, weights, len(texts)) for weights in (good * sizes, sizes))
-        line_scores = list_column(np.split(good, np.cumsum(counts)[:-1]))
-        return {"score": good_size / np.maximum(size, 1), "line_scores": line_scores}
-
-    return annotate_texts(keyed_texts(documents), score, "score double, line_scores array<double>")
+    return annotate_texts(whole_texts(documents), partial(_score, model), "score double, line_scores array<double>")
 
 
 def drop_low_quality(documents: DataFrame, model: ChainCRF, min_score: float = MIN_QUALITY) -> DataFrame:
-    """The rows that score ``min_score`` or more, with all their columns."""
-    return keep_winners(documents, score_quality(documents, model).where(f"score < {min_score}D"), "false")
+    """The rows that score ``min_score`` or more, with all their columns. Nothing is shuffled."""
+    score = text_score(documents.sparkSession, lambda texts: _score(model, texts)["score"], F.expr(TEXT_BYTES))
+    return documents.where(score >= min_score)
 
 
 def lines_of(text: bytes) -> list[str]:
@@ -94,6 +85,18 @@ def lines_of(text: bytes) -> list[str]:
     return list(filter(None, map(str.strip, as_text(text).splitlines())))
 
 
+def _score(model: ChainCRF, texts: list[bytes]) -> Columns:
+    by_text = list(map(lines_of, texts))
+    lines = [line for own in by_text for line in own]
+    counts = np.array(list(map(len, by_text)))
+    lengths = counts[counts > 0]
+    good = model.posterior(_with_neighbours(_describe(lines), lengths), lengths).marginals
+    owners, sizes = np.repeat(np.arange(len(texts)), counts), np.array(list(map(len, lines)))
+    good_size, size = (np.bincount(owners, weights, len(texts)) for weights in (good * sizes, sizes))
+    line_scores = list_column(np.split(good, np.cumsum(counts)[:-1]))
+    return {"score": good_size / np.maximum(size, 1), "line_scores": line_scores}
+
+
 def _describe(lines: list[str]) -> np.ndarray:
     """A row of features per line. Shares enter as square roots, which spreads the small ones that matter."""
     sizes = np.array(list(map(len, lines)), np.int64)

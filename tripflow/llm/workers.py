@@ -12,7 +12,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +76,18 @@ def annotate_texts(rows: DataFrame, function: Callable[[list[bytes]], Columns],
     return map_texts(rows, annotate, ", ".join(filter(None, [kept.toNullable().toDDL(), added])))
 
 
+def text_score(spark: SparkSession, function: Callable[[list[bytes]], np.ndarray], text: Column) -> Column:
+    """The number that ``function`` gives for each binary ``text``, as a column beside whatever else the rows hold."""
+    ship_package(spark)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices_by_size(pa.record_batch({"text": texts}), pc.binary_length(texts).to_numpy())
+        return pa.array(np.concatenate([[], *(function(texts_of(part)) for part in parts)]))
+
+    return score(text)
+
+
 def map_tiles(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to each group of ``keys``. The caller has cut its work into groups of bounded size.
 
