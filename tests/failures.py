@@ -11,7 +11,7 @@ from tripflow.sources.tables import write
 
 @contextmanager
 def crashing_mid_swap() -> Iterator[None]:
-    """Expect a block to die while Spark swaps rewritten weeks in: the last is in place, and all others are destroyed."""
+    """Expect a block to die while rewritten weeks are swapped in: the last is in place, the others destroyed."""
 
     def destroy_all_but_the_last_week(rows, path, *how, keep_other_partitions=False):
         write(rows, path, *how, keep_other_partitions=keep_other_partitions)

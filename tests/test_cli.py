@@ -97,7 +97,7 @@ def test_stages_run_one_by_one_and_published_names_stay_current(spark, tmp_path,
 
 @pytest.mark.parametrize(
     "command",
-    [["check", "--warehouse"], ["query", "all_trips", "--data"], ["sql", "SELECT count(*) FROM fact_yellow", "--warehouse"]],
+    [["check", "--warehouse"], ["query", "all_trips", "--data"], ["sql", "TABLE fact_yellow", "--warehouse"]],
     ids=lambda command: command[0],
 )
 def test_tables_that_were_never_refreshed_are_refused(spark, warehouse, command):

@@ -195,7 +195,8 @@ def test_forecasts_ignore_later_trips(spark):
     with_future = forecast_pickups(trips, date(2025, 3, 1))
     without_future = forecast_pickups(trips.where("pickup_datetime < '2025-03-01'"), date(2025, 3, 1))
     assert_same_rows(with_future.drop("actual_trips"), without_future.drop("actual_trips"))
-    forecasts = values(with_future.where("forecast_trips > 0.001"), "pulocationid", "day(forecast_date)", "forecast_trips")
+    noticeable = with_future.where("forecast_trips > 0.001")
+    forecasts = values(noticeable, "pulocationid", "day(forecast_date)", "forecast_trips")
     assert forecasts == [(2025, day, pytest.approx(1, abs=1e-4)) for day in (1, 6, 8, 13, 15, 20, 22, 27)]
 
 

@@ -46,7 +46,8 @@ def yellow_ids_by_fare(spark, folder: str) -> dict[float, str]:
 def test_the_kth_reversal_takes_the_kth_charge(spark, export):
     records = [(10, 13.5, SECOND), (11, 13.5, THIRD), (-10, -13.5, FIRST), (-11, -13.5, SECOND), (-12, -13.5, THIRD)]
     records += [(-13, -13.51, FIRST)]
-    rows = [trip(YELLOW, vendorid=None, fare_amount=fare, total_amount=total, ingestion_at=at) for fare, total, at in records]
+    columns = ("fare_amount", "total_amount", "ingestion_at")
+    rows = [trip(YELLOW, vendorid=None, **dict(zip(columns, record))) for record in records]
     folder = export(yellow=[*rows, trip(YELLOW, fare_amount=14.0)])
     ids = yellow_ids_by_fare(spark, folder)
     assert set(values(audits.refund_matching(spark, folder), "reversal_id", "charge_id", "charge_ingestion_at")) == {
@@ -97,7 +98,8 @@ def test_only_changed_money_opens_a_version_and_a_value_may_return(spark, export
 def test_a_share_has_no_previous_one_after_a_gap_month(spark, export):
     yellow = [trip(YELLOW, day, pulocationid=11) for day in ("2024-12-31 23:59", "2025-01-01", "2025-03-01")]
     green = [trip(GREEN, f"2024-12-0{day}", pulocationid=11) for day in (1, 2, 3)]
-    found = reports.market_share(spark, export(yellow=yellow, green=green, fhv=[trip(FHV, "2025-01-01"), trip(FHV, None)]))
+    in_retired_zone = [trip(FHV, "2025-01-01"), trip(FHV, None)]
+    found = reports.market_share(spark, export(yellow=yellow, green=green, fhv=in_retired_zone))
     assert values(found, *found.columns) == [
         (date(2024, 12, 1), "South", "green", 3, 0.75, None),
         (date(2024, 12, 1), "South", "yellow", 1, 0.25, None),
@@ -148,7 +150,11 @@ def test_rolling_figures_count_days_and_not_rows(spark, export):
 
 def test_a_trip_is_withdrawn_only_if_no_current_file_holds_it(spark, export):
     held = {("a", FIRST): (1, 2, 3, -4), ("a", SECOND): (1,), ("b", FIRST): (3,)}
-    rows = [trip(FHV, pulocationid=zone, source_file=name, ingestion_at=at) for (name, at), zones in held.items() for zone in zones]
+    rows = [
+        trip(FHV, pulocationid=zone, source_file=name, ingestion_at=at)
+        for (name, at), zones in held.items()
+        for zone in zones
+    ]
     folder = export(fhv=rows)
     ids = dict(values(BronzeExport(spark, folder).trips(FHV), "pulocationid", FHV.id_column))
     found = values(audits.withdrawn_trips(spark, folder), "trip_id", "source_file", "ingestion_at", "replaced_at")
@@ -156,7 +162,7 @@ def test_a_trip_is_withdrawn_only_if_no_current_file_holds_it(spark, export):
 
 
 def test_labels_count_trips_and_not_their_copies(spark, export):
-    rows = [trip(GREEN), trip(GREEN), trip(GREEN, passenger_count=0), trip(GREEN, passenger_count=7), trip(GREEN, seconds=0)]
+    rows = [*(trip(GREEN, passenger_count=count) for count in (1, 1, 0, 7)), trip(GREEN, seconds=0)]
     found = audits.label_counts(spark, export(green=rows))
     assert values(found, *found.columns[1:]) == [
         ("data_completeness_flag", "Complete", 3, 1, 0.75),

@@ -37,7 +37,7 @@ class Stage(StrEnum):
 
 
 class MonthlyRun(NamedTuple):
-    """What a run from inbox to gold did: the files it landed, the stamp of their rows, and the checks' verdict."""
+    """What a run from inbox to gold did: the files it landed, the stamp of their rows, and how the checks went."""
 
     landing: Landing
     arrived_at: datetime

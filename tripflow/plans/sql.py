@@ -389,7 +389,7 @@ def _seen_by_runs(lookup: str, runs: int) -> str:
 
 
 class StoredTable(NamedTuple):
-    """A table's rows after the first and after the second refresh, and which columns say when a row changed and began."""
+    """A table's rows after each of two refreshes, and the columns that say when a row changed and began."""
 
     layer: str
     rows: tuple[str, str]

@@ -24,7 +24,7 @@ from tripflow.operators.dedup import keep_latest
 from tripflow.session import map_concurrently, work_folder
 from tripflow.sources import files
 from tripflow.sources.layouts import read_by_layout
-from tripflow.sources.tables import Table, no_rows, write
+from tripflow.sources.tables import Table, ddl, no_rows, write
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +35,8 @@ SOURCE_FILE = "source_file"
 
 _FILE_PATH = "_metadata.file_path AS _path"
 _LISTING_SCHEMA = {"file_name": "string", "delivered_at": "timestamp", "size": "bigint"}
+_LEDGER = f"{RAW_ROOT}/landed_files"
+_LEDGER_SCHEMA = _LISTING_SCHEMA | {"landed_at": "timestamp"}
 # Spark's names for the errors that a delivery's own content causes.
 _UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE", "PARQUET_TYPE_", "CANNOT_MERGE", "COLUMN_ALREADY_EXISTS")
 
@@ -95,9 +97,9 @@ def land(spark: SparkSession, inbox: str, root: str) -> Landing:
     ingest picks them up. Each raw folder records what it has landed as soon as it is done, so a failure elsewhere
     lands nothing twice. An unreadable delivery holds no other back, and is reported until it is replaced.
     """
-    files.make_folder(spark, f"{root}/{RAW_ROOT}")
-    ledgers = (_ledger(spark, root, folder).read() for folder in (*map(raw_folder, FEEDS), MISC_FOLDER))
-    landed = keep_latest(reduce(DataFrame.union, ledgers), ["file_name"], "landed_at")
+    files.make_folder(spark, ledger := f"{root}/{_LEDGER}")
+    entries = spark.read.schema(ddl(_LEDGER_SCHEMA)).parquet(files.escape_glob(ledger), recursiveFileLookup=True)
+    landed = keep_latest(entries, ["file_name"], "landed_at")
     changed = list_inbox(spark, inbox).join(landed, list(_LISTING_SCHEMA), "left_anti")
     due = changed.selectExpr("*", f"{target_folder('file_name')} AS target_dir").toArrow()
 
@@ -133,7 +135,8 @@ def _land_in_folder(spark: SparkSession, inbox: str, root: str, due: pa.Table) -
     failed = {name for group in groups for name in _copy_readable(spark, inbox, group, f"{root}/{folder}")}
     unreadable = set() if folder == MISC_FOLDER else failed
     settled = spark.createDataFrame(due.filter([name not in unreadable for name in names]))
-    _ledger(spark, root, folder).append(settled.selectExpr("*", "current_timestamp() AS landed_at"))
+    ledger = Table(spark, f"{root}/{folder.replace(RAW_ROOT, _LEDGER)}", _LEDGER_SCHEMA)
+    ledger.append(settled.selectExpr("*", "current_timestamp() AS landed_at"))
     return Landing([name for name in names if name not in failed], list(unreadable))
 
 
@@ -180,11 +183,6 @@ def _status_if_hidden_file(spark: SparkSession, inbox: str, name: str):
     return status if status.isFile() else None
 
 
-def _ledger(spark: SparkSession, root: str, folder: str) -> Table:
-    path = f"{root}/{folder.replace(RAW_ROOT, f'{RAW_ROOT}/landed_files')}"
-    return Table(spark, path, _LISTING_SCHEMA | {"landed_at": "timestamp"})
-
-
 def _delivery_name(spark: SparkSession, inbox: str) -> str:
     """SQL for the entry of the inbox that holds the file ``_path``."""
     depth = files.qualified(spark, inbox).rstrip("/").count("/") + 2

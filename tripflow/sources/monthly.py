@@ -100,6 +100,8 @@ class MonthlyTable(DeclaredTable):
 
     def replace(self, rows: DataFrame, is_scan: bool = False, held_mark: datetime | None = None) -> None:
         """Replace any earlier content. Rows that are a plain scan of another monthly table need no shuffle."""
+        if self.is_built():
+            files.write_note(self.spark, self._note, "")
         write(self._arranged(rows, is_scan), self.path, "overwrite", *self.partitions)
         self._write_note(None, held_mark)
 
@@ -177,11 +179,16 @@ class MonthlyTable(DeclaredTable):
     def _staging(self) -> str:
         return f"{self.path}/_staging/rows"
 
+    @property
+    def _note(self) -> str:
+        return f"{self.path}/_note"
+
     def _read_note(self) -> _Note | None:
-        """A torn note counts as none. Notes are written only while the table is whole, so loading it again is safe."""
-        fields = files.read_json_note(self.spark, f"{self.path}/_note")
+        """An empty or torn note counts as none: the table is then loaded again from all of its source."""
+        fields = files.read_json_note(self.spark, self._note)
         return None if fields is None else _Note(**fields)
 
     def _write_note(self, replacing: set[Week] | None, held_mark: datetime | None) -> None:
         note = _Note(None if replacing is None else sorted(replacing), held_mark and to_micros(held_mark))
-        files.write_note(self.spark, f"{self.path}/_note", json.dumps(note._asdict()))
+        if note != self._read_note():
+            files.write_note(self.spark, self._note, json.dumps(note._asdict()))

@@ -47,7 +47,7 @@ class LiveTrips:
         feed, table = self.source.feed, self.table
         valid = keep_valid(label(bronze, feed.labellings), feed)
         latest = conform(judge(valid, feed), feed, *(f"{column} AS reported_{column}" for column in self._reported))
-        if table.is_built():
+        if table.exists():
             table.recover()
             details = [f"reported_{column}" if column in self._reported else column for column in feed.details]
             with cached(latest):
