@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.rows import data_files, frame, values, write_file
-from tripflow.session import cut_lineage, map_concurrently, overriding, shared_folder
+from tripflow.session import cut_lineage, discard, map_concurrently, overriding, shared_folder
 from tripflow.sources import files
 from tripflow.sources.monthly import MonthlyTable
 from tripflow.sources.tables import BatchTable, EvolvingTable, IncompleteTable, Table
@@ -114,6 +114,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in kept.inputFiles())
 
 
+def test_only_a_step_of_this_run_can_be_discarded(spark):
+    step = cut_lineage(frame(spark, NUMBERS, [(1,)]))
+    path = step.inputFiles()[0]
+    discard(spark.read.parquet(path))
+    assert files.exists(spark, path)
+    discard(step)
+    assert not files.exists(spark, path)
+
+
 def session_without_shared_folder(master: str) -> SimpleNamespace:
     """A stand-in whose settings can be read but not changed."""
     return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations over a table of edges ``source``, ``target``.
 
 Neighbours are never gathered into lists, so a node with a large share of the edges is only a hot join
-key, which Spark splits. Between passes the state is written to the shared scratch folder.
+key, which Spark splits. Between passes the latest state is kept in the shared scratch folder.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
 from tripflow.operators.groups import with_group_aggregates
-from tripflow.session import cut_lineage
+from tripflow.session import cut_lineage, discard
 
 _STEPS_PER_PASS = 8
 
@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where("source != target").selectExpr(*ends)
     links = cut_lineage(ordered.distinct())
     while not only_stars(links):
-        links = cut_lineage(shorten(links))
+        links, previous = cut_lineage(shorten(links)), links
+        discard(previous)
     return links.selectExpr("high AS node", "low AS component")
 
 
@@ -118,8 +119,10 @@ def _repeat(
     if its size allows.
     """
     while True:
+        previous = state
         for _ in range(_STEPS_PER_PASS):
             state = step(state, moves)
         state = cut_lineage(state)
+        discard(previous)
         if state.selectExpr(until).first()[0]:
             return state

@@ -10,10 +10,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,6 +36,7 @@ MAX_CONCURRENT_ACTIONS = 12
 
 _overrides: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
 _overrides_lock = threading.Lock()
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "tripflow", settings: dict[str, str] | None = None) -> SparkSession:
@@ -103,7 +107,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     path = work_folder(spark, "step")
     with overriding(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    step = spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+    _step_folders[step] = path
+    return step
+
+
+def discard(step: DataFrame) -> None:
+    """Remove the table that ``cut_lineage`` made for ``step``, once nothing reads it any more. Other rows are safe."""
+    if folder := _step_folders.pop(step, None):
+        file_system, location = files.locate(step.sparkSession, folder)
+        file_system.delete(location, True)
 
 
 @contextmanager
