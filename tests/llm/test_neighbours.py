@@ -36,6 +36,13 @@ def test_recall_and_exact_scores(spark, spread):
     assert search.probes <= 3 or not spread
 
 
+def test_a_scan_that_abandons_true_neighbours_is_repeated_with_more_caution(spark, caplog):
+    rows = embeddings(spark, enumerate(np.random.default_rng(3).normal(size=(2000, 64))))
+    with caplog.at_level("INFO", "tripflow"):
+        search = nearest_neighbours(rows, "vec_id % 20 = 0", 5, settings=SearchSettings(caution=0))
+    assert search.recall >= 0.95 and len(caplog.records) > 1
+
+
 def test_far_candidates_are_abandoned_before_their_later_dimensions_are_read():
     units = directions(np.random.default_rng(1).normal(size=(500, 128))).astype(np.float32)
     queries, candidates = np.split(units[:1], 8, axis=1), np.split(units, 8, axis=1)

@@ -55,6 +55,10 @@ class DimensionScan:
     k: int
     caution: float = 2.1
 
+    def is_exact(self, dimensions: int) -> bool:
+        """Whether only a partial distance that is too long already leads to abandoning."""
+        return self.caution**2 >= dimensions
+
     def nearest(self, queries: Vectors, floors: np.ndarray, candidates: Vectors) -> Neighbours:
         """Each query's ``k`` best candidates, other than itself, of those whose cosine reaches its floor.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -42,10 +42,12 @@ _RESULT_SCHEMA = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "scor
 class SearchSettings:
     """The recall is measured on at most ``audit_queries`` queries, each against all vectors.
 
-    Enough lists are probed to hold ``target_recall`` of their true neighbours. A tile has ``tile_queries`` queries.
+    Enough lists are probed to hold ``target_recall`` of their true neighbours. If the scan then abandons so many
+    that less than ``min_recall`` is found, it is repeated with more ``caution``. A tile has ``tile_queries`` queries.
     """
 
     target_recall: float = 0.98
+    min_recall: float = 0.95
     audit_queries: int = 256
     tile_queries: int = 512
     caution: float = 2.1
@@ -85,23 +87,31 @@ def search(index: VectorIndex, queries: DataFrame, k: int, settings: SearchSetti
     audit = queries.orderBy(F.xxhash64("query_id")).limit(settings.audit_queries).toArrow().sort_by("query_id")
     truth = _brute_force(index, audit, k)
     probes = _lists_needed(index, audit, truth, settings.target_recall)
-
-    scan = DimensionScan(k, settings.caution)
     routed = cut_lineage(_with_lists(index, queries, probes, k))
+    scan = DimensionScan(k, settings.caution)
+    while True:
+        neighbours = _scan_probed_lists(index, routed, scan, settings)
+        recall = _recall(neighbours, truth)
+        logger.info("Probing %d of %d lists gave a recall of %.3f", probes, len(index.list_sizes), recall)
+        if recall >= settings.min_recall or scan.is_exact(len(index.layout.rotation)):
+            return Search(neighbours, probes, recall)
+        scan = replace(scan, caution=2 * scan.caution + 1)
+
+
+def _scan_probed_lists(
+    index: VectorIndex, routed: DataFrame, scan: DimensionScan, settings: SearchSettings
+) -> DataFrame:
+    """Scan each query's nearest list, and then its others with the k-th score so far as a ``floor``."""
     nearest_list = routed.selectExpr("query_id", "vector", "lists[0] AS list_id", "double('-inf') AS floor")
-    first = cut_lineage(_best(_scan_lists(index, nearest_list, scan, settings), k))
-    other_lists = routed.join(first.where(f"rank = {k}"), "query_id", "left").selectExpr(
+    first = cut_lineage(_best(_scan_lists(index, nearest_list, scan, settings), scan.k))
+    other_lists = routed.join(first.where(f"rank = {scan.k}"), "query_id", "left").selectExpr(
         "query_id",
         "vector",
         "explode(slice(lists, 2, size(lists))) AS list_id",
         "coalesce(score, double('-inf')) AS floor",
     )
     found = first.drop("rank").unionByName(_scan_lists(index, other_lists, scan, settings))
-    neighbours = cut_lineage(_best(found, k).select(*_RESULT_SCHEMA))
-
-    recall = _recall(neighbours, truth)
-    logger.info("Probing %d of %d lists gave a recall of %.3f", probes, len(index.list_sizes), recall)
-    return Search(neighbours, probes, recall)
+    return cut_lineage(_best(found, scan.k).select(*_RESULT_SCHEMA))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
