@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.texts import ODD_ROWS, corpus, numbered, odd_corpus, words
+from tests.llm.texts import ODD_ROWS, corpus, numbered, odd_corpus, prose, words
 from tests.rows import values
 from tripflow.llm.jaccard_join import JoinSettings, drop_similar, similar_documents
 from tripflow.llm.prefix_tree import OrderedSets, build_trie, similar_sets
@@ -70,11 +70,14 @@ def test_components_and_links_equal_brute_force(spark, settings):
 
 
 def test_the_threshold_itself_links(spark):
-    texts = [" ".join(words(44, seed)[:length]) for seed, shorter in (("at", 34), ("below", 33)) for length in (44, shorter)]
+    texts = [prose(44, "at"), prose(34, "at"), prose(44, "below"), prose(33, "below")]
     assert joined(spark, texts, JoinSettings()) == [(0, 40, 0, 1), (1, 30, 0, 1), (2, 40, 2, 0), (3, 29, 3, 0)]
 
 
-@given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=12), st.fractions(Fraction(1, 9), 1, max_denominator=9))
+@given(
+    st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=12),
+    st.fractions(Fraction(1, 9), 1, max_denominator=9),
+)
 def test_the_trie_walk_prunes_no_similar_pair(members, threshold):
     lengths = np.arange(1, 9)
     paths = [np.array(sorted(member)) for member in members]
@@ -100,8 +103,8 @@ def test_odd_rows(spark):
 
 def test_dropping_keeps_the_first_of_each_component(spark):
     documents = odd_corpus(spark)
-    near_copies = documents.where("doc_id IN (4, 7)").selectExpr("doc_id + 100", "text || ' more'", "* EXCEPT (doc_id, text)")
-    kept = drop_similar(documents.union(near_copies))
+    near_copy = ("doc_id + 100", "text || ' more'", "* EXCEPT (doc_id, text)")
+    kept = drop_similar(documents.union(documents.where("doc_id IN (4, 7)").selectExpr(*near_copy)))
     assert kept.dtypes == documents.dtypes
     assert values(kept, "doc_id") == [-8, 1, 2, 3, 4, 5, 6, 7, 7, None]
 

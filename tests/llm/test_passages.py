@@ -61,7 +61,7 @@ def test_later_repeats_are_cut_and_the_first_stays(spark):
 def test_earlier_fragments_hide_no_verbatim_repeat(spark):
     """Every signature of these passages is likely to occur first in a fragment that is too short to count."""
     passages = [words(50, number) for number in range(20)]
-    fragments = [" ".join(passage[at : at + 43] + words(9, (n, at))) for n, passage in enumerate(passages) for at in range(8)]
+    fragments = [" ".join(passages[n][at : at + 43] + words(9, (n, at))) for n in range(20) for at in range(8)]
     wholes = [" ".join(passage) for passage in passages]
     found = by_id(remove_repeats(numbered(spark, [*fragments, *wholes, *wholes])))
     assert [found[len(fragments) + 20 + number]["removed_words"] for number in range(20)] == [50] * 20
@@ -89,7 +89,8 @@ def test_all_verbatim_repeats_are_found_and_all_found_are_similar(spark):
     def shingles(doc_id, start, end):
         return Counter(tuple(texts[doc_id][at : at + 5]) for at in range(start, end - 4))
 
-    assert all(repeat[3] < repeat[0] and (shingles(*repeat[:3]) & shingles(*repeat[3:])).total() >= 40 for repeat in repeats)
+    for repeat in repeats:
+        assert repeat[3] < repeat[0] and (shingles(*repeat[:3]) & shingles(*repeat[3:])).total() >= 40
 
 
 def test_nearly_all_passages_close_to_the_threshold_are_found(spark):

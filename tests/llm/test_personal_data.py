@@ -41,9 +41,9 @@ def test_known_spans_follow_the_plain_rules(text):
     ]
 
 
-@pytest.mark.parametrize("text", ["a" * 300_000 + " @", "1" * 300_000 + ".1", "9" * 9000 + ".1.1.1", "1 " * 150_000 + "1x"], ids=len)
-def test_long_runs_take_no_quadratic_time(text):
-    assert not any(span.kind for span in mentions(text))
+@pytest.mark.parametrize(("run", "end"), [("a", " @"), ("1", ".1"), ("9", ".1.1.1"), ("1 ", "1x"), ("+1", "")])
+def test_long_runs_take_no_quadratic_time(run, end):
+    assert not any(span.kind for span in mentions(run * 300_000 + end))
 
 
 def marked(texts: list[str], found) -> dict[str, tuple[str, str]]:
@@ -70,13 +70,16 @@ def test_patterns_discover_identifiers_and_these_further_patterns(spark):
 
 
 def test_copies_and_patterns_that_fit_anything_earn_no_trust(spark):
-    anything = [f"see the {thing}" for n in range(9) for thing in (f"u{n}@example.com", f"10.0.0.{n}", f"+1 202 555 010{n}")]
+    forms = ("see the u{}@example.com", "see the 10.0.0.{}", "see the +1 202 555 010{}")
+    anything = [form.format(number) for form in forms for number in range(9)]
     texts = [*anything, "see the model-2000", *["write to one@example.com"] * 20, "write to room_101"]
-    assert {kind for kind, _ in marked(texts, find_personal_data(numbered(spark, texts))).values()} == {"email", "ip", "phone"}
+    found = marked(texts, find_personal_data(numbered(spark, texts)))
+    assert {kind for kind, _ in found.values()} == {"email", "ip", "phone"}
 
 
 def test_odd_rows(spark):
-    extra = [(20, f"{LONG_TEXT} 🙂 10.0.0.1@example.com"), *[(21, "10.0.0.1")] * 2, (21, "none"), (None, "a@example.com")]
+    extra = [(20, f"{LONG_TEXT} 🙂 10.0.0.1@example.com"), (None, "a@example.com")]
+    extra += [(21, "10.0.0.1"), (21, "10.0.0.1"), (21, "none")]
     found = find_personal_data(with_clashing_columns(corpus(spark, ODD_ROWS + extra))).documents
     assert found.count() == len(ODD_ROWS) + len(extra)
     start = len(LONG_TEXT) + 3

@@ -66,9 +66,17 @@ def test_a_line_is_judged_with_its_neighbours(spark, model):
     assert among_good[1] > among_bad[1]
 
 
+def test_every_line_of_a_very_long_document_counts(spark, model):
+    good, bad = good_line(1), bad_line((0, 0))
+    text = "\n".join([good] * 15_000 + [bad] * 15_000)
+    [(lines, score)] = values(score_quality(numbered(spark, [text]), model), "size(line_scores)", "score")
+    assert (lines, score) == (30_000, pytest.approx(len(good) / len(good + bad), abs=0.01))
+
+
 def test_odd_rows_and_labels(spark):
     documents = odd_corpus(spark)
-    fitted = fit_quality(documents, labels(spark, [(1, 0), (2, None), (None, 1), (4, 1), (5, 0), (6, 1), (6, 0), (7, 1)]))
+    known = labels(spark, [(1, 0), (2, None), (None, 1), (4, 1), (5, 0), (6, 1), (6, 0), (7, 1)])
+    fitted = fit_quality(documents, known)
     scores = values(score_quality(documents, fitted), "doc_id", "score")
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
     assert [dict(scores)[doc_id] for doc_id in (1, 2, 3)] == [0, 0, 0]

@@ -69,7 +69,8 @@ def test_terms_of_an_unknown_language_are_learned_and_their_harmless_neighbours_
 
 
 def test_abuse_at_the_end_of_a_very_long_text_is_seen(spark):
-    assert values(score_toxicity(numbered(spark, [f"{LONG_TEXT} you imbecile"])), "element_at(hits, -1).term") == ["imbecile"]
+    scored = score_toxicity(numbered(spark, [f"{LONG_TEXT} you imbecile"]))
+    assert values(scored, "element_at(hits, -1).term") == ["imbecile"]
 
 
 def test_odd_rows_and_labels(spark):

@@ -199,7 +199,8 @@ def _verify(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Column
         later, lengths = flattened(part["later"])
         rows = np.repeat(np.arange(len(part)), lengths)
         places = np.arange(len(later)) - (np.cumsum(lengths) - lengths)[rows]
-        own, other = later.astype(np.int64), _facing(part["earlier"], rows, places + np.minimum(starts + shifts, 0)[rows])
+        own = later.astype(np.int64)
+        other = _facing(part["earlier"], rows, places + np.minimum(starts + shifts, 0)[rows])
 
         shared = shared_tokens(own, other, width)
         is_similar = common_tokens(own, other, shared, width) >= settings.min_common
