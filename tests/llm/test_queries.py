@@ -97,4 +97,4 @@ def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{name}").empty_table(), tmp_path / name)
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns[:3] == ["doc_id", "token_ids", "n_tokens"] and encoded.isEmpty()
+    assert encoded.columns[:3] == ["doc_id", "packed_ids", "n_tokens"] and encoded.isEmpty()

@@ -148,6 +148,24 @@ def encode_documents(documents: DataFrame, tokenizer: BytePairTokenizer) -> Data
     return annotate_texts(whole_texts(documents), encode, "token_ids array<int>")
 
 
+def round_trip(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+    """Encode and decode again in one pass, which takes half the Python workers that two would.
+
+    Per row: ``doc_id``, the ``packed_ids`` as little-endian 32-bit integers, the form in which training loaders map
+    them into memory, and the text that they are ``decoded`` to. Both are empty without a text.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode_and_decode(texts: list[bytes]) -> Columns:
+        encoded = [shared.value.encode(as_text(text)) for text in texts]
+        return {
+            "packed_ids": [ids.astype("<u4").tobytes() for ids in encoded],
+            "decoded": [shared.value.decode(ids.tolist()) for ids in encoded],
+        }
+
+    return annotate_texts(whole_texts(documents), encode_and_decode, "packed_ids binary, decoded string")
+
+
 def decoded_text(spark: SparkSession, token_ids: Column | str, tokenizer: BytePairTokenizer) -> Column:
     """The text of a column of id lists. A null list is empty, and a null id is skipped like an unknown one."""
     ship_package(spark)

@@ -7,14 +7,12 @@ that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.byte_pairs import BytePairTokenizer, decoded_text, encode_documents
+from tripflow.llm.byte_pairs import BytePairTokenizer, round_trip
 from tripflow.llm.exact_dedup import find_copies
 from tripflow.llm.identifiers import KINDS
 from tripflow.llm.jaccard_join import similar_documents
@@ -123,17 +121,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the text that they decode to."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("packed_ids")
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and SHA-256 digests of the ids and of their decoded text."""
+    """Per row: ``doc_id``, ``packed_ids``, ``n_tokens``, and SHA-256 digests of the ids and of their decoded text."""
     tokenizer = BytePairTokenizer.from_file(_vocabulary_file(tokenizer_dir, "byte_bpe_50k.json"))
-    return encode_documents(documents, tokenizer).select(
-        "*",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_digests_of_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(decoded_text(documents.sparkSession, "token_ids", tokenizer), 256).alias("decoded_sha256"),
+    return round_trip(documents, tokenizer).selectExpr(
+        "doc_id",
+        "packed_ids",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -150,8 +149,3 @@ def _with_verdicts(scores: DataFrame, threshold: float, *details: str) -> DataFr
 
 def _vocabulary_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def _digests_of_ids(lists: pa.Array) -> pa.Array:
-    """SHA-256 of each list's ids as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())

@@ -12,9 +12,12 @@ _LONGEST_WORD = 32
 
 
 class WordCache(dict[str, Result]):
-    """Maps any word to ``compute(word)``. When it is full, the later half goes: frequent words are met early."""
+    """Maps any word to ``compute(word)``, in about 70 MB at the default capacity.
 
-    def __init__(self, compute: Callable[[str], Result], capacity: int = 600_000) -> None:
+    When it is full, the later half goes: frequent words are met early.
+    """
+
+    def __init__(self, compute: Callable[[str], Result], capacity: int = 340_000) -> None:
         super().__init__()
         self._compute, self._capacity = compute, capacity
 
