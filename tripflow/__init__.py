@@ -1,3 +1,3 @@
 """Turns delivered taxi and ride-hail trip files into a clean star schema, on plain Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
