@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets become one set, and sets that provably have no partner are set aside.
 2. The others are put into one global order, rarest shingles first.
-3. Each set goes to the groups of the shingles in its prefix. Large groups are cut into tiles of bounded size.
+3. Each set goes to the groups of those prefix shingles where a partner may wait. Large groups are cut into tiles.
 4. A tile stores one block of sets in a trie and walks it with another. It returns counts of links and a spanning
    forest, never the pairs, so a million near copies don't make a million squared rows.
 
@@ -58,7 +58,8 @@ def similar_documents(documents: DataFrame, settings: JoinSettings = JoinSetting
     sets = cut_lineage(equal_sets.agg(*named(size="max(n_shingles)", first_id="min(doc_id)", copies="count(*)")))
 
     hopeful = cut_lineage(_sets_with_enough_shared(texts, sets, settings))
-    links = cut_lineage(_join_tiles(cut_lineage(_in_global_order(texts, hopeful, settings)), settings))
+    runs = cut_lineage(_in_global_order(texts, hopeful, settings))
+    links = cut_lineage(_join_tiles(runs, _memberships(runs, settings.threshold), settings))
     roots = connected_components(links.selectExpr("set_id AS source", "root AS target"))
     linked = (
         links.groupBy("set_id")
@@ -121,11 +122,10 @@ def _sets_with_enough_shared(texts: DataFrame, sets: DataFrame, settings: JoinSe
 
 
 def _in_global_order(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add each set's shared shingles as ordered ``runs``, and the ``anchors`` of those in its prefix.
+    """One row per set and run of shared shingles, with the run's ``length`` and the set's ``rest`` from it on.
 
-    Shingles are ordered by the number of sets that hold them, then by a hash of these holders. Shingles with the
-    same holders are thus neighbours in every set and form one run, whose anchor is its smallest holder. A run
-    belongs to the prefix if enough shingles are left from it on for it to be the first that partners share.
+    Shingles are ordered by their ``frequency`` among the sets, then by a hash of these ``holders``. Shingles with
+    the same holders are thus neighbours in every set and form one run, whose ``anchor`` is its smallest holder.
     """
     first_texts, _ = sift(texts, sets.selectExpr("first_id AS doc_id"), "doc_id")
     spelled_out = _with_sets(first_texts.select("text"), settings, listed=Fraction(1)).dropDuplicates(["set_id"])
@@ -135,37 +135,48 @@ def _in_global_order(texts: DataFrame, sets: DataFrame, settings: JoinSettings)
     shared = cut_lineage(postings.groupBy("shingle").agg(*holders).where("frequency > 1"))
 
     rest = "sum(length) OVER (PARTITION BY set_id ORDER BY frequency DESC, holders DESC ROWS UNBOUNDED PRECEDING)"
-    in_prefix = f"{rest} * {settings.threshold.denominator} >= size * {settings.threshold.numerator}"
     return (
         postings.join(shared, "shingle")
         .groupBy("set_id", "frequency", "holders", "anchor")
         .agg(*named(length="count(*)"))
-        .join(sets, "set_id")
-        .selectExpr("*", f"{in_prefix} AS in_prefix")
-        .groupBy("set_id", "size", "copies")
-        .agg(
-            *named(
-                runs="sort_array(collect_list(struct(frequency, holders, anchor, length)))",
-                anchors="collect_set(anchor) FILTER (WHERE in_prefix)",
-            )
-        )
-        .where("size(anchors) > 0")
+        .join(sets.drop("first_id"), "set_id")
+        .selectExpr("*", f"{rest} AS rest")
     )
 
 
-def _join_tiles(ordered: DataFrame, settings: JoinSettings) -> DataFrame:
+def _memberships(runs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``set_id`` and ``anchor`` of every run that could be the first which a set shares with a partner.
+
+    Both then have ``threshold`` of their shingles left, and the smaller one even more. They are also alike in size,
+    so they meet if each attends its own class of sizes and the next. Runs with one anchor make one group,
+    so a set travels once for a whole family of near copies, and not once per shingle.
+    """
+
+    def has_left(share: Fraction) -> str:
+        return f"rest * {share.denominator} >= size * {share.numerator}"
+
+    size_class = f"floor(log({1.01 / threshold}D, size))"
+    prefixes = runs.where(has_left(threshold)).selectExpr(
+        "set_id",
+        "anchor",
+        "holders",
+        f"{has_left(2 * threshold / (1 + threshold))} AS may_be_smaller",
+        f"explode(array({size_class}, {size_class} + 1)) AS size_class",
+    )
+    met = "count(*) > 1 AND any(may_be_smaller)"
+    meetings = with_group_aggregates(prefixes, ["holders", "size_class"], having="met", met=met)
+    return meetings.select("set_id", "anchor").distinct()
+
+
+def _join_tiles(runs: DataFrame, memberships: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and linked set its ``links`` to documents, and the ``root`` of its component within the tile."""
+    in_order = named(runs="sort_array(collect_list(struct(frequency, holders, anchor, length)))")
+    grouped = cut_lineage(runs.groupBy("set_id", "size", "copies").agg(*in_order).join(memberships, "set_id"))
     blocks = f"int(ceil(greatest(count(*) / {settings.block_sets}, sum(size(runs)) / {settings.block_runs})))"
-    members = with_group_aggregates(
-        ordered.selectExpr("set_id", "size", "copies", "runs", "explode(anchors) AS anchor"),
-        ["anchor"],
-        having="members > 1",
-        members="count(*)",
-        blocks=blocks,
-    )
+    members = with_group_aggregates(grouped, ["anchor"], blocks=blocks)
     tiles = members.selectExpr(
         "*", "int(pmod(set_id, blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    ).selectExpr("* EXCEPT (members, blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
+    ).selectExpr("* EXCEPT (blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
     join_tile = partial(_join_tile, threshold=settings.threshold)
     return map_tiles(tiles, ["anchor", "low", "high"], join_tile, "set_id bigint, links bigint, root bigint")
 
