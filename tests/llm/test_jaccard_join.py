@@ -109,5 +109,11 @@ def test_dropping_keeps_the_first_of_each_component(spark):
     assert values(kept, "doc_id") == [-8, 1, 2, 3, 4, 5, 6, 7, 7, None]
 
 
+def test_one_row_of_a_component_stays_even_if_ids_are_null_or_repeated(spark):
+    ids = {"a": (1, 1, 2), "b": (1, None, 3), "c": (None, None, None)}
+    rows = [(doc_id, f"{name} {prose(50, name)} {number}") for name in ids for number, doc_id in enumerate(ids[name])]
+    assert values(drop_similar(corpus(spark, rows)), "left(text, 1)", "doc_id") == [("a", 1), ("b", 1), ("c", None)]
+
+
 def test_no_documents(spark):
     assert drop_similar(corpus(spark, [])).isEmpty()

@@ -61,8 +61,8 @@ def keep_winners(documents: DataFrame, rivals: DataFrame, wins: str) -> DataFram
 
     Of winning rows that are equal in id and text, one stays, chosen by a hash of all its values.
     """
-    verdicts = rivals.groupBy(*DOCUMENT_KEY).agg(*named(wins=f"any({wins})"))
-    judged = attach(documents, cut_lineage(verdicts))
+    outcomes = rivals.groupBy(*DOCUMENT_KEY).agg(*named(wins=f"any({wins})"))
+    judged = attach(documents, cut_lineage(outcomes))
     choice = named(document="min_by(document, xxhash64(string(document)))")
     winners = judged.where("wins").groupBy(*DOCUMENT_KEY).agg(*choice)
     return judged.where("wins IS NULL").select("document.*").union(winners.select("document.*"))

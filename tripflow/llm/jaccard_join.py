@@ -51,6 +51,7 @@ def similar_documents(documents: DataFrame, settings: JoinSettings = JoinSetting
     Per row: ``doc_id``, ``text_key``, ``n_shingles``, ``n_links`` to other rows, and as ``component_id`` the smallest
     id that links lead to, its own included; that is null only if all those ids are. A text that is shorter than
     a shingle is one shingle. A text without words has none and links with nothing, not even its repeats.
+    ``component_key`` tells linked components apart even where null or repeated ids don't.
     """
     texts = keyed_texts(documents)
     rows = cut_lineage(_with_sets(texts, settings, listed=Fraction(0)).drop("shingles"))
@@ -75,13 +76,16 @@ def similar_documents(documents: DataFrame, settings: JoinSettings = JoinSetting
         "n_shingles",
         "coalesce(smallest_id, first_id, doc_id) AS component_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        "coalesce(root, set_id) AS component_key",
     )
 
 
 def drop_similar(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each component of ``similar_documents``, that with the smallest id, with all its columns."""
-    rivals = similar_documents(documents, settings).where("n_links > 0")
-    return keep_winners(documents, rivals, "doc_id <=> component_id")
+    rivals = cut_lineage(similar_documents(documents, settings).where("n_links > 0"))
+    order = "struct(doc_id IS NULL AS lacks_id, doc_id, text_key)"
+    ranked = with_group_aggregates(rivals, ["component_key"], first=f"min({order})")
+    return keep_winners(documents, ranked, f"{order} <=> first")
 
 
 def _with_sets(texts: DataFrame, settings: JoinSettings, listed: Fraction) -> DataFrame:

@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and the terms that make it so."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
-    return _with_verdicts(score_toxicity(documents, model), 0.5, "array_join(array_distinct(hits.term), ',') AS terms")
+    return _with_predictions(score_toxicity(documents, model), 0.5, "array_join(array_distinct(hits.term), ',') AS terms")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = fit_quality(documents, training_labels(spark, data_dir, "quality"))
     bad_lines = "size(filter(line_scores, good -> good < 0.5)) AS n_bad_lines"
-    return _with_verdicts(score_quality(documents, model), MIN_QUALITY, "size(line_scores) AS n_lines", bad_lines)
+    return _with_predictions(score_quality(documents, model), MIN_QUALITY, "size(line_scores) AS n_lines", bad_lines)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component and number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
-    return similar_documents(read_table(spark, data_dir, "documents")).drop("text_key")
+    return similar_documents(read_table(spark, data_dir, "documents")).drop("text_key", "component_key")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return draws.selectExpr("document.doc_id", "* EXCEPT (document)")
 
 
-def _with_verdicts(scores: DataFrame, threshold: float, *details: str) -> DataFrame:
+def _with_predictions(scores: DataFrame, threshold: float, *details: str) -> DataFrame:
     predicted = f"int(score >= {threshold}D) AS predicted"
     return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted, *details)
 
