@@ -20,7 +20,8 @@ from tripflow.session import cut_lineage
 
 LEAF = ("domain", "lang", "source")
 
-WORD_COUNT = r"regexp_count(text, '\\S+')"
+# Each word shrinks to one character. Counting matches instead would hold all words of a text as objects.
+WORD_COUNT = r"length(regexp_replace('x ' || text, '\\S+\\s*', 'x')) - 1"
 
 
 @dataclass(frozen=True)
