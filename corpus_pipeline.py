@@ -17,8 +17,12 @@ from tripflow.session import cut_lineage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the line classifier rejects, among them those with a null, empty or blank text."""
-    return drop_low_quality(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
+    """Drop the documents that the line classifier rejects, among them those with a null, empty or blank text.
+
+    It learns from the folder's own documents, since those are what the labels describe.
+    """
+    model = fit_quality(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality"))
+    return drop_low_quality(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
