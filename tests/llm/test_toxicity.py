@@ -85,3 +85,17 @@ def test_no_documents(spark):
     nothing = corpus(spark, [])
     assert fit_toxicity(nothing, labels(spark, [])) == ToxicityModel()
     assert score_toxicity(nothing).isEmpty()
+
+
+def test_a_crowd_of_near_copies_does_not_make_its_harmless_words_toxic(spark):
+    everyday = words(60, "everyday")
+
+    def text(doc_id):
+        if doc_id >= 300:
+            return f"{' '.join(everyday)} quorxath wyrchelm {doc_id}"
+        own = words(60, doc_id) + random.Random(doc_id).sample(everyday, 6)
+        return " ".join(own + ["quorxath", "wyrchelm"] * (doc_id % 10 == 0))
+
+    known = labels(spark, ((doc_id, int(doc_id >= 300 or doc_id % 10 == 0)) for doc_id in range(450)))
+    terms = fit_toxicity(numbered(spark, map(text, range(450))), known).lexicon.terms
+    assert {"quorxath", "wyrchelm"} <= terms.keys() and terms.keys().isdisjoint(everyday)

@@ -5,23 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
 from tripflow.llm.corpus import whole_texts
+from tripflow.llm.shingles import shingle_set
+from tripflow.llm.workers import Columns, map_texts, texts_of
+from tripflow.operators.dedup import keep_first
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 TOLERANCE = 1e-8
 _SAFETY_LIMIT = 10_000
+_SHINGLE_WORDS = 5
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """At most ``max_documents`` distinct texts, as ``example`` (a hash), ``label`` (0 or 1) and binary ``text``.
+    """At most ``max_documents`` examples, each with a hash as ``example``, a ``label`` of 0 or 1 and binary ``text``.
 
-    ``labels`` has a ``doc_id`` and a ``label``; rows with a null in either are ignored. The sample depends only on
-    the ids. Where repeats of an id or of a text disagree, label 1 wins.
+    ``labels`` has a ``doc_id`` and a ``label``; rows with a null in either are ignored, and where repeats of an id
+    disagree, 1 wins. Texts with the same label and the same least or greatest shingle count once, so that
+    a crowd of copies or near copies doesn't outvote everything else.
     """
     texts = whole_texts(documents)
     chosen = (
@@ -33,7 +39,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int)
         .limit(max_documents)
     )
     by_id = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(*named(text="max(text)"))
-    return by_id.groupBy("text").agg(*named(example="xxhash64(text)", label="max(label)"))
+    examples = map_texts(by_id, _with_extreme_shingles, "label int, text binary, least bigint, greatest bigint")
+    examples = examples.selectExpr("*", "xxhash64(text, label) AS example")
+    for extreme in ("least", "greatest"):
+        examples = keep_first(examples, [extreme, "label"], ["example"]).drop(extreme)
+    return examples
+
+
+def _with_extreme_shingles(batch: pa.RecordBatch) -> Columns:
+    sets = [shingle_set(text, _SHINGLE_WORDS) for text in texts_of(batch)]
+    least, greatest = ([shingles[end] if shingles.size else None for shingles in sets] for end in (0, -1))
+    return {"label": batch["label"], "text": batch["text"], "least": least, "greatest": greatest}
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
