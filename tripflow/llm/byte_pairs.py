@@ -7,7 +7,7 @@ import sys
 from array import array
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, pairwise, repeat
 from pathlib import Path
 
@@ -131,11 +131,14 @@ class BytePairTokenizer:
 
     @cached_property
     def _packed_ids(self) -> WordCache[bytes]:
-        return WordCache(self._encode_word)
+        return WordCache(partial(_encode_word, self.byte_ids, self.ranks, self.products))
 
-    def _encode_word(self, word: str) -> bytes:
-        symbols = list(map(self.byte_ids.__getitem__, word.encode()))
-        return array("i", merge_pairs(symbols, self.ranks, self.products)).tobytes()
+
+def _encode_word(
+    byte_ids: Sequence[int], ranks: Mapping[tuple[int, int], int], products: Sequence[int], word: str
+) -> bytes:
+    symbols = list(map(byte_ids.__getitem__, word.encode()))
+    return array("i", merge_pairs(symbols, ranks, products)).tobytes()
 
 
 def encode_documents(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:

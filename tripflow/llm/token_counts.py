@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -81,18 +81,16 @@ class PieceCounter:
 
     @cached_property
     def _counts(self) -> WordCache[int]:
-        return WordCache(self._count_word)
+        characters = frozenset(piece for piece in self.ranks if len(piece) == 1)
+        return WordCache(partial(_count_word, self.ranks, characters))
 
-    @cached_property
-    def _characters(self) -> frozenset[str]:
-        return frozenset(piece for piece in self.ranks if len(piece) == 1)
-
-    def _count_word(self, word: str) -> int:
-        """Initial symbols less merges. A character that the model lacks is one symbol per byte, and never merges."""
-        symbols = len(word)
-        if not self._characters.issuperset(word):
-            symbols += sum(len(character.encode()) - 1 for character in word if character not in self._characters)
-        return symbols - count_merges(word, self.ranks)
+
+def _count_word(ranks: Mapping[str, int], characters: frozenset[str], word: str) -> int:
+    """Initial symbols less merges. A character that the model lacks is one symbol per byte, and never merges."""
+    symbols = len(word)
+    if not characters.issuperset(word):
+        symbols += sum(len(character.encode()) - 1 for character in word if character not in characters)
+    return symbols - count_merges(word, ranks)
 
 
 def count_tokens(documents: DataFrame, counter: PieceCounter) -> DataFrame:

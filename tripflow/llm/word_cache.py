@@ -14,7 +14,8 @@ _LONGEST_WORD = 32
 class WordCache(dict[str, Result]):
     """Maps any word to ``compute(word)``, in about 70 MB at the default capacity.
 
-    When it is full, the later half goes: frequent words are met early.
+    When it is full, the later half goes: frequent words are met early. ``compute`` must not refer to the cache's
+    owner, or a reused worker keeps both long after their job has ended.
     """
 
     def __init__(self, compute: Callable[[str], Result], capacity: int = 340_000) -> None:

@@ -22,7 +22,7 @@ from tripflow.sources import files
 
 Columns = Mapping[str, Any]
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
@@ -52,12 +52,13 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[C
         for batch in batches:
             for columns in function(batch):
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``function`` to a few megabytes of rows at a time, measured by their ``text``. No text is cut."""
+    """Apply ``function`` to about a megabyte of rows at a time, measured by their ``text``. No text is cut."""
 
     def in_slices(batch: pa.RecordBatch) -> Iterator[Columns]:
         return map(function, slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy()))
