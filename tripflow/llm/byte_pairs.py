@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import sys
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from io import BytesIO
 from itertools import chain, pairwise, repeat
 from pathlib import Path
 
@@ -106,17 +107,19 @@ class BytePairTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids. No special token is added, but one that is spelled out in the text gets its own id."""
-        packed = []
+        packed = BytesIO()
         for number, part in enumerate(self._special_tokens.split(text)):
             if number % 2:
-                packed.append(array("i", [self.special_ids[part]]).tobytes())
+                packed.write(array("i", [self.special_ids[part]]))
             else:
-                packed += map(self._packed_ids.__getitem__, self._words(part))
-        return np.frombuffer(b"".join(packed), np.int32)
+                packed.writelines(map(self._packed_ids.__getitem__, self._words(part)))
+        return np.frombuffer(packed.getvalue(), np.int32)
 
-    def decode(self, token_ids: Sequence[int]) -> str:
+    def decode(self, token_ids: Iterable[int]) -> str:
         """The text, special tokens included. Unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
-        return as_text(b"".join(map(self.token_bytes.get, token_ids, repeat(b""))))
+        content = BytesIO()
+        content.writelines(map(self.token_bytes.get, token_ids, repeat(b"")))
+        return as_text(content.getvalue())
 
     def _words(self, text: str) -> list[str]:
         if text.isascii() or self.unassigned.isdisjoint(text):
@@ -163,7 +166,7 @@ def round_trip(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
         encoded = [shared.value.encode(as_text(text)) for text in texts]
         return {
             "packed_ids": [ids.astype("<u4").tobytes() for ids in encoded],
-            "decoded": [shared.value.decode(ids.tolist()) for ids in encoded],
+            "decoded": [shared.value.decode(ids.data) for ids in encoded],
         }
 
     return annotate_texts(whole_texts(documents), encode_and_decode, "packed_ids binary, decoded string")
@@ -176,7 +179,7 @@ def decoded_text(spark: SparkSession, token_ids: Column | str, tokenizer: BytePa
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        ids = (own.values.fill_null(-1).to_numpy().tolist() if own.is_valid else [] for own in lists)
+        ids = (own.values.fill_null(-1).to_numpy().data if own.is_valid else [] for own in lists)
         return pa.array(map(shared.value.decode, ids), pa.string())
 
     return decode(token_ids)
