@@ -59,8 +59,8 @@ class LexiconTrie:
         words = [word for word in words if 0 < len(word) <= self._longest_word]
         if not words:
             return
-        places = _Places(words)
-        accepting = np.uint32(1) << np.fromiter(map(len, words), np.uint32)
+        lengths = np.fromiter(map(len, words), np.int64)
+        places, accepting = _Places(words, lengths), (1 << lengths).astype(np.uint32)
         existing = accepting | (accepting - 1)
         start = np.stack([existing & ((2 << edits) - 1) for edits in range(MAX_EDITS + 1)])
         pending = [(self._root, np.arange(len(words)), start)]
@@ -73,22 +73,23 @@ class LexiconTrie:
             within_word = existing[live]
             for character, child in node.children.items():
                 following = _step(states[: child.most_edits + 1], places[character][live]) & within_word
-                if (alive := np.flatnonzero(following[-1])).size:
+                if (alive := np.flatnonzero(following[-1] != 0)).size:
                     pending.append((child, live[alive], following.take(alive, axis=1)))
 
 
 class _Places(dict[str, np.ndarray]):
     """For any character, per word, the bits of the states that are entered by consuming it."""
 
-    def __init__(self, words: Sequence[str]) -> None:
+    def __init__(self, words: Sequence[str], lengths: np.ndarray) -> None:
         super().__init__()
-        self._by_position = np.array(words).view(np.uint32).reshape(len(words), -1).T.copy()
+        self._codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        self._owners = np.repeat(np.arange(len(words)), lengths)
+        self._bits = 2 << (np.arange(len(self._codes)) - (np.cumsum(lengths) - lengths)[self._owners])
 
     def __missing__(self, character: str) -> np.ndarray:
-        bits = self[character] = np.zeros(self._by_position.shape[1], np.uint32)
-        for position, codes in enumerate(self._by_position):
-            bits[codes == ord(character)] |= np.uint32(2 << position)
-        return bits
+        found = np.flatnonzero(self._codes == ord(character))
+        self[character] = np.bincount(self._owners[found], self._bits[found], self._owners[-1] + 1).astype(np.uint32)
+        return self[character]
 
 
 def _step(states: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from bisect import bisect_right
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import accumulate, compress, count, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ _CONTEXT_WEIGHTS = {"quoted": 0.1, "reported": 0.25, "denied": 0.5, "plain": 1.0
 _WINDOW_WORDS = 4
 
 # A word may have symbols in place of inner letters. A quotation ends on its line; ">" quotes a whole line.
-_WORD = re.compile(r"\w+(?:[@$*!]\w+)*")
+_WORD = re.compile(r"(\w+(?:[@$*!]\w+)*)")
 _QUOTATION = re.compile(r'"[^"\n]*"|[“„][^“„”\n]*[“”]|«[^«»\n]*»|(?<!\w)\'[^\'\n]*\'(?!\w)|^[ \t]*>.*', re.MULTILINE)
 _SENTENCE_END = re.compile(r"[.!?\n]")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
@@ -80,15 +81,15 @@ class Lexicon:
         evidence = [sum(hit["weight"] for hit in own) for own in hits]
         return {"n_words": list(map(len, words)), "hits": hits, "evidence": evidence}
 
-    def _readings(self, words: Iterable[str]) -> dict[str, tuple[float, str, int]]:
+    def _readings(self, words: set[str]) -> dict[str, tuple[float, str, int]]:
         """For each word that is or resembles a term, the weight, term and edits of its heaviest reading."""
-        spellings = {word: _spelling(word) for word in words}
+        disguised = {word: _spelling(word) for word in filterfalse(str.isalpha, words)}
         best: dict[str, tuple[float, str, int]] = {}
-        for word, term, edits in self.trie.matches(set(spellings.values())):
+        for word, term, edits in self.trie.matches([*filter(str.isalpha, words), *disguised.values()]):
             if not edits or word not in self.ordinary:
                 weight = self.terms[term] * _WEIGHT_PER_EDIT**edits / (1 + self.crowding.get((term, edits), 0))
                 best[word] = max(best.get(word, (0,)), (weight, term, edits))
-        return {word: best[spelling] for word, spelling in spellings.items() if spelling in best}
+        return best | {word: best[spelling] for word, spelling in disguised.items() if spelling in best}
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,8 @@ def _learn_terms(postings: DataFrame, counts: DataFrame, max_terms: int) -> dict
     """Words that explain why documents are toxic, weighted by a cautious estimate of their precision.
 
     The rare words of a toxic text look precise by chance, so each text nominates only its most precise few:
-    three, and one more per hundred distinct words. Near copies nominate the same ones.
+    three, and one more per hundred distinct words. A term needs two nominations, one of them among a text's first
+    three. Near copies nominate the same words, so however many they are, they add no more than three.
     """
     candidates = (
         counts.selectExpr("word", "(toxic - 0.5) / (toxic + clean + 1.5D) AS precision")
@@ -163,9 +165,9 @@ def _learn_terms(postings: DataFrame, counts: DataFrame, max_terms: int) -> dict
         .selectExpr("*", "row_number() OVER (PARTITION BY example ORDER BY precision DESC, word) AS place")
         .where("place <= 3 + n_words DIV 100")
         .groupBy("word", "precision")
-        .count()
+        .agg(*named(is_term="count(*) > 1 AND min(place) <= 3"))
     )
-    return {row.word: row.precision for row in nominated.where("count > 1").collect()}
+    return {row.word: row.precision for row in nominated.where("is_term").collect()}
 
 
 def _with_harmless_neighbours(lexicon: Lexicon, counts: DataFrame, max_words: int) -> Lexicon:
@@ -185,7 +187,7 @@ def _with_harmless_neighbours(lexicon: Lexicon, counts: DataFrame, max_words: in
     return Lexicon(
         lexicon.terms,
         frozenset(row.word for row in ordinary),
-        {(term, edits): count for term, edits, count in crowding},
+        {(term, edits): words for term, edits, words in crowding},
     )
 
 
@@ -211,16 +213,17 @@ def _vocabularies(texts: list[bytes]) -> Columns:
 def _hits(text: str, words: list[str], readings: Mapping[str, tuple[float, str, int]]) -> list[dict]:
     if readings.keys().isdisjoint(words):
         return []
-    places = [word.span() for word in _WORD.finditer(text)]
+    edges = list(accumulate(map(len, _WORD.split(text))))
+    starts, ends = edges[::2], edges[1::2]
     quote_edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
     hits = []
-    for number in (number for number, word in enumerate(words) if word in readings):
-        (start, end), (weight, term, edits) = places[number], readings[words[number]]
+    for number in compress(count(), map(readings.__contains__, words)):
+        start, end, (weight, term, edits) = starts[number], ends[number], readings[words[number]]
         if bisect_right(quote_edges, start) % 2:
             context = "quoted"
         else:
-            first, last = places[max(number - _WINDOW_WORDS, 0)], places[min(number + _WINDOW_WORDS, len(words) - 1)]
-            context = _context(text[first[0] : start], text[end : last[1]])
+            first, last = max(number - _WINDOW_WORDS, 0), min(number + _WINDOW_WORDS, len(words) - 1)
+            context = _context(text[starts[first] : start], text[end : ends[last]])
         weight *= _CONTEXT_WEIGHTS[context]
         hits.append({"start": start, "end": end, "term": term, "edits": edits, "context": context, "weight": weight})
     return hits
