@@ -15,7 +15,7 @@ from tripflow.plans.gold import DAILY_GROUP, summarise_groups
 from tripflow.plans.silver import backlog, update_silver
 from tripflow.registry import all_queries
 from tripflow.session import cut_lineage, overriding
-from tripflow.sources.monthly import MonthlyTable
+from tripflow.sources.tables import write
 
 
 def plan_of(rows) -> str:
@@ -60,14 +60,15 @@ def test_a_merge_shuffles_stored_rows_at_most_once(spark, warehouse, monkeypatch
     update_silver(bronze(spark, YELLOW, trip(YELLOW), trip(YELLOW, vendorid=2)), YELLOW, silver)
     batch = cut_lineage(silver.read().where("vendorid = 2"))
 
-    def shuffles_of_whole_rows(_, rows, *__):
+    def count_shuffles_of_whole_rows(rows, *how, **options):
         changes.append(len(re.findall(r"^\(\d+\) Exchange\nInput .*tip_amount", plan_of(rows), re.MULTILINE)))
+        write(rows, *how, **options)
 
-    monkeypatch.setattr(MonthlyTable, "_change", shuffles_of_whole_rows)
+    monkeypatch.setattr("tripflow.sources.monthly.write", count_shuffles_of_whole_rows)
     for broadcast_limit in ("10m", "-1"):
         with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
             silver.upsert(batch, is_scan=True)
-    assert changes == [0, 1]
+    assert changes == [0, 0, 1, 0]
 
 
 def test_the_summary_drops_untouched_groups_before_it_adds_up(spark, sample_dir):

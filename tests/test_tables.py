@@ -55,13 +55,15 @@ def test_new_keys_rewrite_nothing_and_a_known_key_only_its_week(spark, january):
 
 
 def test_an_append_that_breaks_off_between_weeks_is_finished_by_the_next_writer(spark, january, monkeypatch):
+    move_into = files.move_into
+
     def move_one_week(spark, source, target):
-        monkeypatch.undo()
-        files.move_into(spark, source, target)
-        raise OSError("simulated crash")
+        if "week_of_month=1" not in source:
+            raise OSError("simulated crash")
+        move_into(spark, source, target)
 
-    monkeypatch.setattr(files, "move_into", move_one_week)
-    with pytest.raises(OSError, match="simulated"):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(files, "move_into", move_one_week)
         january.upsert(frame(spark, DATED, [(40 + day, datetime(2025, 1, day), "new") for day in (1, 11, 21)]))
     assert january.read().count() == 32
     with pytest.raises(IncompleteTable):
@@ -71,6 +73,22 @@ def test_an_append_that_breaks_off_between_weeks_is_finished_by_the_next_writer(
     assert values(january.read_complete(), "id") == [*range(1, 32), 41, 51, 61]
 
 
+def test_a_crash_while_survivors_return_loses_none_of_them(spark, january, monkeypatch):
+    move_into = files.move_into
+
+    def skip_one_week(spark, source, target):
+        if "week_of_month=1" in source:
+            raise OSError("simulated crash")
+        move_into(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(files, "move_into", skip_one_week)
+        january.upsert(frame(spark, DATED, [(day, datetime(2025, 1, day), "new") for day in (1, 11)]))
+    assert january.read().count() == 24
+    january.recover()
+    assert values(january.read_complete(), "id", "text = 'new'") == [(day, day in (1, 11)) for day in range(1, 32)]
+
+
 def test_withdrawn_rows_go_even_if_their_week_is_left_empty(spark, january):
     january.upsert(frame(spark, DATED, []), withdrawn=cut_lineage(january.read().where("id < 10")))
     assert values(january.read_complete(), "id") == list(range(10, 32))

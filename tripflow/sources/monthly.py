@@ -7,6 +7,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import product
 from typing import ClassVar, NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from tripflow.functions.expressions import is_in
 from tripflow.functions.times import WEEKS_PER_MONTH, from_micros, to_micros
 from tripflow.operators.incremental import high_water_mark
-from tripflow.session import cached, side_session
+from tripflow.session import cached, map_concurrently, side_session
 from tripflow.sources import files
 from tripflow.sources.tables import MONTH, WEEK, DeclaredTable, Schema, clustered_by_week, ddl, with_week, write
 
@@ -130,47 +131,65 @@ class MonthlyTable(DeclaredTable):
             with cached(stored.select(*self.key).join(keys, list(self.key))) as matched:
                 replacing = weeks_of(matched)
                 survivors = stored.where(in_weeks(replacing)).join(matched, list(self.key), "left_anti")
-                self._change(self._arranged(batch, is_scan).unionByName(survivors), replacing, held_mark)
+                self._change(self._arranged(batch, is_scan), survivors, replacing, held_mark)
 
     def replace_months(self, rows: DataFrame, months: Collection[int], held_mark: datetime | None = None) -> None:
         """Replace whole months, even those for which there are no rows. ``rows`` may be read from this table."""
         self.recover()
-        self._change(self._arranged(rows, is_scan=False), set(product(months, range(WEEKS_PER_MONTH))), held_mark)
+        replacing = set(product(months, range(WEEKS_PER_MONTH)))
+        self._change(self._arranged(rows, is_scan=False), self.read_months([]), replacing, held_mark)
 
     def recover(self) -> None:
         """Finish a swap that broke off. Whoever writes the table calls this before reading it."""
         note = self._read_note()
         if note is not None and note.replacing is not None:
-            self._swap_in(set(map(tuple, note.replacing)))
+            replacing = set(map(tuple, note.replacing))
+            if not files.exists(self.spark, overwritten := f"{self._staging}/_overwritten"):
+                self._overwrite(replacing)
+                files.write_note(self.spark, overwritten, "")
+            self._move_in(replacing)
             self._write_note(None, self.held_mark())
 
     def _arranged(self, rows: DataFrame, is_scan: bool) -> DataFrame:
         return (with_week if is_scan else clustered_by_week)(self._declared(rows), self.event_time)
 
-    def _change(self, rows: DataFrame, replacing: set[Week], held_mark: datetime | None) -> None:
-        """Make ``rows`` the whole content of the weeks that they are ``replacing``, and add them to any others."""
+    def _change(self, new: DataFrame, survivors: DataFrame, replacing: set[Week], held_mark: datetime | None) -> None:
+        """Add the ``new`` rows. Of the weeks that they are ``replacing``, only the ``survivors`` stay."""
         logger.info("Rewriting %d weeks of %s", len(replacing), self.path)
-        write(rows, self._staging, "overwrite", *self.partitions)
+        staged = new.selectExpr("*", "'new' AS origin").unionByName(survivors.selectExpr("*", "'stored' AS origin"))
+        write(staged, self._staging, "overwrite", "origin", *self.partitions)
         self._write_note(replacing, held_mark)
         self.recover()
         file_system, written_above = files.locate(self.spark, self._staging)
         file_system.delete(written_above, True)
 
-    def _swap_in(self, replacing: set[Week]) -> None:
-        """Each step can be repeated: replacing weeks stay staged, and added files keep their names."""
-        staged = self._weeks_below(self._staging, files.partition_values(self.spark, self._staging, MONTH))
-        if rewritten := [self._folder(self._staging, week) for week in staged & replacing]:
-            rows = self._scan(rewritten, self._staging)
+    def _overwrite(self, replacing: set[Week]) -> None:
+        """Leave only a copy of their staged new rows in these weeks. Until files are moved, this can be repeated."""
+        new = f"{self._staging}/origin=new"
+        with_new_rows = self._weeks_below(new) & replacing
+        if with_new_rows:
+            rows = self._scan([self._folder(new, week) for week in with_new_rows], new)
             write(rows, self.path, "overwrite", *self.partitions, keep_other_partitions=True)
-        emptied = replacing - staged
-        for week in emptied & self._weeks_below(self.path, {month for month, _ in emptied}):
-            write(self._declared(self._scan([], self.path)), self._folder(self.path, week), "overwrite")
-        for week in staged - replacing:
-            files.move_into(self.spark, self._folder(self._staging, week), self._folder(self.path, week))
-
-    def _weeks_below(self, root: str, months: Collection[int]) -> set[Week]:
-        folders = {month: files.partition_folder(root, MONTH, month) for month in months}
-        return {(month, week) for month in months for week in files.partition_values(self.spark, folders[month], WEEK)}
+        for folder in (self._folder(self.path, week) for week in replacing - with_new_rows):
+            if files.exists(self.spark, folder):
+                write(self._declared(self.read_months([])), folder, "overwrite")
+
+    def _move_in(self, replacing: set[Week]) -> None:
+        """Move all other staged files in, so that survivors are written only once. This too can be repeated."""
+        new, stored = (f"{self._staging}/origin={origin}" for origin in ("new", "stored"))
+
+        def move(root: str, week: Week) -> None:
+            files.move_into(self.spark, self._folder(root, week), self._folder(self.path, week))
+
+        map_concurrently(self.spark, partial(move, stored), self._weeks_below(stored))
+        map_concurrently(self.spark, partial(move, new), self._weeks_below(new) - replacing)
+
+    def _weeks_below(self, root: str) -> set[Week]:
+        return {
+            (month, week)
+            for month in files.partition_values(self.spark, root, MONTH)
+            for week in files.partition_values(self.spark, files.partition_folder(root, MONTH, month), WEEK)
+        }
 
     def _folder(self, root: str, week: Week) -> str:
         return files.partition_folder(files.partition_folder(root, MONTH, week[0]), WEEK, week[1])
