@@ -61,7 +61,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and the terms that make it so."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
-    return _with_predictions(score_toxicity(documents, model), 0.5, "array_join(array_distinct(hits.term), ',') AS terms")
+    terms = "array_join(array_distinct(hits.term), ',') AS terms"
+    return _with_predictions(score_toxicity(documents, model), 0.5, terms)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
