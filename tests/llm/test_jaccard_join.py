@@ -69,6 +69,21 @@ def test_components_and_links_equal_brute_force(spark, settings):
     assert joined(spark, texts, settings) == brute_force(texts, settings)
 
 
+def test_pages_of_one_template_link_with_each_other_or_only_through_a_third(spark):
+    endings = {"close": 2, "apart": 8, "bridged": 8}
+    texts = [f"{prose(44, name)} {prose(own, (name, page))}" for name, own in endings.items() for page in range(3)]
+    texts += [texts[0], texts[3], texts[6], prose(44, "bridged")]
+    found = joined(spark, texts, JoinSettings())
+    assert found == brute_force(texts, JoinSettings())
+    assert [component for _, _, component, _ in found] == [0, 0, 0, 3, 4, 5, 6, 6, 6, 0, 3, 6, 6]
+
+
+def test_a_crowd_of_pages_of_one_template_costs_no_quadratic_work(spark):
+    pages = spark.range(100_000).selectExpr("id AS doc_id", f"'{prose(15, 'template')} ' || id AS text")
+    found = similar_documents(pages).groupBy("component_id", "n_links").count()
+    assert values(found, *found.columns) == [(0, 99_999, 100_000)]
+
+
 def test_the_threshold_itself_links(spark):
     texts = [prose(44, "at"), prose(34, "at"), prose(44, "below"), prose(33, "below")]
     assert joined(spark, texts, JoinSettings()) == [(0, 40, 0, 1), (1, 30, 0, 1), (2, 40, 2, 0), (3, 29, 3, 0)]

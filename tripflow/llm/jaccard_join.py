@@ -1,10 +1,11 @@
 """The Jaccard self-join of documents on word shingles, as a distributed prefix-tree join.
 
 1. Documents with equal shingle sets become one set, and sets that provably have no partner are set aside.
-2. The others are put into one global order, rarest shingles first.
-3. Each set goes to the groups of those prefix shingles where a partner may wait. Large groups are cut into tiles.
-4. A tile stores one block of sets in a trie and walks it with another. It returns counts of links and a spanning
-   forest, never the pairs, so a million near copies don't make a million squared rows.
+2. The others are put into one global order, rarest shingles first. Sets of one size that differ only in shingles
+   which nobody else has, as pages from one template do, have the same partners and become one profile.
+3. Each profile goes to the groups of those prefix shingles where a partner may wait. Large groups are cut into tiles.
+4. A tile stores one block of profiles in a trie and walks it with another. It returns counts of links and
+   a spanning forest, never the pairs.
 
 No link is missed. Shingles and sets are known by 64-bit hashes, which are taken as exact.
 """
@@ -41,8 +42,8 @@ class JoinSettings:
     block_runs: int = 100_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1:
-            raise ValueError("The threshold must be above 0 and at most 1.")
+        if not (isinstance(self.threshold, Fraction) and 0 < self.threshold <= 1):
+            raise ValueError("The threshold must be a Fraction above 0 and at most 1, so that ties are exact.")
 
 
 def similar_documents(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -60,15 +61,7 @@ def similar_documents(documents: DataFrame, settings: JoinSettings = JoinSetting
 
     hopeful = cut_lineage(_sets_with_enough_shared(texts, sets, settings))
     runs = cut_lineage(_in_global_order(texts, hopeful, settings))
-    links = cut_lineage(_join_tiles(runs, _memberships(runs, settings.threshold), settings))
-    roots = connected_components(links.selectExpr("set_id AS source", "root AS target"))
-    linked = (
-        links.groupBy("set_id")
-        .agg(*named(links="sum(links)"))
-        .join(hopeful, "set_id")
-        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .selectExpr("set_id", "links", "first_id", "coalesce(component, set_id) AS root")
-    )
+    linked = cut_lineage(_linked_sets(cut_lineage(_with_profiles(runs, settings.threshold)), settings))
     components = with_group_aggregates(linked, ["root"], smallest_id="min(first_id)").drop("first_id")
     return join_by_group(rows, sets.join(components, "set_id", "left"), ["set_id"], "left").selectExpr(
         "doc_id",
@@ -143,7 +136,7 @@ def _in_global_order(texts: DataFrame, sets: DataFrame, settings: JoinSettings)
         postings.join(shared, "shingle")
         .groupBy("set_id", "frequency", "holders", "anchor")
         .agg(*named(length="count(*)"))
-        .join(sets.drop("first_id"), "set_id")
+        .join(sets, "set_id")
         .selectExpr("*", f"{rest} AS rest")
     )
 
@@ -169,38 +162,67 @@ def _memberships(runs: DataFrame, threshold: Fraction) -> DataFrame:
     )
     met = "count(*) > 1 AND any(may_be_smaller)"
     meetings = with_group_aggregates(prefixes, ["holders", "size_class"], having="met", met=met)
-    return meetings.select("set_id", "anchor").distinct()
+    return meetings.select("set_id", "anchor")
+
+
+def _with_profiles(runs: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per set that may have a partner: its ``runs``, the ``anchors`` of its groups, and its ``profile``."""
+    in_order = "sort_array(collect_list(struct(frequency, holders, anchor, length)))"
+    sets = runs.groupBy("set_id", "size", "first_id", "copies").agg(*named(runs=in_order, shared="sum(length)"))
+    anchors = _memberships(runs, threshold).groupBy("set_id").agg(*named(anchors="collect_set(anchor)"))
+    return sets.join(anchors, "set_id").selectExpr("*", "xxhash64(size, runs) AS profile")
+
+
+def _linked_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each linked set with its ``links`` to documents of other sets, and the ``root`` of its component."""
+    alike = named(size="first(size)", runs="first(runs)", anchors="first(anchors)")
+    profiles = cut_lineage(sets.groupBy("profile").agg(*alike, *named(documents="sum(copies)")))
+    found = cut_lineage(_join_tiles(profiles, settings))
+    roots = connected_components(found.selectExpr("profile AS source", "root AS target"))
+
+    threshold = settings.threshold
+    links_within_profile = f"shared * {threshold.denominator} >= (2 * size - shared) * {threshold.numerator}"
+    links = f"coalesce(links, 0) + IF({links_within_profile}, documents - copies, 0)"
+    per_profile = (
+        profiles.select("profile", "documents")
+        .join(found.groupBy("profile").agg(*named(links="sum(links)")), "profile", "left")
+        .join(roots.withColumnRenamed("node", "profile"), "profile", "left")
+    )
+    return (
+        join_by_group(sets, per_profile, ["profile"])
+        .selectExpr("set_id", "first_id", f"{links} AS links", "coalesce(component, profile) AS root")
+        .where("links > 0")
+    )
 
 
-def _join_tiles(runs: DataFrame, memberships: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile and linked set its ``links`` to documents, and the ``root`` of its component within the tile."""
-    in_order = named(runs="sort_array(collect_list(struct(frequency, holders, anchor, length)))")
-    grouped = cut_lineage(runs.groupBy("set_id", "size", "copies").agg(*in_order).join(memberships, "set_id"))
+def _join_tiles(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per tile and linked ``profile`` its ``links`` to documents, and the ``root`` of its component within the tile."""
+    grouped = profiles.selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
     blocks = f"int(ceil(greatest(count(*) / {settings.block_sets}, sum(size(runs)) / {settings.block_runs})))"
-    members = with_group_aggregates(grouped, ["anchor"], blocks=blocks)
+    members = with_group_aggregates(grouped, ["anchor"], having="members > 1", members="count(*)", blocks=blocks)
     tiles = members.selectExpr(
-        "*", "int(pmod(set_id, blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    ).selectExpr("* EXCEPT (blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
+        "*", "int(pmod(profile, blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
+    ).selectExpr("* EXCEPT (members, blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
     join_tile = partial(_join_tile, threshold=settings.threshold)
-    return map_tiles(tiles, ["anchor", "low", "high"], join_tile, "set_id bigint, links bigint, root bigint")
+    return map_tiles(tiles, ["anchor", "low", "high"], join_tile, "profile bigint, links bigint, root bigint")
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> Columns:
     """Join a tile's low block with its high one. A pair counts only in the group of the first run that it shares."""
-    set_ids, copies, blocks = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
+    profiles, documents, blocks = (tile[name].to_numpy() for name in ("profile", "documents", "block"))
     anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
-    links, roots = np.zeros(len(tile), np.int64), set_ids.copy()
+    links, roots = np.zeros(len(tile), np.int64), profiles.copy()
     if (probes := np.flatnonzero(blocks == high)).size:
         sets, anchors = _ranked(tile)
         trie = build_trie(sets, np.flatnonzero(blocks == low).tolist())
         for member, found in similar_sets(sets, trie, probes, anchors == anchor, threshold):
             partners = found[found > member] if low == high else found
-            links[member] += copies[partners].sum()
-            links[partners] += copies[member]
+            links[member] += documents[partners].sum()
+            links[partners] += documents[member]
             joined = np.append(roots[partners], roots[member])
             if joined.min() < joined.max():
                 roots[np.isin(roots, joined)] = joined.min()
-    return {"set_id": set_ids[links > 0], "links": links[links > 0], "root": roots[links > 0]}
+    return {"profile": profiles[links > 0], "links": links[links > 0], "root": roots[links > 0]}
 
 
 def _ranked(tile: pa.Table) -> tuple[OrderedSets, np.ndarray]:
