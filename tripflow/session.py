@@ -20,6 +20,8 @@ from tripflow.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Most tasks write a single month or file, and then need not sort their rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A batch for Python is held several times over, outside the JVM's heap.
+    _ARROW_BATCH_BYTES: "4m",
 }
 
 MAX_CONCURRENT_ACTIONS = 12
@@ -105,7 +109,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    with overriding(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        overriding(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        overriding(spark, _ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS[_ARROW_BATCH_BYTES]),
+    ):
         rows.write.parquet(path)
     step = spark.read.schema(rows.schema).parquet(files.escape_glob(path))
     _step_folders[step] = path
