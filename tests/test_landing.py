@@ -1,5 +1,6 @@
 """From the inbox to the raw folders."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.rows import data_files, trip, values, write_file
@@ -66,7 +67,7 @@ def test_landing_keeps_each_files_types(spark, tmp_path, warehouse):
 def test_a_corrupt_file_is_reported_while_the_others_land_exactly_once(spark, tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     write_file(inbox / "fhv.parquet", FHV.raw_schema, trip(FHV))
-    write_file(inbox / "green_good.parquet", GREEN.raw_schema, trip(GREEN))
+    pq.write_table(pa.table({GREEN.pickup: pa.array([0], pa.timestamp("ns"))}), inbox / "green_good.parquet")
     (inbox / "green_bad.parquet").write_text("made-up text that stands for a corrupt file")
     for landed in (["fhv.parquet", "green_good.parquet"], []):
         assert land(spark, str(inbox), warehouse.root) == (landed, ["green_bad.parquet"])

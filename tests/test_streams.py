@@ -14,6 +14,7 @@ from tests.rows import trip, values, write_file
 from tripflow.feeds import FHV, FHVHV, GREEN, YELLOW
 from tripflow.registry import all_queries
 from tripflow.sources.bronze import BronzeTable
+from tripflow.sources.tables import IncompleteTable
 from tripflow.streaming import sql
 from tripflow.streaming.base_sessions import track_base_sessions
 from tripflow.streaming.demand import track_zone_demand
@@ -112,6 +113,11 @@ def test_an_ingest_batch_that_is_replayed_between_two_runs_counts_once(spark, tm
     assert values(job(source, folder), count) == counted and set(counted) == {1}
 
 
+def test_a_stream_refuses_a_missing_table(spark, tmp_path):
+    with pytest.raises(IncompleteTable):
+        all_queries()["stream_dedup_fhv"](spark, str(tmp_path / "mistyped"))
+
+
 def test_zone_demand_keeps_its_state_on_disk(spark, tmp_path):
     write_file(tmp_path / "bronze/1.parquet", FHVHV.bronze_schema, trip(FHVHV))
     track_zone_demand(BronzeFiles(spark, str(tmp_path / "bronze"), FHVHV), str(tmp_path / "job"))

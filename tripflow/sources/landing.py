@@ -37,8 +37,15 @@ _FILE_PATH = "_metadata.file_path AS _path"
 _LISTING_SCHEMA = {"file_name": "string", "delivered_at": "timestamp", "size": "bigint"}
 _LEDGER = f"{RAW_ROOT}/landed_files"
 _LEDGER_SCHEMA = _LISTING_SCHEMA | {"landed_at": "timestamp"}
-# Spark's names for the errors that a delivery's own content causes.
-_UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE", "PARQUET_TYPE_", "CANNOT_MERGE", "COLUMN_ALREADY_EXISTS")
+# How Spark and Parquet name the errors that a delivery's own content causes.
+_UNREADABLE = (
+    "FAILED_READ_FILE",
+    "CANNOT_READ_FILE",
+    "PARQUET_TYPE_",
+    "CANNOT_MERGE",
+    "COLUMN_ALREADY_EXISTS",
+    "is not a Parquet file",
+)
 
 
 class Landing(NamedTuple):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import Feed
 from tripflow.sources import files
-from tripflow.sources.tables import Schema, ddl
+from tripflow.sources.tables import IncompleteTable, Schema, ddl
 
 FILES_PER_BATCH = 10_000
 
@@ -45,5 +45,7 @@ class BronzeFiles:
     files_per_batch: int = FILES_PER_BATCH
 
     def stream(self) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            raise IncompleteTable(self.path)
         pattern = files.stream_path(self.path)
         return file_stream(self.spark, pattern, "parquet", self.feed.bronze_schema, self.files_per_batch)
