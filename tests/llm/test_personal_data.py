@@ -69,6 +69,14 @@ def test_patterns_discover_identifiers_and_these_further_patterns(spark):
     assert {"call me at {}", "pager : {}"} <= set(values(found.patterns, "pattern"))
 
 
+def test_a_pattern_is_trusted_even_if_half_of_its_instances_are_disguised(spark):
+    forms = ("{}[at]example[dot]com", "{} (AT) example.org", "@{}_home", "{}@intranet")
+    disguised = [form.format(name) for form in forms for name in ("ann", "bo", "cy")]
+    texts = [f"Write to {address}, please." for address in (*disguised, *map("u{}@example.com".format, range(12)))]
+    found = marked(texts, find_personal_data(numbered(spark, texts)))
+    assert {string for string, kinds in found.items() if kinds == ("identifier", "email")} == set(disguised)
+
+
 def test_copies_and_patterns_that_fit_anything_earn_no_trust(spark):
     forms = ("see the u{}@example.com", "see the 10.0.0.{}", "see the +1 202 555 010{}")
     anything = [form.format(number) for form in forms for number in range(9)]

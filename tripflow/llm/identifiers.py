@@ -56,9 +56,11 @@ _FORMS = {
 }
 KINDS = tuple(_FORMS)
 
-# Grouped digits, or any run of characters that names, numbers and addresses are made of.
-_STRING = re.compile(r"(?:\+|\((?=\d++\)))?\d++(?:(?:[ ./-]|\) ?| \()\d++)+(?![\w@])|@?\w++(?:[.@:/+-]\w++)*")
-_UNLIKE_A_WORD = re.compile("[0-9@_]")
+# Grouped digits, or words that are joined as in names and addresses, also by a disguise such as "[at]".
+_GROUPED_DIGITS = r"(?:\+|\((?=\d++\)))?\d++(?:(?:[ ./-]|\) ?| \()\d++)+(?![\w@])"
+_JOINED_WORDS = r"@?\w++(?:(?:[.@:/+-]| ?[\[(](?i:at|dot)[\])] ?)\w++)*"
+_STRING = re.compile(f"{_GROUPED_DIGITS}|{_JOINED_WORDS}")
+_UNLIKE_A_WORD = re.compile(r"[0-9@_]|[\[(][aA][tT][\])]")
 _STRING_LENGTHS = range(6, 129)
 
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
@@ -77,7 +79,7 @@ def known_spans(text: str) -> list[Span]:
 
 
 def mentions(text: str) -> Iterator[Span]:
-    """The known spans, and beside them all strings of 6 to 128 characters with a digit, ``@`` or ``_``."""
+    """The known spans, and beside them all strings of 6 to 128 characters with a digit, ``_`` or an at sign."""
     if not _UNLIKE_A_WORD.search(text):
         return
     is_known = bytearray(len(text))

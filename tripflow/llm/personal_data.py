@@ -29,13 +29,15 @@ _MENTIONS = "array<struct<kind: string, start: int, end: int, instance: binary,
 class BootstrapSettings:
     """A pattern needs ``min_support`` identifiers of a kind, and a confidence of ``min_confidence``.
 
-    Its confidence is the sum of their scores over its number of instances plus one. A seed scores 1, and a
-    discovery ``decay`` times the confidence of its best pattern, so trust fades with the distance from the seeds.
+    Its confidence is the weighted mean score that its instances, and one more without any, have for that kind.
+    A seed scores and weighs 1. Any other string is weaker evidence either way, and has the ``unknown_weight``. Once
+    discovered it scores ``decay`` times the confidence of its best pattern, so trust fades away from the seeds.
     Scoring goes on until no instance is added and no score rises by ``tolerance``.
     """
 
     min_support: int = 3
     min_confidence: float = 0.6
+    unknown_weight: float = 0.5
     decay: float = 0.9
     tolerance: float = 0.05
 
@@ -91,15 +93,16 @@ def _bootstrap(mentioned: DataFrame, settings: BootstrapSettings) -> tuple[DataF
     A discovery keeps the kind that it was first found as. Scores then only rise, so the passes come to an end.
     """
     links = mentioned.selectExpr("explode(patterns) AS pattern", "instance", "kind")
-    distinct = links.groupBy("pattern", "instance").agg(*named(kind="min(kind)"))
-    could_be_trusted = f"instances >= {settings.min_support}"
-    edges = cut_lineage(with_group_aggregates(distinct, ["pattern"], could_be_trusted, instances="count(*)"))
-    seeded = edges.where("kind IS NOT NULL").selectExpr("pattern", "instances", "kind AS resembles", "1D AS score")
+    weight = f"IF(count(kind) > 0, 1D, {settings.unknown_weight})"
+    distinct = links.groupBy("pattern", "instance").agg(*named(kind="min(kind)", weight=weight))
+    totals = {"has_enough": f"count(*) >= {settings.min_support}", "total_weight": "sum(weight)"}
+    edges = cut_lineage(with_group_aggregates(distinct, ["pattern"], having="has_enough", **totals).drop("has_enough"))
+    seeded = edges.where("kind IS NOT NULL").selectExpr("* EXCEPT (kind)", "kind AS resembles", "1D AS score")
     unknown = edges.where("kind IS NULL").drop("kind")
 
     discoveries = unknown.selectExpr("instance", "'' AS resembles", "0D AS score").limit(0)
     while True:
-        scored = seeded.unionByName(unknown.join(discoveries, "instance").drop("instance"))
+        scored = seeded.unionByName(unknown.join(discoveries, "instance"))
         patterns = cut_lineage(_trusted_patterns(scored, settings))
         offers = unknown.join(patterns, "pattern").join(discoveries, "instance", "left")
         rescored = cut_lineage(
@@ -117,6 +120,6 @@ def _trusted_patterns(scored: DataFrame, settings: BootstrapSettings) -> DataFra
     """Kinds compete for a pattern, which keeps one that precedes anything, such as "the", from being trusted."""
     return (
         scored.groupBy("pattern", *named(kind="resembles"))
-        .agg(*named(support="count(*)", confidence="round(sum(score) / (max(instances) + 1), 9)"))
+        .agg(*named(support="count(*)", confidence="round(sum(weight * score) / (max(total_weight) + 1), 9)"))
         .where(f"support >= {settings.min_support} AND confidence >= {settings.min_confidence}")
     )
