@@ -50,7 +50,7 @@ _PASSAGES = "array<struct<start: int, end: int, removed: boolean>>"
 class PassageSettings:
     """Passages of ``min_words`` repeat each other if their multisets of shingles reach the Jaccard ``threshold``.
 
-    A pair of similarity s becomes a candidate with probability 1 - (1 - s^band_hashes)^bands. By default that is
+    A pair of similarity s shares a signature with probability 1 - (1 - s^band_hashes)^bands. By default that is
     0.96 for a lone passage right at the threshold, and more for any longer or closer one.
     """
 
