@@ -99,6 +99,42 @@ def test_nearly_all_passages_close_to_the_threshold_are_found(spark):
     assert len(set(values(find_repeats(numbered(spark, map(" ".join, passages + edited))), "doc_id"))) >= 190
 
 
+def test_a_frequent_line_hides_no_edited_passage(spark):
+    lines = [words(40, ("line", number)) for number in range(100)]
+    earlier = [line + words(10, (number, copy)) for number, line in enumerate(lines) for copy in range(20)]
+    passages = [line + words(10, ("rest", number)) for number, line in enumerate(lines)]
+    edited = [[*passage[:40], "changed", *passage[41:]] for passage in passages]
+    documents = numbered(spark, map(" ".join, earlier + passages + edited))
+
+    alone = set(values(find_repeats(documents.where(f"doc_id >= {len(earlier)}")), "doc_id", "source_id"))
+    behind_lines = set(values(find_repeats(documents), "doc_id", "source_id"))
+    assert len(alone & behind_lines) == len(alone) >= 95
+
+
+def test_holders_are_tried_until_none_is_left(spark):
+    """Each shingle of the passage first occurs in 150 different texts that are too short a match."""
+    passage = words(50, "passage")
+    parts = [words(9, (n, 0)) + part + words(9, (n, 1)) for n in range(150) for part in (passage[:40], passage[10:])]
+    edited = [*passage[:25], "changed", *passage[26:]]
+    repeats = find_repeats(numbered(spark, map(" ".join, [*parts, passage, edited])))
+    assert set(values(repeats.where("doc_id >= 300"), "doc_id", "source_id")) == {(301, 300)}
+
+
+def test_a_repeat_can_be_the_only_source_of_a_later_one(spark):
+    original = words(50, "passage")
+    once = [*original[:15], "changed", *original[16:]]
+    twice = [*once[:35], "altered", *once[36:]]
+    repeats = find_repeats(numbered(spark, map(" ".join, [original, once, twice])))
+    assert set(values(repeats, "doc_id", "source_id")) == {(1, 0), (2, 1)}
+
+
+def test_a_similar_earlier_passage_leaves_no_end_of_a_verbatim_repeat(spark):
+    passages = [words(50, number) for number in range(20)]
+    similar = [passage[:49] + ["changed"] for passage in passages]
+    found = by_id(remove_repeats(numbered(spark, map(" ".join, similar + passages + passages))))
+    assert [found[40 + number]["removed_words"] for number in range(20)] == [50] * 20
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (10, f"{LONG_TEXT} more"), (0, ODD_ROWS[8][1]), (11, ODD_ROWS[9][1])]
     found = remove_repeats(with_clashing_columns(corpus(spark, rows))).toArrow().to_pylist()

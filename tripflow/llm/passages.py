@@ -4,9 +4,10 @@
    stretches whose passages agree on all min-hashes of the band.
 2. Stretches with the same signature are candidates. Each is paired with the earliest document that has the
    signature, so a passage in a million documents makes a million pairs and not their square.
-3. That document may hold only part of what two others share. Matched stretches therefore get a second signature,
-   from shingles so long that whoever shares one passes verification. No verbatim repeat escapes this.
-4. Candidates are verified on their shingles, passage by passage.
+3. Candidates are verified on their shingles, passage by passage.
+4. The earliest document may hold only part of what two others share, so passages that fail go on to the other
+   holders, earliest first, until one passes or none is left. A partner lacks only a few of a passage's shingles,
+   and thus has one of its rarest. Holders without any of those would fail, and need no trial.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tripflow.functions.expressions import named
@@ -35,12 +37,16 @@ from tripflow.llm.workers import (
     slices_by_size,
     texts_of,
 )
-from tripflow.session import cut_lineage
+from tripflow.session import cut_lineage, discard
 from tripflow.sources.tables import ddl
 
 # A candidate covers the passages that start in one segment of this many words, so long documents make no large rows.
 _SEGMENT_WORDS = 1024
+# Each pass reaches this many times further into a shingle's holders, so even millions of them take few passes.
+_HOLDER_GROWTH = 32
 _WINDOW_SCHEMA = "signature bigint, doc_id bigint, first int, last int, anchor int"
+_SHINGLE_SCHEMA = "shingle bigint, doc_id bigint"
+_PROBE_SCHEMA = "doc_id bigint, text_key bigint, shingle bigint, place int, verbatim boolean, starts array<int>"
 _REPEAT_KEYS = (*DOCUMENT_KEY, "source_id", "source_key")
 _REPEAT_RANGES = ("start", "end", "shared_start", "shared_end", "source_start", "source_end")
 _PASSAGES = "array<struct<start: int, end: int, removed: boolean>>"
@@ -87,15 +93,14 @@ def find_repeats(documents: DataFrame, settings: PassageSettings = PassageSettin
     banded = map_texts(texts.drop("text_key"), partial(_band_windows, settings=settings), _WINDOW_SCHEMA)
     matches = _match_with_earliest(banded)
 
-    stretches = matches.groupBy("doc_id").agg(*named(stretches="collect_set(struct(first, last))"))
+    stretch = f"struct(first AS start, last + {settings.min_words} AS end, source_id < doc_id AS is_later)"
+    stretches = matches.groupBy("doc_id").agg(*named(stretches=f"collect_set({stretch})"))
     concerned, _ = sift(texts, matches, "doc_id")
-    shingled = annotate_texts(concerned, partial(_short_shingles, settings=settings), "shingles array<int>")
-    matched = cut_lineage(shingled.dropDuplicates(list(DOCUMENT_KEY)).join(stretches, "doc_id"))
-    sure_matches = _match_with_earliest(map_batches(matched, partial(_long_windows, settings=settings), _WINDOW_SCHEMA))
+    hashed = annotate_texts(concerned, _short_words, "words array<int>")
+    matched = cut_lineage(hashed.dropDuplicates(list(DOCUMENT_KEY)).join(stretches, "doc_id"))
 
-    candidates = _merge_aligned(matches.unionByName(sure_matches).where("source_id < doc_id"))
-    schema = ddl(dict.fromkeys(_REPEAT_KEYS, "bigint") | dict.fromkeys(_REPEAT_RANGES, "int"))
-    return map_batches(_with_shingles(candidates, matched, settings), partial(_verify, settings=settings), schema)
+    repeats = _verified(matches.where("source_id < doc_id"), matched, settings)
+    return reduce(DataFrame.union, _repeats_of_other_holders(matched, repeats, settings), repeats)
 
 
 def remove_repeats(documents: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -127,30 +132,18 @@ def _band_windows(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     return _window_rows(batch, sequences, Windows(*map(np.concatenate, zip(*bands))))
 
 
-def _short_shingles(texts: list[bytes], settings: PassageSettings) -> Columns:
-    """Shingles of 31 bits, which is plenty to compare two passages."""
-    hashes = [shingle_hashes(word_hashes(text), settings.shingle_words) >> np.uint64(33) for text in texts]
-    return {"shingles": list_column([own.astype(np.int32) for own in hashes])}
-
+def _short_words(texts: list[bytes]) -> Columns:
+    """Word hashes of 32 bits, which is plenty to compare two passages."""
+    return {"words": list_column([word_hashes(text).astype(np.int32) for text in texts])}
 
-def _long_windows(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
-    """Windows over tokens of ``min_common`` shingles each, for the passages that start in the matched ``stretches``."""
-    reach = settings.min_common - 1
-    covering = [*range(0, reach, settings.shingle_words), reach]
-    for part in slices_by_size(batch, 8 * batch["shingles"].value_lengths().to_numpy().astype(np.int64)):
-        shingles, lengths = flattened(part["shingles"])
-        padded = np.append(shingles, np.zeros(reach, shingles.dtype)).astype(np.uint64)
-        tokens = combined([padded[offset : offset + len(shingles)] for offset in covering])
-        sequences = Sequences([own[: max(len(own) - reach, 0)] for own in np.split(tokens, np.cumsum(lengths)[:-1])])
-        windows = sequences.compact_windows(0, settings.width - reach)
 
-        is_matched = np.zeros(len(sequences.tokens), bool)
-        for start, end, stretches in zip(sequences.starts, sequences.ends, part["stretches"].to_pylist()):
-            for stretch in stretches:
-                is_matched[start:end][stretch["first"] : stretch["last"] + 1] = True
-        matched_before = np.append(0, np.cumsum(is_matched))
-        wanted = matched_before[windows.last + 1] > matched_before[windows.first]
-        yield _window_rows(part, sequences, Windows(*(column[wanted] for column in windows)))
+def _shingled(lists: pa.ListArray, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all lists of words end to end, and how many each list has."""
+    words, lengths = flattened(lists)
+    shingles = shingle_hashes(words.astype(np.uint64), settings.shingle_words)
+    counts = np.maximum(lengths - settings.shingle_words + 1, 0)
+    is_whole = np.repeat(np.tile([True, False], len(counts)), np.column_stack([counts, lengths - counts]).ravel())
+    return shingles[is_whole[: len(shingles)]], counts
 
 
 def _window_rows(batch: pa.RecordBatch, sequences: Sequences, windows: Windows) -> Columns:
@@ -176,18 +169,184 @@ def _merge_aligned(matches: DataFrame) -> DataFrame:
     return aligned.agg(*named(first="min(first)", last="max(last)")).drop("segment")
 
 
-def _with_shingles(candidates: DataFrame, matched: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give each candidate the shingles of both its sides, with a passage's length to spare before and after."""
-    shingles = matched.select(*DOCUMENT_KEY, "shingles")
-    start = f"greatest(first - {settings.width}, 0)"
-    ranges = candidates.selectExpr(
-        "* EXCEPT (first, last)", f"{start} AS start", f"last + {2 * settings.width} - {start} AS length"
+def _repeats_of_other_holders(matched: DataFrame, repeats: DataFrame, settings: PassageSettings) -> Iterator[DataFrame]:
+    """The repeats of the passages that ``repeats`` leave open, a pass at a time until no holder is left to try."""
+    probes = _probes(matched, repeats, settings)
+    if probes.isEmpty():
+        return
+    holders = cut_lineage(_distinct_holders(matched, probes, settings))
+    turn = "row_number() OVER (PARTITION BY shingle ORDER BY source_id, source_place) AS turn"
+    aligned = "source_place - place AS shift", "array_min(starts) AS first", "array_max(starts) AS last"
+    is_settled = f"exists(IF(verbatim, cut, similar), own -> at BETWEEN own.start AND own.end - {settings.min_words})"
+    tried, reach = 0, 2
+    while True:
+        ranked = holders.join(probes, "shingle", "left_semi").selectExpr("*", turn).where(f"turn <= {reach}")
+        pairs = probes.join(ranked.where(f"turn > {tried}"), "shingle").where("source_id < doc_id")
+        candidates = cut_lineage(_merge_aligned(pairs.selectExpr("doc_id", "source_id", *aligned)))
+        if candidates.isEmpty():
+            return
+        concerned, _ = sift(matched, candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id"), "doc_id")
+        repeats = _verified(candidates, concerned, settings)
+        discard(candidates)
+        yield repeats
+        probes = cut_lineage(
+            _with_ranges(probes, repeats)
+            .selectExpr("* EXCEPT (starts, similar, cut)", f"filter(starts, at -> {is_settled} IS NOT TRUE) AS starts")
+            .where("size(starts) > 0")
+        )
+        tried, reach = reach, reach * _HOLDER_GROWTH
+
+
+def _with_ranges(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add the ranges of words in which a document's passages are ``similar`` to earlier ones, and those ``cut``."""
+    similar, cut = "collect_set(struct(start, end))", "collect_set(struct(shared_start AS start, shared_end AS end))"
+    return rows.join(repeats.groupBy(*DOCUMENT_KEY).agg(*named(similar=similar, cut=cut)), list(DOCUMENT_KEY), "left")
+
+
+def _probes(matched: DataFrame, repeats: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The shingles whose holders must be tried, each with its ``place`` and the ``starts`` of the passages it serves.
+
+    A passage that isn't cut whole is still open to a ``verbatim`` partner, even if it has a similar one.
+    """
+    held = map_batches(matched, partial(_held_shingles, settings=settings), _SHINGLE_SCHEMA)
+    spread = cut_lineage(held.groupBy("shingle").agg(*named(first_id="min(doc_id)", uses="count(*)")).where("uses > 1"))
+    later = matched.selectExpr("* EXCEPT (stretches)", "filter(stretches, own -> own.is_later) AS stretches")
+    later = _with_ranges(later.where("size(stretches) > 0"), repeats)
+    known = (
+        map_batches(later, partial(_open_shingles, settings=settings), f"{_SHINGLE_SCHEMA}, text_key bigint, place int")
+        .join(spread, "shingle")
+        .where("first_id < doc_id")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(*named(known="collect_list(struct(place, shingle, uses))"))
+        .where(f"size(known) >= {settings.min_common}")
+        .join(later.drop("words"), list(DOCUMENT_KEY))
     )
+    probes = cut_lineage(map_batches(known, partial(_rarest_shingles, settings=settings), _PROBE_SCHEMA))
+    discard(spread)
+    return probes
+
+
+def _distinct_holders(matched: DataFrame, probes: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Where the probes' shingles occur. Of places that lie in equal passages, the earliest stands for all."""
+    schema = f"{_SHINGLE_SCHEMA}, place int, surroundings bigint"
+    held, _ = sift(map_batches(matched, partial(_surrounded_shingles, settings=settings), schema), probes, "shingle")
+    return (
+        held.groupBy("shingle", "surroundings")
+        .agg(*named(earliest="min(struct(doc_id AS source_id, place AS source_place))"))
+        .select("shingle", "earliest.*")
+    )
+
+
+def _shingled_parts(
+    batch: pa.RecordBatch, settings: PassageSettings
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    for part in slices_by_size(batch, 8 * batch["words"].value_lengths().to_numpy().astype(np.int64)):
+        yield part, *_shingled(part["words"], settings)
+
+
+def _held_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
+    """The shingles of all passages that share a signature with another document."""
+    for part, shingles, lengths in _shingled_parts(batch, settings):
+        is_held = _inside(part["stretches"], lengths, settings.shingle_words)
+        yield {"shingle": shingles[is_held].view(np.int64), "doc_id": np.repeat(part["doc_id"], lengths)[is_held]}
+
+
+def _surrounded_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
+    """The held shingles, each with a hash of all words that are in a passage with it."""
+    reach = settings.width - 1
+    covering = [*range(-reach, reach, settings.shingle_words), reach]
+    for part, shingles, lengths in _shingled_parts(batch, settings):
+        rows, places = _positions(lengths)
+        held = np.flatnonzero(_inside(part["stretches"], lengths, settings.shingle_words))
+        spaced = np.arange(len(shingles)) + (rows + 1) * reach
+        padded = np.zeros(len(shingles) + (len(part) + 1) * reach, np.uint64)
+        padded[spaced], centres = shingles, spaced[held]
+        yield {
+            "shingle": shingles[held].view(np.int64),
+            "doc_id": part["doc_id"].take(rows[held]),
+            "place": places[held],
+            "surroundings": combined([padded[centres + offset] for offset in covering]).view(np.int64),
+        }
+
+
+def _open_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
+    """The shingles of the passages in the ``stretches`` that aren't ``cut`` whole."""
+    for part, shingles, lengths in _shingled_parts(batch, settings):
+        rows, places = _positions(lengths)
+        is_matched, is_cut = (_inside(part[name], lengths, settings.min_words) for name in ("stretches", "cut"))
+        first, beyond = _runs(is_matched & ~is_cut).T
+        wanted = np.flatnonzero(_covered(first, beyond + settings.width - 1, len(shingles)))
+        keys = {name: part[name].take(rows[wanted]) for name in DOCUMENT_KEY}
+        yield keys | {"shingle": shingles[wanted].view(np.int64), "place": places[wanted]}
+
+
+def _rarest_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
+    """For each open passage, one shingle more than a partner may lack. Only ``known`` ones have an earlier holder."""
+    width = settings.width
+    for row, known in enumerate(batch["known"]):
+        places, shingles, uses = (field.to_numpy() for field in known.values.flatten())
+        order, length = np.lexsort((places, shingles, uses)), places.max() + width
+        ranks = np.full(length, -1)
+        ranks[places[order]] = np.arange(len(order))
+        new_before = np.append(0, np.cumsum(ranks < 0))
+        n_new = new_before[width:] - new_before[:-width]
+        if n_new.min() > width - settings.min_common:
+            continue
+        for settled, spare in (("similar", width - settings.min_common), ("cut", 0)):
+            is_open = np.zeros(len(n_new), bool)
+            for name in ("stretches", settled):
+                for own in batch[name][row].as_py() or ():
+                    is_open[own["start"] : max(own["end"] - settings.min_words + 1, 0)] = name != settled
+            starts = np.flatnonzero(is_open & (n_new <= spare))
+            for segment in np.unique(starts // _SEGMENT_WORDS):
+                near = starts[starts // _SEGMENT_WORDS == segment]
+                rarest = np.sort(sliding_window_view(ranks, width)[near])[:, : spare + 1]
+                chosen = np.unique(rarest[rarest >= 0])
+                yield {name: np.full(len(chosen), batch[name][row].as_py()) for name in DOCUMENT_KEY} | {
+                    "shingle": shingles[order[chosen]],
+                    "place": places[order[chosen]],
+                    "verbatim": np.full(len(chosen), settled == "cut"),
+                    "starts": list_column([near[(rarest == rank).any(axis=1)].astype(np.int32) for rank in chosen]),
+                }
+
+
+def _positions(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists that lie end to end, the list of each element and its place there."""
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    return rows, np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
+
+
+def _inside(ranges: pa.ListArray, lengths: np.ndarray, n_words: int) -> np.ndarray:
+    """For each shingle, whether the ``n_words`` that begin with it lie in one of its row's ranges of words."""
+    rows, flat = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0)), ranges.flatten()
+    origins = (np.cumsum(lengths) - lengths)[rows]
+    beyond = np.minimum(flat.field("end").to_numpy() - n_words + 1, lengths[rows])
+    return _covered(origins + flat.field("start").to_numpy(), origins + beyond, lengths.sum())
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    flags = np.zeros(length, bool)
+    for start, end in zip(starts.tolist(), np.maximum(ends, 0).tolist()):
+        flags[start:end] = True
+    return flags
+
+
+def _verified(candidates: DataFrame, matched: DataFrame, settings: PassageSettings) -> DataFrame:
+    schema = ddl(dict.fromkeys(_REPEAT_KEYS, "bigint") | dict.fromkeys(_REPEAT_RANGES, "int"))
+    both_sides = _with_words(candidates, matched, settings)
+    return cut_lineage(map_batches(both_sides, partial(_verify, settings=settings), schema))
+
+
+def _with_words(candidates: DataFrame, matched: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Give each candidate the words of both its sides, with a passage's length to spare before and after."""
+    words = matched.select(*DOCUMENT_KEY, "words")
+    start, end = f"greatest(first - {settings.width}, 0)", f"last + {settings.width + settings.min_words}"
+    ranges = candidates.selectExpr("* EXCEPT (first, last)", f"{start} AS start", f"{end} - {start} AS length")
     return (
-        ranges.join(shingles.toDF("source_id", "source_key", "shingles"), "source_id")
-        .selectExpr("* EXCEPT (shingles)", "slice(shingles, greatest(start + shift, 0) + 1, length) AS earlier")
-        .join(shingles, "doc_id")
-        .selectExpr("* EXCEPT (shingles, length)", "slice(shingles, start + 1, length) AS later")
+        ranges.join(words.toDF("source_id", "source_key", "words"), "source_id")
+        .selectExpr("* EXCEPT (words)", "slice(words, greatest(start + shift, 0) + 1, length) AS earlier")
+        .join(words, "doc_id")
+        .selectExpr("* EXCEPT (words, length)", "slice(words, start + 1, length) AS later")
     )
 
 
@@ -196,11 +355,11 @@ def _verify(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Column
     width, overhang = settings.width, settings.shingle_words - 1
     for part in slices_by_size(batch, 16 * batch["later"].value_lengths().to_numpy()):
         starts, shifts = part["start"].to_numpy(), part["shift"].to_numpy()
-        later, lengths = flattened(part["later"])
-        rows = np.repeat(np.arange(len(part)), lengths)
-        places = np.arange(len(later)) - (np.cumsum(lengths) - lengths)[rows]
-        own = later.astype(np.int64)
-        other = _facing(part["earlier"], rows, places + np.minimum(starts + shifts, 0)[rows])
+        later, lengths = _shingled(part["later"], settings)
+        earlier, earlier_lengths = _shingled(part["earlier"], settings)
+        rows, places = _positions(lengths)
+        own, earlier = ((shingles >> np.uint64(33)).view(np.int64) for shingles in (later, earlier))
+        other = _facing(earlier, earlier_lengths, rows, places + np.minimum(starts + shifts, 0)[rows])
 
         shared = shared_tokens(own, other, width)
         is_similar = common_tokens(own, other, shared, width) >= settings.min_common
@@ -213,9 +372,8 @@ def _verify(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Column
         yield {name: part[name].take(rows[first]) for name in _REPEAT_KEYS} | dict(zip(_REPEAT_RANGES, in_words))
 
 
-def _facing(lists: pa.ListArray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _facing(shingles: np.ndarray, lengths: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The shingle at each place of a row's list. Beyond its ends, -1 stands for one that matches nothing."""
-    shingles, lengths = flattened(lists)
     exists = (places >= 0) & (places < lengths[rows])
     return np.append(shingles, -1)[np.where(exists, (np.cumsum(lengths) - lengths)[rows] + places, -1)]
 
