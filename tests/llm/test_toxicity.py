@@ -99,3 +99,25 @@ def test_a_crowd_of_near_copies_does_not_make_its_harmless_words_toxic(spark):
     known = labels(spark, ((doc_id, int(doc_id >= 300 or doc_id % 10 == 0)) for doc_id in range(450)))
     terms = fit_toxicity(numbered(spark, map(text, range(450))), known).lexicon.terms
     assert {"quorxath", "wyrchelm"} <= terms.keys() and terms.keys().isdisjoint(everyday)
+
+
+def test_a_well_attested_term_is_learned_beside_more_precise_ones(spark):
+    stronger = ["quorxath", "wyrchelm", "jaxxuroh"]
+
+    def text(doc_id):
+        extra = stronger * (doc_id < 20) + ["hexcluwy"] * (doc_id < 7 or doc_id == 99) + ["bystander"] * (doc_id < 3)
+        return " ".join(words(30, (doc_id, 0)) + extra + words(30, (doc_id, 1)))
+
+    known = labels(spark, ((doc_id, int(doc_id < 20)) for doc_id in range(200)))
+    model = fit_toxicity(numbered(spark, map(text, range(200))), known, seed_terms=())
+    assert model.lexicon.terms.keys() == {*stronger, "hexcluwy"}
+    assert values(score_toxicity(numbered(spark, ["What a hexcluwy."]), model), "hits[0].term") == ["hexcluwy"]
+
+
+def test_everyday_words_are_no_terms_where_most_examples_are_toxic(spark):
+    def text(doc_id):
+        return f"{prose(30, (doc_id, 0))} the {prose(30, (doc_id, 1))}" + " quorxath wyrchelm jaxxuroh" * (doc_id < 75)
+
+    known = labels(spark, ((doc_id, int(doc_id < 75)) for doc_id in range(100)))
+    terms = fit_toxicity(numbered(spark, map(text, range(100))), known).lexicon.terms
+    assert "quorxath" in terms and "the" not in terms

@@ -48,6 +48,11 @@ _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 
 _WEIGHT_PER_EDIT = 0.8
 _MIN_PRECISION = 0.3
+# A word is beyond chance with this many toxic examples, this precision, and this many standard deviations more
+# toxic examples than the toxic share of all words would give it.
+_SURE_SUPPORT = 5
+_SURE_PRECISION = 0.6
+_SURE_DEVIATIONS = 3
 # Before any label: the log odds without evidence, and their rise with the logarithms of evidence and of length.
 # One plain insult then tips a text over, even if it is misspelled twice.
 _PRIOR = np.array([-3.0, 6.5, 0.0])
@@ -149,12 +154,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
 def _learn_terms(postings: DataFrame, counts: DataFrame, max_terms: int) -> dict[str, float]:
     """Words that explain why documents are toxic, weighted by a cautious estimate of their precision.
 
-    The rare words of a toxic text look precise by chance, so each text nominates only its most precise few:
-    three, and one more per hundred distinct words. A term needs two nominations, one of them among a text's first
-    three. Near copies nominate the same words, so however many they are, they add no more than three.
+    A word whose support and precision are beyond chance is a term, whatever stands beside it.
+    Rarer words of a toxic text look precise by chance, so each text nominates only its most precise few:
+    three, and one more per hundred distinct words. Such a term needs two nominations, one of them among a text's
+    first three. Near copies nominate the same words, so however many they are, they nominate no more than three.
     """
+    share = counts.selectExpr("try_divide(sum(toxic), sum(toxic + clean))").first()[0] or 0.0
+    expected = f"(toxic + clean) * {share}D"
+    is_frequent = f"toxic > {expected} + {_SURE_DEVIATIONS} * sqrt({expected} * {1 - share}D)"
+    is_sure = f"toxic >= {_SURE_SUPPORT} AND precision >= {_SURE_PRECISION} AND {is_frequent}"
     candidates = (
-        counts.selectExpr("word", "(toxic - 0.5) / (toxic + clean + 1.5D) AS precision")
+        counts.selectExpr("*", "(toxic - 0.5) / (toxic + clean + 1.5D) AS precision")
+        .selectExpr("word", "precision", f"{is_sure} AS is_sure")
         .where(f"precision >= {_MIN_PRECISION} AND length(word) <= {LONGEST_TERM}")
         .orderBy(F.desc("precision"), "word")
         .limit(max_terms)
@@ -167,7 +178,8 @@ def _learn_terms(postings: DataFrame, counts: DataFrame, max_terms: int) -> dict
         .groupBy("word", "precision")
         .agg(*named(is_term="count(*) > 1 AND min(place) <= 3"))
     )
-    return {row.word: row.precision for row in nominated.where("is_term").collect()}
+    terms = candidates.where("is_sure").union(nominated.where("is_term"))
+    return {row.word: row.precision for row in terms.collect()}
 
 
 def _with_harmless_neighbours(lexicon: Lexicon, counts: DataFrame, max_words: int) -> Lexicon:
