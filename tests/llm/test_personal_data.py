@@ -77,6 +77,21 @@ def test_a_pattern_is_trusted_even_if_half_of_its_instances_are_disguised(spark)
     assert {string for string, kinds in found.items() if kinds == ("identifier", "email")} == set(disguised)
 
 
+def test_joined_short_and_long_identifiers_are_discovered(spark):
+    unusual = ["john.smith", "ann-lee", "@bob", "48213", "k7" * 100]
+    addresses = (*unusual, "everyone", *map("u{}@example.com".format, range(12)))
+    texts = [f"Write to {address}, please." for address in addresses]
+    found = marked(texts, find_personal_data(numbered(spark, texts)))
+    assert {string for string, kinds in found.items() if kinds == ("identifier", "email")} == set(unusual)
+
+
+def test_a_short_number_is_marked_only_in_a_trusted_pattern(spark):
+    elsewhere = ["It was john.smith again.", "It was @bob again.", "They sold 48213 tickets."]
+    addresses = ("48213", "john.smith", "@bob", *map("u{}@example.com".format, range(12)))
+    found = find_personal_data(numbered(spark, elsewhere + [f"Write to {address}, please." for address in addresses]))
+    assert values(found.documents.where("doc_id < 4"), "doc_id", "size(spans)") == [(0, 1), (1, 1), (2, 0), (3, 1)]
+
+
 def test_copies_and_patterns_that_fit_anything_earn_no_trust(spark):
     forms = ("see the u{}@example.com", "see the 10.0.0.{}", "see the +1 202 555 010{}")
     anything = [form.format(number) for form in forms for number in range(9)]

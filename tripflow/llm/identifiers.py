@@ -60,8 +60,7 @@ KINDS = tuple(_FORMS)
 _GROUPED_DIGITS = r"(?:\+|\((?=\d++\)))?\d++(?:(?:[ ./-]|\) ?| \()\d++)+(?![\w@])"
 _JOINED_WORDS = r"@?\w++(?:(?:[.@:/+-]| ?[\[(](?i:at|dot)[\])] ?)\w++)*"
 _STRING = re.compile(f"{_GROUPED_DIGITS}|{_JOINED_WORDS}")
-_UNLIKE_A_WORD = re.compile(r"[0-9@_]|[\[(][aA][tT][\])]")
-_STRING_LENGTHS = range(6, 129)
+_DISTINCTIVE_LENGTH = 6
 
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _CONTEXT_REACH = 80
@@ -79,19 +78,21 @@ def known_spans(text: str) -> list[Span]:
 
 
 def mentions(text: str) -> Iterator[Span]:
-    """The known spans, and beside them all strings of 6 to 128 characters with a digit, ``_`` or an at sign."""
-    if not _UNLIKE_A_WORD.search(text):
-        return
+    """The known spans, and beside them all strings of any length but plain words, which are letters alone."""
     is_known = bytearray(len(text))
     for span in known_spans(text):
         is_known[span.start : span.end] = b"\1" * (span.end - span.start)
         yield span
     for match in _STRING.finditer(text):
-        string = match.group()
-        if len(string) in _STRING_LENGTHS and _UNLIKE_A_WORD.search(string) and is_known.find(1, *match.span()) < 0:
+        if not match.group().isalpha() and is_known.find(1, *match.span()) < 0:
             yield Span(None, *match.span())
 
 
+def is_distinctive(string: str) -> bool:
+    """Whether a string means the same wherever it stands. A handle does; a short number or an abbreviation doesn't."""
+    return len(string) >= _DISTINCTIVE_LENGTH or "@" in string
+
+
 def patterns_around(text: str, span: Span) -> list[str]:
     """The lexical patterns that a span fills, such as ``"call me at {}"``.
 

@@ -15,14 +15,16 @@ from xxhash import xxh3_128_digest
 
 from tripflow.functions.expressions import literal, named
 from tripflow.llm.corpus import whole_texts
-from tripflow.llm.identifiers import KINDS, mentions, patterns_around
+from tripflow.llm.identifiers import KINDS, is_distinctive, mentions, patterns_around
 from tripflow.llm.workers import Columns, annotate_texts, as_text
 from tripflow.operators.groups import with_group_aggregates
 from tripflow.session import cut_lineage
 
 DISCOVERED = "identifier"
 
-_MENTIONS = "array<struct<kind: string, start: int, end: int, instance: binary, patterns: array<string>>>"
+_MENTIONS = (
+    "array<struct<kind: string, start: int, end: int, instance: binary, distinctive: boolean, patterns: array<string>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,9 @@ def find_personal_data(documents: DataFrame, settings: BootstrapSettings = Boots
     """Per row its ``doc_id`` and its ``spans``, by start and then by kind; none for a null or empty text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the kind that it ``resembles``, and
-    a ``score``. Discoveries are of the kind ``identifier``, are marked wherever they occur, and never overlap
-    a span of known form. Repeats of a string in a pattern count once, so copies of a text teach nothing new.
+    a ``score``. Discoveries are of the kind ``identifier`` and never overlap a span of known form. They are marked
+    wherever they occur, but those under six characters without an at sign only where they fill a trusted pattern.
+    Repeats of a string in a pattern count once, so copies of a text teach nothing new.
     """
     scanned = annotate_texts(whole_texts(documents), _scan, f"mentions {_MENTIONS}")
     # Row numbers tell repeated rows apart. They are stored before use, so a retried task can't change them.
@@ -64,7 +67,15 @@ def find_personal_data(documents: DataFrame, settings: BootstrapSettings = Boots
 
     order = f"array_position(array({', '.join(map(literal, [*KINDS, DISCOVERED]))}), kind)"
     span = "struct(kind, start, end, coalesce(resembles, kind) AS resembles, coalesce(score, 1D) AS score)"
-    discovered = mentioned.where("kind IS NULL").drop("kind").join(discoveries, "instance")
+    occurrences = mentioned.where("kind IS NULL").drop("kind").join(discoveries, "instance")
+    in_trusted_patterns = (
+        occurrences.where("NOT distinctive")
+        .selectExpr("*", "explode(patterns) AS pattern")
+        .join(patterns, "pattern", "left_semi")
+        .drop("pattern")
+        .distinct()
+    )
+    discovered = occurrences.where("distinctive").unionByName(in_trusted_patterns)
     spans = (
         mentioned.where("kind IS NOT NULL")
         .unionByName(discovered.selectExpr("*", f"'{DISCOVERED}' AS kind"), allowMissingColumns=True)
@@ -79,9 +90,10 @@ def _scan(texts: list[bytes]) -> Columns:
     """Each text's mentions. An instance is known by a digest, so the stored graph doesn't spell identifiers out."""
 
     def describe(text: str) -> list[tuple]:
+        strings = ((span, text[span.start : span.end]) for span in mentions(text))
         return [
-            (*span, xxh3_128_digest(text[span.start : span.end].lower().encode()), patterns_around(text, span))
-            for span in mentions(text)
+            (*span, xxh3_128_digest(string.lower().encode()), is_distinctive(string), patterns_around(text, span))
+            for span, string in strings
         ]
 
     return {"mentions": [describe(as_text(text)) for text in texts]}
