@@ -23,6 +23,9 @@ MONTH = "year_month"
 WEEK = "week_of_month"
 BATCH = "batch_id"
 
+# A task writes to this many folders at once. Only beyond that does it sort its remaining rows, which may spill.
+_OPEN_FILES = 16
+
 
 class IncompleteTable(ValueError):
     """A table that a job needs is missing or half-written."""
@@ -47,14 +50,19 @@ def write(rows: DataFrame, path: str, mode: str, *partition_by: str, keep_other_
     and only once all tasks have succeeded.
     """
     options = {
+        # Spark's default codec can't shrink hex ids, which are about half of a stored trip.
+        "compression": "zstd",
         "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
     if mode == "append":
         # Appends otherwise share one staging folder, and would publish what a crashed one left in it.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbelow(2**31))
-    # Spark's default encoding of timestamps has no statistics, so no filter on them could skip data.
-    with overriding(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+    with (
+        # Spark's default encoding of timestamps has no statistics, so no filter on them could skip data.
+        overriding(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
+        overriding(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)),
+    ):
         rows.write.options(**options).parquet(path, mode, list(partition_by) or None)
 
 
