@@ -54,3 +54,9 @@ def shuffled_bytes(spark, job: Callable[[], object]) -> int:
 def test_hex_ids_are_stored_in_little_more_than_their_own_bytes(spark, tmp_path):
     store(spark.range(RIDES, numPartitions=1).selectExpr("md5(string(id)) AS id"), str(tmp_path / "ids"))
     assert sum(path.stat().st_size for path in data_files(tmp_path)) < 22 * RIDES
+
+
+def test_trips_without_copies_are_written_where_they_are_read(spark, warehouse, rides):
+    silver = warehouse.silver(FHVHV)
+    assert shuffled_bytes(spark, lambda: update_silver(rides.where(EARLY), FHVHV, silver)) < 20 * RIDES
+    assert_same_rows(silver.read(), clean(rides.where(EARLY), FHVHV))

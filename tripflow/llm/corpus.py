@@ -6,9 +6,9 @@ Findings refer to a document by ``doc_id`` and ``text_key``, a hash that tells a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import named
+from tripflow.operators import sieve
 from tripflow.operators.groups import join_by_group
 from tripflow.session import cut_lineage
 
@@ -34,15 +34,8 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those whose ``key`` may occur in ``wanted`` and those where it doesn't.
-
-    The sieve is a bitmap of fixed size. The more keys it stands for, the more others it lets through,
-    so it only spares work for an exact step that follows.
-    """
-    word, bit = f"pmod(xxhash64({key}) >> 6, {_SIEVE_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
-    sieve = F.broadcast(wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})")))
-    passes = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
-    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+    """Split ``rows``, without a shuffle, into those whose ``key`` may occur in ``wanted`` and the others."""
+    return sieve.sift(rows, wanted, key, _SIEVE_WORDS)
 
 
 def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:

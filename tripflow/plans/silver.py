@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tripflow.feeds import ARRIVAL, Feed
+from tripflow.functions.times import utc_day
 from tripflow.operators.dedup import keep_latest
 from tripflow.operators.incremental import is_new
 from tripflow.operators.labels import label
-from tripflow.sources.monthly import MonthlyTable
+from tripflow.operators.sieve import sift_copies
+from tripflow.session import cached
+from tripflow.sources.monthly import MonthlyTable, in_weeks, packed_weeks
+from tripflow.sources.tables import clustered_by_week, with_week
 
 
 def deduplicate(bronze: DataFrame, feed: Feed, *carried: str) -> DataFrame:
@@ -41,6 +46,23 @@ def clean(bronze: DataFrame, feed: Feed) -> DataFrame:
     return conform(keep_valid(judge(bronze, feed), feed), feed)
 
 
+def clean_into(bronze: DataFrame, feed: Feed, store: Callable[..., None]) -> None:
+    """Hand the rows of ``clean`` to a monthly table's way to ``store`` them, moving as few as possible.
+
+    A trip without copies, in a week whose rows lie together, is cleaned and written by the task that reads it.
+    All others are shuffled twice: to meet their copies, and to make few files.
+    """
+    dated = with_week(bronze, utc_day(feed.pickup))
+    if not (packed := packed_weeks(dated)):
+        store(clean(bronze, feed))
+        return
+    with sift_copies(dated.where(in_weeks(packed)), feed.key) as (copies, singles):
+        staying = conform(keep_valid(label(singles, feed.labellings), feed), feed)
+        moving = clean(copies.union(dated.where(f"NOT ({in_weeks(packed)})")), feed)
+        with cached(clustered_by_week(moving, feed.pickup)) as gathered:
+            store(staying.union(gathered.select(*staying.columns)), is_scan=True)
+
+
 def backlog(source: DataFrame, target: MonthlyTable, stamp: str = ARRIVAL, floor: datetime | None = None) -> DataFrame:
     """The source rows that ``target`` has yet to take in, however old their trip is.
 
@@ -55,4 +77,4 @@ def backlog(source: DataFrame, target: MonthlyTable, stamp: str = ARRIVAL, floor
 
 def update_silver(bronze: DataFrame, feed: Feed, silver: MonthlyTable) -> None:
     """Clean the newly arrived bronze rows and merge them into silver by trip id."""
-    silver.upsert(clean(backlog(bronze, silver, floor=feed.earliest_arrival), feed))
+    clean_into(backlog(bronze, silver, floor=feed.earliest_arrival), feed, silver.upsert)

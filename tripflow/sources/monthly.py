@@ -13,7 +13,7 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripflow.functions.expressions import is_in
+from tripflow.functions.expressions import is_in, named
 from tripflow.functions.times import WEEKS_PER_MONTH, from_micros, to_micros
 from tripflow.operators.incremental import high_water_mark
 from tripflow.session import cached, map_concurrently, side_session
@@ -25,6 +25,9 @@ logger = logging.getLogger(__name__)
 # A month such as 202501, and the number of a week within it.
 Week = tuple[int, int]
 
+# Rows are gathered by a shuffle wherever the tasks that hold them would write files smaller than this, on average.
+MIN_FILE_ROWS = 10_000
+
 _AGGREGATES_FROM_FOOTERS = (("spark.sql.sources.useV1SourceList", ""), ("spark.sql.parquet.aggregatePushdown", "true"))
 
 
@@ -40,6 +43,16 @@ def weeks_of(rows: DataFrame) -> set[Week]:
     return set(map(tuple, rows.select(MONTH, WEEK).distinct().collect()))
 
 
+def week_sizes(rows: DataFrame) -> dict[Week, int]:
+    return {(month, week): size for month, week, size in rows.groupBy(MONTH, WEEK).count().collect()}
+
+
+def packed_weeks(rows: DataFrame) -> set[Week]:
+    """The weeks whose rows lie together so closely that the tasks which read them can write them too."""
+    pieces = rows.selectExpr(MONTH, WEEK, "spark_partition_id() AS task").groupBy(MONTH, WEEK, "task").count()
+    return weeks_of(pieces.groupBy(MONTH, WEEK).agg(*named(size="avg(count)")).where(f"size >= {MIN_FILE_ROWS}"))
+
+
 def in_weeks(weeks: Collection[Week]) -> str:
     return is_in(f"{MONTH} * 10 + {WEEK}", sorted(month * 10 + week for month, week in weeks))
 
@@ -100,7 +113,7 @@ class MonthlyTable(DeclaredTable):
         return None if micros is None else from_micros(micros)
 
     def replace(self, rows: DataFrame, is_scan: bool = False, held_mark: datetime | None = None) -> None:
-        """Replace any earlier content. Rows that are a plain scan of another monthly table need no shuffle."""
+        """Replace any earlier content. A scan of rows that already lie together by week needs no shuffle."""
         if self.is_built():
             files.write_note(self.spark, self._note, "")
         write(self._arranged(rows, is_scan), self.path, "overwrite", *self.partitions)
