@@ -60,3 +60,10 @@ def test_trips_without_copies_are_written_where_they_are_read(spark, warehouse,
     silver = warehouse.silver(FHVHV)
     assert shuffled_bytes(spark, lambda: update_silver(rides.where(EARLY), FHVHV, silver)) < 20 * RIDES
     assert_same_rows(silver.read(), clean(rides.where(EARLY), FHVHV))
+
+
+def test_a_merge_shuffles_only_the_rows_that_it_may_replace(spark, warehouse, rides):
+    silver = warehouse.silver(FHVHV)
+    silver.replace(clean(rides.where(EARLY), FHVHV))
+    assert shuffled_bytes(spark, lambda: silver.upsert(clean(rides.where("tips = 9"), FHVHV))) < 5 * RIDES
+    assert values(silver.read(), "count(*)", "count_if(tips = 9)") == [(RIDES + 3, 40)]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tripflow.functions.expressions import is_in, named
 from tripflow.functions.times import WEEKS_PER_MONTH, from_micros, to_micros
 from tripflow.operators.incremental import high_water_mark
+from tripflow.operators.sieve import sift
 from tripflow.session import cached, map_concurrently, side_session
 from tripflow.sources import files
 from tripflow.sources.tables import MONTH, WEEK, DeclaredTable, Schema, clustered_by_week, ddl, with_week, write
@@ -137,13 +138,13 @@ class MonthlyTable(DeclaredTable):
             return
         keys = with_week(batch if withdrawn is None else withdrawn, self.event_time).select(*self.key, MONTH, WEEK)
         with cached(keys if is_scan else batch):
-            if not (weeks := weeks_of(keys)):
+            if not (sizes := week_sizes(keys)):
                 self._write_note(None, held_mark)
                 return
-            stored = self.read_weeks(weeks)
-            with cached(stored.select(*self.key).join(keys, list(self.key))) as matched:
+            with cached(self._stored_among(keys, sizes)) as matched:
                 replacing = weeks_of(matched)
-                survivors = stored.where(in_weeks(replacing)).join(matched, list(self.key), "left_anti")
+                concerned, others = self._sift(self.read_weeks(replacing), matched)
+                survivors = others.unionByName(concerned.join(matched, list(self.key), "left_anti"))
                 self._change(self._arranged(batch, is_scan), survivors, replacing, held_mark)
 
     def replace_months(self, rows: DataFrame, months: Collection[int], held_mark: datetime | None = None) -> None:
@@ -163,6 +164,17 @@ class MonthlyTable(DeclaredTable):
             self._move_in(replacing)
             self._write_note(None, self.held_mark())
 
+    def _stored_among(self, keys: DataFrame, sizes: dict[Week, int]) -> DataFrame:
+        """The ``keys`` that the table holds. In each week, the side with fewer keys thins out the other first."""
+        stored = self.read_weeks(sizes).select(*keys.columns)
+        has_fewer = in_weeks([week for week, size in week_sizes(stored).items() if sizes[week] <= size])
+        fewer = keys.where(has_fewer).union(stored.where(f"NOT ({has_fewer})"))
+        (old, _), (new, _) = self._sift(stored, fewer), self._sift(keys, fewer)
+        return old.select(*self.key).join(new, list(self.key))
+
+    def _sift(self, rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return sift(rows, wanted, ", ".join(f"CAST({column} AS {self.schema[column]})" for column in self.key))
+
     def _arranged(self, rows: DataFrame, is_scan: bool) -> DataFrame:
         return (with_week if is_scan else clustered_by_week)(self._declared(rows), self.event_time)
 
