@@ -67,3 +67,12 @@ def test_a_merge_shuffles_only_the_rows_that_it_may_replace(spark, warehouse, ri
     silver.replace(clean(rides.where(EARLY), FHVHV))
     assert shuffled_bytes(spark, lambda: silver.upsert(clean(rides.where("tips = 9"), FHVHV))) < 5 * RIDES
     assert values(silver.read(), "count(*)", "count_if(tips = 9)") == [(RIDES + 3, 40)]
+
+
+def test_checks_find_repeated_ids_without_shuffling_the_others(spark, warehouse, rides):
+    silver, trips = warehouse.silver(FHVHV), clean(rides.where(EARLY), FHVHV)
+    silver.replace(trips.union(trips.where("tips = 0.5")).replace({1.0: 0.0, 2.0: 0.0}, subset="trip_miles"))
+    assert shuffled_bytes(spark, lambda: check_silver(warehouse, [FHVHV])) < 20 * RIDES
+    report = check_silver(warehouse, [FHVHV]).report
+    assert values(report.where("failures > 0"), "check_type", "failures") == [("expression", 4), ("unique", 50)]
+    assert_same_rows(report, check_report({FHVHV: silver.read()}))

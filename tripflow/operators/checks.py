@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tripflow.functions.expressions import Constant, is_in, literal, named
+from tripflow.operators.sieve import sift_copies
 
 ERROR, WARN = "error", "warn"
 
@@ -72,6 +75,20 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return report_findings(find_failures(rows, checks), checks)
 
 
+@contextmanager
+def suspects(rows: DataFrame, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """For the length of a block, a part of ``rows`` that has all their failures.
+
+    This suits stored rows: they are read several times, so that values which occur just once need no shuffle.
+    """
+    with ExitStack() as stack:
+        repeated = []
+        for column in (check.column for check in checks if check.kind == "unique"):
+            copies, rows = stack.enter_context(sift_copies(rows, [column]))
+            repeated.append(copies)
+        yield reduce(DataFrame.union, repeated, rows.where(_breaks_any(checks)))
+
+
 def find_failures(rows: DataFrame, checks: Sequence[Check], *parts: str) -> DataFrame:
     """The ``failures`` per check ``number`` and unaccepted ``value``, within each part that the columns ``parts`` name.
 

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 
 from tripflow.feeds import FEEDS, Feed
 from tripflow.functions.expressions import is_in
-from tripflow.operators.checks import FINDING_COLUMNS, count_failures, failing_rows, find_failures, report_findings
+from tripflow.operators.checks import (
+    FINDING_COLUMNS,
+    count_failures,
+    failing_rows,
+    find_failures,
+    report_findings,
+    suspects,
+)
 from tripflow.plans.across_feeds import across_feeds
 from tripflow.plans.warehouse import Warehouse
 from tripflow.session import map_concurrently
@@ -81,7 +88,8 @@ def _findings_by_month(warehouse: Warehouse, feed: Feed) -> DataFrame:
     batches: dict[str, int] = files.read_json_note(silver.spark, note) or {}
     if changed := [month for month, state in states.items() if state not in batches]:
         batch_id = max(files.partition_values(silver.spark, findings.path, BATCH), default=-1) + 1
-        findings.write_batch(find_failures(silver.read_months(changed), feed.checks, MONTH), batch_id)
+        with suspects(silver.read_months(changed), feed.checks) as trips:
+            findings.write_batch(find_failures(trips, feed.checks, MONTH), batch_id)
         batches = {state: batches.get(state, batch_id) for state in states.values()}
         files.write_note(silver.spark, note, json.dumps(batches))
     current = is_in(f"concat({BATCH}, '/', {MONTH})", (f"{batches[state]}/{month}" for month, state in states.items()))
