@@ -76,3 +76,11 @@ def test_checks_find_repeated_ids_without_shuffling_the_others(spark, warehouse,
     report = check_silver(warehouse, [FHVHV]).report
     assert values(report.where("failures > 0"), "check_type", "failures") == [("expression", 4), ("unique", 50)]
     assert_same_rows(report, check_report({FHVHV: silver.read()}))
+
+
+def test_a_backfill_shuffles_no_trip_without_copies(spark, warehouse, rides):
+    silver = warehouse.silver(FHVHV)
+    silver.replace(clean(rides.where("tips = 0.5"), FHVHV))
+    assert shuffled_bytes(spark, lambda: backfill(warehouse, FHVHV, rides, date(2025, 1, 1))) < 20 * RIDES
+    assert_same_rows(silver.read(), clean(rides, FHVHV).where("month(pickup_datetime) = 1"))
+    assert silver.held_mark() == FIRST

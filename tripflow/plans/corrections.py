@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tripflow.operators.groups import join_by_group
 from tripflow.plans.gold import recompute_groups, summarise_days
 from tripflow.plans.names import update_names
 from tripflow.plans.refresh import refresh_feed, refresh_gold, without_retracted
-from tripflow.plans.silver import clean
+from tripflow.plans.silver import clean, clean_into
 from tripflow.plans.warehouse import Warehouse
 from tripflow.session import cut_lineage
 from tripflow.sources.tables import IncompleteTable
@@ -57,7 +58,8 @@ def backfill(warehouse: Warehouse, feed: Feed, bronze: DataFrame, month: date) -
     months = [month_number(month)]
     start, end = datetime(month.year, month.month, 1), datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
     in_month = bronze.where(f"{feed.pickup} >= {literal(start)} AND {feed.pickup} < {literal(end)}")
-    silver.replace_months(clean(without_retracted(warehouse, feed, in_month), feed), months, mark)
+    replace_month = partial(silver.replace_months, months=months, held_mark=mark)
+    clean_into(without_retracted(warehouse, feed, in_month), feed, replace_month)
     if has_gold:
         fact.replace_months(silver.read_months(months), months, mark)
         if feed is YELLOW:

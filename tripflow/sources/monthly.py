@@ -147,11 +147,13 @@ class MonthlyTable(DeclaredTable):
                 survivors = others.unionByName(concerned.join(matched, list(self.key), "left_anti"))
                 self._change(self._arranged(batch, is_scan), survivors, replacing, held_mark)
 
-    def replace_months(self, rows: DataFrame, months: Collection[int], held_mark: datetime | None = None) -> None:
+    def replace_months(
+        self, rows: DataFrame, months: Collection[int], held_mark: datetime | None = None, is_scan: bool = False
+    ) -> None:
         """Replace whole months, even those for which there are no rows. ``rows`` may be read from this table."""
         self.recover()
         replacing = set(product(months, range(WEEKS_PER_MONTH)))
-        self._change(self._arranged(rows, is_scan=False), self.read_months([]), replacing, held_mark)
+        self._change(self._arranged(rows, is_scan), self.read_months([]), replacing, held_mark)
 
     def recover(self) -> None:
         """Finish a swap that broke off. Whoever writes the table calls this before reading it."""
