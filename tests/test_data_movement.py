@@ -84,3 +84,11 @@ def test_a_backfill_shuffles_no_trip_without_copies(spark, warehouse, rides):
     assert shuffled_bytes(spark, lambda: backfill(warehouse, FHVHV, rides, date(2025, 1, 1))) < 20 * RIDES
     assert_same_rows(silver.read(), clean(rides, FHVHV).where("month(pickup_datetime) = 1"))
     assert silver.held_mark() == FIRST
+
+
+def test_a_fact_table_follows_silver_without_shuffling_its_ids(spark, warehouse, rides):
+    silver, fact = warehouse.silver(FHVHV), warehouse.fact(FHVHV)
+    fact.replace(clean(rides.where(EARLY), FHVHV))
+    silver.replace(clean(rides.where("driver_pay > 0"), FHVHV))
+    assert shuffled_bytes(spark, lambda: update_fact(silver, fact)) < 5 * RIDES
+    assert_same_rows(fact.read(), silver.read())
