@@ -92,3 +92,12 @@ def test_a_fact_table_follows_silver_without_shuffling_its_ids(spark, warehouse,
     silver.replace(clean(rides.where("driver_pay > 0"), FHVHV))
     assert shuffled_bytes(spark, lambda: update_fact(silver, fact)) < 5 * RIDES
     assert_same_rows(fact.read(), silver.read())
+
+
+def test_a_backfill_of_a_busy_month_leaves_the_files_of_others_alone(spark, warehouse, rides):
+    silver = warehouse.silver(FHVHV)
+    silver.replace(clean(rides.where("driver_pay > 0"), FHVHV))
+    before = data_files(silver.path)
+    assert shuffled_bytes(spark, lambda: backfill(warehouse, FHVHV, rides, date(2025, 1, 1))) < 20 * RIDES
+    assert {path.parts[-3] for path in before ^ data_files(silver.path)} == {"year_month=202501"}
+    assert silver.read().count() == 2 * RIDES - 5
