@@ -101,3 +101,11 @@ def test_a_backfill_of_a_busy_month_leaves_the_files_of_others_alone(spark, ware
     assert shuffled_bytes(spark, lambda: backfill(warehouse, FHVHV, rides, date(2025, 1, 1))) < 20 * RIDES
     assert {path.parts[-3] for path in before ^ data_files(silver.path)} == {"year_month=202501"}
     assert silver.read().count() == 2 * RIDES - 5
+
+
+def test_a_second_refresh_moves_only_resends_and_copies(spark, warehouse, rides):
+    silver = warehouse.silver(FHVHV)
+    silver.replace(clean(rides.where(EARLY), FHVHV))
+    assert shuffled_bytes(spark, lambda: update_silver(rides, FHVHV, silver)) < 20 * RIDES
+    counts = "count(*)", f"count(DISTINCT {FHVHV.id_column})", "count_if(tips = 9)", "count_if(tips = 0.5)"
+    assert values(silver.read(), *counts) == [(2 * RIDES, 2 * RIDES, 35, 15)]
