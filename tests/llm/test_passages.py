@@ -4,13 +4,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, by_id, corpus, numbered, prose, with_clashing_columns, words
 from tests.rows import values
 from tripflow.llm.compact_windows import Sequences, common_tokens, hash_factor, join_intervals, shared_tokens
-from tripflow.llm.passages import find_repeats, remove_repeats
+from tripflow.llm.passages import _verified, find_repeats, remove_repeats
 from tripflow.llm.shingles import combined
 
 TOKENS = st.lists(st.integers(0, 5), max_size=30)
@@ -120,6 +121,30 @@ def test_holders_are_tried_until_none_is_left(spark):
     assert set(values(repeats.where("doc_id >= 300"), "doc_id", "source_id")) == {(301, 300)}
 
 
+@pytest.fixture
+def trials(monkeypatch) -> list[int]:
+    """The number of candidates in each pass of verification."""
+    counts = []
+
+    def counting(candidates, *others):
+        counts.append(candidates.count())
+        return _verified(candidates, *others)
+
+    monkeypatch.setattr("tripflow.llm.passages._verified", counting)
+    return counts
+
+
+def test_frequent_lines_and_short_runs_of_a_word_are_not_tried_against_each_other(spark, trials):
+    # All texts are made up for the test; the runs imitate spam.
+    lines = [words(30, ("head", head)) + words(30, ("tail", tail)) for head in range(12) for tail in range(12)]
+    runs = [words(10, (n, 0)) + ["buy"] * size + words(10, (n, 1)) for n, size in enumerate([*range(30, 43), 70, 60])]
+    found = by_id(remove_repeats(numbered(spark, map(" ".join, lines + runs))))
+
+    removed = {doc_id: row["removed_words"] for doc_id, row in found.items() if row["removed_words"]}
+    assert removed == {len(found) - 1: 60}
+    assert sum(trials[1:]) < len(found)
+
+
 def test_a_repeat_can_be_the_only_source_of_a_later_one(spark):
     original = words(50, "passage")
     once = [*original[:15], "changed", *original[16:]]

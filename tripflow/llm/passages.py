@@ -6,8 +6,10 @@
    signature, so a passage in a million documents makes a million pairs and not their square.
 3. Candidates are verified on their shingles, passage by passage.
 4. The earliest document may hold only part of what two others share, so passages that fail go on to the other
-   holders, earliest first, until one passes or none is left. A partner lacks only a few of a passage's shingles,
-   and thus has one of its rarest. Holders without any of those would fail, and need no trial.
+   holders, earliest first, until one passes or none is left. A partner lacks only a few of a passage's shingles.
+   So it has all of one of a few disjoint triples: a rare shingle, one from the start and one from the end.
+   Holders are looked up by a pair from each triple, which also says how often its second shingle must occur.
+   Those that merely share a frequent line, or too short a run of one word, need no trial.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -27,26 +30,24 @@ from tripflow.functions.expressions import named
 from tripflow.llm.compact_windows import Sequences, Windows, common_tokens, join_intervals, shared_tokens
 from tripflow.llm.corpus import DOCUMENT_KEY, attach, keyed_texts, sift, whole_texts
 from tripflow.llm.shingles import combined, shingle_hashes, word_hashes, word_starts
-from tripflow.llm.workers import (
-    Columns,
-    annotate_texts,
-    flattened,
-    list_column,
-    map_batches,
-    map_texts,
-    slices_by_size,
-    texts_of,
-)
+from tripflow.llm.workers import Columns, annotate_texts, list_column, map_batches, map_texts, slices_by_size, texts_of
 from tripflow.session import cut_lineage, discard
 from tripflow.sources.tables import ddl
 
 # A candidate covers the passages that start in one segment of this many words, so long documents make no large rows.
 _SEGMENT_WORDS = 1024
-# Each pass reaches this many times further into a shingle's holders, so even millions of them take few passes.
+# Each pass reaches this many times further into a pair's holders, so even millions of them take few passes.
 _HOLDER_GROWTH = 32
+# Word hashes of 32 bits are plenty to compare two passages.
+_WORD = np.dtype("<i4")
 _WINDOW_SCHEMA = "signature bigint, doc_id bigint, first int, last int, anchor int"
-_SHINGLE_SCHEMA = "shingle bigint, doc_id bigint"
-_PROBE_SCHEMA = "doc_id bigint, text_key bigint, shingle bigint, place int, verbatim boolean, starts array<int>"
+_SHINGLE_SCHEMA = "shingle bigint, doc_id bigint, text_key bigint, place int"
+_TRIPLE = {"start": "int", "place": "int", "with_first": "bigint", "with_last": "bigint"}
+_OPEN_SCHEMA = (
+    "doc_id bigint, text_key bigint, verbatim boolean, shingles array<bigint>, rare array<bigint>, "
+    f"triples array<struct<{ddl(_TRIPLE)}>>"
+)
+_HOLDER_SCHEMA = "surroundings bigint, source_id bigint, source_place int, pairs array<bigint>"
 _REPEAT_KEYS = (*DOCUMENT_KEY, "source_id", "source_key")
 _REPEAT_RANGES = ("start", "end", "shared_start", "shared_end", "source_start", "source_end")
 _PASSAGES = "array<struct<start: int, end: int, removed: boolean>>"
@@ -96,8 +97,8 @@ def find_repeats(documents: DataFrame, settings: PassageSettings = PassageSettin
     stretch = f"struct(first AS start, last + {settings.min_words} AS end, source_id < doc_id AS is_later)"
     stretches = matches.groupBy("doc_id").agg(*named(stretches=f"collect_set({stretch})"))
     concerned, _ = sift(texts, matches, "doc_id")
-    hashed = annotate_texts(concerned, _short_words, "words array<int>")
-    matched = cut_lineage(hashed.dropDuplicates(list(DOCUMENT_KEY)).join(stretches, "doc_id"))
+    hashed = annotate_texts(concerned, _short_words, "words binary")
+    matched = cut_lineage(hashed.join(stretches, "doc_id").dropDuplicates(list(DOCUMENT_KEY)))
 
     repeats = _verified(matches.where("source_id < doc_id"), matched, settings)
     return reduce(DataFrame.union, _repeats_of_other_holders(matched, repeats, settings), repeats)
@@ -133,13 +134,17 @@ def _band_windows(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
 
 
 def _short_words(texts: list[bytes]) -> Columns:
-    """Word hashes of 32 bits, which is plenty to compare two passages."""
-    return {"words": list_column([word_hashes(text).astype(np.int32) for text in texts])}
+    """Each text's word hashes as bytes, which Spark moves in one piece rather than number by number."""
+    return {"words": [word_hashes(text).astype(_WORD).tobytes() for text in texts]}
+
+
+def _word_counts(lists: pa.BinaryArray) -> np.ndarray:
+    return pc.binary_length(lists).to_numpy().astype(np.int64) // _WORD.itemsize
 
 
-def _shingled(lists: pa.ListArray, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
+def _shingled(lists: pa.BinaryArray, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of all lists of words end to end, and how many each list has."""
-    words, lengths = flattened(lists)
+    words, lengths = np.frombuffer(b"".join(lists.to_pylist()), _WORD), _word_counts(lists)
     shingles = shingle_hashes(words.astype(np.uint64), settings.shingle_words)
     counts = np.maximum(lengths - settings.shingle_words + 1, 0)
     is_whole = np.repeat(np.tile([True, False], len(counts)), np.column_stack([counts, lengths - counts]).ravel())
@@ -159,7 +164,8 @@ def _match_with_earliest(windows: DataFrame) -> DataFrame:
     """
     holders = named(source_id="min(doc_id)", source_anchor="min_by(anchor, doc_id)", last_id="max(doc_id)")
     earliest = cut_lineage(windows.groupBy("signature").agg(*holders).where("source_id < last_id").drop("last_id"))
-    matches = windows.join(earliest, "signature").selectExpr("*", "source_anchor - anchor AS shift")
+    concerned, _ = sift(windows, earliest, "signature")
+    matches = concerned.join(earliest, "signature").selectExpr("*", "source_anchor - anchor AS shift")
     return cut_lineage(_merge_aligned(matches))
 
 
@@ -171,17 +177,19 @@ def _merge_aligned(matches: DataFrame) -> DataFrame:
 
 def _repeats_of_other_holders(matched: DataFrame, repeats: DataFrame, settings: PassageSettings) -> Iterator[DataFrame]:
     """The repeats of the passages that ``repeats`` leave open, a pass at a time until no holder is left to try."""
-    probes = _probes(matched, repeats, settings)
-    if probes.isEmpty():
+    passages = _open_passages(matched, repeats, settings)
+    if passages.isEmpty():
         return
-    holders = cut_lineage(_distinct_holders(matched, probes, settings))
-    turn = "row_number() OVER (PARTITION BY shingle ORDER BY source_id, source_place) AS turn"
+    holders = cut_lineage(_distinct_holders(matched, passages, settings))
+    probes = cut_lineage(_probes(passages, holders))
+    discard(passages)
+    turn = "row_number() OVER (PARTITION BY pair ORDER BY source_id, source_place) AS turn"
     aligned = "source_place - place AS shift", "array_min(starts) AS first", "array_max(starts) AS last"
     is_settled = f"exists(IF(verbatim, cut, similar), own -> at BETWEEN own.start AND own.end - {settings.min_words})"
     tried, reach = 0, 2
     while True:
-        ranked = holders.join(probes, "shingle", "left_semi").selectExpr("*", turn).where(f"turn <= {reach}")
-        pairs = probes.join(ranked.where(f"turn > {tried}"), "shingle").where("source_id < doc_id")
+        ranked = holders.join(probes, "pair", "left_semi").selectExpr("*", turn).where(f"turn <= {reach}")
+        pairs = probes.join(ranked.where(f"turn > {tried}"), "pair").where("source_id < doc_id")
         candidates = cut_lineage(_merge_aligned(pairs.selectExpr("doc_id", "source_id", *aligned)))
         if candidates.isEmpty():
             return
@@ -203,8 +211,8 @@ def _with_ranges(rows: DataFrame, repeats: DataFrame) -> DataFrame:
     return rows.join(repeats.groupBy(*DOCUMENT_KEY).agg(*named(similar=similar, cut=cut)), list(DOCUMENT_KEY), "left")
 
 
-def _probes(matched: DataFrame, repeats: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The shingles whose holders must be tried, each with its ``place`` and the ``starts`` of the passages it serves.
+def _open_passages(matched: DataFrame, repeats: DataFrame, settings: PassageSettings) -> DataFrame:
+    """By segment, the passages that may yet find a partner: their ``shingles``, the ``rare`` ones and the ``triples``.
 
     A passage that isn't cut whole is still open to a ``verbatim`` partner, even if it has a similar one.
     """
@@ -212,76 +220,139 @@ def _probes(matched: DataFrame, repeats: DataFrame, settings: PassageSettings) -
     spread = cut_lineage(held.groupBy("shingle").agg(*named(first_id="min(doc_id)", uses="count(*)")).where("uses > 1"))
     later = matched.selectExpr("* EXCEPT (stretches)", "filter(stretches, own -> own.is_later) AS stretches")
     later = _with_ranges(later.where("size(stretches) > 0"), repeats)
+    uncut = map_batches(later, partial(_open_shingles, settings=settings), _SHINGLE_SCHEMA)
+    concerned, _ = sift(uncut, spread, "shingle")
     known = (
-        map_batches(later, partial(_open_shingles, settings=settings), f"{_SHINGLE_SCHEMA}, text_key bigint, place int")
-        .join(spread, "shingle")
+        concerned.join(spread, "shingle")
         .where("first_id < doc_id")
         .groupBy(*DOCUMENT_KEY)
         .agg(*named(known="collect_list(struct(place, shingle, uses))"))
         .where(f"size(known) >= {settings.min_common}")
         .join(later.drop("words"), list(DOCUMENT_KEY))
     )
-    probes = cut_lineage(map_batches(known, partial(_rarest_shingles, settings=settings), _PROBE_SCHEMA))
+    passages = cut_lineage(map_batches(known, partial(_with_triples, settings=settings), _OPEN_SCHEMA))
     discard(spread)
-    return probes
+    return passages
 
 
-def _distinct_holders(matched: DataFrame, probes: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Where the probes' shingles occur. Of places that lie in equal passages, the earliest stands for all."""
-    schema = f"{_SHINGLE_SCHEMA}, place int, surroundings bigint"
-    held, _ = sift(map_batches(matched, partial(_surrounded_shingles, settings=settings), schema), probes, "shingle")
-    return (
-        held.groupBy("shingle", "surroundings")
-        .agg(*named(earliest="min(struct(doc_id AS source_id, place AS source_place))"))
-        .select("shingle", "earliest.*")
+def _distinct_holders(matched: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Where each ``pair`` of the triples occurs, among enough of the open passages' shingles to make a partner.
+
+    Other shingles decide nothing, so of places whose surroundings differ only in those, the earliest stands for all.
+    """
+    common = passages.selectExpr("explode(shingles) AS shingle", "false AS is_rare")
+    marked = common.union(passages.selectExpr("explode(rare)", "true"))
+    wanted = cut_lineage(marked.groupBy("shingle").agg(*named(is_rare="any(is_rare)")))
+    held = map_batches(matched, partial(_held_shingles, settings=settings), _SHINGLE_SCHEMA)
+    concerned, _ = sift(held, wanted, "shingle")
+    by_document = (
+        concerned.join(wanted, "shingle")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(*named(held="collect_list(struct(place, shingle, is_rare))"))
+        .where(f"size(held) >= {settings.min_common}")
+    )
+    pairs = (
+        map_batches(by_document, partial(_surrounded_shingles, settings=settings), _HOLDER_SCHEMA)
+        .groupBy("surroundings")
+        .agg(*named(earliest="min(struct(source_id, source_place, pairs))"))
+        .selectExpr("explode(earliest.pairs) AS pair", "earliest.source_id", "earliest.source_place")
     )
+    sought = passages.selectExpr("explode(concat(triples.with_first, triples.with_last)) AS pair")
+    return sift(pairs, sought, "pair")[0]
+
+
+def _probes(passages: DataFrame, holders: DataFrame) -> DataFrame:
+    """The pairs whose holders must be tried, each with its ``place`` and the ``starts`` of the passages it serves.
+
+    A triple needs an earlier holder for both its pairs, and is looked up by the one with fewer.
+    """
+    spread = holders.groupBy("pair").agg(*named(first_id="min(source_id)", uses="count(*)"))
+    triples = passages.selectExpr(*DOCUMENT_KEY, "verbatim", "inline(triples)")
+    for pair in ("with_first", "with_last"):
+        triples = triples.join(spread.toDF(pair, "first_id", f"uses_{pair}"), pair)
+        triples = triples.where("first_id < doc_id").drop("first_id")
+    rarer = named(pair="IF(uses_with_first < uses_with_last, with_first, with_last)")
+    return triples.groupBy(*DOCUMENT_KEY, "verbatim", "place", *rarer).agg(*named(starts="collect_list(start)"))
 
 
 def _shingled_parts(
     batch: pa.RecordBatch, settings: PassageSettings
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for part in slices_by_size(batch, 8 * batch["words"].value_lengths().to_numpy().astype(np.int64)):
+    for part in slices_by_size(batch, 8 * _word_counts(batch["words"])):
         yield part, *_shingled(part["words"], settings)
 
 
 def _held_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
     """The shingles of all passages that share a signature with another document."""
     for part, shingles, lengths in _shingled_parts(batch, settings):
-        is_held = _inside(part["stretches"], lengths, settings.shingle_words)
-        yield {"shingle": shingles[is_held].view(np.int64), "doc_id": np.repeat(part["doc_id"], lengths)[is_held]}
+        yield _shingle_rows(part, shingles, lengths, _inside(part["stretches"], lengths, settings.shingle_words))
+
+
+def _shingle_rows(part: pa.RecordBatch, shingles: np.ndarray, lengths: np.ndarray, is_wanted: np.ndarray) -> Columns:
+    wanted, ends = np.flatnonzero(is_wanted), np.cumsum(lengths)
+    rows = np.repeat(np.arange(len(lengths)), np.diff(np.searchsorted(wanted, ends), prepend=0))
+    keys = {name: part[name].take(rows) for name in DOCUMENT_KEY}
+    return keys | {"shingle": shingles[wanted].view(np.int64), "place": wanted - (ends - lengths)[rows]}
 
 
 def _surrounded_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
-    """The held shingles, each with a hash of all words that are in a passage with it."""
-    reach = settings.width - 1
-    covering = [*range(-reach, reach, settings.shingle_words), reach]
-    for part, shingles, lengths in _shingled_parts(batch, settings):
-        rows, places = _positions(lengths)
-        held = np.flatnonzero(_inside(part["stretches"], lengths, settings.shingle_words))
-        spaced = np.arange(len(shingles)) + (rows + 1) * reach
-        padded = np.zeros(len(shingles) + (len(part) + 1) * reach, np.uint64)
-        padded[spaced], centres = shingles, spaced[held]
-        yield {
-            "shingle": shingles[held].view(np.int64),
-            "doc_id": part["doc_id"].take(rows[held]),
-            "place": places[held],
-            "surroundings": combined([padded[centres + offset] for offset in covering]).view(np.int64),
-        }
+    """Each rare shingle in a passage of enough ``held`` ones: a hash of those around it, and its pairs with them."""
+    width = settings.width
+    for part in slices_by_size(batch, 32 * batch["held"].value_lengths().to_numpy().astype(np.int64)):
+        rows, _ = _positions(part["held"].value_lengths().to_numpy())
+        fields = [field.to_numpy(zero_copy_only=False) for field in part["held"].flatten().flatten()]
+        order = np.lexsort((fields[0], rows))
+        places, shingles, is_rare = (field[order] for field in fields)
+        # No passage spans a gap of its own width, so that is enough for any longer one and between documents.
+        spaced = np.cumsum(np.where(np.diff(rows, prepend=-1), width, np.minimum(np.diff(places, prepend=0), width)))
+        lowest, highest = spaced[: len(spaced) - settings.min_common + 1], spaced[settings.min_common - 1 :]
+        first, beyond = _runs(highest - lowest < width).T
+        is_dense = _covered(first, beyond + settings.min_common - 1, len(spaced))
+        spaced, shingles, is_rare, rows, places = (own[is_dense] for own in (spaced, shingles, is_rare, rows, places))
+        for chosen, surroundings, pairs in _pairs_around(spaced, shingles, np.flatnonzero(is_rare), rows, width - 1):
+            source = {"source_id": part["doc_id"].take(rows[chosen]), "source_place": places[chosen]}
+            yield source | {"surroundings": surroundings.view(np.int64), "pairs": pairs}
+
+
+def _pairs_around(
+    places: np.ndarray, shingles: np.ndarray, rare: np.ndarray, rows: np.ndarray, reach: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, pa.ListArray]]:
+    """Some of the ``rare`` shingles at a time: those with new surroundings, a hash of these, and their pairs."""
+    length = places.max(initial=0) + reach + 1
+    padded, numbers = np.zeros(length, np.uint64), np.full(length, -1)
+    padded[places], numbers[places] = shingles.view(np.uint64), np.arange(len(places))
+    origins = np.unique(shingles, return_inverse=True)[1] * length
+    by_shingle = np.sort(origins + places)
+    so_far = np.searchsorted(by_shingle, origins + places, "right")
+    for begin in range(0, len(rare), _SEGMENT_WORDS):
+        own = rare[begin : begin + _SEGMENT_WORDS]
+        surroundings = combined(list(sliding_window_view(padded, 2 * reach + 1)[places[own] - reach].T))
+        distinct = np.unique(surroundings + rows[own].astype(np.uint64), return_index=True)[1]
+        own = own[distinct]
+        around = sliding_window_view(numbers, 2 * reach + 1)[places[own] - reach]
+        sizes, others = (around >= 0).sum(axis=1), around[around >= 0]
+        centres = np.repeat(own, sizes)
+        since = np.maximum(places[centres], places[others]) - reach
+        times = so_far[others] - np.searchsorted(by_shingle, origins[others] + since)
+        pairs = _paired(shingles[centres], shingles[others], times)
+        yield own, surroundings[distinct], pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), pairs)
+
+
+def _paired(rare: np.ndarray, other: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """A hash that stands for passages which have the ``rare`` shingle, and the ``other`` so many ``times`` at least."""
+    return combined([part.astype(np.uint64) for part in (rare, other, times)]).view(np.int64)
 
 
 def _open_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
     """The shingles of the passages in the ``stretches`` that aren't ``cut`` whole."""
     for part, shingles, lengths in _shingled_parts(batch, settings):
-        rows, places = _positions(lengths)
         is_matched, is_cut = (_inside(part[name], lengths, settings.min_words) for name in ("stretches", "cut"))
         first, beyond = _runs(is_matched & ~is_cut).T
-        wanted = np.flatnonzero(_covered(first, beyond + settings.width - 1, len(shingles)))
-        keys = {name: part[name].take(rows[wanted]) for name in DOCUMENT_KEY}
-        yield keys | {"shingle": shingles[wanted].view(np.int64), "place": places[wanted]}
+        yield _shingle_rows(part, shingles, lengths, _covered(first, beyond + settings.width - 1, len(shingles)))
 
 
-def _rarest_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
-    """For each open passage, one shingle more than a partner may lack. Only ``known`` ones have an earlier holder."""
+def _with_triples(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
+    """For each open passage, one triple more than a partner may break. Only ``known`` shingles have earlier holders."""
     width = settings.width
     for row, known in enumerate(batch["known"]):
         places, shingles, uses = (field.to_numpy() for field in known.values.flatten())
@@ -292,6 +363,8 @@ def _rarest_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterat
         n_new = new_before[width:] - new_before[:-width]
         if n_new.min() > width - settings.min_common:
             continue
+        by_place = np.zeros(length, np.int64)
+        by_place[places] = shingles
         for settled, spare in (("similar", width - settings.min_common), ("cut", 0)):
             is_open = np.zeros(len(n_new), bool)
             for name in ("stretches", settled):
@@ -300,16 +373,41 @@ def _rarest_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterat
             starts = np.flatnonzero(is_open & (n_new <= spare))
             for segment in np.unique(starts // _SEGMENT_WORDS):
                 near = starts[starts // _SEGMENT_WORDS == segment]
-                rarest = np.sort(sliding_window_view(ranks, width)[near])[:, : spare + 1]
-                chosen = np.unique(rarest[rarest >= 0])
-                yield {name: np.full(len(chosen), batch[name][row].as_py()) for name in DOCUMENT_KEY} | {
-                    "shingle": shingles[order[chosen]],
-                    "place": places[order[chosen]],
-                    "verbatim": np.full(len(chosen), settled == "cut"),
-                    "starts": list_column([near[(rarest == rank).any(axis=1)].astype(np.int32) for rank in chosen]),
+                ranked = sliding_window_view(ranks, width)[near]
+                columns = _triples(ranked, sliding_window_view(by_place, width)[near], near, spare + 1)
+                triples = pa.StructArray.from_arrays(columns, list(_TRIPLE))
+                yield {name: batch[name][row : row + 1] for name in DOCUMENT_KEY} | {
+                    "verbatim": [settled == "cut"],
+                    "shingles": list_column([shingles[order[np.unique(ranked[ranked >= 0])]]]),
+                    "rare": list_column([np.unique(by_place[triples.field("place").to_numpy()])]),
+                    "triples": pa.ListArray.from_arrays([0, len(triples)], triples),
                 }
 
 
+def _triples(ranks: np.ndarray, shingles: np.ndarray, starts: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each triple: its passage's start, the place of its rare shingle, and that one's pairs with the other two.
+
+    Each of the ``count`` rarest shingles gets two of the others, from both ends inwards, as long as they last.
+    Shingles of rank -1, which every partner lacks, count as the rarest and need no triple.
+    Each triple asks for one occurrence of a shingle less than the one before, so a missing one breaks just one triple.
+    """
+    by_rank = np.argsort(ranks)
+    rare, others = by_rank[:, :count][:, ::-1], np.sort(by_rank[:, count:])
+    first, last, filled = rare.copy(), rare.copy(), min(count, others.shape[1] // 2)
+    first[:, :filled], last[:, :filled] = others[:, :filled], others[:, ::-1][:, :filled]
+    members = np.stack([np.take_along_axis(shingles, places, axis=1) for places in (rare, first, last)])
+    is_member = (members[1:, :, :, None] == members[:, None, :, None, :]).any(axis=0)
+    times = (members[1:, :, :, None] == shingles[:, None, :]).sum(axis=-1) - np.tril(is_member, -1).sum(axis=-1)
+
+    is_known = np.take_along_axis(ranks, rare, axis=1) >= 0
+    centres, *ends = members[:, is_known]
+    pairs = np.stack([_paired(centres, end, needed) for end, needed in zip(ends, times[:, is_known])])
+    # Every place in a run of one word pairs a shingle with itself, so the other pair tells far more.
+    pairs = np.where(np.stack(ends) == centres, pairs[::-1], pairs)
+    start = starts[np.nonzero(is_known)[0]]
+    return [start.astype(np.int32), (start + rare[is_known]).astype(np.int32), *pairs]
+
+
 def _positions(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For lists that lie end to end, the list of each element and its place there."""
     rows = np.repeat(np.arange(len(lengths)), lengths)
@@ -342,18 +440,22 @@ def _with_words(candidates: DataFrame, matched: DataFrame, settings: PassageSett
     words = matched.select(*DOCUMENT_KEY, "words")
     start, end = f"greatest(first - {settings.width}, 0)", f"last + {settings.width + settings.min_words}"
     ranges = candidates.selectExpr("* EXCEPT (first, last)", f"{start} AS start", f"{end} - {start} AS length")
+
+    def words_from(place: str) -> str:
+        return f"substring(words, {_WORD.itemsize} * {place} + 1, {_WORD.itemsize} * length)"
+
     return (
         ranges.join(words.toDF("source_id", "source_key", "words"), "source_id")
-        .selectExpr("* EXCEPT (words)", "slice(words, greatest(start + shift, 0) + 1, length) AS earlier")
+        .selectExpr("* EXCEPT (words)", f"{words_from('greatest(start + shift, 0)')} AS earlier")
         .join(words, "doc_id")
-        .selectExpr("* EXCEPT (words, length)", "slice(words, start + 1, length) AS later")
+        .selectExpr("* EXCEPT (words, length)", f"{words_from('start')} AS later")
     )
 
 
 def _verify(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
     """Each run of similar passages in a candidate, and on both sides the part between their shared shingles."""
     width, overhang = settings.width, settings.shingle_words - 1
-    for part in slices_by_size(batch, 16 * batch["later"].value_lengths().to_numpy()):
+    for part in slices_by_size(batch, 16 * _word_counts(batch["later"])):
         starts, shifts = part["start"].to_numpy(), part["shift"].to_numpy()
         later, lengths = _shingled(part["later"], settings)
         earlier, earlier_lengths = _shingled(part["earlier"], settings)
