@@ -4,14 +4,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, by_id, corpus, numbered, prose, with_clashing_columns, words
 from tests.rows import values
+from tests.stages import stages_of
 from tripflow.llm.compact_windows import Sequences, common_tokens, hash_factor, join_intervals, shared_tokens
-from tripflow.llm.passages import _verified, find_repeats, remove_repeats
+from tripflow.llm.passages import PassageSettings, _short_words, _verified, _verify, find_repeats, remove_repeats
 from tripflow.llm.shingles import combined
 
 TOKENS = st.lists(st.integers(0, 5), max_size=30)
@@ -160,6 +162,29 @@ def test_a_similar_earlier_passage_leaves_no_end_of_a_verbatim_repeat(spark):
     assert [found[40 + number]["removed_words"] for number in range(20)] == [50] * 20
 
 
+def test_windows_and_shingles_are_not_shuffled_one_by_one(spark):
+    texts = [prose(5000, number % 20) for number in range(40)]
+    documents, found = numbered(spark, texts), {}
+    stages = stages_of(spark, lambda: found.update(by_id(remove_repeats(documents))))
+    assert [found[doc_id]["removed_words"] for doc_id in range(40)] == [0] * 20 + [5000] * 20
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 40 * 5000 / 20
+
+
+def test_the_ends_of_a_repeat_do_not_depend_on_the_candidates_beside_it():
+    passage, line = words(60, "passage"), words(5, "line")
+
+    def verified(*candidates):
+        sides = ([" ".join(text).encode() for text in side] for side in zip(*candidates))
+        later, earlier = (_short_words(texts)["words"] for texts in sides)
+        zeros = dict.fromkeys(("text_key", "source_id", "source_key", "start", "shift"), [0] * len(later))
+        batch = pa.record_batch(zeros | {"doc_id": range(len(later)), "later": later, "earlier": earlier})
+        return [row for columns in _verify(batch, PassageSettings()) for row in pa.table(columns).to_pylist()]
+
+    candidate, neighbour = (passage + line, passage + words(5, "other")), (words(60, "own"), line + words(55, "rest"))
+    assert [row["shared_end"] for row in verified(candidate)] == [60]
+    assert verified(candidate, neighbour) == verified(candidate)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (10, f"{LONG_TEXT} more"), (0, ODD_ROWS[8][1]), (11, ODD_ROWS[9][1])]
     found = remove_repeats(with_clashing_columns(corpus(spark, rows))).toArrow().to_pylist()

@@ -2,19 +2,18 @@
 
 from collections.abc import Callable
 from datetime import date
-from uuid import uuid4
 
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import FIRST, SECOND, data_files, trip, values, write_file
+from tests.stages import stages_of
 from tripflow.feeds import ARRIVAL, FHVHV
 from tripflow.functions.expressions import literal
 from tripflow.plans.corrections import backfill
 from tripflow.plans.gold import update_fact
 from tripflow.plans.quality import check_report, check_silver
 from tripflow.plans.silver import clean, update_silver
-from tripflow.session import overriding
 from tripflow.sources.tables import ddl, store
 
 RIDES = 30_000
@@ -37,18 +36,7 @@ def rides(spark, tmp_path_factory):
 
 def shuffled_bytes(spark, job: Callable[[], object]) -> int:
     """What ``job`` shuffles when no table is small enough to be broadcast."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-            job()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    assert stages
-    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, job))
 
 
 def test_hex_ids_are_stored_in_little_more_than_their_own_bytes(spark, tmp_path):

@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -27,27 +27,34 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tripflow.functions.expressions import named
+from tripflow.llm.buckets import (
+    BUCKET_SCHEMA,
+    FOUND,
+    PLACED,
+    TALLY,
+    as_records,
+    bucket_count,
+    look_up,
+    packed,
+    tally_rows,
+    unpacked,
+)
 from tripflow.llm.compact_windows import Sequences, Windows, common_tokens, join_intervals, shared_tokens
 from tripflow.llm.corpus import DOCUMENT_KEY, attach, keyed_texts, sift, whole_texts
 from tripflow.llm.shingles import combined, shingle_hashes, word_hashes, word_starts
+from tripflow.llm.window_matches import SEGMENT_WORDS, WINDOW, match_with_earliest, merge_aligned, window_rows
 from tripflow.llm.workers import Columns, annotate_texts, list_column, map_batches, map_texts, slices_by_size, texts_of
 from tripflow.session import cut_lineage, discard
 from tripflow.sources.tables import ddl
 
-# A candidate covers the passages that start in one segment of this many words, so long documents make no large rows.
-_SEGMENT_WORDS = 1024
 # Each pass reaches this many times further into a pair's holders, so even millions of them take few passes.
 _HOLDER_GROWTH = 32
 # Word hashes of 32 bits are plenty to compare two passages.
 _WORD = np.dtype("<i4")
-_WINDOW_SCHEMA = "signature bigint, doc_id bigint, first int, last int, anchor int"
-_SHINGLE_SCHEMA = "shingle bigint, doc_id bigint, text_key bigint, place int"
-_TRIPLE = {"start": "int", "place": "int", "with_first": "bigint", "with_last": "bigint"}
-_OPEN_SCHEMA = (
-    "doc_id bigint, text_key bigint, verbatim boolean, shingles array<bigint>, rare array<bigint>, "
-    f"triples array<struct<{ddl(_TRIPLE)}>>"
-)
-_HOLDER_SCHEMA = "surroundings bigint, source_id bigint, source_place int, pairs array<bigint>"
+_TRIPLE = dict.fromkeys((*DOCUMENT_KEY, "with_first", "with_last"), "bigint") | {"start": "int", "place": "int"}
+_OPEN_SCHEMA = f"verbatim boolean, shingles array<bigint>, rare array<bigint>, triples array<struct<{ddl(_TRIPLE)}>>"
+_SURROUNDINGS_SCHEMA = "surroundings bigint, doc_id bigint, text_key bigint, place int"
+_HOLDER_SCHEMA = "source_id bigint, source_place int, pairs array<bigint>"
 _REPEAT_KEYS = (*DOCUMENT_KEY, "source_id", "source_key")
 _REPEAT_RANGES = ("start", "end", "shared_start", "shared_end", "source_start", "source_end")
 _PASSAGES = "array<struct<start: int, end: int, removed: boolean>>"
@@ -91,8 +98,11 @@ def find_repeats(documents: DataFrame, settings: PassageSettings = PassageSettin
     no part, and nothing repeats itself or a row with the same id.
     """
     texts = keyed_texts(documents).where("doc_id IS NOT NULL")
-    banded = map_texts(texts.drop("text_key"), partial(_band_windows, settings=settings), _WINDOW_SCHEMA)
-    matches = _match_with_earliest(banded)
+    n_buckets = bucket_count(texts)
+    # A window's bucket depends on its batch, so a task that is run again must form the same batches.
+    ordered = texts.drop("text_key").sortWithinPartitions("doc_id", "text")
+    banded = map_batches(ordered, partial(_bucketed_windows, settings=settings, n_buckets=n_buckets), BUCKET_SCHEMA)
+    matches = match_with_earliest(banded)
 
     stretch = f"struct(first AS start, last + {settings.min_words} AS end, source_id < doc_id AS is_later)"
     stretches = matches.groupBy("doc_id").agg(*named(stretches=f"collect_set({stretch})"))
@@ -101,7 +111,7 @@ def find_repeats(documents: DataFrame, settings: PassageSettings = PassageSettin
     matched = cut_lineage(hashed.join(stretches, "doc_id").dropDuplicates(list(DOCUMENT_KEY)))
 
     repeats = _verified(matches.where("source_id < doc_id"), matched, settings)
-    return reduce(DataFrame.union, _repeats_of_other_holders(matched, repeats, settings), repeats)
+    return reduce(DataFrame.union, _repeats_of_other_holders(matched, repeats, settings, n_buckets), repeats)
 
 
 def remove_repeats(documents: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -126,11 +136,19 @@ def remove_repeats(documents: DataFrame, settings: PassageSettings = PassageSett
     return cut.selectExpr("* EXCEPT (text)", "string(text) AS text")
 
 
-def _band_windows(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
+def _bucketed_windows(batch: pa.RecordBatch, settings: PassageSettings, n_buckets: int) -> Iterator[Columns]:
+    parts = slices_by_size(batch, pc.binary_length(batch["text"]).to_numpy())
+    yield window_rows(np.concatenate([_band_windows(part, settings) for part in parts]), n_buckets)
+
+
+def _band_windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
     sequences = Sequences([shingle_hashes(word_hashes(text), settings.shingle_words) for text in texts_of(batch)])
     numbers = np.arange(settings.bands * settings.band_hashes).reshape(settings.bands, -1).tolist()
     bands = [join_intervals([sequences.compact_windows(number, settings.width) for number in band]) for band in numbers]
-    return _window_rows(batch, sequences, Windows(*map(np.concatenate, zip(*bands))))
+    windows = Windows(*map(np.concatenate, zip(*bands)))
+    texts = sequences.text_of[windows.anchor]
+    positions = {name: getattr(windows, name) - sequences.starts[texts] for name in ("first", "last", "anchor")}
+    return as_records(WINDOW, windows.signature.view(np.int64), doc_id=batch["doc_id"].to_numpy()[texts], **positions)
 
 
 def _short_words(texts: list[bytes]) -> Columns:
@@ -144,53 +162,31 @@ def _word_counts(lists: pa.BinaryArray) -> np.ndarray:
 
 def _shingled(lists: pa.BinaryArray, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of all lists of words end to end, and how many each list has."""
-    words, lengths = np.frombuffer(b"".join(lists.to_pylist()), _WORD), _word_counts(lists)
+    words, lengths = unpacked(lists, _WORD)
     shingles = shingle_hashes(words.astype(np.uint64), settings.shingle_words)
     counts = np.maximum(lengths - settings.shingle_words + 1, 0)
     is_whole = np.repeat(np.tile([True, False], len(counts)), np.column_stack([counts, lengths - counts]).ravel())
     return shingles[is_whole[: len(shingles)]], counts
 
 
-def _window_rows(batch: pa.RecordBatch, sequences: Sequences, windows: Windows) -> Columns:
-    texts = sequences.text_of[windows.anchor]
-    positions = {name: getattr(windows, name) - sequences.starts[texts] for name in ("first", "last", "anchor")}
-    return {"signature": windows.signature.view(np.int64), "doc_id": batch["doc_id"].take(texts)} | positions
-
-
-def _match_with_earliest(windows: DataFrame) -> DataFrame:
-    """The windows whose signature another document has too, each aligned with the earliest one by a ``shift``.
-
-    Windows are made twice, which is cheaper than storing them. A signature's holders are never gathered.
-    """
-    holders = named(source_id="min(doc_id)", source_anchor="min_by(anchor, doc_id)", last_id="max(doc_id)")
-    earliest = cut_lineage(windows.groupBy("signature").agg(*holders).where("source_id < last_id").drop("last_id"))
-    concerned, _ = sift(windows, earliest, "signature")
-    matches = concerned.join(earliest, "signature").selectExpr("*", "source_anchor - anchor AS shift")
-    return cut_lineage(_merge_aligned(matches))
-
-
-def _merge_aligned(matches: DataFrame) -> DataFrame:
-    """One range of starts for all matches in a segment that have the same source and shift."""
-    aligned = matches.groupBy("doc_id", "source_id", "shift", *named(segment=f"first DIV {_SEGMENT_WORDS}"))
-    return aligned.agg(*named(first="min(first)", last="max(last)")).drop("segment")
-
-
-def _repeats_of_other_holders(matched: DataFrame, repeats: DataFrame, settings: PassageSettings) -> Iterator[DataFrame]:
+def _repeats_of_other_holders(
+    matched: DataFrame, repeats: DataFrame, settings: PassageSettings, n_buckets: int
+) -> Iterator[DataFrame]:
     """The repeats of the passages that ``repeats`` leave open, a pass at a time until no holder is left to try."""
-    passages = _open_passages(matched, repeats, settings)
+    passages = _open_passages(matched, repeats, settings, n_buckets)
     if passages.isEmpty():
         return
-    holders = cut_lineage(_distinct_holders(matched, passages, settings))
+    holders = _distinct_holders(matched, passages, settings, n_buckets)
     probes = cut_lineage(_probes(passages, holders))
     discard(passages)
     turn = "row_number() OVER (PARTITION BY pair ORDER BY source_id, source_place) AS turn"
     aligned = "source_place - place AS shift", "array_min(starts) AS first", "array_max(starts) AS last"
     is_settled = f"exists(IF(verbatim, cut, similar), own -> at BETWEEN own.start AND own.end - {settings.min_words})"
     tried, reach = 0, 2
-    while True:
-        ranked = holders.join(probes, "pair", "left_semi").selectExpr("*", turn).where(f"turn <= {reach}")
+    while not probes.isEmpty():
+        ranked = sift(holders, probes, "pair")[0].selectExpr("*", turn).where(f"turn <= {reach}")
         pairs = probes.join(ranked.where(f"turn > {tried}"), "pair").where("source_id < doc_id")
-        candidates = cut_lineage(_merge_aligned(pairs.selectExpr("doc_id", "source_id", *aligned)))
+        candidates = cut_lineage(merge_aligned(pairs.selectExpr("doc_id", "source_id", *aligned)))
         if candidates.isEmpty():
             return
         concerned, _ = sift(matched, candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id"), "doc_id")
@@ -198,67 +194,67 @@ def _repeats_of_other_holders(matched: DataFrame, repeats: DataFrame, settings:
         discard(candidates)
         yield repeats
         probes = cut_lineage(
-            _with_ranges(probes, repeats)
+            _with_ranges(probes, repeats, settings)
             .selectExpr("* EXCEPT (starts, similar, cut)", f"filter(starts, at -> {is_settled} IS NOT TRUE) AS starts")
             .where("size(starts) > 0")
         )
         tried, reach = reach, reach * _HOLDER_GROWTH
 
 
-def _with_ranges(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+def _with_ranges(rows: DataFrame, repeats: DataFrame, settings: PassageSettings) -> DataFrame:
     """Add the ranges of words in which a document's passages are ``similar`` to earlier ones, and those ``cut``."""
-    similar, cut = "collect_set(struct(start, end))", "collect_set(struct(shared_start AS start, shared_end AS end))"
+    similar, cut = _merged_ranges("start", "end", settings), _merged_ranges("shared_start", "shared_end", settings)
     return rows.join(repeats.groupBy(*DOCUMENT_KEY).agg(*named(similar=similar, cut=cut)), list(DOCUMENT_KEY), "left")
 
 
-def _open_passages(matched: DataFrame, repeats: DataFrame, settings: PassageSettings) -> DataFrame:
-    """By segment, the passages that may yet find a partner: their ``shingles``, the ``rare`` ones and the ``triples``.
+def _merged_ranges(start: str, end: str, settings: PassageSettings) -> str:
+    """An aggregate: the fewest ranges that hold just the same passages as a group's ranges."""
+    has_passage = f"{end} - {start} >= {settings.min_words}"
+    ranges = f"collect_set(struct({start} AS start, {end} AS end)) FILTER (WHERE {has_passage})"
+    follows = f"own.start <= get(merged, 0).end - {settings.min_words - 1}"
+    widened = "named_struct('start', merged[0].start, 'end', greatest(merged[0].end, own.end))"
+    step = f"IF({follows}, array({widened}) || slice(merged, 2, size(merged)), array(own) || merged)"
+    return f"aggregate(sort_array({ranges}), array()::array<struct<start: int, end: int>>, (merged, own) -> {step})"
+
+
+def _open_passages(matched: DataFrame, repeats: DataFrame, settings: PassageSettings, n_buckets: int) -> DataFrame:
+    """In batches, the passages that may yet find a partner: their ``shingles``, the ``rare`` ones and the ``triples``.
 
     A passage that isn't cut whole is still open to a ``verbatim`` partner, even if it has a similar one.
     """
-    held = map_batches(matched, partial(_held_shingles, settings=settings), _SHINGLE_SCHEMA)
-    spread = cut_lineage(held.groupBy("shingle").agg(*named(first_id="min(doc_id)", uses="count(*)")).where("uses > 1"))
+    held = map_batches(matched, partial(_held_tallies, settings=settings, n_buckets=n_buckets), BUCKET_SCHEMA)
     later = matched.selectExpr("* EXCEPT (stretches)", "filter(stretches, own -> own.is_later) AS stretches")
-    later = _with_ranges(later.where("size(stretches) > 0"), repeats)
-    uncut = map_batches(later, partial(_open_shingles, settings=settings), _SHINGLE_SCHEMA)
-    concerned, _ = sift(uncut, spread, "shingle")
-    known = (
-        concerned.join(spread, "shingle")
-        .where("first_id < doc_id")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(*named(known="collect_list(struct(place, shingle, uses))"))
-        .where(f"size(known) >= {settings.min_common}")
-        .join(later.drop("words"), list(DOCUMENT_KEY))
-    )
+    later = _with_ranges(later.where("size(stretches) > 0"), repeats, settings)
+    uncut = _with_shingles(later, _is_open, settings, "stretches", "similar", "cut")
+    known = cut_lineage(_with_enough(look_up(uncut, held, n_buckets), FOUND, settings))
     passages = cut_lineage(map_batches(known, partial(_with_triples, settings=settings), _OPEN_SCHEMA))
-    discard(spread)
+    discard(known)
     return passages
 
 
-def _distinct_holders(matched: DataFrame, passages: DataFrame, settings: PassageSettings) -> DataFrame:
+def _distinct_holders(matched: DataFrame, passages: DataFrame, settings: PassageSettings, n_buckets: int) -> DataFrame:
     """Where each ``pair`` of the triples occurs, among enough of the open passages' shingles to make a partner.
 
     Other shingles decide nothing, so of places whose surroundings differ only in those, the earliest stands for all.
     """
-    common = passages.selectExpr("explode(shingles) AS shingle", "false AS is_rare")
-    marked = common.union(passages.selectExpr("explode(rare)", "true"))
-    wanted = cut_lineage(marked.groupBy("shingle").agg(*named(is_rare="any(is_rare)")))
-    held = map_batches(matched, partial(_held_shingles, settings=settings), _SHINGLE_SCHEMA)
-    concerned, _ = sift(held, wanted, "shingle")
-    by_document = (
-        concerned.join(wanted, "shingle")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(*named(held="collect_list(struct(place, shingle, is_rare))"))
-        .where(f"size(held) >= {settings.min_common}")
-    )
-    pairs = (
-        map_batches(by_document, partial(_surrounded_shingles, settings=settings), _HOLDER_SCHEMA)
+    wanted = map_batches(passages.select("shingles", "rare"), partial(_rare_uses, n_buckets=n_buckets), BUCKET_SCHEMA)
+    found = look_up(_with_shingles(matched, _is_held, settings), wanted, n_buckets)
+    held = cut_lineage(_with_enough(found, FOUND, settings))
+    chosen = (
+        map_batches(held, partial(_surrounded_shingles, settings=settings), _SURROUNDINGS_SCHEMA)
         .groupBy("surroundings")
-        .agg(*named(earliest="min(struct(source_id, source_place, pairs))"))
-        .selectExpr("explode(earliest.pairs) AS pair", "earliest.source_id", "earliest.source_place")
+        .agg(*named(earliest="min(struct(doc_id, place, text_key))"))
+        .select("earliest.*")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(*named(chosen="collect_list(place)"))
+        .join(held, list(DOCUMENT_KEY))
     )
+    listed = map_batches(chosen, partial(_chosen_pairs, settings=settings), _HOLDER_SCHEMA)
+    pairs = listed.selectExpr("explode(pairs) AS pair", "source_id", "source_place")
     sought = passages.selectExpr("explode(concat(triples.with_first, triples.with_last)) AS pair")
-    return sift(pairs, sought, "pair")[0]
+    holders = cut_lineage(sift(pairs, sought, "pair")[0])
+    discard(held)
+    return holders
 
 
 def _probes(passages: DataFrame, holders: DataFrame) -> DataFrame:
@@ -267,7 +263,7 @@ def _probes(passages: DataFrame, holders: DataFrame) -> DataFrame:
     A triple needs an earlier holder for both its pairs, and is looked up by the one with fewer.
     """
     spread = holders.groupBy("pair").agg(*named(first_id="min(source_id)", uses="count(*)"))
-    triples = passages.selectExpr(*DOCUMENT_KEY, "verbatim", "inline(triples)")
+    triples = passages.selectExpr("verbatim", "inline(triples)")
     for pair in ("with_first", "with_last"):
         triples = triples.join(spread.toDF(pair, "first_id", f"uses_{pair}"), pair)
         triples = triples.where("first_id < doc_id").drop("first_id")
@@ -282,60 +278,117 @@ def _shingled_parts(
         yield part, *_shingled(part["words"], settings)
 
 
-def _held_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
-    """The shingles of all passages that share a signature with another document."""
-    for part, shingles, lengths in _shingled_parts(batch, settings):
-        yield _shingle_rows(part, shingles, lengths, _inside(part["stretches"], lengths, settings.shingle_words))
+def _is_held(part: pa.RecordBatch, lengths: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """Marks the shingles of all passages that share a signature with another document."""
+    return _inside(part["stretches"], lengths, settings.shingle_words)
+
 
+def _is_open(part: pa.RecordBatch, lengths: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """Marks the shingles of the passages in the ``stretches`` that aren't ``cut`` whole."""
+    is_matched, is_cut = (_inside(part[name], lengths, settings.min_words) for name in ("stretches", "cut"))
+    first, beyond = _runs(is_matched & ~is_cut).T
+    return _covered(first, beyond + settings.width - 1, lengths.sum())
 
-def _shingle_rows(part: pa.RecordBatch, shingles: np.ndarray, lengths: np.ndarray, is_wanted: np.ndarray) -> Columns:
+
+def _with_shingles(
+    documents: DataFrame, marks: Callable[..., np.ndarray], settings: PassageSettings, *carried: str
+) -> DataFrame:
+    """The documents in which ``marks`` finds enough shingles for a repeat, with these as ``PLACED`` ``records``."""
+    kept = documents.select(*DOCUMENT_KEY, *carried).schema.toNullable()
+
+    def place(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for part, shingles, lengths in _shingled_parts(batch, settings):
+            records = packed(*_placed(shingles, lengths, marks(part, lengths, settings)))
+            yield {name: part[name] for name in kept.names} | {"records": records}
+
+    return _with_enough(map_batches(documents, place, f"{kept.toDDL()}, records binary"), PLACED, settings)
+
+
+def _with_enough(documents: DataFrame, kind: np.dtype, settings: PassageSettings) -> DataFrame:
+    return documents.where(f"length(records) >= {settings.min_common * kind.itemsize}")
+
+
+def _placed(shingles: np.ndarray, lengths: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted shingles with their places, and how many each document has."""
     wanted, ends = np.flatnonzero(is_wanted), np.cumsum(lengths)
-    rows = np.repeat(np.arange(len(lengths)), np.diff(np.searchsorted(wanted, ends), prepend=0))
-    keys = {name: part[name].take(rows) for name in DOCUMENT_KEY}
-    return keys | {"shingle": shingles[wanted].view(np.int64), "place": wanted - (ends - lengths)[rows]}
+    sizes = np.diff(np.searchsorted(wanted, ends), prepend=0)
+    return as_records(PLACED, shingles[wanted].view(np.int64), place=wanted - np.repeat(ends - lengths, sizes)), sizes
 
 
-def _surrounded_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
-    """Each rare shingle in a passage of enough ``held`` ones: a hash of those around it, and its pairs with them."""
+def _held_tallies(batch: pa.RecordBatch, settings: PassageSettings, n_buckets: int) -> Iterator[Columns]:
+    tallies = []
+    for part, shingles, lengths in _shingled_parts(batch, settings):
+        held, sizes = _placed(shingles, lengths, _is_held(part, lengths, settings))
+        tallies.append(as_records(TALLY, held["key"], first_id=np.repeat(part["doc_id"].to_numpy(), sizes), uses=1))
+    yield tally_rows(np.concatenate(tallies), n_buckets)
+
+
+def _rare_uses(batch: pa.RecordBatch, n_buckets: int) -> Iterator[Columns]:
+    """Tallies of all shingles of open passages, in which only a use as the rare one counts."""
+    common, rare = (batch[name].flatten().to_numpy() for name in ("shingles", "rare"))
+    yield tally_rows(np.concatenate([as_records(TALLY, common), as_records(TALLY, rare, uses=1)]), n_buckets)
+
+
+def _dense_parts(
+    batch: pa.RecordBatch, settings: PassageSettings
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """By part, the found shingles in passages that have enough of them, their rows, and their places end to end."""
     width = settings.width
-    for part in slices_by_size(batch, 32 * batch["held"].value_lengths().to_numpy().astype(np.int64)):
-        rows, _ = _positions(part["held"].value_lengths().to_numpy())
-        fields = [field.to_numpy(zero_copy_only=False) for field in part["held"].flatten().flatten()]
-        order = np.lexsort((fields[0], rows))
-        places, shingles, is_rare = (field[order] for field in fields)
+    for part in slices_by_size(batch, pc.binary_length(batch["records"]).to_numpy()):
+        found, sizes = unpacked(part["records"], FOUND)
+        rows, _ = _positions(sizes)
         # No passage spans a gap of its own width, so that is enough for any longer one and between documents.
-        spaced = np.cumsum(np.where(np.diff(rows, prepend=-1), width, np.minimum(np.diff(places, prepend=0), width)))
+        gaps = np.minimum(np.diff(found["place"], prepend=0), width)
+        spaced = np.cumsum(np.where(np.diff(rows, prepend=-1), width, gaps))
         lowest, highest = spaced[: len(spaced) - settings.min_common + 1], spaced[settings.min_common - 1 :]
         first, beyond = _runs(highest - lowest < width).T
         is_dense = _covered(first, beyond + settings.min_common - 1, len(spaced))
-        spaced, shingles, is_rare, rows, places = (own[is_dense] for own in (spaced, shingles, is_rare, rows, places))
-        for chosen, surroundings, pairs in _pairs_around(spaced, shingles, np.flatnonzero(is_rare), rows, width - 1):
-            source = {"source_id": part["doc_id"].take(rows[chosen]), "source_place": places[chosen]}
-            yield source | {"surroundings": surroundings.view(np.int64), "pairs": pairs}
+        yield part, found.compress(is_dense), rows[is_dense], spaced[is_dense]
+
+
+def _surrounded_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
+    """Each rare shingle in a passage of enough found ones, with a hash of those around it, if that is new."""
+    reach = settings.width - 1
+    for part, found, rows, spaced in _dense_parts(batch, settings):
+        padded, rare = np.zeros(spaced.max(initial=0) + reach + 1, np.uint64), np.flatnonzero(found["uses"])
+        padded[spaced] = found["key"].view(np.uint64)
+        for begin in range(0, len(rare), SEGMENT_WORDS):
+            own = rare[begin : begin + SEGMENT_WORDS]
+            surroundings = combined(list(sliding_window_view(padded, 2 * reach + 1)[spaced[own] - reach].T))
+            distinct = np.unique(surroundings + rows[own].astype(np.uint64), return_index=True)[1]
+            keys = {name: part[name].take(rows[own[distinct]]) for name in DOCUMENT_KEY}
+            yield keys | {"surroundings": surroundings[distinct].view(np.int64), "place": found["place"][own[distinct]]}
+
+
+def _chosen_pairs(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
+    """The pairs of the shingles at the ``chosen`` places with those around them."""
+    for part, found, rows, spaced in _dense_parts(batch, settings):
+        chosen_rows, _ = _positions(part["chosen"].value_lengths().to_numpy())
+        chosen = np.sort(chosen_rows << 32 | part["chosen"].flatten().to_numpy())
+        rare = np.searchsorted(rows << 32 | found["place"], chosen)
+        for own, pairs in _pairs_around(spaced, found["key"].copy(), rare, settings.width - 1):
+            yield {"source_id": part["doc_id"].take(rows[own]), "source_place": found["place"][own], "pairs": pairs}
 
 
 def _pairs_around(
-    places: np.ndarray, shingles: np.ndarray, rare: np.ndarray, rows: np.ndarray, reach: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, pa.ListArray]]:
-    """Some of the ``rare`` shingles at a time: those with new surroundings, a hash of these, and their pairs."""
+    places: np.ndarray, shingles: np.ndarray, rare: np.ndarray, reach: int
+) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+    """Some of the ``rare`` shingles at a time, and their pairs."""
     length = places.max(initial=0) + reach + 1
-    padded, numbers = np.zeros(length, np.uint64), np.full(length, -1)
-    padded[places], numbers[places] = shingles.view(np.uint64), np.arange(len(places))
+    numbers = np.full(length, -1)
+    numbers[places] = np.arange(len(places))
     origins = np.unique(shingles, return_inverse=True)[1] * length
     by_shingle = np.sort(origins + places)
     so_far = np.searchsorted(by_shingle, origins + places, "right")
-    for begin in range(0, len(rare), _SEGMENT_WORDS):
-        own = rare[begin : begin + _SEGMENT_WORDS]
-        surroundings = combined(list(sliding_window_view(padded, 2 * reach + 1)[places[own] - reach].T))
-        distinct = np.unique(surroundings + rows[own].astype(np.uint64), return_index=True)[1]
-        own = own[distinct]
+    for begin in range(0, len(rare), SEGMENT_WORDS):
+        own = rare[begin : begin + SEGMENT_WORDS]
         around = sliding_window_view(numbers, 2 * reach + 1)[places[own] - reach]
         sizes, others = (around >= 0).sum(axis=1), around[around >= 0]
         centres = np.repeat(own, sizes)
         since = np.maximum(places[centres], places[others]) - reach
         times = so_far[others] - np.searchsorted(by_shingle, origins[others] + since)
         pairs = _paired(shingles[centres], shingles[others], times)
-        yield own, surroundings[distinct], pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), pairs)
+        yield own, pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), pairs)
 
 
 def _paired(rare: np.ndarray, other: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -343,47 +396,52 @@ def _paired(rare: np.ndarray, other: np.ndarray, times: np.ndarray) -> np.ndarra
     return combined([part.astype(np.uint64) for part in (rare, other, times)]).view(np.int64)
 
 
-def _open_shingles(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
-    """The shingles of the passages in the ``stretches`` that aren't ``cut`` whole."""
-    for part, shingles, lengths in _shingled_parts(batch, settings):
-        is_matched, is_cut = (_inside(part[name], lengths, settings.min_words) for name in ("stretches", "cut"))
-        first, beyond = _runs(is_matched & ~is_cut).T
-        yield _shingle_rows(part, shingles, lengths, _covered(first, beyond + settings.width - 1, len(shingles)))
-
-
 def _with_triples(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Columns]:
-    """For each open passage, one triple more than a partner may break. Only ``known`` shingles have earlier holders."""
+    """For each open passage, one triple more than a partner may break."""
     width = settings.width
-    for row, known in enumerate(batch["known"]):
-        places, shingles, uses = (field.to_numpy() for field in known.values.flatten())
-        order, length = np.lexsort((places, shingles, uses)), places.max() + width
-        ranks = np.full(length, -1)
-        ranks[places[order]] = np.arange(len(order))
+    for part in slices_by_size(batch, 8 * _extents(batch, width)):
+        lengths = _extents(part, width)
+        rows, places = _positions(lengths)
+        ranks, shingles = _known_shingles(part, lengths)
         new_before = np.append(0, np.cumsum(ranks < 0))
         n_new = new_before[width:] - new_before[:-width]
-        if n_new.min() > width - settings.min_common:
-            continue
-        by_place = np.zeros(length, np.int64)
-        by_place[places] = shingles
+        is_whole = rows[: len(n_new)] == rows[width - 1 :]
+        is_matched = _inside(part["stretches"], lengths, settings.min_words)
         for settled, spare in (("similar", width - settings.min_common), ("cut", 0)):
-            is_open = np.zeros(len(n_new), bool)
-            for name in ("stretches", settled):
-                for own in batch[name][row].as_py() or ():
-                    is_open[own["start"] : max(own["end"] - settings.min_words + 1, 0)] = name != settled
-            starts = np.flatnonzero(is_open & (n_new <= spare))
-            for segment in np.unique(starts // _SEGMENT_WORDS):
-                near = starts[starts // _SEGMENT_WORDS == segment]
-                ranked = sliding_window_view(ranks, width)[near]
-                columns = _triples(ranked, sliding_window_view(by_place, width)[near], near, spare + 1)
+            is_open = is_matched & ~_inside(part[settled], lengths, settings.min_words)
+            starts = np.flatnonzero(is_open[: len(n_new)] & is_whole & (n_new <= spare))
+            for begin in range(0, len(starts), SEGMENT_WORDS):
+                near = starts[begin : begin + SEGMENT_WORDS]
+                ranked, own = (sliding_window_view(values, width)[near] for values in (ranks, shingles))
+                start, rare, *pairs = _triples(ranked, own, near, spare + 1)
+                keys = [part[name].take(rows[start]) for name in DOCUMENT_KEY]
+                columns = [*keys, *pairs, places[start].astype(np.int32), places[rare].astype(np.int32)]
                 triples = pa.StructArray.from_arrays(columns, list(_TRIPLE))
-                yield {name: batch[name][row : row + 1] for name in DOCUMENT_KEY} | {
+                yield {
                     "verbatim": [settled == "cut"],
-                    "shingles": list_column([shingles[order[np.unique(ranked[ranked >= 0])]]]),
-                    "rare": list_column([np.unique(by_place[triples.field("place").to_numpy()])]),
+                    "shingles": list_column([np.unique(own[ranked >= 0])]),
+                    "rare": list_column([np.unique(shingles[rare])]),
                     "triples": pa.ListArray.from_arrays([0, len(triples)], triples),
                 }
 
 
+def _extents(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """For each document, where the passage ends that begins with its last found shingle."""
+    found, sizes = unpacked(batch["records"], FOUND)
+    return found["place"][np.cumsum(sizes) - 1].astype(np.int64) + width
+
+
+def _known_shingles(part: pa.RecordBatch, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place by place, the rank by rarity and the shingle. Those that no earlier document holds have the rank -1."""
+    found, sizes = unpacked(part["records"], FOUND)
+    is_known = found["first_id"] < np.repeat(part["doc_id"].to_numpy(), sizes)
+    known = found.compress(is_known)
+    places = np.repeat(np.cumsum(lengths) - lengths, sizes)[is_known] + known["place"]
+    ranks, shingles = np.full(lengths.sum(), -1), np.zeros(lengths.sum(), np.int64)
+    ranks[places[np.lexsort((known["key"], known["uses"]))]], shingles[places] = np.arange(len(known)), known["key"]
+    return ranks, shingles
+
+
 def _triples(ranks: np.ndarray, shingles: np.ndarray, starts: np.ndarray, count: int) -> list[np.ndarray]:
     """For each triple: its passage's start, the place of its rare shingle, and that one's pairs with the other two.
 
@@ -405,7 +463,7 @@ def _triples(ranks: np.ndarray, shingles: np.ndarray, starts: np.ndarray, count:
     # Every place in a run of one word pairs a shingle with itself, so the other pair tells far more.
     pairs = np.where(np.stack(ends) == centres, pairs[::-1], pairs)
     start = starts[np.nonzero(is_known)[0]]
-    return [start.astype(np.int32), (start + rare[is_known]).astype(np.int32), *pairs]
+    return [start, start + rare[is_known], *pairs]
 
 
 def _positions(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -462,6 +520,8 @@ def _verify(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[Column
         rows, places = _positions(lengths)
         own, earlier = ((shingles >> np.uint64(33)).view(np.int64) for shingles in (later, earlier))
         other = _facing(earlier, earlier_lengths, rows, places + np.minimum(starts + shifts, 0)[rows])
+        # Candidates lie end to end, and none may find its shingles in a neighbour.
+        own, other = own ^ rows, other ^ rows
 
         shared = shared_tokens(own, other, width)
         is_similar = common_tokens(own, other, shared, width) >= settings.min_common
