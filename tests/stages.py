@@ -20,3 +20,8 @@ def stages_of(spark, job: Callable[[], object]) -> list:
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
     assert stages
     return [status.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_read(spark, job: Callable[[], object]) -> int:
+    """How many rows all scans of ``job`` read together."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))

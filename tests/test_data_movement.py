@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import FIRST, SECOND, data_files, trip, values, write_file
-from tests.stages import stages_of
+from tests.stages import rows_read, stages_of
 from tripflow.feeds import ARRIVAL, FHVHV
 from tripflow.functions.expressions import literal
 from tripflow.plans.corrections import backfill
@@ -97,3 +97,19 @@ def test_a_second_refresh_moves_only_resends_and_copies(spark, warehouse, rides)
     assert shuffled_bytes(spark, lambda: update_silver(rides, FHVHV, silver)) < 20 * RIDES
     counts = "count(*)", f"count(DISTINCT {FHVHV.id_column})", "count_if(tips = 9)", "count_if(tips = 0.5)"
     assert values(silver.read(), *counts) == [(2 * RIDES, 2 * RIDES, 35, 15)]
+
+
+def test_a_merge_reads_the_rows_of_new_weeks_once(spark, warehouse, rides):
+    silver, fact = warehouse.silver(FHVHV), warehouse.fact(FHVHV)
+    silver.replace(clean(rides, FHVHV))
+    fact.replace(silver.read_months([202501]))
+    assert rows_read(spark, lambda: fact.upsert(silver.read_months([202502]), is_scan=True)) == RIDES
+    assert_same_rows(fact.read_complete(), silver.read())
+
+
+def test_a_merge_reads_the_stored_ids_of_a_week_once(spark, warehouse, rides):
+    silver, fact = warehouse.silver(FHVHV), warehouse.fact(FHVHV)
+    fact.replace(clean(rides.where(f"{EARLY} AND trip_miles > 1"), FHVHV))
+    silver.replace(clean(rides.where(f"{EARLY} AND trip_miles = 1"), FHVHV))
+    assert rows_read(spark, lambda: fact.upsert(silver.read(), is_scan=True)) < 1.1 * RIDES
+    assert_same_rows(fact.read_complete(), clean(rides.where(EARLY), FHVHV))

@@ -94,6 +94,32 @@ def test_withdrawn_rows_go_even_if_their_week_is_left_empty(spark, january):
     assert values(january.read_complete(), "id") == list(range(10, 32))
 
 
+def test_a_null_key_replaces_nothing_and_a_repeated_key_keeps_its_copies(spark, january):
+    day = datetime(2025, 1, 9)
+    for text in ("first", "second"):
+        january.upsert(frame(spark, DATED, [(None, day, text), (9, day, text), (9, day, None), (50, None, text)]))
+    assert values(january.read_complete().where("text IS DISTINCT FROM 'old' OR id = 9"), "id", "text") == [
+        (9, "second"),
+        (9, None),
+        (50, "second"),
+        (None, "first"),
+        (None, "second"),
+    ]
+
+
+def test_rows_of_a_merge_that_broke_off_before_its_swap_never_show(spark, january, monkeypatch):
+    def crash(*_):
+        raise OSError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(files, "write_note", crash)
+        january.upsert(frame(spark, DATED, [(9, datetime(2025, 1, 9), "lost")]))
+    assert values(january.read_complete(), "text") == ["old"] * 31
+
+    january.upsert(frame(spark, DATED, [(41, datetime(2025, 2, 1), "new")]))
+    assert values(january.read_complete(), "text") == ["new", *["old"] * 31]
+
+
 def test_a_batch_is_stored_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "table"), NUMBERS)
     for batch_id in (0, 1, 1):

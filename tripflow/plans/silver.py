publish_named_tables: compute a merge's batch once

Symptom: A merge into silver or a fact table computed its batch twice, for its keys and for the write, and scanned the stored weeks just to count their rows.
Evidence: On 0.13 GB of trips the query read 81,033,220 rows in 264 file scans and 593 stages, and shuffled 273 MB (stop limits lifted, as the job exceeds the 1,500 MB for Spark's driver).
Fix: Write the batch to the staging folder first, and read its keys back only for weeks that the table already has. Week sizes come from the file listing, and the batch is no longer cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3971 -> 2946 s, shuffle 1.68 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 16.92 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 15313 -> 12810 s, shuffle 11.94 -> 11.39 GB, spill 0.30 -> 0.00 GB, read 141.88 -> 99.27 GB, longest task 116 -> 108 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3955 -> 3248 s, shuffle 1.36 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 23.97 -> 16.88 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,7 +13,6 @@ from tripflow.operators.dedup import keep_latest
 from tripflow.operators.incremental import is_new
 from tripflow.operators.labels import label
 from tripflow.operators.sieve import sift_copies
-from tripflow.session import cached
 from tripflow.sources.monthly import MonthlyTable, in_weeks, packed_weeks
 from tripflow.sources.tables import clustered_by_week, with_week
 
@@ -59,8 +58,7 @@ def clean_into(bronze: DataFrame, feed: Feed, store: Callable[..., None]) -> Non
     with sift_copies(dated.where(in_weeks(packed)), feed.key) as (copies, singles):
         staying = conform(keep_valid(label(singles, feed.labellings), feed), feed)
         moving = clean(copies.union(dated.where(f"NOT ({in_weeks(packed)})")), feed)
-        with cached(clustered_by_week(moving, feed.pickup)) as gathered:
-            store(staying.union(gathered.select(*staying.columns)), is_scan=True)
+        store(staying.union(clustered_by_week(moving, feed.pickup).select(*staying.columns)), is_scan=True)
 
 
 def backlog(source: DataFrame, target: MonthlyTable, stamp: str = ARRIVAL, floor: datetime | None = None) -> DataFrame:

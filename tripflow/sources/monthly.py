@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from itertools import product
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.expressions import is_in, named
 from tripflow.functions.times import WEEKS_PER_MONTH, from_micros, to_micros
@@ -19,7 +20,7 @@ from tripflow.operators.incremental import high_water_mark
 from tripflow.operators.sieve import sift
 from tripflow.session import cached, map_concurrently, side_session
 from tripflow.sources import files
-from tripflow.sources.tables import MONTH, WEEK, DeclaredTable, Schema, clustered_by_week, ddl, with_week, write
+from tripflow.sources.tables import MONTH, WEEK, DeclaredTable, Schema, clustered_by_week, ddl, store, with_week, write
 
 logger = logging.getLogger(__name__)
 
@@ -44,8 +45,9 @@ def weeks_of(rows: DataFrame) -> set[Week]:
     return set(map(tuple, rows.select(MONTH, WEEK).distinct().collect()))
 
 
-def week_sizes(rows: DataFrame) -> dict[Week, int]:
-    return {(month, week): size for month, week, size in rows.groupBy(MONTH, WEEK).count().collect()}
+def week_sizes(spark: SparkSession, folders: Mapping[Week, str]) -> dict[Week, int]:
+    """The bytes of each week whose folder exists. No file is opened."""
+    return {week: files.size_of(spark, folder) for week, folder in folders.items() if files.exists(spark, folder)}
 
 
 def packed_weeks(rows: DataFrame) -> set[Week]:
@@ -130,30 +132,35 @@ class MonthlyTable(DeclaredTable):
         """Replace the rows of known keys and insert the others. ``batch`` has one row per key.
 
         ``withdrawn`` has the key and event time of the stored rows that go. By default these are the batch's own;
-        if given, it must include them.
+        if given, it must include them. The batch is computed once: its keys are read back from the staged files.
         """
         self.recover()
         if not self.exists():
             self.replace(batch, is_scan, held_mark)
             return
-        keys = with_week(batch if withdrawn is None else withdrawn, self.event_time).select(*self.key, MONTH, WEEK)
-        with cached(keys if is_scan else batch):
-            if not (sizes := week_sizes(keys)):
+        with self._staged(self._arranged(batch, is_scan)) as new:
+            if withdrawn is None:
+                keyed, weeks = new, self._weeks_below(self._staged_new)
+            else:
+                keyed = with_week(withdrawn, self.event_time)
+                weeks = weeks_of(keyed)
+            if not weeks:
                 self._write_note(None, held_mark)
                 return
-            with cached(self._stored_among(keys, sizes)) as matched:
-                replacing = weeks_of(matched)
-                concerned, others = self._sift(self.read_weeks(replacing), matched)
-                survivors = others.unionByName(concerned.join(matched, list(self.key), "left_anti"))
-                self._change(self._arranged(batch, is_scan), survivors, replacing, held_mark)
+            with cached(self._stored_among(keyed.select(*self.key, MONTH, WEEK), weeks)) as matched:
+                if replacing := weeks_of(matched):
+                    concerned, others = self._sift(self.read_weeks(replacing), matched)
+                    survivors = others.unionByName(concerned.join(matched, list(self.key), "left_anti"))
+                    write(survivors, self._staged_survivors, "overwrite", *self.partitions)
+            self._change(replacing, held_mark)
 
     def replace_months(
         self, rows: DataFrame, months: Collection[int], held_mark: datetime | None = None, is_scan: bool = False
     ) -> None:
         """Replace whole months, even those for which there are no rows. ``rows`` may be read from this table."""
         self.recover()
-        replacing = set(product(months, range(WEEKS_PER_MONTH)))
-        self._change(self._arranged(rows, is_scan), self.read_months([]), replacing, held_mark)
+        with self._staged(self._arranged(rows, is_scan)):
+            self._change(set(product(months, range(WEEKS_PER_MONTH))), held_mark)
 
     def recover(self) -> None:
         """Finish a swap that broke off. Whoever writes the table calls this before reading it."""
@@ -166,10 +173,12 @@ class MonthlyTable(DeclaredTable):
             self._move_in(replacing)
             self._write_note(None, self.held_mark())
 
-    def _stored_among(self, keys: DataFrame, sizes: dict[Week, int]) -> DataFrame:
-        """The ``keys`` that the table holds. In each week, the side with fewer keys thins out the other first."""
-        stored = self.read_weeks(sizes).select(*keys.columns)
-        has_fewer = in_weeks([week for week, size in week_sizes(stored).items() if sizes[week] <= size])
+    def _stored_among(self, keys: DataFrame, weeks: set[Week]) -> DataFrame:
+        """The ``keys`` that the table holds. In each week that both have, the smaller side thins out the other."""
+        stored_sizes = week_sizes(self.spark, {week: self._folder(self.path, week) for week in weeks})
+        new_sizes = week_sizes(self.spark, {week: self._folder(self._staged_new, week) for week in stored_sizes})
+        stored, keys = self.read_weeks(stored_sizes).select(*keys.columns), keys.where(in_weeks(stored_sizes))
+        has_fewer = in_weeks([week for week, size in stored_sizes.items() if new_sizes.get(week, 0) <= size])
         fewer = keys.where(has_fewer).union(stored.where(f"NOT ({has_fewer})"))
         (old, _), (new, _) = self._sift(stored, fewer), self._sift(keys, fewer)
         return old.select(*self.key).join(new, list(self.key))
@@ -180,19 +189,22 @@ class MonthlyTable(DeclaredTable):
     def _arranged(self, rows: DataFrame, is_scan: bool) -> DataFrame:
         return (with_week if is_scan else clustered_by_week)(self._declared(rows), self.event_time)
 
-    def _change(self, new: DataFrame, survivors: DataFrame, replacing: set[Week], held_mark: datetime | None) -> None:
-        """Add the ``new`` rows. Of the weeks that they are ``replacing``, only the ``survivors`` stay."""
+    @contextmanager
+    def _staged(self, new: DataFrame) -> Iterator[DataFrame]:
+        """Start a staging folder with the ``new`` rows. It stays for ``recover`` if the block breaks off."""
+        yield store(new.selectExpr("*", "'new' AS origin"), self._staging, "origin", *self.partitions)
+        file_system, written_above = files.locate(self.spark, self._staging)
+        file_system.delete(written_above, True)
+
+    def _change(self, replacing: set[Week], held_mark: datetime | None) -> None:
+        """Add the staged new rows. Of the weeks that they are ``replacing``, only the staged survivors stay."""
         logger.info("Rewriting %d weeks of %s", len(replacing), self.path)
-        staged = new.selectExpr("*", "'new' AS origin").unionByName(survivors.selectExpr("*", "'stored' AS origin"))
-        write(staged, self._staging, "overwrite", "origin", *self.partitions)
         self._write_note(replacing, held_mark)
         self.recover()
-        file_system, written_above = files.locate(self.spark, self._staging)
-        file_system.delete(written_above, True)
 
     def _overwrite(self, replacing: set[Week]) -> None:
         """Leave only a copy of their staged new rows in these weeks. Until files are moved, this can be repeated."""
-        new = f"{self._staging}/origin=new"
+        new = self._staged_new
         with_new_rows = self._weeks_below(new) & replacing
         if with_new_rows:
             rows = self._scan([self._folder(new, week) for week in with_new_rows], new)
@@ -203,7 +215,7 @@ class MonthlyTable(DeclaredTable):
 
     def _move_in(self, replacing: set[Week]) -> None:
         """Move all other staged files in, so that survivors are written only once. This too can be repeated."""
-        new, stored = (f"{self._staging}/origin={origin}" for origin in ("new", "stored"))
+        new, stored = self._staged_new, self._staged_survivors
 
         def move(root: str, week: Week) -> None:
             files.move_into(self.spark, self._folder(root, week), self._folder(self.path, week))
@@ -225,6 +237,14 @@ class MonthlyTable(DeclaredTable):
     def _staging(self) -> str:
         return f"{self.path}/_staging/rows"
 
+    @property
+    def _staged_new(self) -> str:
+        return f"{self._staging}/origin=new"
+
+    @property
+    def _staged_survivors(self) -> str:
+        return f"{self._staging}/origin=stored"
+
     @property
     def _note(self) -> str:
         return f"{self.path}/_note"

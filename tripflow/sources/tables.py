@@ -126,20 +126,20 @@ class DeclaredTable:
 
 
 class Table(DeclaredTable):
-    """A table in a single folder."""
+    """A table in a single folder, unless it is written by some of its own columns."""
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *partition_by: str) -> None:
         """Replace any earlier content. ``rows`` must not be read from this table."""
-        write(self._declared(rows), self.path, "overwrite")
+        write(self._declared(rows), self.path, "overwrite", *partition_by)
 
     def append(self, rows: DataFrame) -> None:
         write(self._declared(rows), self.path, "append")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the table at ``path``, replacing any earlier content, and return the stored rows."""
     table = Table(rows.sparkSession, path, dict(rows.dtypes))
-    table.replace(rows)
+    table.replace(rows, *partition_by)
     return table.read()
 
 
