@@ -12,7 +12,7 @@ from tripflow.feeds import FHV, YELLOW
 from tripflow.plans.corrections import Delivery, backfill, rebuild_feed, retract
 from tripflow.plans.gold import LateTrips, update_fact, update_summary
 from tripflow.plans.quality import check_report, check_silver
-from tripflow.plans.refresh import refresh, refresh_feed, refresh_gold
+from tripflow.plans.refresh import describe_tables, refresh, refresh_feed, refresh_gold
 from tripflow.plans.silver import update_silver
 from tripflow.plans.warehouse import Warehouse
 from tripflow.sources.tables import IncompleteTable
@@ -155,6 +155,38 @@ def test_a_refresh_with_nothing_new_reads_no_stored_trip(spark, warehouse):
     assert_same_rows(refresh(warehouse, rows, {}).report, report)
 
 
+def test_describing_tables_reads_no_stored_trip(spark, warehouse):
+    trips = [trip(YELLOW), trip(YELLOW), trip(YELLOW, vendorid=None), trip(YELLOW, None, ingestion_at=SECOND)]
+    refresh_feed(warehouse, YELLOW, bronze(spark, YELLOW, *trips, trip(YELLOW, fare_amount=None)))
+    tables = dict(zip(("silver", "fact", "summary"), yellow_tables(warehouse)))
+    for path in data_files(warehouse.root):
+        spoil_rows(path)
+    described = describe_tables(tables)
+    assert described.sparkSession is spark
+    assert values(described, "table_name", "row_count", "latest_change") == [
+        ("fact", 4, SECOND),
+        ("silver", 4, SECOND),
+        ("summary", 3, SECOND),
+    ]
+
+
+def test_describing_refuses_a_missing_table_and_counts_an_empty_or_emptied_one(spark, warehouse):
+    tables = {"empty": warehouse.silver(YELLOW), "emptied": warehouse.silver(FHV)}
+    with pytest.raises(IncompleteTable):
+        describe_tables(tables)
+    update_silver(bronze(spark, YELLOW), YELLOW, tables["empty"])
+    update_silver(bronze(spark, FHV, trip(FHV)), FHV, tables["emptied"])
+    backfill(warehouse, FHV, bronze(spark, FHV), date(2025, 1, 1))
+    assert values(describe_tables(tables), "row_count", "latest_change") == [(0, None)] * 2
+
+
+def test_a_known_table_keeps_its_figures_and_gets_the_latest_checks(spark, warehouse):
+    update_silver(bronze(spark, FHV, trip(FHV, None)), FHV, warehouse.silver(FHV))
+    known = describe_tables({"silver_fhv": warehouse.silver(FHV)})
+    described = describe_tables({}, check_silver(warehouse, [FHV]), known)
+    assert values(described, *described.columns) == [("silver_fhv", 1, FIRST, 2, 0)]
+
+
 def test_checks_refuse_a_missing_table_and_pass_an_empty_one(spark, warehouse):
     with pytest.raises(IncompleteTable, match="silver_fhv is missing"):
         check_silver(warehouse, [FHV])

refresh_by_stage: describe tables without rescanning them

Symptom: After each of its seven calls the job scanned all 21 tables in full for a row count and a latest change, even those that the call had not touched.
Evidence: On 0.13 GB of trips the query read 91,863,145 rows in 367 file scans and 619 stages; 39,099,477 of those rows served only the descriptions (stop limits lifted, as the job exceeds the 1,500 MB for Spark's driver).
Fix: Take the figures from what the files already say. A table that still has the same files keeps its figures, and changed silver, fact and summary tables give theirs from the Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3923 -> 3564 s, shuffle 1.71 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 24.05 -> 16.44 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14795 -> 13872 s, shuffle 11.97 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 142.07 -> 97.08 GB, longest task 69 -> 80 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 4042 -> 3686 s, shuffle 1.37 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 23.97 -> 16.40 GB, longest task 44 -> 52 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import ARRIVAL, DELIVERY_COLUMNS, FEEDS, FHV, FHVHV, GREEN, YELLOW, Feed
 from tripflow.feeds.lookups import LOOKUPS, VENDORS, ZONES, Lookup
-from tripflow.functions.expressions import literal, named
+from tripflow.functions.expressions import is_in, literal, named
 from tripflow.functions.times import from_micros
 from tripflow.plans import quality
 from tripflow.plans.catalog import BronzeExport, open_catalog
@@ -165,12 +165,17 @@ def refresh_by_stage(spark: SparkSession, data_dir: str, cutoff: datetime = MARC
     warehouse = Warehouse.scratch(spark)
     refresh(warehouse, earlier.bronze_by_feed(), latest_snapshots(earlier))
     tables = warehouse.tables(Layer.SEEDS, Layer.SNAPSHOTS, Layer.SILVER, Layer.GOLD)
-    states = []
+    states, described_files = [], {}
     for number, (stage, feeds) in enumerate(_YELLOW_FIRST, start=1):
         lookups = latest_snapshots(export) if stage is Stage.LOOKUPS else None
         checks = run_stage(warehouse, stage, feeds, source=export, lookups=lookups)
-        state = describe_tables(tables, checks).selectExpr(f"{number} AS call_number", f"'{stage}' AS stage", "*")
-        states.append(cut_lineage(state))
+        # Files are never altered in place, so a table that still has the same ones keeps its figures.
+        stored_files = {name: set(table.read_complete().inputFiles()) for name, table in tables.items()}
+        changed = {name: table for name, table in tables.items() if stored_files[name] != described_files.get(name)}
+        unchanged = states[-1].where(f"NOT {is_in('table_name', changed)}") if states else None
+        state = describe_tables(changed, checks, unchanged)
+        states.append(cut_lineage(state.selectExpr(f"{number} AS call_number", f"'{stage}' AS stage", "*")))
+        described_files = stored_files
     return reduce(DataFrame.unionByName, states)
 
 

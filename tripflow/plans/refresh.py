@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timezone
 from enum import StrEnum, auto
 from functools import partial, reduce
@@ -22,9 +22,12 @@ from tripflow.plans.silver import update_silver
 from tripflow.plans.warehouse import Warehouse
 from tripflow.session import run_concurrently
 from tripflow.sources.landing import Landing, land
-from tripflow.sources.tables import DeclaredTable
+from tripflow.sources.monthly import MonthlyTable
+from tripflow.sources.tables import DeclaredTable, no_rows
 from tripflow.streaming.ingest import ingest_feeds
 
+_SIZE_SCHEMA = {"table_name": "string", "row_count": "bigint", "latest_change": "timestamp"}
+
 
 class Stage(StrEnum):
     """The parts of a refresh, in order."""
@@ -134,20 +137,34 @@ def without_retracted(warehouse: Warehouse, feed: Feed, bronze: DataFrame) -> Da
 
 def latest_change(rows: DataFrame) -> str:
     """Aggregate: when a table's rows last changed; null for a table that doesn't record it."""
-    stamp = next((column for column in (ARRIVAL, DAILY_STAMP, "valid_from") if column in rows.columns), "NULL")
-    return f"max(CAST({stamp} AS TIMESTAMP))"
+    return f"max(CAST({_stamp_among(rows.columns)} AS TIMESTAMP))"
+
 
+def describe_tables(
+    tables: Mapping[str, DeclaredTable], checks: CheckOutcome | None = None, known: DataFrame | None = None
+) -> DataFrame:
+    """One row per table: its size, its latest change and, for silver, the ``checks`` that it missed.
 
-def describe_tables(tables: Mapping[str, DeclaredTable], checks: CheckOutcome | None = None) -> DataFrame:
-    """One row per table: its size, its latest change and, for silver, the ``checks`` that it missed."""
+    Of monthly tables only the footers are read. ``known`` adds other tables, by rows of an earlier description.
+    """
 
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*named(table_name=f"'{name}'", row_count="count(*)", latest_change=latest_change(rows)))
+    def describe(name: str, table: DeclaredTable) -> DataFrame:
+        if isinstance(table, MonthlyTable) and (stamp := _stamp_among(table.schema)) in table.schema:
+            rows, count = table.totals_in_footers(stamp), "coalesce(sum(row_count), 0)"
+        else:
+            rows, count = table.read_complete(), "count(*)"
+        return rows.select(*named(table_name=f"'{name}'", row_count=count, latest_change=latest_change(rows)))
 
-    sizes = reduce(DataFrame.unionByName, (describe(name, table.read_complete()) for name, table in tables.items()))
+    # A union belongs to the session of its first part, which must not be the one that reads footers.
+    first = no_rows(next(iter(tables.values())).spark, _SIZE_SCHEMA) if known is None else known.select(*_SIZE_SCHEMA)
+    sizes = reduce(DataFrame.unionByName, (describe(name, table) for name, table in tables.items()), first)
     if checks is None:
         return sizes.select("*", *named(failed_checks="bigint(NULL)", warned_checks="bigint(NULL)"))
     missed = checks.report.groupBy(*named(table_name="concat('silver_', feed)")).agg(
         *named(failed_checks="count_if(status = 'fail')", warned_checks="count_if(status = 'warn')")
     )
     return sizes.join(missed, "table_name", "left")
+
+
+def _stamp_among(columns: Collection[str]) -> str:
+    return next((column for column in (ARRIVAL, DAILY_STAMP, "valid_from") if column in columns), "NULL")

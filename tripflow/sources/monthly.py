@@ -20,7 +20,18 @@ from tripflow.operators.incremental import high_water_mark
 from tripflow.operators.sieve import sift
 from tripflow.session import cached, map_concurrently, side_session
 from tripflow.sources import files
-from tripflow.sources.tables import MONTH, WEEK, DeclaredTable, Schema, clustered_by_week, ddl, store, with_week, write
+from tripflow.sources.tables import (
+    MONTH,
+    WEEK,
+    DeclaredTable,
+    IncompleteTable,
+    Schema,
+    clustered_by_week,
+    ddl,
+    store,
+    with_week,
+    write,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -110,6 +121,14 @@ class MonthlyTable(DeclaredTable):
         micros = reader.parquet(files.escape_glob(self.path), recursiveFileLookup=True)
         return micros.selectExpr(f"timestamp_micros(max({stamp})) AS {stamp}")
 
+    def totals_in_footers(self, stamp: str) -> DataFrame:
+        """``latest_in_footers`` with the ``row_count``, of a complete table. Without rows both are null."""
+        if not self.is_complete():
+            raise IncompleteTable(self.path)
+        reader = side_session(self.spark, *_AGGREGATES_FROM_FOOTERS).read.schema(ddl({**self.schema, stamp: "bigint"}))
+        micros = reader.parquet(files.escape_glob(self.path), recursiveFileLookup=True)
+        return micros.selectExpr("count(*) AS row_count", f"timestamp_micros(max({stamp})) AS {stamp}")
+
     def held_mark(self) -> datetime | None:
         """Where the last write held the mark, because it took in some later rows but not all."""
         micros = (self._read_note() or _Note()).held_micros
