@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.rows import data_files, trip, values, write_file
+from tests.stages import rows_read
 from tripflow.feeds import FHV, FHVHV, GREEN, YELLOW
 from tripflow.sources.landing import describe_raw_files, land
 from tripflow.streaming.ingest import ingest_feeds
@@ -56,6 +57,21 @@ def test_a_redelivery_replaces_only_its_own_rows(spark, tmp_path, warehouse):
     assert [path.parent.name for path in landed & data_files(warehouse.root)] == ["source_file=fhv_kept.parquet"]
 
 
+def test_landing_reads_each_delivered_row_once(spark, tmp_path, warehouse):
+    rows = [trip(FHV)] * 1000
+    write_file(tmp_path / "inbox/fhv.parquet", FHV.raw_schema, *rows)
+    assert rows_read(spark, lambda: land(spark, str(tmp_path / "inbox"), warehouse.root)) < 1.1 * len(rows)
+    assert values(describe_raw_files(spark, warehouse.root, FHV.pickup), "row_count") == [len(rows)]
+
+
+def test_only_a_delivery_without_any_row_counts_as_empty(spark, tmp_path, warehouse):
+    blank = dict.fromkeys(FHV.raw_schema)
+    for number, rows in enumerate(([], [blank, blank], [blank], [], [], [trip(FHV), trip(FHV)])):
+        write_file(tmp_path / f"inbox{number}" / ODD_NAME, FHV.raw_schema, *rows)
+        assert land(spark, str(tmp_path / f"inbox{number}"), warehouse.root).landed == [ODD_NAME]
+        assert [pq.read_metadata(path).num_rows for path in data_files(warehouse.raw_path(FHV))] == [len(rows)]
+
+
 def test_landing_keeps_each_files_types(spark, tmp_path, warehouse):
     write_file(tmp_path / "inbox/yellow_1.parquet", {"payment_type": "bigint"}, (1,))
     write_file(tmp_path / "inbox/yellow_2.parquet", {"payment_type": "string"}, ("card",))

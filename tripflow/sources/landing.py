@@ -169,16 +169,17 @@ def _copy(spark: SparkSession, inbox: str, names: Sequence[str], folder: str) ->
         files.copy(spark, f"{inbox}/{names[0]}", f"{readable_inbox}/{names[0]}/part{SUFFIX}")
         inbox = readable_inbox
     layouts = read_by_layout(spark, [f"{inbox}/{delivery}" for delivery in names], recursiveFileLookup="true")
-    without_rows = set(names)
+    targets = [files.partition_folder(folder, SOURCE_FILE, name) for name in names]
+    earlier_parts = {target: files.list_names(spark, target) for target in targets}
     for rows in layouts:
         located = rows.drop(SOURCE_FILE).selectExpr("*", _FILE_PATH)
         delivered = located.selectExpr("* EXCEPT (_path)", f"{_delivery_name(spark, inbox)} AS {SOURCE_FILE}")
         write(delivered, folder, "overwrite", SOURCE_FILE, keep_other_partitions=True)
-        without_rows.difference_update(row[0] for row in delivered.select(SOURCE_FILE).distinct().collect())
     # A write by partition leaves a name alone unless it has rows, but an empty delivery withdraws all of them.
-    for emptied in without_rows:
-        nothing = layouts[0].drop(SOURCE_FILE).limit(0)
-        write(nothing, files.partition_folder(folder, SOURCE_FILE, emptied), "overwrite")
+    # Every write names its part files anew, so a folder that lists the same ones as before got no rows.
+    for target, parts in earlier_parts.items():
+        if files.list_names(spark, target) == parts:
+            write(layouts[0].drop(SOURCE_FILE).limit(0), target, "overwrite")
 
 
 def _status_if_hidden_file(spark: SparkSession, inbox: str, name: str):
